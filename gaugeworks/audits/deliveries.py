@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.stats import mean, sum_if
-from gaugeworks.functions.text import is_blank, trimmed
+from gaugeworks.functions.text import ascii_lower, is_blank, trimmed
 from gaugeworks.functions.times import days_late
 from gaugeworks.operators.devices import flag_orphans, with_attributes
 from gaugeworks.operators.quality import DEFAULT_GATE, Gate, gate_by_date, without_blanks
 from gaugeworks.schema import READING_KEY, SERIES
+from gaugeworks.storage.scratch import materialize
 
 SOURCE_FILE = ("logical_date", "source_file")
 
@@ -109,14 +110,38 @@ def mixed_units(raw: DataFrame) -> DataFrame:
     """For each series that came in several units, a row per unit. Gold would average them together."""
     fields = (*SERIES, "unit")
     named = without_blanks(raw, Gate(critical_columns=fields)).withColumns({name: trimmed(name) for name in fields})
-    mixed = named.groupBy(*SERIES).agg(F.count_distinct("unit").alias("units")).where(F.col("units") > 1)
-    units = named.groupBy(*fields).agg(
-        F.count("*").alias("row_count"),
-        F.min("logical_date").alias("first_date"),
-        F.max("logical_date").alias("last_date"),
-        mean("metric_value").alias("avg_value"),
+    units = materialize(
+        named.groupBy(*fields).agg(
+            F.count("*").alias("row_count"),
+            F.min("logical_date").alias("first_date"),
+            F.max("logical_date").alias("last_date"),
+            mean("metric_value").alias("avg_value"),
+        )
+    )
+    return units.join(units.groupBy(*SERIES).count().where(F.col("count") > 1), list(SERIES), "left_semi")
+
+
+def misspelled_metrics(raw: DataFrame) -> DataFrame:
+    """The metric names that differ from a commoner one only in ASCII case or padding.
+
+    Gold groups names exactly, so each such spelling splits readings off their series.
+    """
+    spellings = materialize(
+        raw.where(~is_blank("metric_name"))
+        .groupBy("metric_name")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("source_file").alias("file_count"),
+            F.max("logical_date").alias("last_date"),
+        )
+        .withColumn("plain", ascii_lower(trimmed("metric_name")))
+    )
+    commonest = F.min_by("metric_name", F.struct(-F.col("row_count"), "metric_name"))
+    return (
+        spellings.join(spellings.groupBy("plain").agg(commonest.alias("usual_name")), "plain")
+        .where(F.col("metric_name") != F.col("usual_name"))
+        .select("metric_name", "usual_name", "row_count", "file_count", "last_date")
     )
-    return units.join(mixed, list(SERIES), "left_semi")
 
 
 def sample_per_file(raw: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:

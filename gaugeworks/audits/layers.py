@@ -18,19 +18,21 @@ from gaugeworks.operators.quality import (
     VALID,
     Gate,
     daily_winners,
+    passing_dates,
     valid_rows,
     with_verdict,
     without_blanks,
 )
 from gaugeworks.schema import READING_COLUMNS, READING_KEY
+from gaugeworks.storage.scratch import materialize
 
 
 def readings_of_date(raw: DataFrame, day: date | None) -> DataFrame:
     return raw.where(F.col("logical_date") == F.lit(day)).select(*READING_COLUMNS)
 
 
-def count_by_date(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("logical_date").agg(F.count("*").alias("row_count")).orderBy(F.desc("logical_date"))
+def count_by_date(raw: DataFrame) -> DataFrame:
+    return raw.groupBy("logical_date").agg(F.count("*").alias("row_count")).orderBy(F.desc("logical_date"))
 
 
 def count_by_layer(layers: Mapping[str, DataFrame]) -> DataFrame:
@@ -48,7 +50,7 @@ def reconcile(raw: DataFrame, master: DataFrame, gate: Gate = DEFAULT_GATE) -> D
     # Rejected rows need no key, and without it they collapse before the shuffle.
     key = [F.when(valid, F.col(name)).alias(name) for name in READING_KEY]
     readings = (
-        with_verdict(raw, master, gate)
+        with_verdict(raw, master, passing_dates(raw, gate), gate)
         .groupBy("logical_date", "verdict", *key)
         .agg(F.count("*").alias("copies"))
         .withColumn("moved", F.col("logical_date") < F.max("logical_date").over(Window.partitionBy(*READING_KEY)))
@@ -66,19 +68,22 @@ def reconcile(raw: DataFrame, master: DataFrame, gate: Gate = DEFAULT_GATE) -> D
 
 def conflicting_duplicates(raw: DataFrame) -> DataFrame:
     """The readings that were delivered with different values, null being one, and the value that wins."""
-    order = F.struct(*DELIVERY_ORDER)
+    order, value = F.struct(*DELIVERY_ORDER), F.col("metric_value")
+    rows = without_blanks(raw)
+    # Conflicts are rare, so a cheap aggregate finds them and only their rows get the costly one.
+    differs = (F.min(value) < F.max(value)) | F.count(value).between(1, F.count("*") - 1)
+    conflicts = materialize(rows.groupBy(*READING_KEY).agg(differs.alias("differs")).where("differs"))
     return (
-        without_blanks(raw)
+        rows.join(conflicts, list(READING_KEY), "left_semi")
         .groupBy(*READING_KEY)
         .agg(
             F.count("*").alias("deliveries"),
-            (F.count_distinct("metric_value") + F.max(F.isnull("metric_value").cast("int"))).alias("distinct_values"),
+            (F.count_distinct(value) + F.max(value.isNull().cast("int"))).alias("distinct_values"),
             F.size(F.collect_set("logical_date")).cast("bigint").alias("date_count"),
-            F.min_by("metric_value", order).alias("first_value"),
-            F.max_by("metric_value", order).alias("winning_value"),
+            F.min_by(value, order).alias("first_value"),
+            F.max_by(value, order).alias("winning_value"),
             F.max_by("row_id", order).alias("winning_row_id"),
         )
-        .where(F.col("distinct_values") > 1)
     )
 
 

@@ -203,6 +203,19 @@ UNIT_CONFLICTS_SQL = f"""
     QUALIFY count(*) OVER (PARTITION BY device_id, metric_name) > 1"""
 
 
+def metric_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The misspelled metric names that split a sensor's readings over several gold rows."""
+    return deliveries.misspelled_metrics(Dataset(spark, folder).bronze)
+
+
+METRIC_NAME_VARIANTS_SQL = f"""
+    SELECT metric_name, first(metric_name) OVER alike AS usual_name, count(*) AS row_count,
+           count(DISTINCT source_file) AS file_count, max(logical_date) AS last_date
+    FROM bronze_readings WHERE NOT {sql.blank("metric_name")} GROUP BY metric_name
+    WINDOW alike AS (PARTITION BY {sql.plain("metric_name")} ORDER BY count(*) DESC, metric_name)
+    QUALIFY metric_name <> usual_name"""
+
+
 def audit_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable random sample of 20 raw rows from every delivered file, to be read by hand."""
     return deliveries.sample_per_file(Dataset(spark, folder).bronze)

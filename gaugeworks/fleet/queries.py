@@ -23,8 +23,7 @@ def orphan_devices(spark: SparkSession, folder: str) -> DataFrame:
 ORPHAN_DEVICES_SQL = f"""
     SELECT *, (
         SELECT min(m.device_id) FROM device_master m
-        WHERE translate({sql.trim("m.device_id")}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
-            = translate(s.device_id, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')) AS likely_id
+        WHERE {sql.plain("m.device_id")} = {sql.plain("s.device_id")}) AS likely_id
     FROM {_SENDERS} s WHERE {sql.orphan()}"""
 
 
@@ -45,6 +44,20 @@ FLEET_STATUS_SQL = f"""
     FROM device_master m FULL JOIN {_SENDERS} s USING (device_id)"""
 
 
+def clock_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """The devices whose clocks run ahead or are more than 90 days behind, and by how much."""
+    return status.wrong_clocks(Dataset(spark, folder).bronze)
+
+
+CLOCK_OFFSETS_SQL = f"""
+    SELECT {sql.TRIMMED_ID} AS device_id, if(days > 0, 'ahead', 'behind') AS direction, count(*) AS row_count,
+           min(days) AS min_offset_days, max(days) AS max_offset_days,
+           min(logical_date) AS first_date, max(logical_date) AS last_date
+    FROM (SELECT *, (event_timestamp::DATE - logical_date)::INTEGER AS days FROM bronze_readings)
+    WHERE NOT {sql.blank("device_id")} AND days NOT BETWEEN -90 AND 0
+    GROUP BY 1, 2"""
+
+
 def payload_health(spark: SparkSession, folder: str) -> DataFrame:
     """Battery, signal strength and firmware per device and day."""
     return status.health_from_payloads(Dataset(spark, folder).bronze)

@@ -48,7 +48,7 @@ def _swings(readings: DataFrame, master: DataFrame) -> DataFrame:
         )
     )
     size = F.abs("shift")
-    scale = F.coalesce(F.nullif(F.percentile_approx(size, 0.5), F.lit(0.0)), F.avg(size)) * _MAD_TO_DEVIATION
+    scale = F.coalesce(F.nullif(F.percentile_approx(size, 0.5, 1000), F.lit(0.0)), F.avg(size)) * _MAD_TO_DEVIATION
     commonest = Window.partitionBy("kind").orderBy(F.desc("days"), "metric_name")
     metrics = (
         shifts.groupBy("kind", "metric_name")

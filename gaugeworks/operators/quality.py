@@ -5,7 +5,9 @@ dates that pass, rows that lack such a field or come from an unknown device are
 """
 
 import operator
+from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.text import is_blank, quoted
 from gaugeworks.operators.devices import flag_orphans, from_known_devices
+from gaugeworks.operators.frames import of_dates
 from gaugeworks.operators.merge import keep_last
 from gaugeworks.schema import READING_COLUMNS, READING_KEY
 
@@ -93,27 +96,25 @@ def quality_counts(rows: DataFrame, master: DataFrame, gate: Gate = DEFAULT_GATE
     )
 
 
-def _with_gate_decision(rows: DataFrame, gate: Gate) -> DataFrame:
-    # One narrow row per calendar date, so the broadcast is bounded however large the batches are.
-    decisions = gate_by_date(rows, gate).select("logical_date", F.col("passed").alias("_passed"))
-    return rows.join(F.broadcast(decisions), "logical_date")
+def passing_dates(rows: DataFrame, gate: Gate = DEFAULT_GATE) -> list[date]:
+    """Run the gate now. Its few dates then go into later plans as literals, which prune their scans."""
+    return [row.logical_date for row in gate_by_date(rows, gate).where("passed").collect()]
 
 
-def with_verdict(rows: DataFrame, master: DataFrame, gate: Gate = DEFAULT_GATE) -> DataFrame:
-    """Add `verdict`: the first reason to reject the row, or `valid`."""
+def with_verdict(rows: DataFrame, master: DataFrame, passed: Collection[date], gate: Gate = DEFAULT_GATE) -> DataFrame:
+    """Add `verdict`: the first reason to reject the row, or `valid`. `passed` are the dates that passed the gate."""
     verdict = (
-        F.when(~F.col("_passed"), DATE_FAILED)
+        F.when(~F.col("logical_date").isin(list(passed)), DATE_FAILED)
         .when(gate.is_blank(rows), BLANK_KEY)
         .when(F.col("is_orphan"), ORPHAN)
         .otherwise(VALID)
     )
-    flagged = flag_orphans(_with_gate_decision(rows, gate), master)
-    return flagged.withColumn("verdict", verdict).drop("_passed", "is_orphan")
+    return flag_orphans(rows, master).withColumn("verdict", verdict).drop("is_orphan")
 
 
 def admitted_rows(rows: DataFrame, gate: Gate = DEFAULT_GATE) -> DataFrame:
     """The non-blank rows of the dates that pass the gate, known device or not."""
-    return without_blanks(_with_gate_decision(rows, gate), gate).where("_passed").drop("_passed")
+    return without_blanks(of_dates(rows, passing_dates(rows, gate)), gate)
 
 
 def usable_rows(rows: DataFrame, master: DataFrame, gate: Gate = DEFAULT_GATE) -> DataFrame:

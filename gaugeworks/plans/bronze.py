@@ -11,7 +11,8 @@ from gaugeworks.functions.text import quoted
 from gaugeworks.operators.devices import type_export
 from gaugeworks.operators.frames import local_frame
 from gaugeworks.plans.run_log import Results, StepResult
-from gaugeworks.sources.conform import bronze_rows, extra_columns, malformed_fields, stamp_lineage
+from gaugeworks.schema import DELIVERED_COLUMNS
+from gaugeworks.sources.conform import PARSERS, bronze_rows, extra_columns, malformed_fields, stamp_lineage
 from gaugeworks.sources.devices import CsvExports
 from gaugeworks.sources.landing import LandingFolder
 from gaugeworks.storage.scratch import temporary_folder
@@ -40,10 +41,11 @@ def land_readings(warehouse: Warehouse, landing: LandingFolder, dates: Collectio
         for name in extra:
             warehouse.bronze.add_text_columns([name], f"{_FIRST_DELIVERED}{first_dates[name]}")
         counts = records.count_by_date()
-        refusals = _refusals(records.rows)
+        refusals = _refusals(records.bind(PARSERS))
         landed = [day for day in dates if counts.get(day) and day not in refusals]
         if landed:
-            warehouse.bronze.replace_dates(stamp_lineage(bronze_rows(records.rows, extra), landed, now))
+            rows = bronze_rows(records.bind([*DELIVERED_COLUMNS, *extra]))
+            warehouse.bronze.replace_dates(stamp_lineage(rows, landed, now))
     return {day: refusals.get(day, StepResult(counts.get(day, 0))) for day in dates}
 
 

@@ -41,12 +41,13 @@ def split_for_review(pipeline: Pipeline, raw: DataFrame) -> LoadReport:
 
     def work(_: datetime) -> Results:
         master = warehouse.master.read()
-        judged = with_verdict(raw, master, gate)
+        checked = check_dates(raw, master, report.dates, gate)
+        judged = with_verdict(raw, master, report.note(checked), gate)
         warehouse.table(VALID_READINGS).replace_dates(judged.where(F.col("verdict") == VALID), clear=report.dates)
         warehouse.table(QUARANTINE).replace_dates(judged.where(F.col("verdict") != VALID), clear=report.dates)
-        return check_dates(raw, master, report.dates, gate)
+        return checked
 
-    report.note(pipeline.log.run(VALIDATE, report.dates, work))
+    pipeline.log.run(VALIDATE, report.dates, work)
     return report
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.times import time_literal
 from gaugeworks.operators.devices import latest_states
 from gaugeworks.operators.frames import of_dates
-from gaugeworks.operators.merge import keep_last
+from gaugeworks.operators.merge import DELIVERY_ORDER, keep_last
 from gaugeworks.operators.quality import Gate, quality_counts, usable_rows
 from gaugeworks.plans.run_log import Results, StepResult
 from gaugeworks.schema import READING_COLUMNS, READING_KEY
@@ -18,8 +18,10 @@ from gaugeworks.storage.warehouse import Warehouse
 
 def upsert_devices(warehouse: Warehouse, exports: DataFrame, now: datetime) -> int:
     """Give each exported device the attributes of its last line, keep all others, and count the lines."""
-    warehouse.master.upsert(latest_states(exports).withColumn("processed_at", time_literal(now)))
-    return exports.count()
+    lines = exports.count()
+    if lines:
+        warehouse.master.upsert(latest_states(exports).withColumn("processed_at", time_literal(now)))
+    return lines
 
 
 def check_dates(raw: DataFrame, master: DataFrame, dates: Collection[date], gate: Gate) -> Results:
@@ -37,16 +39,19 @@ def check_dates(raw: DataFrame, master: DataFrame, dates: Collection[date], gate
 def deliveries(raw: DataFrame, master: DataFrame, dates: Sequence[date], gate: Gate) -> DataFrame:
     """The winning row of each reading on each of `dates`, which have passed the gate.
 
-    `sent_before` and `resent_on` are the reading's previous and next date among them, if any.
+    `first_sent` is the reading's first date among them, and `resent_on` its next one, if any.
     """
     valid = usable_rows(of_dates(raw, dates), master, gate).select(*READING_COLUMNS, "batch_id", "row_id")
-    winners = keep_last(valid, [*READING_KEY, "logical_date"]).drop("row_id")
-    if len(dates) == 1:
-        return winners.withColumns(dict.fromkeys(("sent_before", "resent_on"), F.lit(None).cast("date")))
-    # A reading is down to one row per date here, however often it was repeated.
-    history = Window.partitionBy(*READING_KEY).orderBy("logical_date")
-    return winners.withColumns(
-        {"sent_before": F.lag("logical_date").over(history), "resent_on": F.lead("logical_date").over(history)}
+    # With the batch id in the key the aggregate holds no text, so Spark can hash it instead of sorting. It
+    # leaves a row per reading, date and batch, however often the reading was repeated.
+    per_batch = keep_last(valid, [*READING_KEY, "logical_date", "batch_id"])
+    history = Window.partitionBy(*READING_KEY).orderBy(*DELIVERY_ORDER)
+    return (
+        per_batch.withColumns(
+            {"first_sent": F.first("logical_date").over(history), "resent_on": F.lead("logical_date").over(history)}
+        )
+        .where(~F.col("resent_on").eqNullSafe(F.col("logical_date")))
+        .drop("row_id")
     )
 
 
@@ -60,7 +65,7 @@ def next_wave(warehouse: Warehouse, delivered: DataFrame, dates: Sequence[date])
     stored = of_dates(warehouse.silver.read(), dates[:-1]).select(*READING_KEY, "logical_date")
     if len(dates) == 1 or stored.isEmpty():
         return list(dates)
-    first_sent = delivered.where(F.col("sent_before").isNull()).withColumnRenamed("logical_date", "first_sent")
+    first_sent = delivered.select(*READING_KEY, "first_sent")
     taken_later = stored.join(first_sent, list(READING_KEY)).where(F.col("first_sent") > F.col("logical_date"))
     last = taken_later.agg(F.min("logical_date")).first()[0] or dates[-1]
     return [day for day in dates if day <= last]

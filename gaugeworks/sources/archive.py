@@ -1,10 +1,13 @@
 """Inspect an archived landing folder: a table of `object_key`, `line_no` and `line_text`."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.sources.csv_records import split_fields
+from gaugeworks.sources.csv_records import bind_by_header, split_fields
 from gaugeworks.sources.inventory import DEFAULT_PREFIX, is_input, with_folder_date
+from gaugeworks.storage.scratch import materialize
 
 
 def archived_files(lines: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
@@ -12,12 +15,10 @@ def archived_files(lines: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     return with_folder_date(lines.select("object_key").distinct(), prefix)
 
 
-def archived_records(lines: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """The records of the input files, with `object_key`, `logical_date`, `line_no`, `header` and `fields`."""
-    fields = split_fields(F.col("line_text"))
+def archived_records(lines: DataFrame, names: Iterable[str], prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """The records of the input files, with their fields under `names` in `text`."""
     first_lines = with_folder_date(lines.where((F.col("line_no") == 1) & is_input()), prefix)
-    headers = first_lines.select("object_key", "logical_date", fields.alias("header"))
-    records = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
-    return records.join(headers, "object_key").select(
-        "object_key", "logical_date", "line_no", "header", fields.alias("fields")
-    )
+    # Stored first, so that Spark sees how few the headers are and need not shuffle the lines to them.
+    headers = materialize(first_lines.select("object_key", "logical_date", split_fields(F.col("line_text")).alias("header")))
+    records = lines.where((F.col("line_no") > 1) & (F.col("line_text") != "")).withColumnRenamed("line_text", "line")
+    return bind_by_header(records, headers, ["object_key"], names).select("object_key", "logical_date", "line_no", "text")

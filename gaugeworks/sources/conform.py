@@ -1,7 +1,6 @@
 """From CSV records to bronze rows: types, new columns and lineage."""
 
 import uuid
-from collections import defaultdict
 from collections.abc import Collection, Iterable
 from datetime import date, datetime
 
@@ -13,28 +12,29 @@ from gaugeworks.functions.text import is_blank
 from gaugeworks.functions.times import time_literal
 from gaugeworks.operators.frames import local_frame
 from gaugeworks.schema import DELIVERED_COLUMNS, LINEAGE_COLUMNS
-from gaugeworks.sources.csv_records import field
 
 # The delivered fields that are not kept as text.
 PARSERS = {"event_timestamp": parse_time, "metric_value": parse_value}
 
 
-def typed_fields() -> list[Column]:
-    """The standard fields of a record in their stored types. Blank and malformed times and values are null."""
-    return [(PARSERS[name](field(name)) if name in PARSERS else field(name)).alias(name) for name in DELIVERED_COLUMNS]
+def with_types(records: DataFrame) -> DataFrame:
+    """Add `typed`: the struct `text` with its time and value parsed. Blank and malformed ones are null."""
+    typed = F.col("text")
+    for name, parse in PARSERS.items():
+        typed = typed.withField(name, parse(F.col("text")[name]))
+    return records.withColumn("typed", typed)
 
 
 def malformed_fields(records: DataFrame) -> DataFrame:
     """Every time or value that is neither blank nor well-formed, with the line that holds it."""
 
     def if_malformed(name: str) -> Column:
-        text = F.col(name)
+        text = F.col("text")[name]
         found = F.struct(F.lit(name).alias("column_name"), text.alias("raw_text"))
         return F.when(PARSERS[name](text).isNull() & ~is_blank(text), found)
 
-    texts = records.select("object_key", "line_no", "logical_date", *(field(name).alias(name) for name in PARSERS))
     return (
-        texts.select("object_key", "line_no", "logical_date", F.inline(F.array(*map(if_malformed, PARSERS))))
+        records.select("object_key", "line_no", "logical_date", F.inline(F.array(*map(if_malformed, PARSERS))))
         .where(F.col("column_name").isNotNull())
         .select("object_key", "line_no", "column_name", "logical_date", "raw_text")
     )
@@ -49,18 +49,10 @@ def extra_columns(header_names: Iterable[str]) -> list[str]:
     return [name for name in header_names if not name.startswith("_") and name.lower() not in standard]
 
 
-def bronze_rows(records: DataFrame, extra: Iterable[str]) -> DataFrame:
-    """Typed records with their `extra` columns. Spark ignores case in names, so spellings share a column."""
-    spellings = defaultdict(list)
-    for name in extra:
-        spellings[name.lower()].append(name)
-    return records.select(
-        F.col("row_id").alias("_row_id"),
-        F.col("record_no").alias("_record_no"),
-        F.col("object_key").alias("source_file"),
-        "logical_date",
-        *typed_fields(),
-        *(F.coalesce(*map(field, names)).alias(names[0]) for names in spellings.values()),
+def bronze_rows(records: DataFrame) -> DataFrame:
+    """Typed records with their origin, under bronze's column names."""
+    return with_types(records).selectExpr(
+        "row_id AS _row_id", "record_no AS _record_no", "object_key AS source_file", "logical_date", "typed.*"
     )
 
 

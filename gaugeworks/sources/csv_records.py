@@ -1,11 +1,12 @@
 """Read CSV files whose headers differ, in one scan, and keep the position of every record.
 
 Spark's CSV reader binds all files by the position of one header, so it would silently swap reordered
-columns, and it cannot tell which line a record came from. Here files are read as text, and a record is
-its `fields` beside the `header` of its own file. Large files are still split over many tasks.
+columns, and it cannot tell which line a record came from. Here files are read as text, and each line is
+joined to the header of its own file. Large files are still split over many tasks.
 """
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -31,23 +32,54 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
-def field(name: str) -> Column:
-    """The text under `name` in the record's own header; null if empty, absent or cut off a short line."""
-    return empty_as_null(F.get("fields", F.array_position("header", F.lit(name)).cast("int") - 1))
+def bind_by_header(lines: DataFrame, headers: DataFrame, on: list[str], names: Iterable[str]) -> DataFrame:
+    """Join each `line` to the `header` of its file, and add `text`, a struct of its fields under `names`.
+
+    A field is null if it is empty, not in the header or cut off a short line. Spark ignores case in
+    column names, so names that differ only in case share the member of the first.
+    """
+    spellings = defaultdict(list)
+    for name in names:
+        spellings[name.lower()].append(name)
+
+    def position(alike: list[str]) -> Column:
+        return F.array_max(F.array(*(F.array_position("header", name) for name in alike))).cast("int") - 1
+
+    # Names are looked up once per header, which leaves only an array access for each line.
+    headers = headers.withColumn("positions", F.array(*map(position, spellings.values())))
+    texts = [
+        empty_as_null(F.get("fields", F.col("positions")[index])).alias(alike[0])
+        for index, alike in enumerate(spellings.values())
+    ]
+    return lines.join(headers, on).withColumn("fields", split_fields(F.col("line"))).withColumn("text", F.struct(*texts))
 
 
 @dataclass(frozen=True)
 class CsvRecords:
-    """The records of a set of files.
+    """The lines of a set of files, and an index with a row for each split in which they were read."""
 
-    `rows` has one row per non-empty line after a header: `object_key`, `logical_date`, `line_no`,
-    `record_no` (from 1 in the file), `row_id` (from 1 in the date, by file and line), `header` and `fields`.
-    `splits` has one row per piece in which a file was read, and answers questions without a scan.
-    """
-
-    rows: DataFrame
+    lines: DataFrame
     splits: DataFrame
 
+    def bind(self, names: Iterable[str]) -> DataFrame:
+        """One row per non-empty line after a header, with its fields under `names` in `text`.
+
+        `record_no` counts from 1 in each file, and `row_id` from 1 in each date, by file and line.
+        """
+        in_split = F.col("record_id") - F.col("first_record_id") + 1
+        return (
+            bind_by_header(self.lines, self.splits, ["path", "split_start"], names)
+            .where(in_split > 0)
+            .select(
+                "object_key",
+                "logical_date",
+                (F.col("lines_before") + F.col("line_id") - F.col("first_line_id") + 1).alias("line_no"),
+                (F.col("records_before") + in_split).alias("record_no"),
+                (F.col("rows_before") + in_split).alias("row_id"),
+                "text",
+            )
+        )
+
     def first_dates(self) -> dict[str, date]:
         """The header names of files with records, in order of appearance, each with its first date."""
         names = (
@@ -70,7 +102,7 @@ class CsvRecords:
 
     def as_text(self, names: Sequence[str] | None = None) -> DataFrame:
         """Each record's file and its untyped fields under `names`, by default under all header names."""
-        return self.rows.select("object_key", *(field(name).alias(name) for name in names or self.first_dates()))
+        return self.bind(names or self.first_dates()).select("object_key", "text.*")
 
 
 def read_records(
@@ -85,26 +117,11 @@ def read_records(
     `locate` adds `object_key` and `logical_date` to a frame of file paths. With `multiline`, quoted
     fields may hold line breaks, at the price that a file is no longer split and must fit in memory.
 
-    The files are read and parsed once, into scratch space. Positions are only comparable within one
+    The files are read once, into scratch space. Positions are only comparable within one
     scan, and all later passes then see the same rows even if a sender replaces a file meanwhile.
     """
     lines = materialize(_scan(spark, folders, multiline), scratch)
-    splits = materialize(_index_splits(lines, locate), scratch)
-    in_split = F.col("record_id") - F.col("first_record_id") + 1
-    rows = (
-        lines.join(splits, ["path", "split_start"])
-        .where(in_split > 0)
-        .select(
-            "object_key",
-            "logical_date",
-            (F.col("lines_before") + F.col("line_id") - F.col("first_line_id") + 1).alias("line_no"),
-            (F.col("records_before") + in_split).alias("record_no"),
-            (F.col("rows_before") + in_split).alias("row_id"),
-            "header",
-            "fields",
-        )
-    )
-    return CsvRecords(rows, splits)
+    return CsvRecords(lines, materialize(_index_splits(lines, locate), scratch))
 
 
 def _scan(spark: SparkSession, folders: Sequence[str], multiline: bool) -> DataFrame:
@@ -118,7 +135,7 @@ def _scan(spark: SparkSession, folders: Sequence[str], multiline: bool) -> DataF
         F.col("file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("line_id"),
         F.when(F.col("line") != "", F.monotonically_increasing_id()).alias("record_id"),
-        split_fields(F.col("line")).alias("fields"),
+        "line",
     )
 
 
@@ -132,22 +149,22 @@ def _index_splits(lines: DataFrame, locate: Callable[[DataFrame], DataFrame]) ->
         F.count("*").alias("line_count"),
         F.min("record_id").alias("first_record_id"),
         F.count("record_id").alias("record_count"),
-        F.min_by("record_id", "line_id").isNotNull().alias("opens_with_text"),
+        F.min_by("line", "line_id").alias("first_line"),
     )
-    opens_file = F.col("split_start") == 0
-    header_ids = splits.where(opens_file).select(F.col("first_line_id").alias("line_id"))
-    headers = lines.join(header_ids, "line_id", "left_semi").select("path", F.col("fields").alias("header"))
-    header_lines = (opens_file & F.col("opens_with_text")).cast("int")
-
-    def before(column: str, *within: str) -> Column:
-        window = Window.partitionBy(*within).orderBy("object_key", "split_start")
-        return F.sum(column).over(window) - F.col(column)
-
+    header_lines = ((F.col("split_start") == 0) & (F.col("first_line") != "")).cast("int")
+    in_date = Window.partitionBy("logical_date").orderBy("object_key", "split_start")
+    in_file = Window.partitionBy("logical_date", "object_key").orderBy("split_start")
+    records, line_count = F.col("record_count"), F.col("line_count")
     return (
-        locate(splits.join(headers, "path"))
-        .withColumn("first_record_id", F.col("first_record_id") + header_lines)
-        .withColumn("record_count", F.col("record_count") - header_lines)
-        .withColumn("rows_before", before("record_count", "logical_date"))
-        .withColumn("records_before", before("record_count", "logical_date", "object_key"))
-        .withColumn("lines_before", before("line_count", "logical_date", "object_key"))
+        locate(splits)
+        .withColumns({"first_record_id": F.col("first_record_id") + header_lines, "record_count": records - header_lines})
+        .withColumns(
+            {
+                "header": split_fields(F.first("first_line").over(in_file)),
+                "rows_before": F.sum(records).over(in_date) - records,
+                "records_before": F.sum(records).over(in_file) - records,
+                "lines_before": F.sum(line_count).over(in_file) - line_count,
+            }
+        )
+        .drop("first_line")
     )

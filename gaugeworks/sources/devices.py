@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.dataset import TABLE_SCHEMAS
@@ -14,7 +14,9 @@ from gaugeworks.operators.frames import local_frame, union_all
 from gaugeworks.schema import DEVICE_COLUMNS
 from gaugeworks.sources.jdbc import Database
 from gaugeworks.storage import files
-from gaugeworks.storage.scratch import materialize
+
+# `monotonically_increasing_id` counts the rows of a task in its lower 33 bits.
+_ROWS_PER_TASK = 1 << 33
 
 
 class DeviceSource(Protocol):
@@ -51,26 +53,21 @@ class CsvExports:
         """The exported rows as text, with their export's path in `source_file`. A missing export fails."""
         if not self.paths:
             return local_frame(self.spark, [], f"{TABLE_SCHEMAS['device_snapshots']}, source_file string")
-        # Scan positions are only comparable within one scan, so they are stored before they are used twice.
-        rows = materialize(union_all(self._read_export(day, path) for day, path in self.paths.items()))
-        parts = rows.groupBy("logical_date", "_part").agg(F.count("*").alias("_size"), F.max("_position").alias("_end"))
-        rows_so_far = F.sum("_size").over(Window.partitionBy("logical_date").orderBy("_part"))
-        shifts = parts.select("logical_date", "_part", (rows_so_far - F.col("_end")).alias("_shift"))
-        return rows.join(shifts, ["logical_date", "_part"]).select(
-            (F.col("_position") + F.col("_shift")).alias("row_id"), "logical_date", *DEVICE_COLUMNS, "source_file"
-        )
+        return union_all(self._read_export(day, path) for day, path in self.paths.items())
 
     def _read_export(self, day: date, path: str) -> DataFrame:
         if not files.exists(self.spark, path):
             raise FileNotFoundError(f"the device export of {day} is missing: {path}")
         export = self.spark.read.csv(path, header=True, escape='"', multiLine=True, enforceSchema=False)
         absent = {name: "true" if name == "active" else None for name in DEVICE_COLUMNS if name not in export.columns}
+        # One task reads a file from start to end, so the row counter of that task gives its line order.
+        parts = sorted(uri.rpartition("/")[2] for uri in export.inputFiles())
+        part = F.array_position(F.lit(parts).cast("array<string>"), F.col("_metadata.file_name"))
         return export.select(
+            (part * _ROWS_PER_TASK + F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("row_id"),
             F.lit(day).alias("logical_date"),
             *(F.lit(absent[name]).cast("string").alias(name) if name in absent else name for name in DEVICE_COLUMNS),
             F.lit(path).alias("source_file"),
-            F.col("_metadata.file_name").alias("_part"),
-            F.monotonically_increasing_id().alias("_position"),
         )
 
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks import sql
 from gaugeworks.dataset import Dataset
+from gaugeworks.schema import DELIVERED_COLUMNS
 from gaugeworks.sources.archive import archived_files, archived_records
-from gaugeworks.sources.conform import malformed_fields, typed_fields
+from gaugeworks.sources.conform import PARSERS, malformed_fields, with_types
 from gaugeworks.sources.inventory import dates_without_input
 
 
@@ -26,7 +27,7 @@ MISSING_DATES_SQL = f"""
 
 def malformed_values(spark: SparkSession, folder: str) -> DataFrame:
     """Every field that would make its date's load fail, so that the sender can correct it."""
-    return malformed_fields(archived_records(Dataset(spark, folder).landing_lines))
+    return malformed_fields(archived_records(Dataset(spark, folder).landing_lines, PARSERS))
 
 
 MALFORMED_VALUES_SQL = f"""
@@ -38,7 +39,8 @@ MALFORMED_VALUES_SQL = f"""
 
 def cast_to_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Every record in bronze's types, as a preview of a load. Malformed fields show as null."""
-    return archived_records(Dataset(spark, folder).landing_lines).select("object_key", "line_no", *typed_fields())
+    records = archived_records(Dataset(spark, folder).landing_lines, DELIVERED_COLUMNS)
+    return with_types(records).select("object_key", "line_no", "typed.*")
 
 
 CAST_TO_SCHEMA_SQL = f"""

@@ -4,6 +4,8 @@ Each `queries` module states what its queries return as `*_SQL` constants, in Du
 the tables of a dataset. They are written for clarity and not for scale; the tests hold the Spark jobs to them.
 """
 
+import string
+
 _SPACE = r"[\t-\r\x{1c}-\x{20}\x{85}\p{Z}]"
 
 
@@ -15,6 +17,11 @@ def blank(text: str) -> str:
     return f"coalesce({trim(text)} = '', true)"
 
 
+def plain(text: str) -> str:
+    """The text without padding and with ASCII letters in lower case."""
+    return f"translate({trim(text)}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
+
 KEY = "device_id, event_timestamp, metric_name"
 READING = f"{KEY}, metric_value, logical_date"
 TRIMMED_ID = trim("device_id")

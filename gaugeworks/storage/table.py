@@ -137,18 +137,21 @@ class Table:
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that `changes` touches as `combine(their stored rows, changes)`.
 
-        Overwriting Parquet is not atomic, so the result is first written beside the table in full. A
-        failure before that leaves the table as it was, and `recover` finishes one that comes after.
+        Overwriting Parquet is not atomic, so the rewritten partitions are first stored beside the table. A
+        failure before that leaves the table as it was, and `recover` restores them after a later one.
+        Partitions that are new have no rows to lose, and are written straight from `changes`.
         """
         self.recover()
         changes = self._conformed(changes)
-        touched = distinct_dates(changes, self.spec.partition) if self.spec.partition else None
-        if touched == [] or (touched is None and changes.isEmpty()):
-            return
-        stored = self.read(touched)
-        if stored.isEmpty():
-            self._insert(self._balanced(changes), overwrite=True)
-            return
+        stored = self.read()
+        if self.spec.partition:
+            touched = set(distinct_dates(changes, self.spec.partition))
+            rewritten = touched & self.dates()
+            if touched - rewritten:
+                self._insert(self._balanced(of_dates(changes, touched - rewritten, self.spec.partition)), overwrite=True)
+            if not rewritten:
+                return
+            stored, changes = self.read(rewritten), of_dates(changes, rewritten, self.spec.partition)
         staged = f"{self._pending}/{uuid.uuid4().hex}"
         self._balanced(combine(stored, changes)).write.parquet(staged)
         files.touch(self.spark, f"{staged}/_READY")

@@ -1,6 +1,8 @@
 """The warehouse: four layers and six tables under one folder, readable by name."""
 
 import uuid
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -150,9 +152,13 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.master.name)
         return self.master.read()
 
-    def raw_readings(self) -> DataFrame:
+    def raw_readings(self, dates: Collection[date] | None = None) -> DataFrame:
         """Bronze as the operators and audits expect it, with its delivery order in `row_id`."""
-        return self.bronze.read().withColumn("row_id", F.col("_row_id")).drop("_row_id", "_record_no")
+        return self.bronze.read(dates).withColumn("row_id", F.col("_row_id")).drop("_row_id", "_record_no")
+
+    def raw_exports(self) -> DataFrame:
+        """The landed device exports, with their line order in `row_id`."""
+        return self.bronze_master.read().withColumnRenamed("_row_id", "row_id")
 
     def row_counts(self) -> DataFrame:
         return union_all(

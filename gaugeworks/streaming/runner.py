@@ -53,7 +53,9 @@ def start(
         # the copy through the warehouse's session also brings back adaptive execution, which streams lack.
         with temporary_folder(spark) as scratch:
             batch.write.parquet(f"{scratch}/batch")
-            write(spark.read.schema(batch.schema).parquet(f"{scratch}/batch"), number)
+            rows = spark.read.schema(batch.schema).parquet(f"{scratch}/batch")
+            if not rows.isEmpty():
+                write(rows, number)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)

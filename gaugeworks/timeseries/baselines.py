@@ -8,12 +8,14 @@ Values are measured from a value in their middle before they become doubles, so
 not swamp a small spread.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.operators.frames import union_all
 from gaugeworks.operators.groups import MAX_GROUP_ROWS, HotGroups, find_hot_groups
-from gaugeworks.schema import SERIES
+from gaugeworks.schema import SERIES, VALUE_TYPE
 from gaugeworks.storage.scratch import materialize
 
 # Keeps a value that lies exactly on the limit from being discarded by floating-point error.
@@ -33,107 +35,73 @@ def clipped(readings: DataFrame, deviations: float = 3, max_group_rows: int = MA
     return ordinary.unionByName(_clip_by_aggregates(hot.attach(values, hot_keys, "left_semi"), hot, deviations))
 
 
-def _deviation(count: Column, total: Column, squares: Column) -> Column:
-    """The sample standard deviation from sums; null for a single value."""
-    return F.sqrt(F.try_divide(F.greatest(squares - total * total / count, F.lit(0.0)), count - 1))
+def _summary(count: Column, total: Column, squares: Column, low: Column, high: Column, passes: Column) -> Column:
+    """What a pass knows about the values that it kept. The deviation of a single value is null."""
+    variance = F.try_divide(F.when(low < high, F.abs(squares - total * total / count)).otherwise(0.0), count - 1)
+    figures = {"count": count, "mean": total / count, "deviation": F.sqrt(variance), "low": low, "high": high}
+    return F.struct(*(figure.alias(name) for name, figure in figures.items()), passes.alias("passes"))
 
 
-def _result(series: DataFrame) -> DataFrame:
-    return series.select(
-        *SERIES,
-        (F.col("centre").cast("double") + F.col("mean")).alias("baseline"),
-        F.when(F.col("constant") & F.col("deviation").isNotNull(), 0.0).otherwise(F.col("deviation")).alias("spread"),
-        F.col("kept_count").cast("bigint"),
-        (F.col("value_count") - F.col("kept_count")).cast("bigint").alias("dropped_count"),
-        F.col("passes").alias("rounds"),
-    )
+def _survives(offset: Column, last: Column, deviations: float) -> Column:
+    """Whether a value outlives the pass after `last`. Kept values form an interval, so none comes back."""
+    limit = F.coalesce(last["deviation"], F.lit(0.0)) * (deviations * _SLACK)
+    return offset.between(last["low"], last["high"]) & (F.abs(offset - last["mean"]) <= limit)
 
 
-def _with_moments(offsets: Column, use) -> Column:
-    """Evaluate `use(mean, deviation)` for an array, going through it only once for both."""
+def _is_settled(last: Column, deviations: float) -> Column:
+    low, high = last["low"], last["high"]
+    return (low == high) | (_survives(low, last, deviations) & _survives(high, last, deviations))
 
-    def add(sums: Column, offset: Column) -> Column:
-        return F.array(sums[0] + offset, sums[1] + offset * offset)
 
-    count = F.size(offsets)
-    return F.aggregate(
-        offsets, F.lit([0.0, 0.0]), add, lambda sums: use(sums[0] / count, _deviation(count, sums[0], sums[1]))
+def _result(series: DataFrame) -> DataFrame:
+    kept_count = F.col("kept.count").cast("bigint")
+    return series.select(
+        *SERIES,
+        (F.col("centre").cast("double") + F.col("kept.mean")).alias("baseline"),
+        F.col("kept.deviation").alias("spread"),
+        kept_count.alias("kept_count"),
+        (F.col("value_count") - kept_count).alias("dropped_count"),
+        F.col("kept.passes").alias("rounds"),
     )
 
 
 def _clip_in_arrays(values: DataFrame, deviations: float) -> DataFrame:
     """For series of at most `max_group_rows` values, which bounds the arrays."""
 
-    def state(kept: Column, size_before: Column, passes: Column) -> Column:
-        return F.struct(kept.alias("kept"), size_before.alias("size_before"), passes.alias("passes"))
+    def summarise(offsets: Column, passes: Column) -> Column:
+        def add(sums: Column, x: Column) -> Column:
+            return F.array(sums[0] + 1, sums[1] + x, sums[2] + x * x, F.least(sums[3], x), F.greatest(sums[4], x))
 
-    def one_pass(last: Column, _: Column) -> Column:
-        kept = last["kept"]
+        nothing = F.lit([0.0, 0.0, 0.0, math.inf, -math.inf])
+        return F.aggregate(offsets, nothing, add, lambda sums: _summary(*(sums[i] for i in range(5)), passes))
 
-        def near(mean: Column, deviation: Column) -> Column:
-            limit = F.coalesce(deviation, F.lit(0.0)) * (deviations * _SLACK)
-            return F.filter(kept, lambda offset: F.abs(offset - mean) <= limit)
+    def next_pass(last: Column, _: Column) -> Column:
+        survivors = F.filter("offsets", lambda offset: _survives(offset, last, deviations))
+        return F.when(_is_settled(last, deviations), last).otherwise(summarise(survivors, last["passes"] + 1))
 
-        settled = (F.size(kept) == last["size_before"]) | (kept[0] == F.element_at(kept, -1))
-        following = state(_with_moments(kept, near), F.size(kept), last["passes"] + 1)
-        return F.when(settled, last).otherwise(following)
-
-    series = (
+    return _result(
         values.groupBy(*SERIES)
         .agg(F.sort_array(F.collect_list("metric_value")).alias("values"), F.count("*").alias("value_count"))
-        .withColumn("centre", F.get("values", F.floor(F.col("value_count") / 2).cast("int")))
+        .withColumn("centre", F.get("values", F.shiftright(F.size("values"), 1)))
         .withColumn("offsets", F.transform("values", lambda value: (value - F.col("centre")).cast("double")))
-        # Every pass but the last discards a value, so the values themselves can count the passes.
-        .withColumn("end", F.aggregate("offsets", state(F.col("offsets"), F.lit(0), F.lit(0)), one_pass))
+        # Every pass discards a value, so one step per value is enough. Steps after the last pass are idle.
+        .withColumn("kept", F.aggregate("offsets", summarise(F.col("offsets"), F.lit(0)), next_pass))
     )
-    kept = F.col("end.kept")
-    idle_pass = (F.size(kept) == F.col("end.size_before")).cast("int")
-    figures = {
-        "mean": _with_moments(kept, lambda mean, _: mean),
-        "deviation": _with_moments(kept, lambda _, deviation: deviation),
-        "constant": kept[0] == F.element_at(kept, -1),
-        "kept_count": F.size(kept),
-        "passes": F.col("end.passes") - idle_pass,
-    }
-    return _result(series.withColumns(figures))
 
 
 def _clip_by_aggregates(values: DataFrame, hot: HotGroups, deviations: float) -> DataFrame:
-    """For hot series. The kept values always form an interval, so a pass only has to narrow two bounds."""
-    value, copies = F.col("metric_value"), F.col("copies")
-    tallies = materialize(values.groupBy(*SERIES, value).agg(F.count("*").alias("copies")))
-    # The commonest value is the first centre, and after that the value nearest to the last mean.
-    unsettled = tallies.groupBy(*SERIES).agg(
-        F.sum(copies).alias("value_count"),
-        F.min(value).alias("low"),
-        F.max(value).alias("high"),
-        F.max_by(value, copies).alias("centre"),
-    )
-    offset = (value - F.col("centre")).cast("double")
+    """For hot series. Their values are never shuffled: each pass is a scan that sums up in place."""
+    value, offset, last = F.col("metric_value"), F.col("offset"), F.col("kept")
+    values = materialize(values)
+    middle = F.coalesce(F.percentile_approx(value.cast("double"), 0.5, 100).try_cast(VALUE_TYPE), F.max(value))
+    unsettled = values.groupBy(*SERIES).agg(middle.alias("centre"), F.count("*").alias("value_count"))
+    sums = (F.count("*").cast("double"), F.sum(offset), F.sum(offset * offset), F.min(offset), F.max(offset))
     settled = []
     while not settled or not unsettled.isEmpty():
-        kept = hot.attach(tallies, unsettled).where(value.between(F.col("low"), F.col("high")))
-        count, total = F.sum(copies), F.sum(copies * offset)
-        moments = kept.groupBy(*SERIES).agg(
-            count.alias("kept_count"),
-            (total / count).alias("mean"),
-            _deviation(count, total, F.sum(copies * offset * offset)).alias("deviation"),
-        )
-        distance = F.abs(offset - F.col("mean"))
-        near = (F.col("low") == F.col("high")) | (distance <= F.col("deviation") * (deviations * _SLACK))
-        outcome = materialize(
-            hot.attach(kept, moments)
-            .groupBy(*SERIES, "value_count", "centre", "kept_count", "mean", "deviation")
-            .agg(
-                F.every(near).alias("settled"),
-                F.min(F.when(near, value)).alias("low"),
-                F.max(F.when(near, value)).alias("high"),
-                F.min_by(value, distance).alias("next_centre"),
-            )
-        )
-        figures = {"constant": F.col("low") == F.col("high"), "passes": F.lit(len(settled))}
-        settled.append(_result(outcome.where("settled").withColumns(figures)))
-        unsettled = outcome.where("NOT settled").select(
-            *SERIES, "value_count", "low", "high", F.col("next_centre").alias("centre")
-        )
-    return union_all(settled)
+        offsets = hot.attach(values, unsettled).withColumn("offset", (value - F.col("centre")).cast("double"))
+        survivors = offsets.where(_survives(offset, last, deviations)) if settled else offsets
+        summary = _summary(*sums, passes=F.lit(len(settled))).alias("kept")
+        series = materialize(survivors.groupBy(*SERIES, "centre", "value_count").agg(summary))
+        settled.append(series.where(_is_settled(last, deviations)))
+        unsettled = series.where(~_is_settled(last, deviations))
+    return _result(union_all(settled))

@@ -3,11 +3,14 @@
 These need each series in order, or its exact median. `per_group` spreads a very large series over many tasks.
 """
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.text import trimmed
-from gaugeworks.functions.times import MICROS_PER_SECOND, epoch_micros, micros_between
+from gaugeworks.functions.times import MICROS_PER_SECOND, epoch_micros, hour_floor, micros_between
+from gaugeworks.operators.devices import with_attributes
 from gaugeworks.operators.groups import MAX_GROUP_ROWS, Groups, per_group
 from gaugeworks.schema import READING_KEY, SERIES
 
@@ -40,6 +43,36 @@ def outages(readings: DataFrame, factor: float = 3, max_group_rows: int = MAX_GR
     )
 
 
+def silent_sites(readings: DataFrame, master: DataFrame, min_hours: int = 3, min_missed: int = 10) -> DataFrame:
+    """The stretches of clock hours in which no device of a site reported, which point to power or network.
+
+    `missed_reports` is the silent hours times the site's mean number of reporting devices per hour. It
+    must reach `min_missed`, or every pause of a small site would count. Only events within the span of the
+    logical dates are used, so that a wrong clock opens no gap of years.
+    """
+    first, last = readings.agg(F.min("logical_date"), F.max("logical_date")).first()
+    time, hour = F.col("event_timestamp"), F.lit(timedelta(hours=1))
+    device_hours = readings.where(time.cast("date").between(first, last)).select("device_id", hour_floor(time).alias("hour"))
+    # A site is down to one row per clock hour before the windows.
+    site = Window.partitionBy("location")
+    span = F.call_function("div", F.max("hour").over(site) - F.min("hour").over(site), hour) + 1
+    silent_hours = F.call_function("div", F.col("silent_until") - F.col("silent_from"), hour)
+    return (
+        with_attributes(device_hours.distinct(), master, ["location"])
+        .where(F.col("location").isNotNull())
+        .groupBy("location", "hour")
+        .count()
+        .select(
+            "location",
+            (F.lag("hour").over(site.orderBy("hour")) + hour).alias("silent_from"),
+            F.col("hour").alias("silent_until"),
+            (F.sum("count").over(site) / span).alias("devices_per_hour"),
+        )
+        .withColumns({"silent_hours": silent_hours, "missed_reports": silent_hours * F.col("devices_per_hour")})
+        .where((F.col("silent_hours") >= min_hours) & (F.col("missed_reports") >= min_missed))
+    )
+
+
 def stuck_runs(readings: DataFrame, min_readings: int = 6, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """The runs of at least `min_readings` equal values in a row. Null values and pauses do not end a run."""
     time, value = F.col("event_timestamp"), F.col("metric_value")

@@ -22,6 +22,26 @@ REPORTING_GAPS_SQL = f"""
     WHERE micros > 3 * usual"""
 
 
+def site_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """The stretches of three hours or more in which a whole site fell silent."""
+    data = Dataset(spark, folder)
+    return faults.silent_sites(data.silver, data.master)
+
+
+SITE_OUTAGES_SQL = """
+    WITH hours AS (
+        SELECT location, date_trunc('hour', event_timestamp) AS hour, count(DISTINCT device_id) AS devices
+        FROM silver_readings JOIN device_master USING (device_id)
+        WHERE location IS NOT NULL AND event_timestamp::DATE
+            BETWEEN (SELECT min(logical_date) FROM silver_readings) AND (SELECT max(logical_date) FROM silver_readings)
+        GROUP BY ALL)
+    SELECT location, lag(hour) OVER (site ORDER BY hour) + INTERVAL 1 HOUR AS silent_from, hour AS silent_until,
+           sum(devices) OVER site / (date_diff('hour', min(hour) OVER site, max(hour) OVER site) + 1) AS devices_per_hour,
+           date_diff('hour', silent_from, silent_until) AS silent_hours, silent_hours * devices_per_hour AS missed_reports
+    FROM hours WINDOW site AS (PARTITION BY location)
+    QUALIFY silent_hours >= 3 AND missed_reports >= 10"""
+
+
 def stuck_sensors(spark: SparkSession, folder: str) -> DataFrame:
     """The stretches in which a sensor sent the very same value six times or more."""
     return faults.stuck_runs(Dataset(spark, folder).silver)
