@@ -47,7 +47,9 @@ def cluster_devices(readings: DataFrame, clusters: int = 4, starts: int = 8) ->
 
     @inheritable_thread_target(readings.sparkSession)
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, tol=0.01, predictionCol="cluster_id").fit(points)
+        # The block solver fails on fewer distinct points than clusters. Each seeding step finds a further centre.
+        means = KMeans(k=clusters, seed=seed, solver="row", initSteps=clusters - 1, tol=0.01)
+        return means.setPredictionCol("cluster_id").fit(points)
 
     with ThreadPoolExecutor(starts) as pool:
         best = min(pool.map(fit, range(starts)), key=lambda model: model.summary.trainingCost)

@@ -82,7 +82,7 @@ class RunLog:
                 logger.warning("%s refused %s: %s", step, day, result.refusal)
             outcome = (result.rows_processed, result.rows_rejected, FAILED if message else SUCCESS, message)
             rows.append((str(uuid.uuid4()), self.schedule, step, day, *timing, *outcome, finished))
-        self.warehouse.run_log.append(local_frame(self.warehouse.spark, rows, RUN_LOG.columns))
+        self.warehouse.run_log.append(local_frame(self.warehouse.spark, rows, RUN_LOG.columns).coalesce(1))
 
     def unfinished(self) -> Unfinished:
         """Read from each date's latest attempt where its load must pick up. Refused dates are finished."""

@@ -10,6 +10,7 @@ from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,7 +80,7 @@ class Table:
         if not self.spark.catalog.databaseExists(self.database):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_sql_text(self._layer_folder)}")
             return
-        location = files.qualified(self.spark, self.spark.catalog.getDatabase(self.database).locationUri)
+        location = files.qualified(self.spark, unquote(self.spark.catalog.getDatabase(self.database).locationUri))
         if location != self._layer_folder:
             raise ValueError(f"database {self.database} lies at {location}, not at {self._layer_folder}")
 
@@ -185,13 +186,13 @@ class Table:
         return rows.selectExpr(*columns)
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Enforce NOT NULL, which Parquet does not, and spread the rows for files of even size.
+        """Enforce NOT NULL, which Parquet does not, and spread dated rows for files of even size.
 
         Spark gathers small dates in one task and splits a large date over many.
         """
         for name in sorted(self._required):
             rows = rows.withColumn(name, F.coalesce(name, F.raise_error(f"{self.name}.{name} must not be null")))
-        return rows.hint("rebalance", self.spec.partition) if self.spec.partition else rows.hint("rebalance")
+        return rows.hint("rebalance", self.spec.partition) if self.spec.partition else rows
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         order = [name for name in (self.spec.partition, *self.spec.sort) if name]

@@ -1,7 +1,9 @@
 """Hold a DataFrame to the result of plain SQL, or to expected rows."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -55,3 +57,10 @@ def assert_matches_sql(frame: DataFrame, statement: str, folder: str, ordered: b
     columns, rows = run_sql(statement, folder)
     assert frame.dtypes == columns, f"{frame.dtypes} != {columns}"
     assert_rows(frame, rows, ordered)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan; after an action on the frame, as adaptive execution left it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
