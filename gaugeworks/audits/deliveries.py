@@ -1,4 +1,4 @@
-"""Judge the deliveries themselves: their files, their size, their punctuality and their units."""
+"""Examine the deliveries themselves: their files, their size, their punctuality and their units."""
 
 from collections.abc import Sequence
 
@@ -102,7 +102,8 @@ def volume_anomalies(raw: DataFrame, master: DataFrame, tolerance: float = 0.5)
         .where(F.size("week") == 7)
         .withColumn("usual_count", F.get(F.sort_array("week"), 3))
         .where((usual > 0) & (F.abs(count - usual) > tolerance * usual))
-        .select("location", "logical_date", count, usual, F.when(count < usual, "low").otherwise("high").alias("direction"))
+        .select("location", "logical_date", count, usual)
+        .withColumn("direction", F.when(count < usual, "low").otherwise("high"))
     )
 
 
@@ -153,4 +154,5 @@ def sample_per_file(raw: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
     lottery = Window.partitionBy(*SOURCE_FILE).orderBy(F.xxhash64(F.lit(seed), "row_id"), "row_id")
     drawn = raw.withColumn("draw", F.row_number().over(lottery)).where(F.col("draw") <= size)
     sizes = raw.groupBy(*SOURCE_FILE).agg(F.count("*").alias("file_rows"))
-    return drawn.join(sizes, list(SOURCE_FILE)).select("row_id", *SOURCE_FILE, *READING_KEY, "metric_value", "file_rows")
+    sample = drawn.join(sizes, list(SOURCE_FILE))
+    return sample.select("row_id", *SOURCE_FILE, *READING_KEY, "metric_value", "file_rows")

@@ -36,7 +36,9 @@ def count_by_date(raw: DataFrame) -> DataFrame:
 
 
 def count_by_layer(layers: Mapping[str, DataFrame]) -> DataFrame:
-    return union_all(rows.agg(F.lit(name).alias("layer"), F.count("*").alias("row_count")) for name, rows in layers.items())
+    return union_all(
+        rows.agg(F.lit(name).alias("layer"), F.count("*").alias("row_count")) for name, rows in layers.items()
+    )
 
 
 def reconcile(raw: DataFrame, master: DataFrame, gate: Gate = DEFAULT_GATE) -> DataFrame:

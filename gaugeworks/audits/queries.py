@@ -118,7 +118,8 @@ def gate_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 GATE_THRESHOLD_SWEEP_SQL = f"""
     WITH dates AS (
-        SELECT count(*) AS total, count(*) FILTER ({sql.BLANK_KEY}) AS blanks FROM bronze_readings GROUP BY logical_date)
+        SELECT count(*) AS total, count(*) FILTER ({sql.BLANK_KEY}) AS blanks
+        FROM bronze_readings GROUP BY logical_date)
     SELECT threshold_percent, count(total) AS passed_dates, (SELECT count(*) FROM dates) - count(total) AS failed_dates,
            coalesce(sum(total - blanks), 0)::BIGINT AS admitted_rows,
            (SELECT coalesce(sum(total - blanks), 0)::BIGINT FROM dates) - admitted_rows AS withheld_rows
@@ -180,7 +181,8 @@ BATCH_VOLUME_ANOMALIES_SQL = f"""
         SELECT location, logical_date, count(row_id) AS row_count
         FROM calendar LEFT JOIN located USING (location, logical_date) GROUP BY ALL)
     SELECT *, (median(row_count) OVER week)::BIGINT AS usual_count,
-           CASE WHEN 2 * row_count < usual_count THEN 'low' WHEN 2 * row_count > 3 * usual_count THEN 'high' END AS direction
+           CASE WHEN 2 * row_count < usual_count THEN 'low'
+                WHEN 2 * row_count > 3 * usual_count THEN 'high' END AS direction
     FROM days
     WINDOW week AS (PARTITION BY location ORDER BY logical_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
     QUALIFY count(*) OVER week = 7 AND usual_count > 0 AND direction IS NOT NULL"""

@@ -175,7 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gaugeworks", description="Load and inspect a telemetry warehouse.")
     parser.add_argument("--warehouse", required=True, help="folder or URI that holds the tables")
     parser.add_argument("--database-prefix", default="", help="put before the name of each layer's database")
-    parser.add_argument("--threshold", type=float, default=Gate.threshold, help="greatest share of blank keys that passes")
+    parser.add_argument("--threshold", type=float, default=Gate.threshold, help="allowed share of blank keys")
     parser.add_argument("--schedule", default=RunLog.schedule, help="name under which steps are logged")
     parser.add_argument("--retries", type=int, default=RunLog.retries, help="further attempts at a step that fails")
     parser.add_argument("--retry-seconds", type=float, default=300, help="wait before a retry")
@@ -218,7 +218,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gaugeworks").setLevel(logging.INFO)
     warehouse = Warehouse(spark or build_session(), args.warehouse, args.database_prefix)
-    pipeline = Pipeline(warehouse, Gate(args.threshold), args.schedule, args.retries, timedelta(seconds=args.retry_seconds))
+    delay = timedelta(seconds=args.retry_seconds)
+    pipeline = Pipeline(warehouse, Gate(args.threshold), args.schedule, args.retries, delay)
     outcome = args.run(pipeline, args)
     if outcome is None:
         return 0

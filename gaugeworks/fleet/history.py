@@ -73,4 +73,5 @@ def daily_metrics_as_of(raw: DataFrame, master: DataFrame, exports: DataFrame, g
     known = look_up(days, listed, trimmed("device_id")).where((F.col("listed_on") <= day) | list_was_empty)
     versions = _versions(states).withColumnRenamed("device_id", "listed_id")
     in_force = (F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (day < F.col("valid_to")))
-    return known.join(versions, (F.col("device_id") == F.col("listed_id")) & in_force, "left").select(*DAILY_METRIC_COLUMNS)
+    same_device = F.col("device_id") == F.col("listed_id")
+    return known.join(versions, same_device & in_force, "left").select(*DAILY_METRIC_COLUMNS)

@@ -104,7 +104,8 @@ MASTER_SNAPSHOT_DIFF_SQL = f"""
     earlier AS (FROM {_DAILY_STATES} JOIN steps ON logical_date = day_before),
     later AS (FROM {_DAILY_STATES} JOIN steps ON logical_date = day)
     SELECT day AS logical_date, device_id,
-           CASE WHEN a.row_id IS NULL THEN 'added' WHEN b.row_id IS NULL THEN 'removed' ELSE 'changed' END AS change_type,
+           CASE WHEN a.row_id IS NULL THEN 'added' WHEN b.row_id IS NULL THEN 'removed'
+                ELSE 'changed' END AS change_type,
            CASE WHEN change_type = 'changed' THEN concat_ws(',',
                CASE WHEN a.device_type IS DISTINCT FROM b.device_type THEN 'device_type' END,
                CASE WHEN a.location IS DISTINCT FROM b.location THEN 'location' END,

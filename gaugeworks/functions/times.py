@@ -20,10 +20,14 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def date_range(start: date, end: date) -> list[date]:
-    """Every date from `start` to `end`, both included."""
+def check_range(start: date, end: date) -> None:
     if end < start:
         raise ValueError(f"the range ends on {end}, before it starts on {start}")
+
+
+def date_range(start: date, end: date) -> list[date]:
+    """Every date from `start` to `end`, both included."""
+    check_range(start, end)
     return [start + timedelta(days=offset) for offset in range((end - start).days + 1)]
 
 

@@ -43,8 +43,8 @@ def _swings(readings: DataFrame, master: DataFrame) -> DataFrame:
     """
     levels = OrdinaryGroups(SERIES).with_median(daily_medians(readings), "level", "usual")
     shifts = materialize(
-        with_attributes(levels, master, ["device_type"]).select(
-            *SERIES, "logical_date", F.struct("device_type").alias("kind"), (F.col("level") - F.col("usual")).alias("shift")
+        with_attributes(levels, master, ["device_type"]).selectExpr(
+            *SERIES, "logical_date", "struct(device_type) AS kind", "level - usual AS shift"
         )
     )
     size = F.abs("shift")
@@ -120,7 +120,8 @@ def score_device_days(readings: DataFrame, master: DataFrame) -> DataFrame:
     )
     # Ranks come from a tally of the scores, so no task has to sort all days of a type.
     at_least_as_odd = F.sum("count").over(Window.partitionBy("kind").orderBy(F.desc("anomaly_score")))
-    ranks = scored.groupBy("kind", "anomaly_score").count().withColumn("anomaly_rank", at_least_as_odd - F.col("count") + 1)
+    tally = scored.groupBy("kind", "anomaly_score").count()
+    ranks = tally.withColumn("anomaly_rank", at_least_as_odd - F.col("count") + 1)
     return scored.join(ranks, ["kind", "anomaly_score"]).select(
         "device_id",
         F.col("logical_date").alias("report_date"),

@@ -48,7 +48,9 @@ def predict_types(raw: DataFrame, master: DataFrame) -> DataFrame:
     traits = materialize(look_up(device_traits(raw), labels, F.col("device_id")))
     training = traits.where(F.col("listed_type").isNotNull()).withColumnRenamed("listed_type", "label")
     seen = training.groupBy("trait", "label").agg(F.count("*").alias("devices"))
-    types = training.groupBy("label").agg(F.count_distinct("device_id").alias("devices"), F.count("trait").alias("traits"))
+    types = training.groupBy("label").agg(
+        F.count_distinct("device_id").alias("devices"), F.count("trait").alias("traits")
+    )
 
     def own(label: Column) -> Column:
         return label.eqNullSafe(F.col("listed_type")).cast("int")
@@ -76,7 +78,8 @@ def predict_types(raw: DataFrame, master: DataFrame) -> DataFrame:
         .join(evidence, "device_id", "left")
         .withColumn("candidates", types.agg(F.collect_list(F.struct(*types.columns))).scalar())
         .withColumn("vocabulary", traits.agg(F.count_distinct("trait")).scalar())
-        .select("device_id", "listed_type", F.array_max(F.transform("candidates", scored))["label"].alias("predicted_type"))
+        .withColumn("predicted_type", F.array_max(F.transform("candidates", scored))["label"])
+        .select("device_id", "listed_type", "predicted_type")
     )
 
 

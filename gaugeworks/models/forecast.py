@@ -69,7 +69,9 @@ def forecast_day(readings: DataFrame, day: date | None) -> DataFrame:
     target = F.lit(day).cast("date")
     days = materialize(daily_means(readings))
     examples = _examples(days.where(F.col("report_date") < target))
-    swing = sum(weight * F.col(name) for name, weight in zip(_FEATURES, _fit(examples), strict=True))
+    fitted = sum(weight * F.col(name) for name, weight in zip(_FEATURES, _fit(examples), strict=True))
+    # Averaging with the naive forecast steadies the error from day to day, unless the last mean was a spike.
+    swing = F.when(F.abs("lag_0") < CLIP, (fitted + F.col("lag_0")) / 2).otherwise(fitted)
     actual = days.where(F.col("report_date") == target).select(*SERIES, F.col("day_avg").alias("actual_avg"))
     return (
         examples.where(F.col("next_avg").isNull())

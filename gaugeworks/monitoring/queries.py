@@ -106,7 +106,8 @@ def logged_count_mismatches(spark: SparkSession, folder: str) -> DataFrame:
 
 LOGGED_COUNT_MISMATCHES_SQL = f"""
     WITH done AS (
-        SELECT dag_id, logical_date, task_id, coalesce(rows_processed, 0) AS processed, coalesce(rows_rejected, 0) AS rejected
+        SELECT dag_id, logical_date, task_id,
+               coalesce(rows_processed, 0) AS processed, coalesce(rows_rejected, 0) AS rejected
         FROM run_log WHERE status = 'SUCCESS' QUALIFY {_IS_LATEST})
     SELECT dag_id, logical_date, b.processed AS bronze_rows, v.processed AS valid_rows, v.rejected AS rejected_rows,
            s.processed AS silver_rows
@@ -122,10 +123,12 @@ def sla_breaches(spark: SparkSession, folder: str) -> DataFrame:
 
 SLA_BREACHES_SQL = """
     WITH due AS (
-        SELECT dag_id, unnest(generate_series(min(logical_date), max(logical_date), INTERVAL 1 DAY))::DATE AS logical_date
+        SELECT dag_id,
+               unnest(generate_series(min(logical_date), max(logical_date), INTERVAL 1 DAY))::DATE AS logical_date
         FROM run_log GROUP BY dag_id),
     checks AS (
-        SELECT *, unnest(['extract_s3', 'load_bronze', 'validate_dq', 'load_silver', 'refresh_gold', 'overall']) AS check_name,
+        SELECT *, unnest(['extract_s3', 'load_bronze', 'validate_dq', 'load_silver', 'refresh_gold', 'overall'])
+                   AS check_name,
                logical_date + INTERVAL 28 HOUR + to_minutes(unnest([60, 60, 30, 60, 30, 120])) AS deadline
         FROM due),
     met AS (
@@ -150,6 +153,7 @@ BACKFILL_PLAN_SQL = """
         FROM run_log GROUP BY dag_id),
     open_dates AS (
         SELECT *, logical_date - (row_number() OVER (PARTITION BY dag_id ORDER BY logical_date))::INTEGER AS stretch
-        FROM due ANTI JOIN (FROM run_log WHERE task_id = 'refresh_gold' AND status = 'SUCCESS') USING (dag_id, logical_date))
+        FROM due ANTI JOIN (FROM run_log WHERE task_id = 'refresh_gold' AND status = 'SUCCESS')
+            USING (dag_id, logical_date))
     SELECT dag_id, min(logical_date) AS start_date, max(logical_date) AS end_date, count(*) AS day_count
     FROM open_dates GROUP BY dag_id, stretch"""

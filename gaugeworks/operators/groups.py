@@ -26,8 +26,8 @@ MAX_BROADCAST_GROUPS = 10_000
 # The hot rows are cut into at most this many slices; beyond that the slices grow.
 MAX_SLICES = 20_000
 
-# A quantile sketch of n values is off by at most n / SKETCH_ACCURACY ranks.
-SKETCH_ACCURACY = 100_000
+# The cuts between slices are placed by a sample with this many values for each.
+SAMPLES_PER_SLICE = 50
 
 
 def _last_before(column: str, window: WindowSpec) -> Column:
@@ -75,12 +75,12 @@ class HotGroups:
     few: bool
 
     def attach(self, rows: DataFrame, per_group: DataFrame, how: str = "inner") -> DataFrame:
-        """Join a frame that has at most one row per hot group, if possible without moving `rows`."""
+        """Join a frame that has a row or two per hot group, if possible without moving `rows`."""
         return rows.join(F.broadcast(per_group) if self.few else per_group, list(self.keys), how)
 
     def with_previous(self, rows: DataFrame, order: Column, column: str, name: str) -> DataFrame:
         """Look back within slices of the order, and hand each slice the last value of those before it."""
-        sliced = self._sliced(materialize(rows.withColumn("_order", order)))
+        sliced = self.sliced(rows.withColumn("_order", order), "_order")
         place = [*self.keys, "_slice"]
         handed_on = (
             sliced.groupBy(*place)
@@ -91,37 +91,45 @@ class HotGroups:
         joined = sliced.join(handed_on, place).withColumn(name, F.coalesce(within, "_handed"))
         return joined.select(*rows.columns, name)
 
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Add `_slice`, cutting at quantiles of `_order`, so that a burst is split as finely as a steady flow."""
-        rows = rows.withColumn("_position", F.col("_order").cast("double"))
-        slices = min(max(math.ceil(rows.count() / self.max_rows), 2), MAX_SLICES)
-        cuts = rows.approxQuantile("_position", [cut / slices for cut in range(1, slices)], 0.25 / slices)
-        splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
-        return Bucketizer(splits=splits, inputCol="_position", outputCol="_slice").transform(rows)
-
     def with_median(self, rows: DataFrame, column: str, name: str, min_rows: int = 1) -> DataFrame:
-        """Bracket the median with a sketch, count the values below the bracket, and sort only those in it."""
-        rows = materialize(rows)
-        value = F.col(column).cast("double")
-        margin = 4 / SKETCH_ACCURACY
-        brackets = rows.groupBy(*self.keys).agg(
-            F.count("*").alias("_size"),
-            F.percentile_approx(value, [0.5 - margin, 0.5 + margin], SKETCH_ACCURACY).alias("_bracket"),
-        )
-        # All values below the bracket share the null candidate, which sorts first.
-        tallies = (
-            self.attach(rows, brackets)
-            .where((F.col("_size") >= min_rows) & (value <= F.col("_bracket")[1]))
-            .groupBy(*self.keys, "_size", F.when(value >= F.col("_bracket")[0], F.col(column)).alias("_candidate"))
-            .agg(F.count("*").alias("_copies"))
-            .withColumn("_rank", F.sum("_copies").over(Window.partitionBy(*self.keys).orderBy("_candidate")))
+        """Count the values in each slice of their range, and sort only the slices that hold the middle."""
+        sliced = self.sliced(rows, column)
+        place = [*self.keys, "_slice"]
+        group, copies, rank = Window.partitionBy(*self.keys), F.col("count"), F.col("_rank")
+        in_middle = _covers_middle(rank - copies + 1, rank, F.col("_size"))
+        middle_slices = (
+            sliced.groupBy(*place)
+            .count()
+            .withColumns({"_rank": F.sum(copies).over(group.orderBy("_slice")), "_size": F.sum(copies).over(group)})
+            .where(in_middle & (F.col("_size") >= min_rows))
+            .select(*self.keys, F.col("_slice").alias("_middle"), "_size", (rank - copies).alias("_below"))
         )
         medians = (
-            tallies.where(_covers_middle(F.col("_rank") - F.col("_copies") + 1, F.col("_rank"), F.col("_size")))
+            self.attach(sliced, middle_slices)
+            .where(F.col("_slice") == F.col("_middle"))
+            .groupBy(*place, "_size", "_below", column)
+            .count()
+            .withColumn("_rank", F.col("_below") + F.sum(copies).over(Window.partitionBy(*place).orderBy(column)))
+            .where(in_middle)
             .groupBy(*self.keys)
-            .agg(F.avg("_candidate").alias(name))
+            .agg(F.avg(column).alias(name))
         )
-        return self.attach(rows, materialize(medians)).select(*rows.columns, name)
+        return self.attach(sliced, materialize(medians)).select(*rows.columns, name)
+
+    def sliced(self, rows: DataFrame, column: str) -> DataFrame:
+        """Store the rows and add `_slice`, which rises with the numeric `column`.
+
+        The cuts lie at sampled quantiles, so a burst is split as finely as a steady flow. The sample decides
+        only how even the slices are, never a result.
+        """
+        rows = materialize(rows).withColumn("_position", F.col(column).cast("double"))
+        size = max(rows.count(), 1)
+        slices = min(max(math.ceil(size / self.max_rows), 2), MAX_SLICES)
+        sample = rows.sample(min(slices * SAMPLES_PER_SLICE / size, 1.0), seed=0)
+        cuts = sample.approxQuantile("_position", [cut / slices for cut in range(1, slices)], 0.1 / slices)
+        splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
+        numbered = Bucketizer(splits=splits, inputCol="_position", outputCol="_slice").transform(rows)
+        return numbered.withColumn("_slice", F.col("_slice").cast("int"))
 
 
 Groups = OrdinaryGroups | HotGroups

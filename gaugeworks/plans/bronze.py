@@ -25,7 +25,9 @@ _FIRST_DELIVERED = "first delivered on "
 def find_files(landing: LandingFolder, dates: Collection[date]) -> Results:
     """Count each date's input files, and refuse the dates without any."""
     counts = landing.file_counts(dates)
-    return {day: StepResult(counts[day]) if day in counts else StepResult(refusal=landing.no_input(day)) for day in dates}
+    return {
+        day: StepResult(counts[day]) if day in counts else StepResult(refusal=landing.no_input(day)) for day in dates
+    }
 
 
 def land_readings(warehouse: Warehouse, landing: LandingFolder, dates: Collection[date], now: datetime) -> Results:

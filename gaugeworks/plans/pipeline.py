@@ -94,8 +94,7 @@ class Pipeline:
 
     def resume(self, landing: LandingFolder, devices: DeviceSource) -> LoadReport:
         """Finish the loads that the run log shows as broken off, each from the layer that it reached."""
-        self.warehouse.master.recover()
-        self.warehouse.silver.recover()
+        self.warehouse.recover()
         left = self.log.unfinished()
         report = LoadReport(sorted(left.before_bronze + left.in_bronze + left.in_silver))
         self._refresh_gold(left.in_silver, lambda: self._as_merged(left.in_silver))
@@ -125,18 +124,20 @@ class Pipeline:
         return self._from_all_raw(raw, publish=False)
 
     def refresh_gold(self, dates: Collection[date], readings: DataFrame | None = None) -> None:
-        """Recompute the given dates from clean readings, by default from silver as it is now."""
+        """Recompute the given dates from clean readings, by default from all of silver as it is now."""
+        self.warehouse.recover()
         self._refresh_gold(dates, lambda: self.warehouse.silver.read() if readings is None else readings)
 
     def _from_files(
-        self, report: LoadReport, dates: list[date], in_bronze: list[date], landing: LandingFolder, devices: DeviceSource
+        self, report: LoadReport, dates: list[date], landed: list[date], landing: LandingFolder, devices: DeviceSource
     ) -> None:
+        """Land `dates`, and take them to gold together with the dates that an earlier run has `landed`."""
         self.load_master(devices, dates)
         records = self._land(report, dates, landing)
         # A delivery without records leaves the old rows in bronze. Hiding them makes the gate refuse it.
-        filled = in_bronze + [day for day, count in records.items() if count]
+        filled = landed + [day for day, count in records.items() if count]
         raw = of_dates(self.warehouse.raw_readings(), filled)
-        self._from_raw(report, raw, sorted([*in_bronze, *records]), publish=True)
+        self._from_raw(report, raw, sorted([*landed, *records]), publish=True)
 
     def _land(self, report: LoadReport, dates: list[date], landing: LandingFolder) -> dict[date, int]:
         """The number of records of each date that landed."""
@@ -151,7 +152,7 @@ class Pipeline:
         return report
 
     def _from_raw(self, report: LoadReport, raw: DataFrame, dates: list[date], publish: bool) -> None:
-        self.warehouse.master.recover()
+        self.warehouse.recover()
         master = self.warehouse.master.read()
         checked = self.log.run(VALIDATE, dates, lambda _: silver.check_dates(raw, master, dates, self.gate))
         passed = report.note(checked)
@@ -175,7 +176,7 @@ class Pipeline:
 
         def as_each_date_left_them() -> DataFrame:
             superseded = silver.superseded_rows(delivered(), merged).select(*READING_COLUMNS)
-            return self.warehouse.silver.read().select(*READING_COLUMNS).unionByName(superseded)
+            return self.warehouse.silver.delivered_on(merged).select(*READING_COLUMNS).unionByName(superseded)
 
         merged = list(self.log.run(LOAD_SILVER, dates, merge))
         if publish:
@@ -184,10 +185,13 @@ class Pipeline:
 
     def _as_merged(self, dates: Sequence[date]) -> DataFrame:
         """The silver rows of dates merged earlier, plus their readings that later loads have taken since."""
-        stored = of_dates(self.warehouse.silver.read(), dates).select(*READING_COLUMNS)
+        stored = self.warehouse.silver.delivered_on(dates).select(*READING_COLUMNS)
         delivered = silver.deliveries(self.warehouse.raw_readings(), self.warehouse.master.read(), dates, self.gate)
         taken = delivered.join(stored, [*READING_KEY, "logical_date"], "left_anti")
         return stored.unionByName(taken.select(*READING_COLUMNS))
 
     def _refresh_gold(self, dates: Collection[date], readings: Callable[[], DataFrame]) -> None:
-        self.log.run(REFRESH_GOLD, dates, lambda now: gold.replace_daily_metrics(self.warehouse, readings(), dates, now))
+        def work(now: datetime) -> Results:
+            return gold.replace_daily_metrics(self.warehouse, readings(), dates, now)
+
+        self.log.run(REFRESH_GOLD, dates, work)

@@ -96,7 +96,8 @@ PROMOTE_FILTERED_SQL = f"""
         FROM bronze_readings
         WHERE metric_value > 0 AND device_id IS NOT NULL AND event_timestamp IS NOT NULL AND metric_name IS NOT NULL
         GROUP BY ALL)
-    SELECT {sql.KEY}, coalesce(new_value, metric_value) AS metric_value, coalesce(logical_date, first_date) AS logical_date
+    SELECT {sql.KEY}, coalesce(new_value, metric_value) AS metric_value,
+           coalesce(logical_date, first_date) AS logical_date
     FROM silver_readings FULL JOIN taken USING ({sql.KEY})"""
 
 
@@ -112,7 +113,8 @@ def orphan_recovery(spark: SparkSession, folder: str) -> DataFrame:
 ORPHAN_RECOVERY_SQL = f"""
     WITH orphans AS (FROM {sql.judged()} WHERE verdict = 'orphan'),
     listed AS (SELECT device_id AS listed_id, min(logical_date) AS listed_on FROM device_snapshots GROUP BY ALL)
-    SELECT {sql.READING}, listed_on FROM {sql.last_of("orphans", sql.KEY)} JOIN listed ON listed_id = {sql.TRIMMED_ID}"""
+    SELECT {sql.READING}, listed_on
+    FROM {sql.last_of("orphans", sql.KEY)} JOIN listed ON listed_id = {sql.TRIMMED_ID}"""
 
 
 def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:

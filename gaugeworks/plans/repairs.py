@@ -81,7 +81,12 @@ def recoverable_orphans(raw: DataFrame, master: DataFrame, exports: DataFrame, g
 
 
 def recover_orphans(
-    warehouse: Warehouse, raw: DataFrame, master: DataFrame, exports: DataFrame, now: datetime, gate: Gate = DEFAULT_GATE
+    warehouse: Warehouse,
+    raw: DataFrame,
+    master: DataFrame,
+    exports: DataFrame,
+    now: datetime,
+    gate: Gate = DEFAULT_GATE,
 ) -> DataFrame:
     """Upsert the recoverable orphans into silver and return them. `master` is the list that rejected them."""
     recovered = materialize(recoverable_orphans(raw, master, exports, gate))
@@ -92,10 +97,10 @@ def recover_orphans(
 def changes_by_rerun(warehouse: Warehouse, rerun: Callable[[], object]) -> DataFrame:
     """Call `rerun` on a loaded warehouse, and compare each layer's rows before and after it."""
     layers = {"master": MASTER, "bronze": BRONZE, "silver": SILVER, "gold": GOLD}
-    before = {layer: materialize(warehouse.table(spec).read().drop(*GENERATED_COLUMNS)) for layer, spec in layers.items()}
+    before = {spec: materialize(warehouse.table(spec).read().drop(*GENERATED_COLUMNS)) for spec in layers.values()}
     rerun()
     return union_all(
-        compare_states(before[layer], warehouse.table(spec).read(), GENERATED_COLUMNS).select(
+        compare_states(before[spec], warehouse.table(spec).read(), GENERATED_COLUMNS).select(
             F.lit(layer).alias("layer"), "*"
         )
         for layer, spec in layers.items()

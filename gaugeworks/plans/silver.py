@@ -61,9 +61,11 @@ def next_wave(warehouse: Warehouse, delivered: DataFrame, dates: Sequence[date])
     That is nearly always all of them. The exception is a reloaded date that still owns stored readings
     which its new files omit and a later date sends: its gold must be computed before they move on.
     """
+    if len(dates) == 1:
+        return list(dates)
     warehouse.silver.recover()
-    stored = of_dates(warehouse.silver.read(), dates[:-1]).select(*READING_KEY, "logical_date")
-    if len(dates) == 1 or stored.isEmpty():
+    stored = warehouse.silver.delivered_on(dates[:-1]).select(*READING_KEY, "logical_date")
+    if stored.isEmpty():
         return list(dates)
     first_sent = delivered.select(*READING_KEY, "first_sent")
     taken_later = stored.join(first_sent, list(READING_KEY)).where(F.col("first_sent") > F.col("logical_date"))

@@ -52,6 +52,7 @@ def rollup_by_site(readings: DataFrame, master: DataFrame) -> DataFrame:
     """
     day = ["report_date", "metric_name"]
     groupings = [[*day, "location", "device_type"], [*day, "location"], [*day, "device_type"], day]
+    figures = ["device_count", "reading_count", "avg_value", "max_value", "min_value"]
     level = F.get(F.lit(["location_type", "location", "type", "all"]), F.grouping_id().cast("int"))
     return (
         with_attributes(_daily_totals(readings), master)
@@ -64,9 +65,7 @@ def rollup_by_site(readings: DataFrame, master: DataFrame) -> DataFrame:
             F.max("max_value").alias("max_value"),
             F.min("min_value").alias("min_value"),
         )
-        .select(
-            *day, "level", "location", "device_type", "device_count", "reading_count", "avg_value", "max_value", "min_value"
-        )
+        .select(*day, "level", "location", "device_type", *figures)
     )
 
 

@@ -48,7 +48,7 @@ def active_devices(raw: DataFrame) -> DataFrame:
 
 
 def value_percentiles(
-    readings: DataFrame, master: DataFrame, quantiles: Mapping[str, float] = ALARM_QUANTILES, accuracy: int = 2000
+    readings: DataFrame, master: DataFrame, quantiles: Mapping[str, float] = ALARM_QUANTILES, accuracy: int = 1000
 ) -> DataFrame:
     """Quantiles per metric and device type, each a real value that is at most n / `accuracy` ranks off.
 

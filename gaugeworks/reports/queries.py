@@ -32,7 +32,8 @@ GOLD_REPORT_SQL = """
                replace(sum(metric_value)::VARCHAR, '.', '')::HUGEINT AS total, count(metric_value) * 100000000 AS cent
         FROM silver_readings GROUP BY ALL)
     SELECT device_id, metric_name, report_date,
-           ((sign(total) * ((2 * abs(total) + cent) // (2 * cent)))::DECIMAL(30, 0) * 0.01)::DECIMAL(21, 2) AS avg_value,
+           ((sign(total) * ((2 * abs(total) + cent) // (2 * cent)))::DECIMAL(30, 0) * 0.01)::DECIMAL(21, 2)
+               AS avg_value,
            round(highest, 2)::DECIMAL(21, 2) AS max_value, round(lowest, 2)::DECIMAL(21, 2) AS min_value,
            reading_count, device_type, location
     FROM days LEFT JOIN device_master USING (device_id)

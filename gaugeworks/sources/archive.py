@@ -18,7 +18,9 @@ def archived_files(lines: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
 def archived_records(lines: DataFrame, names: Iterable[str], prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """The records of the input files, with their fields under `names` in `text`."""
     first_lines = with_folder_date(lines.where((F.col("line_no") == 1) & is_input()), prefix)
+    header = split_fields(F.col("line_text")).alias("header")
     # Stored first, so that Spark sees how few the headers are and need not shuffle the lines to them.
-    headers = materialize(first_lines.select("object_key", "logical_date", split_fields(F.col("line_text")).alias("header")))
+    headers = materialize(first_lines.select("object_key", "logical_date", header))
     records = lines.where((F.col("line_no") > 1) & (F.col("line_text") != "")).withColumnRenamed("line_text", "line")
-    return bind_by_header(records, headers, ["object_key"], names).select("object_key", "logical_date", "line_no", "text")
+    bound = bind_by_header(records, headers, ["object_key"], names)
+    return bound.select("object_key", "logical_date", "line_no", "text")

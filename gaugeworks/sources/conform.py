@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.parsing import parse_time, parse_value
 from gaugeworks.functions.text import is_blank
-from gaugeworks.functions.times import time_literal
 from gaugeworks.operators.frames import local_frame
 from gaugeworks.schema import DELIVERED_COLUMNS, LINEAGE_COLUMNS
 
@@ -58,5 +57,6 @@ def bronze_rows(records: DataFrame) -> DataFrame:
 
 def stamp_lineage(rows: DataFrame, dates: Collection[date], loaded_at: datetime) -> DataFrame:
     """Keep the rows of `dates`, and stamp them with the load time and a new batch id for each date."""
-    ids = local_frame(rows.sparkSession, [(day, str(uuid.uuid4())) for day in dates], "logical_date date, batch_id string")
-    return rows.drop("batch_id").join(F.broadcast(ids), "logical_date").withColumn("ingested_at", time_literal(loaded_at))
+    stamps = [(day, str(uuid.uuid4()), loaded_at) for day in dates]
+    batches = local_frame(rows.sparkSession, stamps, "logical_date date, batch_id string, ingested_at timestamp_ntz")
+    return rows.drop("batch_id", "ingested_at").join(F.broadcast(batches), "logical_date")

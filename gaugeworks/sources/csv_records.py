@@ -51,7 +51,8 @@ def bind_by_header(lines: DataFrame, headers: DataFrame, on: list[str], names: I
         empty_as_null(F.get("fields", F.col("positions")[index])).alias(alike[0])
         for index, alike in enumerate(spellings.values())
     ]
-    return lines.join(headers, on).withColumn("fields", split_fields(F.col("line"))).withColumn("text", F.struct(*texts))
+    joined = lines.join(headers, on).withColumn("fields", split_fields(F.col("line")))
+    return joined.withColumn("text", F.struct(*texts))
 
 
 @dataclass(frozen=True)
@@ -157,7 +158,8 @@ def _index_splits(lines: DataFrame, locate: Callable[[DataFrame], DataFrame]) ->
     records, line_count = F.col("record_count"), F.col("line_count")
     return (
         locate(splits)
-        .withColumns({"first_record_id": F.col("first_record_id") + header_lines, "record_count": records - header_lines})
+        .withColumn("first_record_id", F.col("first_record_id") + header_lines)
+        .withColumn("record_count", records - header_lines)
         .withColumns(
             {
                 "header": split_fields(F.first("first_line").over(in_file)),

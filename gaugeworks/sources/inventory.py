@@ -9,8 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.times import date_range
-from gaugeworks.operators.frames import local_frame
+from gaugeworks.functions.times import check_range
 
 DEFAULT_PREFIX = "telemetry"
 
@@ -38,10 +37,18 @@ def dates_without_input(files: DataFrame, start: date | None = None, end: date |
 
     Other files usually mean a misnamed delivery. The range defaults to the first and last date with input.
     """
-    counts = files.groupBy("logical_date").agg(F.count_if(is_input()), F.count("*")).collect()
-    delivered = {day for day, inputs, _ in counts if inputs}
-    others = {day: total - inputs for day, inputs, total in counts}
-    known = [*delivered, *filter(None, (start, end))]
-    days = date_range(start or min(known), end or max(known)) if known else []
-    missing = [(day, others.get(day, 0)) for day in days if day not in delivered]
-    return local_frame(files.sparkSession, missing, "logical_date date, other_files bigint")
+    if start and end:
+        check_range(start, end)
+    folders = files.groupBy("logical_date").agg(
+        F.some(is_input()).alias("has_input"), F.count_if(~is_input()).alias("other_files")
+    )
+    delivered = F.when(F.col("has_input"), F.col("logical_date"))
+    first, last = F.coalesce(F.lit(start), F.min(delivered)), F.coalesce(F.lit(end), F.max(delivered))
+    calendar = folders.agg(F.when(first <= last, F.sequence(first, last)).alias("dates"))
+    return (
+        calendar.select(F.explode("dates").alias("logical_date"))
+        .join(folders, "logical_date", "left")
+        .where(~F.col("has_input").eqNullSafe(True))
+        .select("logical_date", "other_files")
+        .fillna(0)
+    )

@@ -123,7 +123,7 @@ class Table:
         rows = self._conformed(rows)
         emptied = self.dates().intersection(clear) if clear else set()
         if emptied:
-            emptied.difference_update(distinct_dates(rows, self.spec.partition))
+            emptied -= self._dates_to_write(rows)
         self._insert(self._balanced(rows), overwrite=True)
         for day in emptied:
             nothing = local_frame(self.spark, [], rows.drop(self.spec.partition).schema)
@@ -146,10 +146,11 @@ class Table:
         changes = self._conformed(changes)
         stored = self.read()
         if self.spec.partition:
-            touched = set(distinct_dates(changes, self.spec.partition))
+            touched = self._dates_to_write(changes)
             rewritten = touched & self.dates()
             if touched - rewritten:
-                self._insert(self._balanced(of_dates(changes, touched - rewritten, self.spec.partition)), overwrite=True)
+                fresh = of_dates(changes, touched - rewritten, self.spec.partition)
+                self._insert(self._balanced(fresh), overwrite=True)
             if not rewritten:
                 return
             stored, changes = self.read(rewritten), of_dates(changes, rewritten, self.spec.partition)
@@ -171,6 +172,9 @@ class Table:
                 self._publish(staged)
                 files.touch(self.spark, f"{staged}/_PUBLISHED")
 
+    def _dates_to_write(self, rows: DataFrame) -> set[date]:
+        return set(distinct_dates(rows, self.spec.partition))
+
     def _publish(self, staged: str) -> None:
         self._insert(self.spark.read.schema(self.read().schema).parquet(staged), overwrite=True)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gaugeworks.dataset import TABLE_SCHEMAS
 from gaugeworks.operators.frames import union_all
 from gaugeworks.schema import READING_KEY, SERIES
+from gaugeworks.storage.readings import ReadingsTable
 from gaugeworks.storage.scratch import session_folder
 from gaugeworks.storage.table import Table, TableSpec
 
@@ -91,7 +92,7 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         if spec not in self._tables:
-            table = Table(self.spark, spec, self.root, self.prefix)
+            table = (ReadingsTable if spec == SILVER else Table)(self.spark, spec, self.root, self.prefix)
             table.create()
             self._tables[spec] = table
         return self._tables[spec]
@@ -105,7 +106,7 @@ class Warehouse:
         return self.table(BRONZE_MASTER)
 
     @property
-    def silver(self) -> Table:
+    def silver(self) -> ReadingsTable:
         return self.table(SILVER)
 
     @property
@@ -147,6 +148,11 @@ class Warehouse:
             table.append(rows)
         return self
 
+    def recover(self) -> None:
+        """Finish any merge into silver or the master that broke off. Only the one writer may call this."""
+        self.master.recover()
+        self.silver.recover()
+
     def current_master(self) -> DataFrame:
         """The master as it is now, for long-running jobs, since another application may have reloaded it."""
         self.spark.catalog.refreshTable(self.master.name)
@@ -161,9 +167,8 @@ class Warehouse:
         return self.bronze_master.read().withColumnRenamed("_row_id", "row_id")
 
     def row_counts(self) -> DataFrame:
-        return union_all(
-            self.table(spec)
-            .read()
-            .agg(F.lit(spec.layer).alias("layer"), F.lit(spec.name).alias("table_name"), F.count("*").alias("row_count"))
-            for spec in CORE_TABLES
-        )
+        def counted(spec: TableSpec) -> DataFrame:
+            names = F.lit(spec.layer).alias("layer"), F.lit(spec.name).alias("table_name")
+            return self.table(spec).read().agg(*names, F.count("*").alias("row_count"))
+
+        return union_all(map(counted, CORE_TABLES))

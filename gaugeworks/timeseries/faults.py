@@ -52,13 +52,14 @@ def silent_sites(readings: DataFrame, master: DataFrame, min_hours: int = 3, min
     """
     first, last = readings.agg(F.min("logical_date"), F.max("logical_date")).first()
     time, hour = F.col("event_timestamp"), F.lit(timedelta(hours=1))
-    device_hours = readings.where(time.cast("date").between(first, last)).select("device_id", hour_floor(time).alias("hour"))
+    plausible = readings.where(time.cast("date").between(first, last))
+    device_hours = plausible.select("device_id", hour_floor(time).alias("hour")).distinct()
     # A site is down to one row per clock hour before the windows.
     site = Window.partitionBy("location")
     span = F.call_function("div", F.max("hour").over(site) - F.min("hour").over(site), hour) + 1
     silent_hours = F.call_function("div", F.col("silent_until") - F.col("silent_from"), hour)
     return (
-        with_attributes(device_hours.distinct(), master, ["location"])
+        with_attributes(device_hours, master, ["location"])
         .where(F.col("location").isNotNull())
         .groupBy("location", "hour")
         .count()
@@ -78,7 +79,8 @@ def stuck_runs(readings: DataFrame, min_readings: int = 6, max_group_rows: int =
     time, value = F.col("event_timestamp"), F.col("metric_value")
 
     def runs(rows: DataFrame, groups: Groups) -> DataFrame:
-        rows = groups.with_previous(rows.withColumn("micros", epoch_micros(time)), F.col("micros"), "metric_value", "previous")
+        rows = rows.withColumn("micros", epoch_micros(time))
+        rows = groups.with_previous(rows, F.col("micros"), "metric_value", "previous")
         rows = rows.withColumn("opens_at", F.when(~value.eqNullSafe(F.col("previous")), time))
         return (
             groups.with_previous(rows, F.col("micros"), "opens_at", "opened_at")

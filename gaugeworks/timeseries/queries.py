@@ -36,8 +36,10 @@ SITE_OUTAGES_SQL = """
             BETWEEN (SELECT min(logical_date) FROM silver_readings) AND (SELECT max(logical_date) FROM silver_readings)
         GROUP BY ALL)
     SELECT location, lag(hour) OVER (site ORDER BY hour) + INTERVAL 1 HOUR AS silent_from, hour AS silent_until,
-           sum(devices) OVER site / (date_diff('hour', min(hour) OVER site, max(hour) OVER site) + 1) AS devices_per_hour,
-           date_diff('hour', silent_from, silent_until) AS silent_hours, silent_hours * devices_per_hour AS missed_reports
+           sum(devices) OVER site / (date_diff('hour', min(hour) OVER site, max(hour) OVER site) + 1)
+               AS devices_per_hour,
+           date_diff('hour', silent_from, silent_until) AS silent_hours,
+           silent_hours * devices_per_hour AS missed_reports
     FROM hours WINDOW site AS (PARTITION BY location)
     QUALIFY silent_hours >= 3 AND missed_reports >= 10"""
 
@@ -71,7 +73,8 @@ READING_OUTLIERS_SQL = f"""
         SELECT device_id, metric_name, {_exact_median("metric_value")} AS middle
         FROM silver_readings GROUP BY ALL HAVING count(metric_value) >= 10),
     distances AS (
-        SELECT *, abs(metric_value - middle) AS distance FROM silver_readings JOIN medians USING (device_id, metric_name)),
+        SELECT *, abs(metric_value - middle) AS distance
+        FROM silver_readings JOIN medians USING (device_id, metric_name)),
     spreads AS (SELECT device_id, metric_name, {_exact_median("distance")} AS spread FROM distances GROUP BY ALL)
     SELECT {sql.KEY}, metric_value, middle::DOUBLE AS median_value, spread::DOUBLE AS median_deviation
     FROM distances JOIN spreads USING (device_id, metric_name)

@@ -43,7 +43,7 @@ def reading(device="A", at=0, value=1, metric="temp", on=1, **others) -> dict:
 def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     """Rows in the shape of a dataset table. Columns that are left out are null, and `row_id` counts up."""
     schema = StructType.fromDDL(TABLE_SCHEMAS[name])
-    filled = [tuple({"row_id": number, **row}.get(column) for column in schema.names) for number, row in enumerate(rows)]
+    filled = [tuple(map({"row_id": number, **row}.get, schema.names)) for number, row in enumerate(rows)]
     return local_frame(spark, filled, schema)
 
 

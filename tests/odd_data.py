@@ -24,7 +24,8 @@ _ARROW_TYPES = {
 }
 
 NBSP, WIDE_SPACE = chr(0xA0), chr(0x3000)
-DEVICES = ["A"] * 8 + ["B", "B", "C", "D", " A", f"B{NBSP}", "\tC ", "a", "É", "é", "late", "ghost", " pad ", "pad", "😀"]
+DEVICES = ["A"] * 8 + ["B", "B", "C", "D", " A", f"B{NBSP}", "\tC ", "a", "É", "é"]
+DEVICES += ["late", "ghost", " pad ", "pad", "😀"]
 METRICS = ["air_temp"] * 6 + ["flow_rate"] * 3 + ["Air_Temp", "air_temp ", 'a,"b"']
 BLANKS = [None, "", " ", "\t", WIDE_SPACE, "\x1f"]
 VALUES = [None, "0", "-1.5", "0.005", "-0.005", "20", "20", "20", "21.25", "19.9999999999", "-9999", "65535"]
@@ -45,7 +46,8 @@ PAYLOADS = [
     "",
 ]
 STEPS = ["extract_s3", "load_master_data", "load_bronze", "validate_dq", "load_silver", "refresh_gold"]
-ERRORS = [None, "", " \nsecond line", "timeout after 30 s\ntrace", f"timeout after 450 s{NBSP}", "Timeout ٣", "disk 1.5\r\n"]
+ERRORS = [None, "", " \nsecond line", "timeout after 30 s\ntrace", f"timeout after 450 s{NBSP}"]
+ERRORS += ["Timeout ٣", "disk 1.5\r\n"]
 HEADERS = [
     ["device_id", "event_timestamp", "metric_name", "metric_value", "unit"],
     ["metric_name", "_id", "event_timestamp", "device_id", "logical_date", "metric_value", "raw_payload"],
@@ -84,7 +86,8 @@ def _batch(rng: random.Random, on: int, size: int, blanks: int) -> list[dict]:
 
 
 def _bronze(rng: random.Random) -> list[dict]:
-    shapes = {5: (100, 5), 6: (100, 6), 7: (80, 0), 9: (90, 2), 10: (1, 1), 11: (70, 1), 12: (200, 3), 13: (9, 0), 17: (8, 0)}
+    shapes = {5: (100, 5), 6: (100, 6), 7: (80, 0), 9: (90, 2), 10: (1, 1)}
+    shapes |= {11: (70, 1), 12: (200, 3), 13: (9, 0), 17: (8, 0)}
     rows = [row for on in rng.sample(list(shapes), len(shapes)) for row in _batch(rng, on, *shapes[on])]
     for number, row in enumerate(rows):
         row.update(row_id=number * 7 - 900, source_file=f"file-{number % 3}.csv", ingested_at=datetime(2025, 4, 1))
@@ -95,8 +98,8 @@ def _silver(rng: random.Random) -> list[dict]:
     rows = [_reading(rng, on) for on in (*range(1, 10), 11, 14) for _ in range(90)]
     start = datetime(2025, 3, 8, 23)
     for step, value in enumerate([5] * 4 + [None] + [5] * 2 + [6] * 5 + [5] * 6 + ["99999999999999.0000000001"]):
-        moment = start + timedelta(minutes=20 * step)
-        rows.append({**rows[0], "device_id": "stuck", "event_timestamp": moment, "metric_value": value and Decimal(value)})
+        taken = {"event_timestamp": start + timedelta(minutes=20 * step), "metric_value": value and Decimal(value)}
+        rows.append({**rows[0], "device_id": "stuck", **taken})
     rows.append({**rows[0], "device_id": " ", "metric_name": "", "metric_value": None})
     return list({(row["device_id"], row["event_timestamp"], row["metric_name"]): row for row in rows}.values())
 
@@ -111,12 +114,13 @@ def _device(rng: random.Random, device: str | None) -> dict:
 
 
 def _exports(rng: random.Random) -> list[dict]:
-    usual = {device: {**_device(rng, device), "active": "true"} for device in ["A", "B", "C", "late", " A", " ", "", None]}
-    rows = [
-        {**(usual[device] if rng.random() < 0.6 else {**_device(rng, device), "active": rng.choice(FLAGS)}), "logical_date": day(on)}
-        for on in (12, 7, 9, 16, 20)
-        for device in rng.choices(list(usual), k=12)
-    ]
+    devices = ["A", "B", "C", "late", " A", " ", "", None]
+    usual = {device: {**_device(rng, device), "active": "true"} for device in devices}
+    rows = []
+    for on in (12, 7, 9, 16, 20):
+        for device in rng.choices(devices, k=12):
+            state = usual[device] if rng.random() < 0.6 else {**_device(rng, device), "active": rng.choice(FLAGS)}
+            rows.append({**state, "logical_date": day(on)})
     rows.append({"logical_date": day(14)})
     return [{**row, "row_id": number} for number, row in enumerate(rows)]
 
@@ -126,7 +130,8 @@ def _run_log(rng: random.Random) -> list[dict]:
     for schedule, dates in {"north": (1, 2, 3, 7, 8, 9, 12), "south": (8, 9, 10), "North": (4,)}.items():
         for on in dates:
             for step in [*STEPS, *rng.choices([*STEPS, "Load_Silver"], k=rng.choice([0, 0, 5, 40]))]:
-                started = datetime.combine(day(on + 1), time(1)) + timedelta(minutes=rng.choice([0, 90, 180, 200, 230, 900]))
+                delay = timedelta(minutes=rng.choice([0, 90, 180, 200, 230, 900]))
+                started = datetime.combine(day(on + 1), time(1)) + delay
                 seconds = rng.choice([None, 600, 600, 600.000001, 5])
                 rows.append(
                     {
@@ -169,7 +174,8 @@ def _delivery(rng: random.Random, on: int, size: int, blanks: int = 0) -> dict[s
     rows = _batch(rng, on, size, blanks)
     names = ["a.csv", "a/a.csv", "b c+d%41=é/a.csv", "Z.csv"]
     headers = rng.sample(HEADERS, len(HEADERS)) if on > 1 else HEADERS[:1] * len(names)
-    return {f"telemetry/{day(on)}/{name}": _file(rng, headers[i], rows[i :: len(names)]) for i, name in enumerate(names)}
+    keys = [f"telemetry/{day(on)}/{name}" for name in names]
+    return {key: _file(rng, headers[index], rows[index :: len(keys)]) for index, key in enumerate(keys)}
 
 
 def _lines(files: dict[str, list[str]]) -> list[dict]:
@@ -188,7 +194,8 @@ def _landing(rng: random.Random) -> dict[str, list[str]]:
     header = "device_id,event_timestamp,metric_name,metric_value"
     bad = ["A,2025-02-30 00:00:00,m,NaN", "", "A,2025,m,1e18", 'A,2025-03-01 24:00:00,m,"1,5"', header]
     files[f"telemetry/{day(7)}/bad.csv"] = [f"{header},only_here", *bad]
-    strays = [f"{day(6)}/a.CSV", f"{day(6)}/a.csv.tmp", f"{day(8)}/x.csv/a.json", "2025-02-30/a.csv", f"{day(4)}-old/a.csv"]
+    strays = [f"{day(6)}/a.CSV", f"{day(6)}/a.csv.tmp", f"{day(8)}/x.csv/a.json"]
+    strays += ["2025-02-30/a.csv", f"{day(4)}-old/a.csv"]
     for key in [*(f"telemetry/{stray}" for stray in strays), f"old/telemetry/{day(4)}/a.csv"]:
         files[key] = [header, "A,2025-03-01 00:00:00,stray,1"]
     return files
@@ -224,5 +231,6 @@ def write(folder: Path, rows_by_table: dict[str, list[dict]]) -> str:
     for name, columns in TABLE_SCHEMAS.items():
         schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in re.findall(r"(\w+) (\S*[^,\s])", columns))
         rows = rows_by_table.get(name, [])
-        pq.write_table(pa.Table.from_pylist(random.Random(0).sample(rows, len(rows)), schema), folder / f"{name}.parquet")
+        shuffled = random.Random(0).sample(rows, len(rows))
+        pq.write_table(pa.Table.from_pylist(shuffled, schema), folder / f"{name}.parquet")
     return str(folder)

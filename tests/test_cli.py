@@ -10,7 +10,8 @@ from tests.compare import assert_rows
 
 def test_a_working_day_on_the_command_line(spark, site, warehouse, tmp_path, capsys):
     def run(*arguments):
-        return cli.main(["--warehouse", warehouse.root, "--database-prefix", warehouse.prefix, *map(str, arguments)], spark)
+        options = ["--warehouse", warehouse.root, "--database-prefix", warehouse.prefix]
+        return cli.main([*options, *map(str, arguments)], spark)
 
     landing, devices = ["--landing", site.root], ["--devices", site.root / "devices.csv"]
     site.deliver(1, line(value=1.005))

@@ -17,7 +17,8 @@ def test_a_missing_export_fails(spark, tmp_path):
 
 
 def test_the_last_line_of_the_last_export_wins_and_nobody_is_deleted(spark, site, pipeline):
-    site.put("exports/2025-03-01/all.csv", DEVICE_HEADER, "gone,pump,South,o,TRUE", "short,pump", "A,old,,,true", ",x,,,true")
+    older = ["gone,pump,South,o,TRUE", "short,pump", "A,old,,,true", ",x,,,true"]
+    site.put("exports/2025-03-01/all.csv", DEVICE_HEADER, *older)
     site.put("exports/2025-03-08/1.csv", "location,device_id", *["first,A"] * 50)
     site.put("exports/2025-03-08/2 b.csv", "location,device_id", "second,A", "third,A")
     pipeline.load_master(CsvExports.in_folder(spark, str(site.root / "exports")), [day(8)])

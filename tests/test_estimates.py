@@ -25,7 +25,8 @@ def test_distinct_counts_are_within_five_percent(spark, folder):
     exact = f"""
         WITH good AS (SELECT *, {sql.TRIMMED_ID} AS id FROM bronze_readings WHERE NOT {sql.BLANK_KEY})
         SELECT logical_date, count(*), count(DISTINCT ({sql.KEY})), count(DISTINCT id),
-               (SELECT count(DISTINCT id) FROM good w WHERE w.logical_date BETWEEN d.logical_date - 6 AND d.logical_date)
+               (SELECT count(DISTINCT id) FROM good w
+                WHERE w.logical_date BETWEEN d.logical_date - 6 AND d.logical_date)
         FROM good d GROUP BY logical_date ORDER BY logical_date"""
     estimated = sorted(rows_of(queries.approx_active_devices(spark, folder)))
     for estimate, truth in zip(estimated, sql_rows(exact, folder), strict=True):
@@ -53,7 +54,8 @@ def test_percentiles_are_real_values_near_their_rank(spark, folder):
 
 
 def test_percentiles_keep_all_digits_of_long_values(spark):
-    texts = ["-999999999999999999.9999999999", "99999.9999999999", "1234567890.0123456789", "999999999999999999.9999999999"]
+    largest = "999999999999999999.9999999999"
+    texts = [f"-{largest}", "99999.9999999999", "1234567890.0123456789", largest]
     readings = table(spark, "silver_readings", [reading(at=at, value=text) for at, text in enumerate(texts)])
     (row,) = rows_of(estimates.value_percentiles(readings, table(spark, "device_master", [])))
     check_percentiles(row[3:], sorted(value for (value,) in rows_of(readings.select("metric_value"))))
@@ -77,7 +79,7 @@ def test_chatty_devices(spark, folder):
 
 
 def test_chatty_devices_among_far_more_devices_than_the_sketch_has_counters(spark):
-    device = "CASE WHEN id % 100 = 0 THEN 'just' WHEN id % 250 = 1 THEN 'not' WHEN id % 3 = 0 THEN 'hot' ELSE string(id) END"
+    device = "if(id % 100 = 0, 'just', if(id % 250 = 1, 'not', if(id % 3 = 0, 'hot', string(id))))"
     raw = spark.range(0, 100_000, 1, 7).select(F.lit(day(1)).alias("logical_date"), F.expr(device).alias("device_id"))
     check_chatty(estimates.chatty_devices(raw), Counter(rows_of(raw)))
 

@@ -52,7 +52,8 @@ def test_times(evaluate):
         "\t2024-02-29T23:59:59.5 ": datetime(2024, 2, 29, 23, 59, 59, 500000),
         "0001-01-01 00:00:00.000001": datetime(1, 1, 1, microsecond=1),
     }
-    bad = ["", "2024", "2025-03-01", "2025-02-29 00:00:00", "2025-03-01 24:00:00", "2025-03-01 00:00:60", "01/03/2025 10:00"]
+    bad = ["", "2024", "2025-03-01", "2025-02-29 00:00:00", "2025-03-01 24:00:00", "2025-03-01 00:00:60"]
+    bad += ["01/03/2025 10:00", "2025-3-1 0:00:00"]
     bad += ["2025-03-01 00:00:00Z", "2025-03-01 00:00:00.", "2025-03-01 00:00:00.1234567", "0000-01-01 00:00:00", None]
     assert evaluate(parse_time, [*good, *bad]) == {**good, **dict.fromkeys(bad)}
 
@@ -82,15 +83,18 @@ def test_flags(evaluate):
 
 
 def test_payload_fields_count_only_with_the_right_json_type(evaluate):
-    numbers = {'{"a": {"b": 2}}': 2.0, ' {"a": {"b": -2.5e1}} ': -25.0, '{"a": {"b": "2"}}': None, '{"A": {"b": 2}}': None}
-    numbers |= dict.fromkeys(['{"a": {"b": 2}} x', '{"a": {"b": 2}}]', '[{"a": {"b": 2}}]', "{'a': {'b': 2}}", "", None])
+    numbers = {'{"a": {"b": 2}}': 2.0, ' {"a": {"b": -2.5e1}} ': -25.0, '{"a": {"b": "2"}}': None}
+    numbers |= dict.fromkeys(['{"A": {"b": 2}}', '[{"a": {"b": 2}}]', "", None])
+    # Made up to be invalid JSON.
+    numbers |= dict.fromkeys(['{"a": {"b": 2}} x', '{"a": {"b": 2}}]', "{'a': {'b': 2}}"])
     assert evaluate(lambda text: json_number(parse_payload(text), "a.b"), numbers) == numbers
     texts = {'{"fw": "1.0"}': "1.0", '{"fw": 1.0}': None, '{"fw": null}': None, '{"fw": ["1"]}': None}
     assert evaluate(lambda text: json_text(parse_payload(text), "fw"), texts) == texts
 
 
 def test_clock_arithmetic_ignores_daylight_saving(evaluate):
-    skipped, full, old = datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 9, 2), datetime(1969, 12, 31, 23, 59, 59, 999999)
+    skipped, full = datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 9, 2)
+    old = datetime(1969, 12, 31, 23, 59, 59, 999999)
     times = [skipped, full, old]
     assert evaluate(hour_floor, times, "timestamp_ntz") == {skipped: full, full: full, old: datetime(1969, 12, 31, 23)}
     ceilings = {skipped: datetime(2025, 3, 9, 3), full: full, old: datetime(1970, 1, 1)}
@@ -106,7 +110,7 @@ def test_date_ranges_include_both_ends_and_cannot_be_reversed():
 
 @pytest.mark.parametrize(
     "values",
-    [["0.005"], ["-0.005"], ["0.0149999999", "0", "0"], ["-0.0149999999", "0", "0"], ["999999999999999999.9999999999"] * 3],
+    [["0.005"], ["-0.005"], ["0.0149999999", "0", "0"], ["-0.0149999999", "0", "0"], ["9" * 18 + ".9999999999"] * 3],
 )
 def test_the_two_place_mean_is_exact(spark, values):
     values = [Decimal(value) for value in values]

@@ -30,10 +30,9 @@ def test_medians_are_exact(spark, route):
 
 
 @pytest.mark.parametrize("size", [20_000, 20_001])
-def test_the_hot_median_is_exact_although_its_sketch_is_coarse(spark, monkeypatch, size):
-    monkeypatch.setattr(groups, "SKETCH_ACCURACY", 50)
+def test_the_hot_median_is_exact_although_its_sample_is_small(spark, size):
     rows = spark.range(0, size, 1, 16).select(F.lit(0).alias("key"), (F.col("id") * F.col("id") % 30_011).alias("x"))
-    median = ROUTES[1].with_median(rows, "x", "median").first().median
+    median = groups.HotGroups(["key"], max_rows=5000, few=True).with_median(rows, "x", "median").first().median
     assert median == statistics.median(number * number % 30_011 for number in range(size))
 
 
@@ -53,7 +52,7 @@ def test_previous_values_carry_over_long_stretches_of_nulls(spark, route):
 
 def test_a_burst_is_cut_into_even_slices(spark):
     burst = spark.range(20_000).select(F.expr("if(id < 19900, id, id * 1000000)").alias("_order"))
-    sizes = groups.HotGroups([], max_rows=1000, few=True)._sliced(burst).groupBy("_slice").count()
+    sizes = groups.HotGroups([], max_rows=1000, few=True).sliced(burst, "_order").groupBy("_slice").count()
     assert sizes.agg(F.max("count")).first()[0] <= 1500
 
 

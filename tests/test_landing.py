@@ -8,7 +8,8 @@ from tests.compare import assert_rows, plan_of
 
 def test_only_lowercase_csv_files_in_real_dated_folders_are_input(site):
     inputs = ["telemetry/2025-03-01/a.csv", "telemetry/2025-03-01/x/y/a.csv"]
-    strays = ["2025-03-01/a.CSV", "2025-03-01/a.csv.tmp", "2025-03-01-old/a.csv", "2025-02-30/a.csv", "hold/2025-03-01/a.csv"]
+    strays = ["2025-03-01/a.CSV", "2025-03-01/a.csv.tmp"]
+    strays += ["2025-03-01-old/a.csv", "2025-02-30/a.csv", "hold/2025-03-01/a.csv"]
     for key in [*inputs, *(f"telemetry/{stray}" for stray in strays), "old/telemetry/2025-03-01/a.csv"]:
         site.put(key, "é")
     assert_rows(site.landing.manifest(), [(key, day(1), 3, 2) for key in inputs])
@@ -82,7 +83,7 @@ def test_binding_does_not_shuffle_the_lines(site):
 
 
 def test_malformed_fields_are_located_by_their_line_in_the_file(site):
-    # Corrupt on purpose.
+    # The corrupt record is made up for the test.
     site.deliver(1, line(value=" "), "", 'A,2025,temp," 1,5"')
     found = malformed_fields(site.landing.records().bind(PARSERS)).select("line_no", "column_name", "raw_text")
     assert_rows(found, [(4, "event_timestamp", "2025"), (4, "metric_value", " 1,5")])

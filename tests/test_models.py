@@ -27,7 +27,8 @@ GIVEN = {
     ),
     queries.next_day_forecast: (
         ["predicted_avg"],
-        f"""SELECT device_id, metric_name, newest, arg_max(avg_value, report_date) FILTER (report_date < newest) AS latest,
+        f"""SELECT device_id, metric_name, newest,
+                   arg_max(avg_value, report_date) FILTER (report_date < newest) AS latest,
                    max(avg_value) FILTER (report_date = newest)
             FROM (SELECT *, max(report_date) OVER () AS newest FROM ({sql.daily_metrics()}))
             WHERE avg_value IS NOT NULL GROUP BY ALL HAVING latest IS NOT NULL""",
@@ -69,8 +70,9 @@ def test_held_out_devices_are_typed_rightly_and_the_same_each_time(spark, medium
 def test_a_device_is_not_told_its_own_label(spark):
     kinds = {"p1": ("probe", "temp"), "p2": ("probe", "temp"), "loner": ("gauge", "level")}
     raw = table(spark, "bronze_readings", [reading(device, metric=metric) for device, (_, metric) in kinds.items()])
-    master = table(spark, "device_master", [{"device_id": device, "device_type": kind} for device, (kind, _) in kinds.items()])
-    assert_rows(device_types.predict_types(raw, master), [(device, kind, "probe") for device, (kind, _) in kinds.items()])
+    listed = [{"device_id": device, "device_type": kind} for device, (kind, _) in kinds.items()]
+    predictions = device_types.predict_types(raw, table(spark, "device_master", listed))
+    assert_rows(predictions, [(device, kind, "probe") for device, (kind, _) in kinds.items()])
 
 
 def scatter(points, labels):
@@ -102,7 +104,8 @@ def test_equal_devices_share_a_cluster(spark):
 
 
 def test_the_forecast_beats_repeating_the_last_mean(spark, medium_data):
-    rows = rows_of(queries.next_day_forecast(spark, medium_data).select("last_avg", "predicted_avg", "actual_avg").dropna())
+    result = queries.next_day_forecast(spark, medium_data)
+    rows = rows_of(result.select("last_avg", "predicted_avg", "actual_avg").dropna())
     naive, model = (statistics.median(abs(row[index] - row[2]) for row in rows) for index in (0, 1))
     assert model <= 0.98 * naive
 
@@ -117,7 +120,7 @@ def test_the_forecast_does_not_see_the_day_it_predicts(spark, small_data):
 
 def test_volume_explains_durations_far_better_than_the_mean(spark, medium_data):
     result = queries.task_duration_model(spark, medium_data)
-    errors = (F.avg(F.abs(F.col("duration_seconds") - F.col(name))) for name in ("predicted_seconds", "baseline_seconds"))
+    errors = (F.expr(f"avg(abs(duration_seconds - {name}_seconds))") for name in ("predicted", "baseline"))
     model, baseline = result.agg(*errors).first()
     assert model <= 0.5 * baseline
 
@@ -142,5 +145,6 @@ def test_metrics_that_part_ways_outrank_a_larger_swing_of_all_together(spark):
     scored = anomalies.score_device_days(table(spark, "silver_readings", rows), master).collect()
     top = min(scored, key=lambda row: row.anomaly_rank)
     assert (top.device_id, top.report_date) == ("d0", day(5))
-    assert all(row.anomaly_rank == 1 + sum(other.anomaly_score > row.anomaly_score for other in scored) for row in scored)
+    for row in scored:
+        assert row.anomaly_rank == 1 + sum(other.anomaly_score > row.anomaly_score for other in scored)
     assert sum(row.anomaly_score > 3 for row in scored) <= 4

@@ -166,8 +166,10 @@ def test_loading_many_dates_at_once_equals_loading_them_one_by_one(site, pipelin
 def test_only_written_rows_get_a_new_processing_time(spark, warehouse):
     old = {"batch_id": "old", "processed_at": minute(1)}
     warehouse.adopt(silver=table(spark, "silver_readings", [reading(device, **old) for device in "ABC"]))
-    Pipeline(warehouse, clock=lambda: minute(2)).load_silver(table(spark, "bronze_readings", [reading("A", value=2, on=2)]))
-    promoted = [reading("B", value=3, on=3), reading("C", value=0, on=3), reading("D", on=3), reading("D", value=4, on=4)]
+    correction = table(spark, "bronze_readings", [reading("A", value=2, on=2)])
+    Pipeline(warehouse, clock=lambda: minute(2)).load_silver(correction)
+    promoted = [reading("B", value=3, on=3), reading("C", value=0, on=3)]
+    promoted += [reading("D", on=3), reading("D", value=4, on=4)]
     repairs.promote_positive(warehouse, table(spark, "bronze_readings", promoted), minute(3))
     assert_rows(
         warehouse.silver.read().select("device_id", "metric_value", "logical_date", "batch_id", "processed_at"),

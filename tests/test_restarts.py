@@ -45,6 +45,6 @@ def test_a_restart_ends_where_an_unbroken_load_would(spark, site, warehouse, mon
     assert_rows(readings, [(minute(0), 5, day(2)), (minute(1), 3, day(1))])
     metrics = stored.gold.read().select("report_date", "avg_value", "location")
     assert_rows(metrics, [(day(1), 2.0, "North"), (day(2), 5.0, "North")])
-    landings = stored.run_log.read().where(f"task_id = 'load_bronze' AND status = 'SUCCESS' AND logical_date = '{day(1)}'")
-    assert landings.count() == 1
+    landings = stored.run_log.read().where("task_id = 'load_bronze' AND status = 'SUCCESS'")
+    assert landings.where(f"logical_date = '{day(1)}'").count() == 1
     assert restarted.resume(*site.sources).dates == []

@@ -9,7 +9,7 @@ from gaugeworks.storage.scratch import session_folder, temporary_folder
 from gaugeworks.storage.table import Table
 from gaugeworks.storage.warehouse import Warehouse
 from tests.builders import day, reading, table
-from tests.compare import assert_rows, plan_of
+from tests.compare import assert_rows
 
 NEXT_DAY = 24 * 60
 
@@ -51,8 +51,13 @@ def test_a_new_catalog_finds_the_rows_and_added_columns(spark, tmp_path):
         assert_rows(reopened.raw_readings().select("row_id", "unit", "logical_date"), [(0, "C", day(1))])
 
 
-def test_reading_dates_prunes_partitions(filled):
-    assert "PartitionFilters" in plan_of(filled.silver.read([day(1)]))
+def test_a_days_deliveries_are_found_without_opening_other_event_dates(spark, filled):
+    filled.silver.upsert(table(spark, "silver_readings", [reading("C", at=NEXT_DAY, on=5), reading("D", at=-1, on=5)]))
+    reopened = Warehouse.sandbox(spark, filled.root).silver
+    delivered = reopened.delivered_on([day(5)])
+    assert_rows(delivered.select("device_id"), [("C",), ("D",)])
+    assert {local(path).parent.name for path in delivered.inputFiles()} == {f"event_date={day(on)}" for on in (0, 2)}
+    assert_rows(reopened.delivered_on([day(1), day(9)]).select("device_id"), [("A",), ("B",)])
 
 
 def test_an_upsert_rewrites_only_the_event_dates_it_touches(spark, filled):

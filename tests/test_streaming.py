@@ -53,8 +53,8 @@ def test_the_latest_reading_wins_whenever_it_arrives(spark, warehouse, master, f
         return upserts.follow_readings(raw, warehouse)
 
     warehouse.adopt(silver=table(spark, "silver_readings", [reading(on=30), reading(at=9)]), master=master)
-    first = [reading(value=2, on=2, row_id=5), reading(at=1, value=2, on=2, row_id=6), reading("ghost"), reading(metric=" ")]
-    crash_after(follow, "bronze_readings", first)
+    first = [reading(value=2, on=2, row_id=5), reading(at=1, value=2, on=2, row_id=6)]
+    crash_after(follow, "bronze_readings", [*first, reading("ghost"), reading(metric=" ")])
     settled = rows_of(warehouse.silver.read().where(f"event_timestamp = '{minute(0)}'"))
     feed(follow, "bronze_readings", [reading(value=3, on=1, row_id=9), reading(at=1, value=None, on=2, row_id=7)])
     stored = warehouse.silver.read()
@@ -66,7 +66,7 @@ def test_the_latest_reading_wins_whenever_it_arrives(spark, warehouse, master, f
 def test_an_older_export_row_does_not_undo_a_newer_one(warehouse, master, feed):
     warehouse.adopt(master=master)
     for on, location in ((8, "new"), (1, "old")):
-        rows = [{"device_id": "A", "location": location, "logical_date": day(on)}, {"device_id": "", "logical_date": day(on)}]
+        rows = [{"device_id": device, "location": location, "logical_date": day(on)} for device in ("A", "")]
         feed(lambda exports: upserts.follow_exports(exports, warehouse), "device_snapshots", rows)
     assert_rows(warehouse.master.read().select("location", "active", "logical_date"), [("new", False, day(8))])
 
@@ -88,14 +88,19 @@ def test_gold_is_current_after_each_batch_and_a_replay_doubles_nothing(warehouse
 def test_hours_of_unknown_sites_update_in_place_and_a_large_master_is_salted(warehouse, master, feed, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     future = 3650 * DAY
-    for rows in ([reading(at=future), reading("ghost")], [reading("other", 59, 3), *(reading(at=at) for at in range(61))]):
-        feed(lambda readings: aggregates.follow_hourly_site_metrics(readings, master, warehouse), "silver_readings", rows)
+    busy = [reading(at=at) for at in range(61)]
+    for rows in ([reading(at=future), reading("ghost")], [reading("other", 59, 3), *busy]):
+        feed(lambda stream: aggregates.follow_hourly_site_metrics(stream, master, warehouse), "silver_readings", rows)
     hours = warehouse.table(aggregates.HOURLY_SITE_METRICS).read().select("location", "hour_start", "reading_count")
-    assert_rows(hours, [(None, minute(0), 2), ("North", minute(0), 60), ("North", minute(HOUR), 1), ("North", minute(future), 1)])
+    north = [("North", minute(0), 60), ("North", minute(HOUR), 1), ("North", minute(future), 1)]
+    assert_rows(hours, [(None, minute(0), 2), *north])
 
 
 def test_a_date_can_come_back_under_the_threshold(warehouse, master, feed):
-    instalments = {(2, 1, 1, True): [reading("ghost", at=None), reading("ghost")], (20, 1, 1, False): [reading(" A")] * 18}
+    instalments = {
+        (2, 1, 1, True): [reading("ghost", at=None), reading("ghost")],
+        (20, 1, 1, False): [reading(" A")] * 18,
+    }
     for expected, rows in instalments.items():
         feed(lambda raw: aggregates.follow_quality(raw, master, warehouse), "bronze_readings", rows)
         assert_rows(warehouse.table(aggregates.QUALITY_COUNTS).read(), [(day(1), *expected)])

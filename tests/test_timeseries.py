@@ -59,8 +59,9 @@ def test_a_value_is_carried_for_under_six_hours_and_never_backwards(spark):
 
 def test_a_site_is_silent_only_when_all_its_devices_are(spark):
     quiet = {"A": range(10, 20), "B": range(14, 24), "C": range(5, 40)}
-    rows = [reading(device, 60 * hour, on=1 + hour // 24) for device in quiet for hour in range(48) if hour not in quiet[device]]
-    rows.append(reading("A", at=10**7))
+    rows = [reading("A", at=10**7)]
+    for device, silent_hours in quiet.items():
+        rows += [reading(device, 60 * hour, on=1 + hour // 24) for hour in range(48) if hour not in silent_hours]
     master = table(spark, "device_master", [{"device_id": device, "location": "North"} for device in quiet])
     silences = faults.silent_sites(table(spark, "silver_readings", rows), master)
     assert_rows(silences.select("silent_from", "silent_until", "silent_hours"), [(minute(14 * 60), minute(20 * 60), 6)])
