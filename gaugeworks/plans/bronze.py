@@ -44,10 +44,10 @@ def land_readings(warehouse: Warehouse, landing: LandingFolder, dates: Collectio
             warehouse.bronze.add_text_columns([name], f"{_FIRST_DELIVERED}{first_dates[name]}")
         counts = records.count_by_date()
         refusals = _refusals(records.bind(PARSERS))
-        landed = [day for day in dates if counts.get(day) and day not in refusals]
+        landed = {day: count for day, count in counts.items() if count and day not in refusals}
         if landed:
             rows = bronze_rows(records.bind([*DELIVERED_COLUMNS, *extra]))
-            warehouse.bronze.replace_dates(stamp_lineage(rows, landed, now))
+            warehouse.bronze.replace_dates(stamp_lineage(rows, landed, now), sizes=landed)
     return {day: refusals.get(day, StepResult(counts.get(day, 0))) for day in dates}
 
 

@@ -11,14 +11,17 @@ from gaugeworks.operators.metrics import daily_metrics
 from gaugeworks.plans.run_log import Results, StepResult
 from gaugeworks.schema import DAILY_METRIC_COLUMNS
 from gaugeworks.sources.jdbc import Database
+from gaugeworks.storage.scratch import materialize, temporary_folder
 from gaugeworks.storage.warehouse import Warehouse
 
 
 def replace_daily_metrics(warehouse: Warehouse, readings: DataFrame, dates: Collection[date], now: datetime) -> Results:
     """Replace each date in gold with the statistics of its readings; a date without any is cleared."""
     metrics = daily_metrics(of_dates(readings, dates), warehouse.master.read())
-    warehouse.gold.replace_dates(metrics.withColumn("refreshed_at", time_literal(now)), clear=dates)
-    return {day: StepResult(rows) for day, rows in warehouse.gold.count_by_date(dates).items()}
+    with temporary_folder(warehouse.spark) as scratch:
+        rows = materialize(metrics, scratch).withColumn("refreshed_at", time_literal(now))
+        written = warehouse.gold.replace_dates(rows, clear=dates)
+    return {day: StepResult(written.get(day, 0)) for day in dates}
 
 
 def publish_to_database(

@@ -16,7 +16,7 @@ from gaugeworks.plans.pipeline import LoadReport, Pipeline
 from gaugeworks.plans.run_log import Results
 from gaugeworks.plans.silver import check_dates, upsert_readings
 from gaugeworks.schema import READING_COLUMNS, READING_KEY, VALIDATE
-from gaugeworks.storage.scratch import materialize
+from gaugeworks.storage.scratch import materialize, temporary_folder
 from gaugeworks.storage.table import TableSpec
 from gaugeworks.storage.warehouse import BRONZE, GOLD, MASTER, SILVER, Warehouse
 
@@ -43,8 +43,11 @@ def split_for_review(pipeline: Pipeline, raw: DataFrame) -> LoadReport:
         master = warehouse.master.read()
         checked = check_dates(raw, master, report.dates, gate)
         judged = with_verdict(raw, master, report.note(checked), gate)
-        warehouse.table(VALID_READINGS).replace_dates(judged.where(F.col("verdict") == VALID), clear=report.dates)
-        warehouse.table(QUARANTINE).replace_dates(judged.where(F.col("verdict") != VALID), clear=report.dates)
+        valid_counts = {day: result.rows_processed for day, result in checked.items() if result.rows_processed}
+        is_valid = F.col("verdict") == VALID
+        warehouse.table(VALID_READINGS).replace_dates(judged.where(is_valid), report.dates, valid_counts)
+        with temporary_folder(warehouse.spark) as scratch:
+            warehouse.table(QUARANTINE).replace_dates(materialize(judged.where(~is_valid), scratch), report.dates)
         return checked
 
     pipeline.log.run(VALIDATE, report.dates, work)
@@ -69,7 +72,8 @@ def promote_positive(warehouse: Warehouse, raw: DataFrame, now: datetime) -> Non
             time_literal(now).alias("processed_at"),
         )
     )
-    warehouse.silver.upsert(changes, update=["metric_value"])
+    with temporary_folder(warehouse.spark) as scratch:
+        warehouse.silver.upsert(materialize(changes, scratch), update=["metric_value"])
 
 
 def recoverable_orphans(raw: DataFrame, master: DataFrame, exports: DataFrame, gate: Gate = DEFAULT_GATE) -> DataFrame:

@@ -39,12 +39,15 @@ def check_dates(raw: DataFrame, master: DataFrame, dates: Collection[date], gate
 def deliveries(raw: DataFrame, master: DataFrame, dates: Sequence[date], gate: Gate) -> DataFrame:
     """The winning row of each reading on each of `dates`, which have passed the gate.
 
-    `first_sent` is the reading's first date among them, and `resent_on` its next one, if any.
+    `resent_on` is the reading's next date among them, if any. With several dates, `first_sent` is its first.
     """
     valid = usable_rows(of_dates(raw, dates), master, gate).select(*READING_COLUMNS, "batch_id", "row_id")
     # With the batch id in the key the aggregate holds no text, so Spark can hash it instead of sorting. It
     # leaves a row per reading, date and batch, however often the reading was repeated.
     per_batch = keep_last(valid, [*READING_KEY, "logical_date", "batch_id"])
+    if len(dates) == 1 and of_dates(raw, dates).select("batch_id").distinct().count() == 1:
+        # The everyday load, which has no history to look at and can do without the second shuffle.
+        return per_batch.drop("row_id").withColumn("resent_on", F.lit(None).cast("date"))
     history = Window.partitionBy(*READING_KEY).orderBy(*DELIVERY_ORDER)
     return (
         per_batch.withColumns(

@@ -1,5 +1,6 @@
 """The clean readings, which are stored by event date but published by logical date."""
 
+from collections import Counter
 from collections.abc import Collection
 from datetime import date
 
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks.operators.frames import distinct_dates, local_frame, of_dates
 from gaugeworks.storage import files
-from gaugeworks.storage.table import Table, TableSpec
+from gaugeworks.storage.table import Sizes, Table, TableSpec
 
 _INDEX_COLUMNS = "logical_date date, event_date date"
 
@@ -31,14 +32,14 @@ class ReadingsTable(Table):
         index = self.spark.read.schema(_INDEX_COLUMNS).parquet(self._index)
         return of_dates(self.read(distinct_dates(of_dates(index, dates), "event_date")), dates)
 
-    def append(self, rows: DataFrame) -> None:
-        self._dates_to_write(self._conformed(rows))
-        super().append(rows)
-
-    def _dates_to_write(self, rows: DataFrame) -> set[date]:
-        pairs = set(rows.select("logical_date", "event_date").distinct().collect())
-        if pairs - self._noted:
-            new = local_frame(self.spark, list(pairs - self._noted), _INDEX_COLUMNS)
-            new.coalesce(1).write.mode("append").parquet(self._index)
-            self._noted |= pairs
-        return {event_date for _, event_date in pairs}
+    def _sizes(self, rows: DataFrame) -> Sizes:
+        """Every write is counted first, and that count also tells what the index lacks."""
+        sizes, new = Counter(), []
+        for logical_date, event_date, size in rows.groupBy("logical_date", "event_date").count().collect():
+            sizes[event_date] += size
+            if (logical_date, event_date) not in self._noted:
+                new.append((logical_date, event_date))
+        if new:
+            local_frame(self.spark, new, _INDEX_COLUMNS).coalesce(1).write.mode("append").parquet(self._index)
+            self._noted.update(new)
+        return sizes

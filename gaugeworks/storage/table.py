@@ -6,23 +6,26 @@ that a set of changes touches. A table expects one writer at a time.
 
 import logging
 import uuid
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeworks.functions.text import quoted
-from gaugeworks.operators.frames import distinct_dates, local_frame, of_dates
+from gaugeworks.operators.frames import local_frame, of_dates
 from gaugeworks.operators.merge import upsert
 from gaugeworks.storage import files
+from gaugeworks.storage.layout import spread_dates
 
 logger = logging.getLogger(__name__)
 
+# The number of rows for each partition of a write.
+Sizes = Mapping[date, int]
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -111,24 +114,25 @@ class Table:
         partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         return {date.fromisoformat(row.partition.partition("=")[2]) for row in partitions}
 
-    def count_by_date(self, dates: Collection[date]) -> dict[date, int]:
-        counts = dict(self.read(dates).groupBy(self.spec.partition).count().collect())
-        return {day: counts.get(day, 0) for day in dates}
-
     def append(self, rows: DataFrame) -> None:
-        self._insert(self._balanced(self._conformed(rows)), overwrite=False)
+        rows = self._conformed(rows)
+        self._insert(self._spread(rows, self._sizes(rows)), overwrite=False)
+
+    def replace_dates(self, rows: DataFrame, clear: Collection[date] = (), sizes: Sizes | None = None) -> Sizes:
+        """Replace every date that occurs in `rows`, and return the number of rows of each.
 
-    def replace_dates(self, rows: DataFrame, clear: Collection[date] = ()) -> None:
-        """Replace every date that occurs in `rows`. Dates in `clear` are emptied if they do not occur."""
+        Dates in `clear` are emptied if they do not occur. Passing the `sizes`, where known, saves counting them.
+        """
         rows = self._conformed(rows)
-        emptied = self.dates().intersection(clear) if clear else set()
-        if emptied:
-            emptied -= self._dates_to_write(rows)
-        self._insert(self._balanced(rows), overwrite=True)
-        for day in emptied:
+        sizes = self._sizes(rows) if sizes is None else sizes
+        if sizes:
+            self._insert(self._spread(rows, sizes), overwrite=True)
+        absent = set(clear).difference(sizes)
+        for day in absent & self.dates() if absent else ():
             nothing = local_frame(self.spark, [], rows.drop(self.spec.partition).schema)
             target = f"{self.name} PARTITION ({self.spec.partition} = '{day}')"
             self.spark.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{nothing}}", nothing=nothing)
+        return sizes
 
     def upsert(self, changes: DataFrame, update: Collection[str] | None = None, only_if: Column | None = None) -> None:
         """Insert new keys and update stored ones. `changes` holds one row per key; see `merge.upsert`."""
@@ -140,22 +144,23 @@ class Table:
 
         Overwriting Parquet is not atomic, so the rewritten partitions are first stored beside the table. A
         failure before that leaves the table as it was, and `recover` restores them after a later one.
-        Partitions that are new have no rows to lose, and are written straight from `changes`.
+        Partitions that are new have no rows to lose, and are written straight from `changes`. Since that
+        reads `changes` more than once, materialize them first if they are costly.
         """
         self.recover()
         changes = self._conformed(changes)
         stored = self.read()
         if self.spec.partition:
-            touched = self._dates_to_write(changes)
-            rewritten = touched & self.dates()
-            if touched - rewritten:
-                fresh = of_dates(changes, touched - rewritten, self.spec.partition)
-                self._insert(self._balanced(fresh), overwrite=True)
+            sizes = self._sizes(changes)
+            rewritten = self.dates().intersection(sizes)
+            fresh = {day: size for day, size in sizes.items() if day not in rewritten}
+            if fresh:
+                self._insert(self._spread(of_dates(changes, fresh, self.spec.partition), fresh), overwrite=True)
             if not rewritten:
                 return
             stored, changes = self.read(rewritten), of_dates(changes, rewritten, self.spec.partition)
         staged = f"{self._pending}/{uuid.uuid4().hex}"
-        self._balanced(combine(stored, changes)).write.parquet(staged)
+        combine(stored, changes).write.parquet(staged)
         files.touch(self.spark, f"{staged}/_READY")
         self._publish(staged)
         # The marker goes first, so that a half-removed copy can never pass for a whole one.
@@ -172,31 +177,27 @@ class Table:
                 self._publish(staged)
                 files.touch(self.spark, f"{staged}/_PUBLISHED")
 
-    def _dates_to_write(self, rows: DataFrame) -> set[date]:
-        return set(distinct_dates(rows, self.spec.partition))
-
     def _publish(self, staged: str) -> None:
-        self._insert(self.spark.read.schema(self.read().schema).parquet(staged), overwrite=True)
+        rows = self.spark.read.schema(self.read().schema).parquet(staged)
+        self._insert(self._spread(rows, self._sizes(rows)), overwrite=True)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        """The table's columns in the table's order and types; those that `rows` lacks are null."""
-        if self.spec.partition_time:
-            rows = rows.withColumn(self.spec.partition, F.col(self.spec.partition_time).cast("date"))
+        """The table's columns in its order and types. Missing ones are null, and NOT NULL is enforced."""
         given = {name.lower() for name in rows.columns}
         columns = []
         for field in self.read().schema:
-            value = quoted(field.name) if field.name.lower() in given else "NULL"
-            columns.append(f"CAST({value} AS {field.dataType.simpleString()}) AS {quoted(field.name)}")
+            name = (field.name == self.spec.partition and self.spec.partition_time) or field.name
+            value = f"CAST({quoted(name) if name.lower() in given else 'NULL'} AS {field.dataType.simpleString()})"
+            if name in self._required:
+                value = f"coalesce({value}, raise_error('{self.name}.{name} must not be null'))"
+            columns.append(f"{value} AS {quoted(field.name)}")
         return rows.selectExpr(*columns)
 
-    def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Enforce NOT NULL, which Parquet does not, and spread dated rows for files of even size.
+    def _sizes(self, rows: DataFrame) -> Sizes:
+        return dict(rows.groupBy(self.spec.partition).count().collect()) if self.spec.partition else {}
 
-        Spark gathers small dates in one task and splits a large date over many.
-        """
-        for name in sorted(self._required):
-            rows = rows.withColumn(name, F.coalesce(name, F.raise_error(f"{self.name}.{name} must not be null")))
-        return rows.hint("rebalance", self.spec.partition) if self.spec.partition else rows
+    def _spread(self, rows: DataFrame, sizes: Sizes) -> DataFrame:
+        return spread_dates(rows, self.spec.partition, sizes)
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         order = [name for name in (self.spec.partition, *self.spec.sort) if name]

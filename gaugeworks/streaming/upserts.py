@@ -13,6 +13,7 @@ from gaugeworks.operators.devices import latest_states
 from gaugeworks.operators.merge import keep_last
 from gaugeworks.operators.quality import usable_rows
 from gaugeworks.schema import READING_COLUMNS, READING_KEY
+from gaugeworks.storage.scratch import materialize, temporary_folder
 from gaugeworks.storage.table import Table
 from gaugeworks.storage.warehouse import Warehouse
 from gaugeworks.streaming.runner import start
@@ -29,7 +30,9 @@ def follow_readings(raw: DataFrame, warehouse: Warehouse, every: str | None = No
     """Keep silver current from raw rows. Blank rows and orphans are dropped; no gate applies to a stream."""
 
     def write(batch: DataFrame, _: int) -> None:
-        upsert_if_later(warehouse.silver, keep_last(usable_rows(batch, warehouse.current_master()), READING_KEY))
+        winners = keep_last(usable_rows(batch, warehouse.current_master()), READING_KEY)
+        with temporary_folder(warehouse.spark) as scratch:
+            upsert_if_later(warehouse.silver, materialize(winners, scratch))
 
     return start(raw.select(*READING_COLUMNS, "batch_id", "row_id"), warehouse, "readings", write, every)
 

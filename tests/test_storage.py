@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from gaugeworks.storage.layout import spread_dates
 from gaugeworks.storage.scratch import session_folder, temporary_folder
 from gaugeworks.storage.table import Table
 from gaugeworks.storage.warehouse import Warehouse
@@ -69,9 +70,10 @@ def test_an_upsert_rewrites_only_the_event_dates_it_touches(spark, filled):
     assert not list(Path(filled.root).glob("silver/_pending/*/*"))
 
 
-def test_a_null_key_fails_the_upsert_and_loses_nothing(spark, filled):
-    with pytest.raises(PySparkException, match="device_id must not be null"):
-        filled.silver.upsert(table(spark, "silver_readings", [reading(None), reading("A", value=2)]))
+@pytest.mark.parametrize("column", ["device_id", "event_timestamp"])
+def test_a_null_key_fails_the_upsert_and_loses_nothing(spark, filled, column):
+    with pytest.raises(PySparkException, match=f"{column} must not be null"):
+        filled.silver.upsert(table(spark, "silver_readings", [{**reading(), column: None}, reading("A", value=2)]))
     filled.silver.recover()
     assert_rows(values(filled), [("A", 1), ("B", 1), ("C", 1)])
 
@@ -93,6 +95,15 @@ def test_a_merge_that_dies_while_overwriting_is_finished_by_the_next(spark, fill
     assert_rows(values(restarted), [("A", 2), ("B", 1), ("C", 1), ("E", 5)])
 
 
+def test_a_large_date_is_split_and_small_dates_share_tasks(spark):
+    rows = spark.range(200_000).withColumn("day", F.expr("date_add('2025-03-01', int(if(id < 2000, id % 10, 0)))"))
+    spread = spread_dates(rows, "day", dict(rows.groupBy("day").count().collect()))
+    files = spread.groupBy(F.spark_partition_id(), "day").count().collect()
+    cores = spark.sparkContext.defaultParallelism
+    assert sum(size for *_, size in files) == 200_000
+    assert len(files) < 10 + cores and max(size for *_, size in files) < 1.3 * 200_000 / cores
+
+
 def test_scratch_space_lies_under_the_checkpoint_folder(spark):
     kept = local(session_folder(spark))
     with temporary_folder(spark) as folder:
