@@ -50,7 +50,8 @@ def look_up(rows: DataFrame, devices: DataFrame, device_id: Column) -> DataFrame
     matches = device_id == F.col("_listed_id")
     if rows.isStreaming:
         devices = devices.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
-        matches &= F.pmod(F.hash(*rows.columns), STREAM_SALTS) == F.col("_salt")
+        varying = [name for name in ("row_id", "event_timestamp") if name in rows.columns]
+        matches &= F.pmod(F.hash(*varying), STREAM_SALTS) == F.col("_salt")
     return rows.join(devices, matches, "left").drop("_listed_id", "_salt")
 
 

@@ -24,12 +24,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def of_dates(rows: DataFrame, dates: Collection[date], column: str = "logical_date") -> DataFrame:
     """The rows of the given dates. As literals, the dates prune partitions and row groups at the scan."""
-    return rows.where(F.col(column).isin(list(dates)))
+    literals = ", ".join(f"DATE '{day}'" for day in dates)
+    return rows.where(f"{column} IN ({literals})" if dates else "false")
 
 
 def distinct_dates(rows: DataFrame, column: str = "logical_date") -> list[date]:
     """The dates that occur, ascending. The calendar bounds their number, whatever the size of `rows`."""
-    return sorted((day for (day,) in rows.select(column).distinct().collect()), key=lambda day: day or date.min)
+    return sorted(day for (day,) in rows.select(column).distinct().collect())
 
 
 def newest_date(rows: DataFrame, column: str = "logical_date") -> date | None:

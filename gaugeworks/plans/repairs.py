@@ -1,6 +1,7 @@
 """Jobs beside the daily load: setting rejected rows aside, bringing rows in late, and checking a rerun."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -34,7 +35,8 @@ GENERATED_COLUMNS = ("batch_id", "ingested_at", "processed_at", "refreshed_at")
 def split_for_review(pipeline: Pipeline, raw: DataFrame) -> LoadReport:
     """Store the valid raw rows in a staging table, and all others in quarantine with their verdict.
 
-    The dates of `raw` are replaced in both tables, and their counts are logged as a quality check.
+    The dates of `raw` are replaced in both tables, and their counts are logged as a quality check. That
+    happens under a schedule of its own, or a restart would take it for the middle of a load.
     """
     warehouse, gate = pipeline.warehouse, pipeline.gate
     report = LoadReport(distinct_dates(raw))
@@ -50,7 +52,7 @@ def split_for_review(pipeline: Pipeline, raw: DataFrame) -> LoadReport:
             warehouse.table(QUARANTINE).replace_dates(materialize(judged.where(~is_valid), scratch), report.dates)
         return checked
 
-    pipeline.log.run(VALIDATE, report.dates, work)
+    replace(pipeline.log, schedule=f"{pipeline.log.schedule}_quarantine").run(VALIDATE, report.dates, work)
     return report
 
 

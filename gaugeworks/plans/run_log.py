@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.times import utc_now
 from gaugeworks.operators.frames import local_frame
-from gaugeworks.schema import FAILED, LOAD_BRONZE, LOAD_SILVER, REFRESH_GOLD, STEPS, SUCCESS, VALIDATE
+from gaugeworks.schema import EXTRACT, FAILED, LOAD_BRONZE, LOAD_MASTER, LOAD_SILVER, REFRESH_GOLD, SUCCESS, VALIDATE
 from gaugeworks.storage.warehouse import RUN_LOG, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -85,28 +85,33 @@ class RunLog:
         self.warehouse.run_log.append(local_frame(self.warehouse.spark, rows, RUN_LOG.columns).coalesce(1))
 
     def unfinished(self) -> Unfinished:
-        """Read from each date's latest attempt where its load must pick up. Refused dates are finished."""
-        recency = F.struct("started_at", F.array_position(F.lit(list(STEPS)), F.col("task_id")), "status")
-        landed = F.when(F.col("task_id") == LOAD_BRONZE, recency)
-        latest = (
+        """Read from each date's latest attempt where its load must pick up. Refused dates are finished.
+
+        Gold is looked at apart from the other steps, since refreshing it by hand completes no earlier step.
+        """
+        step, succeeded = F.col("task_id"), F.col("status") == SUCCESS
+        order = F.array_position(F.lit([LOAD_MASTER, EXTRACT, LOAD_BRONZE, VALIDATE, LOAD_SILVER]), step)
+        recency = F.when(order > 0, F.struct("started_at", order, "status"))
+        published_at = F.max(F.when((step == REFRESH_GOLD) & succeeded, F.col("started_at")))
+        loads = (
             self.warehouse.run_log.read()
             .where(F.col("dag_id") == self.schedule)
             .groupBy("logical_date")
             .agg(
-                F.max_by("task_id", recency).alias("step"),
-                F.max_by(F.col("status") == SUCCESS, recency).alias("succeeded"),
+                F.max_by(F.struct(step, succeeded), recency).alias("latest"),
                 F.max_by(F.col("error_message").startswith(REFUSED), recency).alias("refused"),
-                F.max_by("rows_processed", landed).alias("records"),
+                F.max_by("rows_processed", F.when(step == LOAD_BRONZE, recency)).alias("records"),
+                (published_at >= F.max(recency)["started_at"]).alias("published"),
             )
         )
         unfinished = Unfinished([], [], [])
-        for day, step, succeeded, refused, records in sorted(latest.collect()):
-            steps_done = STEPS.index(step) + succeeded
-            if refused or steps_done == len(STEPS):
+        for day, latest, refused, records, published in sorted(loads.collect()):
+            if latest is None or refused:
                 continue
-            if STEPS[steps_done] == REFRESH_GOLD:
-                unfinished.in_silver.append(day)
-            elif STEPS[steps_done] in (VALIDATE, LOAD_SILVER) and records != 0:
+            if latest == (LOAD_SILVER, True):
+                if not published:
+                    unfinished.in_silver.append(day)
+            elif records != 0 and (latest == (LOAD_BRONZE, True) or latest.task_id in (VALIDATE, LOAD_SILVER)):
                 unfinished.in_bronze.append(day)
             else:
                 # A delivery without records left bronze as it was, and those old rows must not be checked.

@@ -118,8 +118,8 @@ def read_records(
     `locate` adds `object_key` and `logical_date` to a frame of file paths. With `multiline`, quoted
     fields may hold line breaks, at the price that a file is no longer split and must fit in memory.
 
-    The files are read once, into scratch space. Positions are only comparable within one
-    scan, and all later passes then see the same rows even if a sender replaces a file meanwhile.
+    The files are read once, into scratch space. Positions are only comparable within one scan, and all
+    later passes then see the same rows even if a sender replaces a file meanwhile.
     """
     lines = materialize(_scan(spark, folders, multiline), scratch)
     return CsvRecords(lines, materialize(_index_splits(lines, locate), scratch))

@@ -1,7 +1,7 @@
 import random
 import statistics
 from collections import defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import count
 
 import pytest
@@ -103,6 +103,15 @@ def test_a_resent_reading_moves_and_a_refresh_then_clears_its_old_date(site, pip
     assert_rows(gold_of(warehouse), [("ghost", day(2), 2.0, 1)])
 
 
+def test_clocks_that_are_centuries_off_lose_no_reading(site, pipeline, warehouse):
+    times = [datetime(1, 1, 1), datetime(1582, 10, 10), datetime(1970, 1, 1), datetime(9999, 12, 31, 23, 59, 59)]
+    for on in (1, 2):
+        site.deliver(on, *(f"A,{time},temp,{on}" for time in times))
+        pipeline.load_date(day(on), *site.sources)
+    assert_rows(silver_of(warehouse), [("A", time, 2, day(2)) for time in times])
+    assert_rows(gold_of(warehouse), [("A", day(1), 1.0, 4), ("A", day(2), 2.0, 4)])
+
+
 def test_new_columns_are_added_as_text_and_lineage_cannot_be_forged(site, pipeline, warehouse):
     site.deliver(1, line())
     pipeline.load_bronze([day(1)], site.landing)

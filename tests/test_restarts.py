@@ -4,9 +4,10 @@ import pytest
 
 from gaugeworks.plans import bronze, gold, silver
 from gaugeworks.plans.pipeline import Pipeline
-from gaugeworks.plans.run_log import RunLog, StepResult
+from gaugeworks.plans.repairs import split_for_review
+from gaugeworks.plans.run_log import RunLog, StepResult, Unfinished
 from gaugeworks.storage.warehouse import Warehouse
-from tests.builders import day, line, minute
+from tests.builders import day, line, minute, reading, table
 from tests.compare import assert_rows
 
 
@@ -27,8 +28,14 @@ def test_a_step_is_retried_twice_and_every_attempt_is_logged(warehouse):
 
 @pytest.mark.parametrize(
     ("module", "step"),
-    [(silver, "upsert_devices"), (bronze, "land_readings"), (silver, "check_dates"), (gold, "replace_daily_metrics")],
-    ids=["master", "bronze", "quality check", "gold"],
+    [
+        (silver, "upsert_devices"),
+        (bronze, "land_readings"),
+        (silver, "check_dates"),
+        (silver, "upsert_readings"),
+        (gold, "replace_daily_metrics"),
+    ],
+    ids=["master", "bronze", "quality check", "silver", "gold"],
 )
 def test_a_restart_ends_where_an_unbroken_load_would(spark, site, warehouse, monkeypatch, module, step):
     site.deliver(1, line(value=1), line(at=1, value=3), line("ghost"))
@@ -48,3 +55,17 @@ def test_a_restart_ends_where_an_unbroken_load_would(spark, site, warehouse, mon
     landings = stored.run_log.read().where("task_id = 'load_bronze' AND status = 'SUCCESS'")
     assert landings.where(f"logical_date = '{day(1)}'").count() == 1
     assert restarted.resume(*site.sources).dates == []
+
+
+def test_only_loads_count_as_unfinished_and_a_refresh_by_hand_does_not_hide_one(spark, pipeline):
+    log = RunLog(pipeline.warehouse, retries=0)
+
+    def succeed(step, *numbers):
+        dates = [day(number) for number in numbers]
+        log.run(step, dates, lambda _: dict.fromkeys(dates, StepResult(1)))
+
+    succeed("validate_dq", 1, 2)
+    succeed("load_silver", 2)
+    succeed("refresh_gold", 1, 2, 3)
+    split_for_review(pipeline, table(spark, "bronze_readings", [reading(on=2)]))
+    assert log.unfinished() == Unfinished(before_bronze=[], in_bronze=[day(1)], in_silver=[])
