@@ -13,42 +13,37 @@ from gaugeworks.operators.frames import local_frame
 from gaugeworks.plans.run_log import Results, StepResult
 from gaugeworks.schema import DELIVERED_COLUMNS
 from gaugeworks.sources.conform import PARSERS, bronze_rows, extra_columns, malformed_fields, stamp_lineage
+from gaugeworks.sources.csv_records import CsvRecords
 from gaugeworks.sources.devices import CsvExports
 from gaugeworks.sources.landing import LandingFolder
-from gaugeworks.storage.scratch import temporary_folder
 from gaugeworks.storage.warehouse import Warehouse
 
 # The catalog comment of an added column, followed by a date.
 _FIRST_DELIVERED = "first delivered on "
 
 
-def find_files(landing: LandingFolder, dates: Collection[date]) -> Results:
-    """Count each date's input files, and refuse the dates without any."""
-    counts = landing.file_counts(dates)
-    return {
-        day: StepResult(counts[day]) if day in counts else StepResult(refusal=landing.no_input(day)) for day in dates
-    }
+def count_files(landing: LandingFolder, records: CsvRecords, dates: Collection[date]) -> Results:
+    """Count the files that were read for each date, and refuse the dates without any."""
+    found = {day: StepResult(counts.files) for day, counts in records.counts.items()}
+    return {day: found.get(day, StepResult(refusal=landing.no_input(day))) for day in dates}
 
 
-def land_readings(warehouse: Warehouse, landing: LandingFolder, dates: Collection[date], now: datetime) -> Results:
+def land_readings(warehouse: Warehouse, records: CsvRecords, now: datetime) -> Results:
     """Replace each date in bronze with the records of its files, and add unseen columns as text.
 
     A date with a malformed time or value is refused as a whole. It keeps its old rows, and so does a
     date whose files have no records.
     """
-    with temporary_folder(warehouse.spark) as scratch:
-        records = landing.records(dates, scratch)
-        first_dates = records.first_dates()
-        extra = extra_columns(first_dates)
-        for name in extra:
-            warehouse.bronze.add_text_columns([name], f"{_FIRST_DELIVERED}{first_dates[name]}")
-        counts = records.count_by_date()
-        refusals = _refusals(records.bind(PARSERS))
-        landed = {day: count for day, count in counts.items() if count and day not in refusals}
-        if landed:
-            rows = bronze_rows(records.bind([*DELIVERED_COLUMNS, *extra]))
-            warehouse.bronze.replace_dates(stamp_lineage(rows, landed, now), sizes=landed)
-    return {day: refusals.get(day, StepResult(counts.get(day, 0))) for day in dates}
+    first_dates = records.first_dates()
+    extra = extra_columns(first_dates)
+    for name in extra:
+        warehouse.bronze.add_text_columns([name], f"{_FIRST_DELIVERED}{first_dates[name]}")
+    refusals = _refusals(records.bind(PARSERS))
+    results = {day: refusals.get(day, StepResult(counts.records)) for day, counts in records.counts.items()}
+    sizes = {day: result.rows_processed for day, result in results.items() if result.rows_processed}
+    rows = bronze_rows(records.bind([*DELIVERED_COLUMNS, *extra]))
+    warehouse.bronze.replace_dates(stamp_lineage(rows, sizes, now), sizes=sizes)
+    return results
 
 
 def _refusals(records: DataFrame) -> Results:

@@ -141,8 +141,11 @@ class Pipeline:
 
     def _land(self, report: LoadReport, dates: list[date], landing: LandingFolder) -> dict[date, int]:
         """The number of records of each date that landed."""
-        found = report.note(self.log.run(EXTRACT, dates, lambda _: bronze.find_files(landing, dates)))
-        landed = self.log.run(LOAD_BRONZE, found, lambda now: bronze.land_readings(self.warehouse, landing, found, now))
+        with temporary_folder(self.warehouse.spark) as scratch:
+            # Read inside the first step, so that a failure is logged and retried as part of it.
+            records = cache(lambda: landing.records(dates, scratch))
+            found = report.note(self.log.run(EXTRACT, dates, lambda _: bronze.count_files(landing, records(), dates)))
+            landed = self.log.run(LOAD_BRONZE, found, lambda now: bronze.land_readings(self.warehouse, records(), now))
         return {day: landed[day].rows_processed for day in report.note(landed)}
 
     def _from_all_raw(self, raw: DataFrame | None, publish: bool) -> LoadReport:

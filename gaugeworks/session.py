@@ -4,13 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results depend on none of these; they keep the joins of large loads balanced.
+# Results depend on none of these. They keep large joins balanced, and generated code within the 8000 bytes
+# per method that the JVM still compiles.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -16,12 +16,9 @@ from gaugeworks.schema import DELIVERED_COLUMNS, LINEAGE_COLUMNS
 PARSERS = {"event_timestamp": parse_time, "metric_value": parse_value}
 
 
-def with_types(records: DataFrame) -> DataFrame:
-    """Add `typed`: the struct `text` with its time and value parsed. Blank and malformed ones are null."""
-    typed = F.col("text")
-    for name, parse in PARSERS.items():
-        typed = typed.withField(name, parse(F.col("text")[name]))
-    return records.withColumn("typed", typed)
+def with_types(texts: DataFrame) -> DataFrame:
+    """Parse the time and the value of untyped rows. Blank and malformed ones become null."""
+    return texts.withColumns({name: parse(F.col(name)) for name, parse in PARSERS.items()})
 
 
 def malformed_fields(records: DataFrame) -> DataFrame:
@@ -50,9 +47,8 @@ def extra_columns(header_names: Iterable[str]) -> list[str]:
 
 def bronze_rows(records: DataFrame) -> DataFrame:
     """Typed records with their origin, under bronze's column names."""
-    return with_types(records).selectExpr(
-        "row_id AS _row_id", "record_no AS _record_no", "object_key AS source_file", "logical_date", "typed.*"
-    )
+    origin = ["row_id AS _row_id", "record_no AS _record_no", "object_key AS source_file", "logical_date"]
+    return with_types(records.selectExpr(*origin, "text.*"))
 
 
 def stamp_lineage(rows: DataFrame, dates: Collection[date], loaded_at: datetime) -> DataFrame:

@@ -9,8 +9,9 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.text import empty_as_null
@@ -24,9 +25,9 @@ _LINE_WITH_QUOTED_BREAKS = rf"((?:{_QUOTED})?+[^,\n]*+(?:,(?:{_QUOTED})?+[^,\n]*
 def split_fields(line: Column) -> Column:
     """The fields of a CSV line, unquoted. A backslash is an ordinary character."""
 
-    def unquoted(text: Column) -> Column:
-        inner = F.replace(text.substr(F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
-        return F.when(text.like('"%"'), inner).otherwise(text)
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
     with_quotes = F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA)), unquoted)
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
@@ -45,10 +46,10 @@ def bind_by_header(lines: DataFrame, headers: DataFrame, on: list[str], names: I
     def position(alike: list[str]) -> Column:
         return F.array_max(F.array(*(F.array_position("header", name) for name in alike))).cast("int") - 1
 
-    # Names are looked up once per header, which leaves only an array access for each line.
+    # Names are looked up once per header, which leaves only an array access for each field of each line.
     headers = headers.withColumn("positions", F.array(*map(position, spellings.values())))
     texts = [
-        empty_as_null(F.get("fields", F.col("positions")[index])).alias(alike[0])
+        empty_as_null(F.get("fields", F.get("positions", index))).alias(alike[0])
         for index, alike in enumerate(spellings.values())
     ]
     joined = lines.join(headers, on).withColumn("fields", split_fields(F.col("line")))
@@ -92,8 +93,13 @@ class CsvRecords:
         )
         return {row.name: row.seen.logical_date for row in sorted(names.collect(), key=lambda row: row.seen)}
 
-    def count_by_date(self) -> dict[date, int]:
-        return dict(self.splits.groupBy("logical_date").agg(F.sum("record_count")).collect())
+    @cached_property
+    def counts(self) -> dict[date, Row]:
+        """The numbers of `files` and `records` of each date that has a file."""
+        totals = self.splits.groupBy("logical_date").agg(
+            F.count_if(F.col("split_start") == 0).alias("files"), F.sum("record_count").alias("records")
+        )
+        return {row.logical_date: row for row in totals.collect()}
 
     def by_file(self) -> DataFrame:
         """Each file's header and its numbers of lines and records."""

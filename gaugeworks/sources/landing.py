@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeworks.functions.times import date_range
 from gaugeworks.sources import inventory
 from gaugeworks.sources.csv_records import CsvRecords, read_records
 from gaugeworks.storage import files
@@ -47,14 +48,12 @@ class LandingFolder:
             raise FileNotFoundError(self.no_input(day))
         return listed
 
-    def file_counts(self, dates: Collection[date] | None = None) -> dict[date, int]:
-        """The number of input files of each date that has any, by ascending date."""
-        return dict(sorted(self.files(dates).where(inventory.is_input()).groupBy("logical_date").count().collect()))
-
     def missing_dates(self, start: date | None = None, end: date | None = None) -> DataFrame:
-        return inventory.dates_without_input(self.files(), start, end)
+        """The dates without input, by default between the first and the last date that has any."""
+        return inventory.dates_without_input(self.files(date_range(start, end) if start and end else None), start, end)
 
     def records(self, dates: Collection[date] | None = None, scratch: str | None = None) -> CsvRecords:
+        """Read the input files of `dates`, or of all dates, into `scratch` or a new scratch folder."""
         return read_records(self.spark, self._folders(dates), self._locate, self.multiline, scratch)
 
     def arrivals(self) -> DataFrame:

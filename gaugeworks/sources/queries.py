@@ -40,7 +40,7 @@ MALFORMED_VALUES_SQL = f"""
 def cast_to_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Every record in bronze's types, as a preview of a load. Malformed fields show as null."""
     records = archived_records(Dataset(spark, folder).landing_lines, DELIVERED_COLUMNS)
-    return with_types(records).select("object_key", "line_no", "typed.*")
+    return with_types(records.select("object_key", "line_no", "text.*"))
 
 
 CAST_TO_SCHEMA_SQL = f"""
