@@ -51,7 +51,7 @@ LAYER_RECONCILIATION_SQL = f"""
                     WHEN row_id < max(row_id) OVER (PARTITION BY {sql.KEY}, logical_date) THEN 'repeat'
                     WHEN logical_date < max(logical_date) OVER (PARTITION BY {sql.KEY}, verdict) THEN 'moved'
                     ELSE 'kept' END AS fate
-        FROM {sql.judged()})
+        FROM {sql.with_verdict()})
     SELECT logical_date, count(*) AS bronze_rows,
            count(*) FILTER (fate = 'date_failed') AS held_rows, count(*) FILTER (fate = 'blank_key') AS blank_rows,
            count(*) FILTER (fate = 'orphan') AS orphan_rows, count(*) FILTER (fate = 'repeat') AS repeat_rows,

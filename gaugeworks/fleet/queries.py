@@ -129,7 +129,7 @@ GOLD_AS_OF_ATTRIBUTES_SQL = f"""
         FROM states JOIN (SELECT DISTINCT logical_date AS day FROM bronze_readings) ON logical_date <= day),
     masters AS {sql.last_of("known", "device_id, day")},
     admitted AS (
-        FROM {sql.judged()} b WHERE verdict IN ('valid', 'orphan') AND (
+        FROM {sql.with_verdict()} b WHERE verdict IN ('valid', 'orphan') AND (
             NOT EXISTS (FROM masters WHERE day = b.logical_date)
             OR EXISTS (FROM masters m WHERE day = b.logical_date AND m.device_id = {sql.trim("b.device_id")})))
     SELECT w.device_id, metric_name, w.logical_date AS report_date, {sql.STATS}, count(*) AS reading_count,

@@ -29,8 +29,8 @@ def trimmed(text: Column | str) -> Column:
 def is_blank(text: Column | str) -> Column:
     """True for null, empty text and text that is only white space; never null itself."""
     text = F.col(text) if isinstance(text, str) else text
-    # Nearly all text starts with a visible ASCII character, which a comparison shows at half the cost of a trim.
-    return text.isNull() | (~text.between("!", "~") & (F.ltrim(text, F.lit(WHITE_SPACE)) == ""))
+    # Nearly all text starts with a visible ASCII character, which a comparison shows far faster than a trim.
+    return text.isNull() | (~text.between("!", "~") & (trimmed(text) == ""))
 
 
 def empty_as_null(text: Column | str) -> Column:

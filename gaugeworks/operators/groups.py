@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from gaugeworks.operators.frames import local_frame
 from gaugeworks.storage.scratch import materialize
 
-# A group with more rows than this is hot.
-MAX_GROUP_ROWS = 100_000
+# A group is hot if it outweighs one core's share of the rows, taken to lie within these bounds.
+MIN_GROUP_ROWS = 10_000
+MAX_GROUP_ROWS = 500_000
 
 # Frames with one row per hot group are broadcast up to this many groups, and shuffled beyond.
 MAX_BROADCAST_GROUPS = 10_000
@@ -124,7 +125,8 @@ class HotGroups:
         """
         rows = materialize(rows).withColumn("_position", F.col(column).cast("double"))
         size = max(rows.count(), 1)
-        slices = min(max(math.ceil(size / self.max_rows), 2), MAX_SLICES)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        slices = min(max(math.ceil(size / self.max_rows), cores, 2), MAX_SLICES)
         sample = rows.sample(min(slices * SAMPLES_PER_SLICE / size, 1.0), seed=0)
         cuts = sample.approxQuantile("_position", [cut / slices for cut in range(1, slices)], 0.1 / slices)
         splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
@@ -136,7 +138,9 @@ Groups = OrdinaryGroups | HotGroups
 
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[HotGroups, DataFrame] | None:
-    """The groups with more than `max_rows` rows and a frame of their keys, or None if there are none."""
+    """The hot groups, among them all with more than `max_rows` rows, and a frame of their keys; or None."""
+    share = rows.count() // rows.sparkSession.sparkContext.defaultParallelism
+    max_rows = min(max(share, MIN_GROUP_ROWS), max_rows)
     hot_keys = rows.groupBy(*keys).count().where(F.col("count") > max_rows).drop("count")
     found = hot_keys.orderBy(*keys).take(MAX_BROADCAST_GROUPS + 1)
     if not found:

@@ -68,7 +68,7 @@ def dq_split(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("row_id", "logical_date", "device_id", "verdict")
 
 
-DQ_SPLIT_SQL = f"SELECT row_id, logical_date, device_id, verdict FROM {sql.judged()}"
+DQ_SPLIT_SQL = f"SELECT row_id, logical_date, device_id, verdict FROM {sql.with_verdict()}"
 
 
 def silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +111,7 @@ def orphan_recovery(spark: SparkSession, folder: str) -> DataFrame:
 
 
 ORPHAN_RECOVERY_SQL = f"""
-    WITH orphans AS (FROM {sql.judged()} WHERE verdict = 'orphan'),
+    WITH orphans AS (FROM {sql.with_verdict()} WHERE verdict = 'orphan'),
     listed AS (SELECT device_id AS listed_id, min(logical_date) AS listed_on FROM device_snapshots GROUP BY ALL)
     SELECT {sql.READING}, listed_on
     FROM {sql.last_of("orphans", sql.KEY)} JOIN listed ON listed_id = {sql.TRIMMED_ID}"""

@@ -44,12 +44,12 @@ def split_for_review(pipeline: Pipeline, raw: DataFrame) -> LoadReport:
     def work(_: datetime) -> Results:
         master = warehouse.master.read()
         checked = check_dates(raw, master, report.dates, gate)
-        judged = with_verdict(raw, master, report.note(checked), gate)
+        marked = with_verdict(raw, master, report.note(checked), gate)
         valid_counts = {day: result.rows_processed for day, result in checked.items() if result.rows_processed}
         is_valid = F.col("verdict") == VALID
-        warehouse.table(VALID_READINGS).replace_dates(judged.where(is_valid), report.dates, valid_counts)
+        warehouse.table(VALID_READINGS).replace_dates(marked.where(is_valid), report.dates, valid_counts)
         with temporary_folder(warehouse.spark) as scratch:
-            warehouse.table(QUARANTINE).replace_dates(materialize(judged.where(~is_valid), scratch), report.dates)
+            warehouse.table(QUARANTINE).replace_dates(materialize(marked.where(~is_valid), scratch), report.dates)
         return checked
 
     replace(pipeline.log, schedule=f"{pipeline.log.schedule}_quarantine").run(VALIDATE, report.dates, work)

@@ -39,7 +39,7 @@ def orphan(master: str = "device_master") -> str:
     return f"(EXISTS (FROM {master}) AND NOT coalesce({TRIMMED_ID} IN (SELECT device_id FROM {master}), false))"
 
 
-def judged(raw: str = "bronze_readings", master: str = "device_master") -> str:
+def with_verdict(raw: str = "bronze_readings", master: str = "device_master") -> str:
     """The raw rows with their verdict."""
     return f"""(
         SELECT *, CASE WHEN 20 * count_if({BLANK_KEY}) OVER day > count(*) OVER day THEN 'date_failed'
@@ -50,7 +50,7 @@ def judged(raw: str = "bronze_readings", master: str = "device_master") -> str:
 
 
 def valid(raw: str = "bronze_readings", master: str = "device_master") -> str:
-    return f"(FROM {judged(raw, master)} WHERE verdict = 'valid')"
+    return f"(FROM {with_verdict(raw, master)} WHERE verdict = 'valid')"
 
 
 def last_of(rows: str, key: str) -> str:

@@ -68,6 +68,7 @@ class Table:
         self._create_database()
         if self.spark.catalog.tableExists(self.name):
             return
+        files.make_folder(self.spark, self.location)
         has_partitions = self.spec.partition and files.subfolders(self.spark, self.location)
         partitioning = f"PARTITIONED BY ({self.spec.partition})" if self.spec.partition else ""
         self.spark.sql(

@@ -87,7 +87,10 @@ class Warehouse:
 
     @classmethod
     def sandbox(cls, spark: SparkSession, root: str | None = None) -> "Warehouse":
-        """A warehouse under database names of its own, for trial runs; by default empty and in scratch space."""
+        """A warehouse for trial runs, by default empty and in scratch space.
+
+        Its databases get names of their own, `sandbox_<id>_<layer>`, which stay behind in a lasting catalog.
+        """
         return cls(spark, root or session_folder(spark), prefix=f"sandbox_{uuid.uuid4().hex[:12]}_")
 
     def table(self, spec: TableSpec) -> Table:

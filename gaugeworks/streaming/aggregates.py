@@ -73,7 +73,7 @@ def follow_hourly_site_metrics(
 def follow_quality(
     raw: DataFrame, master: DataFrame, warehouse: Warehouse, gate: Gate = DEFAULT_GATE, every: str | None = None
 ) -> StreamingQuery:
-    """Publish each date's blank and orphan counts so far, judged by the master at the start."""
+    """Publish each date's blank and orphan counts so far, against the master at the start."""
     totals = quality_counts(raw, materialize(master.select("device_id")), gate)
     over = ~gate.passes(F.col("blank_rows"), F.col("total_rows"))
     return _publish(totals.withColumn("over_threshold", over), warehouse, QUALITY_COUNTS, every)

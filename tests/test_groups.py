@@ -50,6 +50,13 @@ def test_previous_values_carry_over_long_stretches_of_nulls(spark, route):
     assert_rows(route.with_previous(frame, F.col("position"), "x", "previous"), expected)
 
 
+def test_a_group_is_hot_by_its_share_of_the_rows(spark):
+    even = spark.range(240_000).withColumn("key", F.col("id") % 12)
+    assert groups.find_hot_groups(even, ["key"], groups.MAX_GROUP_ROWS) is None
+    skewed = even.withColumn("key", F.greatest("key", F.lit(3)))
+    assert_rows(groups.find_hot_groups(skewed, ["key"], groups.MAX_GROUP_ROWS)[1], [(3,)])
+
+
 def test_a_burst_is_cut_into_even_slices(spark):
     burst = spark.range(20_000).select(F.expr("if(id < 19900, id, id * 1000000)").alias("_order"))
     sizes = groups.HotGroups([], max_rows=1000, few=True).sliced(burst, "_order").groupBy("_slice").count()
