@@ -50,7 +50,7 @@ def _swings(readings: DataFrame, master: DataFrame) -> DataFrame:
     size = F.abs("shift")
     scale = F.coalesce(F.nullif(F.percentile_approx(size, 0.5, 1000), F.lit(0.0)), F.avg(size)) * _MAD_TO_DEVIATION
     commonest = Window.partitionBy("kind").orderBy(F.desc("days"), "metric_name")
-    metrics = (
+    metrics = materialize(
         shifts.groupBy("kind", "metric_name")
         .agg(F.count("*").alias("days"), scale.alias("scale"))
         .withColumn("slot", F.row_number().over(commonest) - 1)
@@ -114,7 +114,7 @@ def score_device_days(readings: DataFrame, master: DataFrame) -> DataFrame:
     variance = 2 / (9 * F.col("metric_count"))
     score = (F.cbrt(F.col("distance") / F.col("metric_count")) - 1 + variance) / F.sqrt(variance)
     scored = materialize(
-        _with_distance(days.join(_correlations(days), "kind")).select(
+        _with_distance(days.join(materialize(_correlations(days)), "kind")).select(
             *_DAY, "metric_count", "leading_metric", F.round(score, 3).alias("anomaly_score")
         )
     )
@@ -122,7 +122,7 @@ def score_device_days(readings: DataFrame, master: DataFrame) -> DataFrame:
     at_least_as_odd = F.sum("count").over(Window.partitionBy("kind").orderBy(F.desc("anomaly_score")))
     tally = scored.groupBy("kind", "anomaly_score").count()
     ranks = tally.withColumn("anomaly_rank", at_least_as_odd - F.col("count") + 1)
-    return scored.join(ranks, ["kind", "anomaly_score"]).select(
+    return scored.join(materialize(ranks), ["kind", "anomaly_score"]).select(
         "device_id",
         F.col("logical_date").alias("report_date"),
         "kind.device_type",

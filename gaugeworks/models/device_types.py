@@ -47,7 +47,7 @@ def predict_types(raw: DataFrame, master: DataFrame) -> DataFrame:
     labels = master.select("device_id", F.col("device_type").alias("listed_type"))
     traits = materialize(look_up(device_traits(raw), labels, F.col("device_id")))
     training = traits.where(F.col("listed_type").isNotNull()).withColumnRenamed("listed_type", "label")
-    seen = training.groupBy("trait", "label").agg(F.count("*").alias("devices"))
+    seen = materialize(training.groupBy("trait", "label").agg(F.count("*").alias("devices")))
     types = training.groupBy("label").agg(
         F.count_distinct("device_id").alias("devices"), F.count("trait").alias("traits")
     )

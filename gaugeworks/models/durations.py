@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.stats import mean
 from gaugeworks.operators.frames import newest_date
 from gaugeworks.schema import SUCCESS
+from gaugeworks.storage.scratch import materialize
 
 # An attempt that took this many times as long as expected was stalled, and says nothing about volume.
 STALLED = 2.0
@@ -28,7 +29,8 @@ def fit(attempts: DataFrame) -> DataFrame:
     seconds = F.col("duration_seconds").cast("double")
     first = attempts.groupBy("task_id").agg(*_line(seconds), mean("duration_seconds").alias("baseline_seconds"))
     ordinary = F.when(seconds <= STALLED * _expected(), seconds)
-    return attempts.join(first, "task_id").groupBy("task_id", "baseline_seconds").agg(*_line(ordinary))
+    compared = attempts.join(materialize(first), "task_id")
+    return materialize(compared.groupBy("task_id", "baseline_seconds").agg(*_line(ordinary)))
 
 
 def predict(attempts: DataFrame, model: DataFrame) -> DataFrame:

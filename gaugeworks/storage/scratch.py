@@ -49,6 +49,7 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
 
     That cuts the lineage in a way that survives lost executors. Unlike a checkpoint, the table can be
     read column by column, and Spark knows its true size when it chooses between broadcast and shuffle.
+    Left in the plan, a small aggregate is taken to be as large as its input, and gets a shuffle join.
     """
     spark = rows.sparkSession
     path = f"{folder or session_folder(spark)}/{uuid.uuid4().hex}"

@@ -1,18 +1,23 @@
-import inspect
+from functools import partial
 
 import pytest
 
 from gaugeworks import cli
+from gaugeworks.dataset import Dataset
+from gaugeworks.operators.devices import type_export
 from gaugeworks.sources.jdbc import Database
+from gaugeworks.storage.warehouse import Warehouse
 from tests.builders import day, line
 from tests.compare import assert_rows
 
 
-def test_a_working_day_on_the_command_line(spark, site, warehouse, tmp_path, capsys):
-    def run(*arguments):
-        options = ["--warehouse", warehouse.root, "--database-prefix", warehouse.prefix]
-        return cli.main([*options, *map(str, arguments)], spark)
+def run_on(warehouse, *arguments):
+    options = ["--warehouse", warehouse.root, "--database-prefix", warehouse.prefix, "--retries", 0]
+    return cli.main([str(argument) for argument in (*options, *arguments)], warehouse.spark)
+
 
+def test_a_working_day_on_the_command_line(spark, site, warehouse, tmp_path, capsys):
+    run = partial(run_on, warehouse)
     landing, devices = ["--landing", site.root], ["--devices", site.root / "devices.csv"]
     site.deliver(1, line(value=1.005))
     assert run("init") == 0
@@ -20,7 +25,8 @@ def test_a_working_day_on_the_command_line(spark, site, warehouse, tmp_path, cap
     assert "2025-03-02: no .csv file" in capsys.readouterr().err
     assert run("missing", day(1), day(2), *landing) == 0
     assert "2025-03-02" in capsys.readouterr().out
-    assert run("resume", *landing, *devices) == 0
+    assert run("resume", *landing, *devices) == run("watch", *landing, *devices) == 0
+    assert run("rebuild") == run("quarantine", day(1)) == run("refresh", day(1)) == 0
 
     assert run("report", "daily-metrics", "--output", tmp_path / "out") == 0
     assert str(spark.read.parquet(str(tmp_path / "out")).first().avg_value) == "1.01"
@@ -32,7 +38,15 @@ def test_a_working_day_on_the_command_line(spark, site, warehouse, tmp_path, cap
     assert_rows(database.read("daily_device_metrics").select("device_id", "avg_value"), [("A", 1.005)])
 
 
+@pytest.fixture(scope="module")
+def loaded(spark, small_data):
+    data = Dataset(spark, small_data)
+    warehouse = Warehouse.sandbox(spark).adopt(data.bronze, data.silver, data.master, data.run_log)
+    warehouse.bronze_master.append(type_export(data.exports).withColumnRenamed("row_id", "_row_id"))
+    return warehouse
+
+
 @pytest.mark.parametrize("name", cli.REPORTS)
-def test_the_warehouse_has_every_input_that_a_report_needs(name):
-    parameters = inspect.signature(cli.REPORTS[name]).parameters.values()
-    assert {each.name for each in parameters if each.default is each.empty} <= set(cli.REPORT_INPUTS)
+def test_every_report_runs_on_a_warehouse(loaded, name, capsys):
+    assert run_on(loaded, "report", name) == 0
+    assert capsys.readouterr().out.startswith("+--")

@@ -71,6 +71,21 @@ def test_an_older_export_row_does_not_undo_a_newer_one(warehouse, master, feed):
     assert_rows(warehouse.master.read().select("location", "active", "logical_date"), [("new", False, day(8))])
 
 
+def test_a_stream_with_an_interval_keeps_running(spark, warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    exports = read_arrivals(spark, str(inbox), TABLE_SCHEMAS["device_snapshots"])
+    stream = upserts.follow_exports(exports, warehouse, every="200 milliseconds")
+    try:
+        for listed, device in enumerate("AB", start=1):
+            rows = table(spark, "device_snapshots", [{"device_id": device, "logical_date": day(1)}])
+            rows.write.mode("append").parquet(str(inbox))
+            stream.processAllAvailable()
+            assert warehouse.master.read().count() == listed
+    finally:
+        stream.stop()
+
+
 def test_gold_is_current_after_each_batch_and_a_replay_doubles_nothing(warehouse, master, feed, crash_after):
     def follow(readings):
         return aggregates.follow_daily_metrics(readings, warehouse)
