@@ -28,6 +28,11 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(hadoop_path) if entry.isDirectory())
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    file_system, hadoop_path = resolve(spark, pattern)
+    return len(file_system.globStatus(hadoop_path))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, hadoop_path = resolve(spark, path)
     file_system.mkdirs(hadoop_path)

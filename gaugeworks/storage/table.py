@@ -69,16 +69,14 @@ class Table:
         if self.spark.catalog.tableExists(self.name):
             return
         files.make_folder(self.spark, self.location)
-        has_partitions = self.spec.partition and files.subfolders(self.spark, self.location)
         partitioning = f"PARTITIONED BY ({self.spec.partition})" if self.spec.partition else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.spec.columns}) USING parquet "
             f"OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} LOCATION {_sql_text(self.location)}"
         )
-        if has_partitions:
-            self.spark.catalog.recoverPartitions(self.name)
-            if self.spec.evolves and self.dates():
-                self.add_text_columns(self.spark.read.parquet(self.location, mergeSchema=True).columns)
+        self._refresh()
+        if self.spec.evolves and self.dates():
+            self.add_text_columns(self.spark.read.parquet(self.location, mergeSchema=True).columns)
 
     def _create_database(self) -> None:
         if not self.spark.catalog.databaseExists(self.database):
@@ -110,6 +108,15 @@ class Table:
         rows = self.spark.table(self.name)
         return rows if dates is None else of_dates(rows, dates, self.spec.partition)
 
+    def read_current(self) -> DataFrame:
+        """The rows as they are now, for a long-running job that reads what another one writes.
+
+        An unpartitioned table is empty while it is overwritten, so then its staged copy is read instead.
+        """
+        self._refresh()
+        staged = [] if self.spec.partition else self._unpublished()
+        return self._read_staged(staged[0]) if staged else self.read()
+
     def dates(self) -> set[date]:
         """The dates that have a partition, from the catalog."""
         partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
@@ -129,11 +136,16 @@ class Table:
         if sizes:
             self._insert(self._spread(rows, sizes), overwrite=True)
         absent = set(clear).difference(sizes)
-        for day in absent & self.dates() if absent else ():
-            nothing = local_frame(self.spark, [], rows.drop(self.spec.partition).schema)
+        if absent:
+            self._clear(absent)
+        return sizes
+
+    def _clear(self, dates: set[date]) -> None:
+        self._refresh()
+        nothing = local_frame(self.spark, [], self.read().drop(self.spec.partition).schema)
+        for day in dates & self.dates():
             target = f"{self.name} PARTITION ({self.spec.partition} = '{day}')"
             self.spark.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{nothing}}", nothing=nothing)
-        return sizes
 
     def upsert(self, changes: DataFrame, update: Collection[str] | None = None, only_if: Column | None = None) -> None:
         """Insert new keys and update stored ones. `changes` holds one row per key; see `merge.upsert`."""
@@ -170,16 +182,34 @@ class Table:
             file_system.delete(path, True)
 
     def recover(self) -> None:
-        """Finish a merge that an earlier run staged but did not get to publish in full."""
-        for name in files.subfolders(self.spark, self._pending):
-            staged = f"{self._pending}/{name}"
-            if files.exists(self.spark, f"{staged}/_READY") and not files.exists(self.spark, f"{staged}/_PUBLISHED"):
-                logger.warning("finishing an interrupted merge into %s from %s", self.name, staged)
-                self._publish(staged)
-                files.touch(self.spark, f"{staged}/_PUBLISHED")
+        """Catch up with earlier writers, and finish a merge that one of them staged but did not publish in full."""
+        self._refresh()
+        for staged in self._unpublished():
+            logger.warning("finishing an interrupted merge into %s from %s", self.name, staged)
+            self._publish(staged)
+            files.touch(self.spark, f"{staged}/_PUBLISHED")
+
+    def _refresh(self) -> None:
+        """Forget cached file lists, and register partitions that were written without this catalog."""
+        self.spark.catalog.refreshTable(self.name)
+        if self.spec.partition:
+            stored = files.count_matches(self.spark, f"{self.location}/{self.spec.partition}=*")
+            if stored and stored != len(self.dates()):
+                self.spark.catalog.recoverPartitions(self.name)
+
+    def _unpublished(self) -> list[str]:
+        folders = (f"{self._pending}/{name}" for name in files.subfolders(self.spark, self._pending))
+        return [
+            staged
+            for staged in folders
+            if files.exists(self.spark, f"{staged}/_READY") and not files.exists(self.spark, f"{staged}/_PUBLISHED")
+        ]
+
+    def _read_staged(self, staged: str) -> DataFrame:
+        return self.spark.read.schema(self.read().schema).parquet(staged)
 
     def _publish(self, staged: str) -> None:
-        rows = self.spark.read.schema(self.read().schema).parquet(staged)
+        rows = self._read_staged(staged)
         self._insert(self._spread(rows, self._sizes(rows)), overwrite=True)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:

@@ -158,8 +158,7 @@ class Warehouse:
 
     def current_master(self) -> DataFrame:
         """The master as it is now, for long-running jobs, since another application may have reloaded it."""
-        self.spark.catalog.refreshTable(self.master.name)
-        return self.master.read()
+        return self.master.read_current()
 
     def raw_readings(self, dates: Collection[date] | None = None) -> DataFrame:
         """Bronze as the operators and audits expect it, with its delivery order in `row_id`."""

@@ -95,6 +95,28 @@ def test_a_merge_that_dies_while_overwriting_is_finished_by_the_next(spark, fill
     assert_rows(values(restarted), [("A", 2), ("B", 1), ("C", 1), ("E", 5)])
 
 
+def test_a_long_running_job_merges_with_what_another_application_wrote_meanwhile(spark, filled):
+    values(filled).collect()
+    other = Warehouse.sandbox(spark, filled.root)
+    other.silver.upsert(table(spark, "silver_readings", [reading("A", value=2), reading("D", at=-1)]))
+    filled.silver.upsert(table(spark, "silver_readings", [reading("E", at=-1)]))
+    assert_rows(values(filled), [("A", 2), ("B", 1), ("C", 1), ("D", 1), ("E", 1)])
+
+
+def test_a_master_in_the_midst_of_an_overwrite_does_not_look_empty(spark, warehouse, monkeypatch):
+    insert, seen = Table._insert, []
+
+    def look_midway(self, rows, overwrite):
+        insert(self, rows.limit(0), overwrite)
+        seen.append(Warehouse.sandbox(spark, warehouse.root).current_master().count())
+        insert(self, rows, overwrite)
+
+    warehouse.adopt(master=table(spark, "device_master", [{"device_id": "A"}]))
+    monkeypatch.setattr(Table, "_insert", look_midway)
+    warehouse.master.upsert(table(spark, "device_master", [{"device_id": "B"}]))
+    assert seen == [2]
+
+
 def test_a_large_date_is_split_and_small_dates_share_tasks(spark):
     rows = spark.range(200_000).withColumn("day", F.expr("date_add('2025-03-01', int(if(id < 2000, id % 10, 0)))"))
     spread = spread_dates(rows, "day", dict(rows.groupBy("day").count().collect()))
