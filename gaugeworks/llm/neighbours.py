@@ -1,0 +1,34 @@
+"""Pair each document with the next one in a global order, in one shuffle."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from gaugeworks.llm.batches import texts_of
+from gaugeworks.llm.relations import count_below, one_per_id, shuffle_partitions
+
+
+def with_next_text(docs: DataFrame) -> DataFrame:
+    """`doc_id`, `text` and `next_text`, which has the next smaller id. The smallest id is followed by the largest.
+
+    Ids are cut into ranges of about equal size, and the largest document of each range also visits the range
+    that needs it. A lone document follows itself. Null and repeated ids are settled by `one_per_id`.
+    """
+    docs = texts_of(one_per_id(docs))
+    ranges = shuffle_partitions(docs)
+    shares = [number / ranges for number in range(1, ranges + 1)]
+    cuts, largest = docs.agg(F.approx_percentile("doc_id", shares, max(10_000, 10 * ranges)), F.max("doc_id")).first()
+    tops = sorted({*(cuts or ()), largest or 0})
+
+    home = count_below(tops, F.col("doc_id"))
+    stays = F.struct(F.col("home").alias("range"), F.lit(False).alias("visitor"))
+    visits = F.struct(((F.col("home") + 1) % len(tops)).alias("range"), F.lit(True).alias("visitor"))
+    places = F.when(F.col("doc_id").isin(tops), F.array(stays, visits)).otherwise(F.array(stays))
+    descending = Window.partitionBy("range").orderBy("visitor", F.desc("doc_id"))
+    return (
+        docs.withColumn("home", home)
+        .select("doc_id", "text", F.inline(places))
+        .repartitionById(len(tops), "range")
+        .withColumn("next_text", F.lead("text").over(descending))
+        .where("NOT visitor")
+        .select("doc_id", "text", "next_text")
+    )
