@@ -32,7 +32,8 @@ def _rendered_turns(turns: DataFrame) -> DataFrame:
     opening = F.concat(F.lit("<role>"), escape(F.col("role")), F.lit("</role>\n<turn>"))
     in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
     return (
-        turns.repartition("conv_id")
+        turns.where(F.col("conv_id").isNotNull())
+        .repartition("conv_id")
         .withColumn("body", escape(F.col("text")))
         .withColumn("rendered", F.concat(opening, "body", F.lit(_END_OF_TURN)))
         .select(

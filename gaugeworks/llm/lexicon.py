@@ -35,8 +35,8 @@ class _State(dict):
     def __init__(self, automaton: "LexiconAutomaton", reached: dict[_Node, int]):
         super().__init__()
         self._automaton, self._reached = automaton, reached
-        ends = [(edits, node.term) for node, edits in reached.items() if node.term and edits <= allowed_edits(node.term)]
-        self.match = Match(*reversed(min(ends))) if ends else None
+        ends = sorted((edits, node.term) for node, edits in reached.items() if node.term)
+        self.match = next((Match(term, edits) for edits, term in ends if edits <= allowed_edits(term)), None)
 
     def __missing__(self, letter: str) -> "_State | None":
         moves = []

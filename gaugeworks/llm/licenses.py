@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.text import ascii_lower
 from gaugeworks.llm.batches import texts_of
 from gaugeworks.llm.license_templates import NAMES, TEMPLATES, Template
-from gaugeworks.llm.relations import literal_table
+from gaugeworks.llm.relations import elements, literal_table
 from gaugeworks.storage.scratch import materialize
 
 # In lower-cased text: digits, letters and everything beyond ASCII.
@@ -70,7 +70,8 @@ def _mentions(words: Column, name: Template) -> Column:
             found &= F.get(words, start + offset) == word
         return found
 
-    starts = F.when(F.array_contains(words, (rest or [first])[-1]), F.filter(F.sequence(F.lit(0), F.size(words)), begins))
+    possible = F.array_contains(words, (rest or [first])[-1])
+    starts = F.when(possible, F.filter(F.sequence(F.lit(0), F.size(words)), begins))
     return F.transform(
         F.coalesce(starts, F.array()), lambda start: F.struct(start.alias("start"), F.lit(name.label).alias("label"))
     )
@@ -80,10 +81,11 @@ def _outlines(docs: DataFrame, catalogue: Catalogue, names: Sequence[Template])
     """The one pass over the texts. It keeps of each stride only the words that occur in some template."""
     words, stride = F.col("words"), catalogue.stride
     vocabulary = sorted(set().union(*catalogue.word_sets))
-    strides = F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(stride)),
-        lambda start: F.array_distinct(F.filter(F.slice(words, start, stride), lambda word: word.isin(vocabulary))),
-    )
+
+    def known_words(start: Column) -> Column:
+        return F.array_distinct(F.filter(elements(words, start, start + stride), lambda word: word.isin(vocabulary)))
+
+    strides = F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)), F.lit(stride)), known_words)
     mentions = F.flatten(F.array(*(_mentions(words, name) for name in names), F.array()))
     split = texts_of(docs).select("doc_id", F.regexp_extract_all(ascii_lower("text"), F.lit(WORD), 0).alias("words"))
     return materialize(
@@ -116,8 +118,8 @@ def _ranked_blocks(spark: SparkSession, outlines: DataFrame, order: Sequence[str
     """The blocks that have an indexed word, each with the ascending `ranks` of its words."""
     strides = F.col("strides")
     blocks = F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(strides) - 1, F.lit(1))),
-        lambda first: F.flatten(F.slice(strides, first, 2)),
+        F.sequence(F.lit(0), F.greatest(F.size(strides) - 2, F.lit(0))),
+        lambda first: F.concat(F.get(strides, first), F.coalesce(F.get(strides, first + 1), F.array())),
     )
     return (
         outlines.select("row", "doc_id", "n_words", F.posexplode(blocks).alias("block", "words"))

@@ -7,11 +7,13 @@ in 0 or 1. Content thus decides the boundaries, and an inserted paragraph distur
 Trees are column expressions that take time in proportion to the text. A null text has the empty text's tree.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.llm.batches import texts_of
-from gaugeworks.llm.relations import one_per_id
+from gaugeworks.llm.relations import elements, one_per_id
 
 _PARAGRAPH = r"[^\n]+\n*|\n+"
 
@@ -21,7 +23,7 @@ def _node(level: str, content: Column) -> Column:
     return F.sha2(F.concat(F.lit(f"{level}:"), content), 256)
 
 
-def _once(value: Column, use) -> Column:
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with the value computed once. Spark would compute it again for each use within a lambda."""
     return F.transform(F.array(value), use)[0]
 
@@ -37,7 +39,7 @@ def _sections(leaves: Column) -> Column:
         return count.isin(F.lit(0), F.size(leaves)) | leaf["before_blank"] | by_content
 
     def section(start: Column, end: Column) -> Column:
-        hashes = F.slice(leaves, start + 1, end - start)["hash"]
+        hashes = elements(leaves, start, end)["hash"]
         return F.struct(
             _node("section", F.array_join(hashes, "")).alias("hash"), start.alias("start"), hashes.alias("paragraphs")
         )

@@ -16,8 +16,9 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     docs = texts_of(one_per_id(docs))
     ranges = shuffle_partitions(docs)
     shares = [number / ranges for number in range(1, ranges + 1)]
-    cuts, largest = docs.agg(F.approx_percentile("doc_id", shares, max(10_000, 10 * ranges)), F.max("doc_id")).first()
-    tops = sorted({*(cuts or ()), largest or 0})
+    cuts = docs.agg(F.approx_percentile("doc_id", shares, max(10_000, 10 * ranges))).first()[0] or []
+    largest = docs.groupBy(count_below(cuts, F.col("doc_id")).alias("range")).agg(F.max("doc_id"))
+    tops = sorted(top for _, top in largest.collect()) or [0]
 
     home = count_below(tops, F.col("doc_id"))
     stays = F.struct(F.col("home").alias("range"), F.lit(False).alias("visitor"))

@@ -36,7 +36,7 @@ def _cues(text: str) -> set[str]:
 
 def _sample(docs: DataFrame, labels: DataFrame, limit: int, folder: str) -> DataFrame:
     """Labelled texts without their near copies, which would make all words of one toxic text look like terms."""
-    labels = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+    labels = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")).dropna()
     chosen = store(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit), folder)
     sample = materialize(texts_of(one_per_id(docs)).join(chosen.join_side, "doc_id"), folder)
 

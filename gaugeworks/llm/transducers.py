@@ -42,7 +42,8 @@ _BRACKETED = re.compile(rf"[(\[{{<] ?(?:(?P<at>at|@)|{_DOT_NAME}|\.) ?[)\]}}>] ?
 _LABEL = "[A-Za-z0-9-]++"
 # A bare "at" is an ordinary word, so it counts only before a domain whose last dot is disguised too.
 _SPELLED_DOMAIN = re.compile(
-    rf"(?: at | ?@ ?){_LABEL}(?:(?: dot |\.){_LABEL})* dot [A-Za-z]{{2,}}\b| @ {_LABEL}(?:\.{_LABEL})*\.[A-Za-z]{{2,}}\b",
+    rf"(?: at | ?@ ?){_LABEL}(?:(?: dot |\.){_LABEL})* dot [A-Za-z]{{2,}}\b"
+    rf"| @ {_LABEL}(?:\.{_LABEL})*\.[A-Za-z]{{2,}}\b",
     re.IGNORECASE,
 )
 _SPELLED_MAILBOX = re.compile(r"(?: dot [A-Za-z0-9_%+-]++)+\Z", re.IGNORECASE)
