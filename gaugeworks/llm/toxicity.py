@@ -19,7 +19,7 @@ from gaugeworks.llm.toxic_terms import Hit, Lexicon, features
 
 # The weights of FEATURES before any label is seen: one plain use of a term tips the score, or two misspelled
 # ones, or one that is aimed at somebody. Quoting a term does not.
-PRIOR_WEIGHTS = (-3.0, 5.0, 3.5, 3.5, 2.0, 0.0, -0.5)
+PRIOR_WEIGHTS = (-3.0, 5.0, 3.5, 3.5, 2.0, 0.0, 0.0)
 
 
 @dataclass(frozen=True)

@@ -25,13 +25,14 @@ from gaugeworks.storage.scratch import materialize, temporary_folder
 _STEM = "-"
 
 # Evidence is a log-likelihood ratio. This much admits a term that explains otherwise unexplained documents.
-_NEEDED_EVIDENCE = math.log(500)
+_NEEDED_EVIDENCE = math.log(100)
 
 
 def _cues(text: str) -> set[str]:
-    """A text's distinct words and stems."""
+    """A text's distinct words, and the stems that several of them share."""
     words = set(words_of(text))
-    return words.union(*({word[:size] + _STEM for word in words if len(word) > size} for size in STEM_LENGTHS))
+    stems = Counter(word[:size] for size in STEM_LENGTHS for word in words if len(word) > size)
+    return words.union(stem + _STEM for stem, forms in stems.items() if forms > 1)
 
 
 def _sample(docs: DataFrame, labels: DataFrame, limit: int, folder: str) -> DataFrame:
@@ -83,8 +84,8 @@ def _evidence(toxic: int, clean: int, base_rate: float) -> float:
 
 
 def _candidates(sample: DataFrame, base_rate: float, precision: float, limit: int) -> list[Row]:
-    """The cues that go mostly with toxic documents. A stem takes in unseen words, so it must err half as often."""
-    errors = (1 - precision) * (1 - base_rate) / F.when(F.col("cue").endswith(_STEM), 2).otherwise(1)
+    """The cues that go mostly with toxic documents."""
+    errors = (1 - precision) * (1 - base_rate)
     likely = _cue_counts(sample).where((F.col("toxic") > 1) & (F.col("clean") <= errors * F.expr("toxic + clean")))
     return likely.orderBy(F.expr("clean - toxic"), "cue").limit(limit).collect()
 
@@ -120,12 +121,14 @@ def _learn_lexicon(sample: DataFrame, seed_terms: Collection[str], precision: fl
         return Lexicon(seeds)
     candidates = _candidates(sample, base_rate, precision, max_terms)
     # A larger sample has more words that go with toxic documents by chance, so certainty takes more evidence.
-    enough = _NEEDED_EVIDENCE + math.log(size)
+    enough = _NEEDED_EVIDENCE + math.log(5 * size)
     certain = {cue for cue, toxic, clean in candidates if _evidence(toxic, clean, base_rate) >= enough}
     doubtful = {cue: clean for cue, _, clean in candidates if cue not in certain}
     cues = certain | _explaining(sample.where("toxic").select("text"), certain, doubtful, base_rate)
     stems = tuple(cue.removesuffix(_STEM) for cue in cues if cue.endswith(_STEM))
-    cues.update(cue for cue in doubtful if cue.startswith(stems))
+    # A word that begins like an admitted one needs no evidence of its own beyond being a candidate.
+    beginnings = {cue.removesuffix(_STEM)[:5] for cue in cues}
+    cues.update(cue for cue in doubtful if cue[:5] in beginnings or cue.startswith(stems))
     return Lexicon(seeds.union(cue for cue in cues if not cue.endswith(_STEM)), frozenset(stems))
 
 
