@@ -6,9 +6,10 @@ so this wastes little more than packing the whole corpus at once, and takes one
 """
 
 import math
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -45,32 +46,43 @@ class SequenceSizes:
     def cost(self, capacity: int) -> float:
         return self.overhead + capacity + capacity**2 / self.attention_parity
 
-    def cheapest(self, needed: int, available: int) -> int:
-        """The size that holds `needed` tokens at the least cost per token, if `available` ones can fill it."""
-        fitting = (capacity for capacity in sorted(self.capacities) if capacity >= needed)
-        return min(fitting, key=lambda capacity: self.cost(capacity) / min(capacity, available))
+    def fitting(self, tokens: int) -> list[int]:
+        return sorted(capacity for capacity in self.capacities if capacity >= tokens)
 
 
 def best_fit(lengths: Sequence[int], sizes: SequenceSizes) -> list[tuple[int, int, int, int]]:
     """For positive lengths in descending order: each one's bin and position, and that bin's capacity and fill.
 
     A piece goes to the bin that it leaves the least room in, whatever the bin's size. If none has room, the
-    cheapest size is opened. In the end each bin shrinks to the cheapest size that holds its contents.
+    size is opened that costs least per token that it can expect. In the end each bin shrinks to the cheapest
+    size that holds its contents.
     """
-    rooms, fills, places, available = [], [], [], sum(lengths)
+    ascending = lengths[::-1]
+    tokens_in_shortest = [0, *accumulate(ascending)]
+    rooms, fills, places, open_room = [], [], [], 0
+
+    def cost_per_token(capacity: int) -> float:
+        """A new bin takes pieces like the next one, and then what the open bins leave of the shorter ones."""
+        length, left = lengths[len(places)], tokens_in_shortest[len(lengths) - len(places)]
+        gap = capacity % length
+        unclaimed = max(tokens_in_shortest[bisect_left(ascending, length)] - open_room, 0)
+        filler = min(gap, unclaimed, tokens_in_shortest[bisect_right(ascending, gap)])
+        return sizes.cost(capacity) / min(capacity - gap + filler, left)
+
     for length in lengths:
         tightest = bisect_left(rooms, (length, 0))
         if tightest < len(rooms):
             room, number = rooms.pop(tightest)
         else:
-            room, number = sizes.cheapest(length, available), len(fills)
+            room, number = min(sizes.fitting(length), key=cost_per_token), len(fills)
             fills.append(0)
+            open_room += room
         places.append((number, fills[number]))
         fills[number] += length
-        available -= length
+        open_room -= length
         if room > length:
             insort(rooms, (room - length, number))
-    capacities = [sizes.cheapest(fill, fill) for fill in fills]
+    capacities = [min(sizes.fitting(fill), key=sizes.cost) for fill in fills]
     return [(number, position, capacities[number], fills[number]) for number, position in places]
 
 
