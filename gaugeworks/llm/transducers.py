@@ -48,6 +48,7 @@ _SPELLED_DOMAIN = re.compile(
 )
 _SPELLED_MAILBOX = re.compile(r"(?: dot [A-Za-z0-9_%+-]++)+\Z", re.IGNORECASE)
 _SEPARATOR = re.compile(r"(?P<at> at | ?@ ?)| dot ", re.IGNORECASE)
+_COMPLETE_NUMBER = re.compile(r"[0-9](?<![0-9.][0-9])(?:[0-9]{13,18}|[0-9]{0,2}(?:\.[0-9]{1,3}){3})(?![0-9])")
 _WORD_BREAKS = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 
 # A mailbox name has at most 64 characters, which take at most this many with their dots spelled out.
@@ -141,7 +142,15 @@ def spelled_signs(text: str) -> Iterator[Edit]:
             yield *sign.span(), "@" if sign["at"] else "."
 
 
-CASCADE: tuple[Transducer, ...] = (homoglyphs, bracketed_signs, spelled_digits, spelled_signs)
+def run_on_numbers(text: str) -> Iterator[Edit]:
+    """Part a card number or an address from the digits next to it, with which it would pass for one long number."""
+    edges = {edge for number in _COMPLETE_NUMBER.finditer(text) for edge in (number.start() - 1, number.end())}
+    for edge in sorted(edges):
+        if re.fullmatch("[0-9] [0-9]", text[max(edge - 1, 0) : edge + 2]):
+            yield edge, edge + 1, ";"
+
+
+CASCADE: tuple[Transducer, ...] = (homoglyphs, bracketed_signs, spelled_digits, spelled_signs, run_on_numbers)
 
 
 class Deobfuscated:
