@@ -18,6 +18,8 @@ TABLE_SCHEMAS = {
     "landing_fixes": _FILE_LINE,
     "device_master": f"{_DEVICE}, active boolean, logical_date date, processed_at timestamp_ntz",
     "device_snapshots": f"row_id bigint, logical_date date, {_DEVICE}, active string",
+    "machine_readings": f"{_READING}, logical_date date, device_type string",
+    "device_inspections": "inspection_id bigint, device_id string, logical_date date, faulty boolean",
     "run_log": (
         "run_id string, dag_id string, task_id string, logical_date date, started_at timestamp_ntz, "
         "finished_at timestamp_ntz, duration_seconds decimal(28,10), rows_processed bigint, "

@@ -4,11 +4,13 @@ A day's level of each metric is its median, so that lone spikes are left to the
 become swings: distances from the sensor's own usual level, in units of what is usual for its type and
 metric. Each type's correlations are learned from its unremarkable days. A day's score then grows with its
 Mahalanobis distance, which is large when one metric rises while another that normally follows it falls.
-"""
 
-from itertools import combinations, combinations_with_replacement
+Correlations are learned for every two metrics that occur together, and each day is scored on all that it has.
+"""
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.operators.devices import with_attributes
@@ -17,27 +19,23 @@ from gaugeworks.schema import SERIES
 from gaugeworks.storage.scratch import materialize
 from gaugeworks.timeseries.faults import daily_medians
 
-# Correlations are learned among this many of a type's commonest metrics. All others count as independent.
-JOINT_METRICS = 6
-
 # Swings beyond this are not learned from, or the anomalies would shape the idea of normal.
 UNREMARKABLE = 4.0
 
 # A correlation seen on n days is shrunk by n / (n + PRIOR_DAYS).
 PRIOR_DAYS = 20
 
-# The least share of a metric's variance that the others are taken to leave unexplained.
+# The least variance that any mix of a day's swings is taken to have.
 MIN_VARIANCE = 0.02
 
 # A normal distribution's standard deviation divided by its median absolute deviation.
 _MAD_TO_DEVIATION = 1.4826
 
-_SLOTS = range(JOINT_METRICS)
 _DAY = ("device_id", "logical_date", "kind")
 
 
 def _swings(readings: DataFrame, master: DataFrame) -> DataFrame:
-    """Each series' daily `swing`, with the `slot` of its metric in its `kind` of device.
+    """Each series' daily `swing`, and its `kind` of device.
 
     `kind` wraps the device type in a struct, so that untyped devices join up as a type of their own.
     """
@@ -49,58 +47,69 @@ def _swings(readings: DataFrame, master: DataFrame) -> DataFrame:
     )
     size = F.abs("shift")
     scale = F.coalesce(F.nullif(F.percentile_approx(size, 0.5, 1000), F.lit(0.0)), F.avg(size)) * _MAD_TO_DEVIATION
-    commonest = Window.partitionBy("kind").orderBy(F.desc("days"), "metric_name")
-    metrics = materialize(
-        shifts.groupBy("kind", "metric_name")
-        .agg(F.count("*").alias("days"), scale.alias("scale"))
-        .withColumn("slot", F.row_number().over(commonest) - 1)
-    )
+    scales = materialize(shifts.groupBy("kind", "metric_name").agg(scale.alias("scale")))
     swing = F.coalesce(F.try_divide("shift", "scale"), F.lit(0.0))
-    return shifts.join(metrics, ["kind", "metric_name"]).select(*_DAY, "metric_name", "slot", swing.alias("swing"))
+    return shifts.join(scales, ["kind", "metric_name"]).select(*_DAY, "metric_name", swing.alias("swing"))
 
 
 def _device_days(swings: DataFrame) -> DataFrame:
-    """One row per device and day: its swings by slot, and the squared `distance` of those without a slot."""
-    swing = F.col("swing")
-    return swings.groupBy(*_DAY).agg(
+    """One row per device and day, with the names of its `metrics` in order and their `swings`."""
+    days = swings.groupBy(*_DAY).agg(
+        F.sort_array(F.collect_list(F.struct("metric_name", "swing"))).alias("sent"),
         F.count("*").alias("metric_count"),
-        F.max_by("metric_name", F.struct(F.abs(swing), "metric_name")).alias("leading_metric"),
-        F.sum(F.when(F.col("slot") >= JOINT_METRICS, swing * swing).otherwise(0.0)).alias("distance"),
-        *(F.max(F.when(F.col("slot") == slot, swing)).alias(f"z{slot}") for slot in _SLOTS),
+        F.max_by("metric_name", F.struct(F.abs("swing"), "metric_name")).alias("leading_metric"),
     )
+    return days.withColumns({"metrics": F.col("sent.metric_name"), "swings": F.col("sent.swing")}).drop("sent")
 
 
-def _correlations(days: DataFrame) -> DataFrame:
-    """Each kind's correlation matrix, as the columns `c<i>_<j>` of its upper half."""
-    calm = [F.when(F.abs(f"z{slot}") <= UNREMARKABLE, F.col(f"z{slot}")) for slot in _SLOTS]
+def _pairs(rows: DataFrame) -> DataFrame:
+    """Every two of a row's `metrics`: `one` at place `i`, and `other` at an earlier place `j`."""
+    ones = rows.select("*", F.posexplode("metrics").alias("i", "one"))
+    return ones.select("*", F.posexplode(F.slice("metrics", 1, F.col("i"))).alias("j", "other"))
 
-    def correlation(x, y):
-        observed = F.try_divide(F.regr_sxy(x, y), F.sqrt(F.regr_sxx(x, y) * F.regr_syy(x, y)))
-        return F.coalesce(observed * F.regr_count(x, y) / (F.regr_count(x, y) + PRIOR_DAYS), F.lit(0.0))
 
-    return days.groupBy("kind").agg(
-        *(F.lit(1.0).alias(f"c{i}_{i}") for i in _SLOTS),
-        *(correlation(calm[i], calm[j]).alias(f"c{i}_{j}") for i, j in combinations(_SLOTS, 2)),
+def _correlations(days: DataFrame) -> DataFrame:
+    x, y = F.get("swings", "i"), F.get("swings", "j")
+    observed = F.try_divide(F.regr_sxy(x, y), F.sqrt(F.regr_sxx(x, y) * F.regr_syy(x, y)))
+    shrunk = F.coalesce(observed * F.count("*") / (F.count("*") + PRIOR_DAYS), F.lit(0.0))
+    calm = _pairs(days).where(F.greatest(F.abs(x), F.abs(y)) <= UNREMARKABLE)
+    return calm.groupBy("kind", "one", "other").agg(shrunk.alias("correlation"))
+
+
+def _precisions(days: DataFrame) -> DataFrame:
+    """For each kind and set of `metrics` with known correlations: the inverse of their matrix, row after row."""
+
+    # Nested and self-contained, so that executors need not import this package.
+    @F.arrow_udf("array<double>")
+    def inverse(sizes: pa.Array, cells: pa.Array) -> pa.Array:
+        inverses = []
+        for size, known in zip(sizes.to_pylist(), cells, strict=True):
+            rows, columns, correlations = (field.to_numpy() for field in known.values.flatten())
+            lower_half = np.eye(size)
+            lower_half[rows, columns] = correlations
+            variances, axes = np.linalg.eigh(lower_half)
+            inverses.append((axes / np.maximum(variances, MIN_VARIANCE) @ axes.T).ravel())
+        return pa.array(inverses, pa.list_(pa.float64()))
+
+    return (
+        _pairs(days.select("kind", "metrics").distinct())
+        .join(materialize(_correlations(days)), ["kind", "one", "other"])
+        .groupBy("kind", "metrics")
+        .agg(F.collect_list(F.struct("i", "j", "correlation")).alias("cells"))
+        .select("kind", "metrics", inverse(F.size("metrics"), "cells").alias("precision"))
     )
 
 
-def _with_distance(days: DataFrame) -> DataFrame:
-    """Complete the squared Mahalanobis `distance` by Gaussian elimination, which can skip absent metrics.
+def _squared_distance() -> Column:
+    """A day's squared Mahalanobis distance. Without a `precision`, its metrics count as independent."""
+    swings = F.col("swings")
 
-    Each present metric adds the part of its swing that those before it did not predict, and updates what
-    is expected of those after it.
-    """
-    for i in _SLOTS:
-        swing = F.coalesce(f"z{i}", F.lit(0.0))
-        precision = F.isnotnull(f"z{i}").cast("double") / F.greatest(f"c{i}_{i}", F.lit(MIN_VARIANCE))
-        later = _SLOTS[i + 1 :]
-        updates = {"distance": F.col("distance") + swing * swing * precision}
-        for j in later:
-            updates[f"z{j}"] = F.col(f"z{j}") - F.col(f"c{i}_{j}") * precision * swing
-        for j, k in combinations_with_replacement(later, 2):
-            updates[f"c{j}_{k}"] = F.col(f"c{j}_{k}") - F.col(f"c{i}_{j}") * F.col(f"c{i}_{k}") * precision
-        days = days.withColumns(updates)
-    return days
+    def dot_swings(weights: Column) -> Column:
+        return F.aggregate(F.zip_with(weights, swings, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+
+    size = F.size(swings)
+    weighted = F.transform(swings, lambda _, row: dot_swings(F.slice("precision", row * size + 1, size)))
+    return dot_swings(F.when(F.col("precision").isNull(), swings).otherwise(weighted))
 
 
 def score_device_days(readings: DataFrame, master: DataFrame) -> DataFrame:
@@ -112,9 +121,9 @@ def score_device_days(readings: DataFrame, master: DataFrame) -> DataFrame:
     """
     days = materialize(_device_days(_swings(readings, master)))
     variance = 2 / (9 * F.col("metric_count"))
-    score = (F.cbrt(F.col("distance") / F.col("metric_count")) - 1 + variance) / F.sqrt(variance)
+    score = (F.cbrt(_squared_distance() / F.col("metric_count")) - 1 + variance) / F.sqrt(variance)
     scored = materialize(
-        _with_distance(days.join(materialize(_correlations(days)), "kind")).select(
+        days.join(materialize(_precisions(days)), ["kind", "metrics"], "left").select(
             *_DAY, "metric_count", "leading_metric", F.round(score, 3).alias("anomaly_score")
         )
     )

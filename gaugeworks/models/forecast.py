@@ -35,10 +35,10 @@ def _scaled(value: Column) -> Column:
     return F.greatest(F.least(swing, F.lit(CLIP)), F.lit(-CLIP))
 
 
-def _examples(days: DataFrame) -> DataFrame:
+def _examples(days: DataFrame, history_days: int) -> DataFrame:
     """The features of each series as they stood after each day, with the mean that came next, if any."""
     in_order = Window.partitionBy(*SERIES).orderBy("report_date")
-    newest_first = F.reverse(F.collect_list("day_avg").over(in_order.rowsBetween(1 - HISTORY_DAYS, 0)))
+    newest_first = F.reverse(F.collect_list("day_avg").over(in_order.rowsBetween(1 - history_days, 0)))
     recent = F.col("recent")
     inputs = [*(F.get(recent, lag) for lag in range(LAGS)), F.col("typical")]
     return (
@@ -61,14 +61,17 @@ def _fit(examples: DataFrame) -> list[float]:
     return weights.round(6).tolist()
 
 
-def forecast_day(readings: DataFrame, day: date | None) -> DataFrame:
+def forecast_day(readings: DataFrame, day: date | None, history_days: int = HISTORY_DAYS) -> DataFrame:
     """Predict `day` for each series with an earlier daily mean, from earlier days alone.
 
-    `last_avg` is the naive forecast to beat, and `actual_avg` the outcome where it is known.
+    `last_avg` is the naive forecast to beat, and `actual_avg` the outcome where it is known. All days train
+    the model, and each looks back `history_days` reported days for its series' usual level and scatter.
     """
+    if history_days < LAGS:
+        raise ValueError(f"the look-back must cover at least {LAGS} days")
     target = F.lit(day).cast("date")
     days = materialize(daily_means(readings))
-    examples = _examples(days.where(F.col("report_date") < target))
+    examples = _examples(days.where(F.col("report_date") < target), history_days)
     fitted = sum(weight * F.col(name) for name, weight in zip(_FEATURES, _fit(examples), strict=True))
     # Averaging with the naive forecast steadies the error from day to day, unless the last mean was a spike.
     swing = F.when(F.abs("lag_0") < CLIP, (fitted + F.col("lag_0")) / 2).otherwise(fitted)

@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeworks.dataset import Dataset
 from gaugeworks.models import anomalies, clusters, device_types, durations, forecast
@@ -40,3 +41,10 @@ def device_day_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every device day, scored and ranked by how oddly its metrics moved for its type."""
     data = Dataset(spark, folder)
     return anomalies.score_device_days(data.silver, data.master)
+
+
+def machine_day_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The same for the large machines, which send many metrics and name their own type."""
+    readings = Dataset(spark, folder).table("machine_readings")
+    types = readings.groupBy("device_id").agg(F.mode("device_type", deterministic=True).alias("device_type"))
+    return anomalies.score_device_days(readings.drop("device_type"), types)

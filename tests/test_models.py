@@ -148,3 +148,32 @@ def test_metrics_that_part_ways_outrank_a_larger_swing_of_all_together(spark):
     for row in scored:
         assert row.anomaly_rank == 1 + sum(other.anomaly_score > row.anomaly_score for other in scored)
     assert sum(row.anomaly_score > 3 for row in scored) <= 4
+
+
+@pytest.mark.parametrize(("metrics", "parting"), [(8, 0), (8, 6), (12, 10)])
+def test_a_fault_ranks_first_among_many_metrics_whatever_their_names(spark, metrics, parting):
+    rng, rows = random.Random(5), []
+    for number in range(20):
+        for on in range(1, 21):
+            load = rng.gauss(0, 1)
+            swings = [load + rng.gauss(0, 0.2) for _ in range(metrics)]
+            if (number, on) == (7, 9):
+                swings[parting : parting + 2] = load + 1.5, load - 1.5
+            for metric, swing in enumerate(swings):
+                rows.append(reading(f"d{number}", on * 1440, round(50 + swing, 3), f"m{metric:02}", on))
+    scored = anomalies.score_device_days(table(spark, "silver_readings", rows), table(spark, "device_master", []))
+    assert_rows(scored.where("anomaly_rank = 1").select("device_id", "report_date"), [("d7", day(9))])
+
+
+def test_machine_days_that_technicians_found_faulty_outrank_sound_ones(spark, medium_data):
+    findings = Dataset(spark, medium_data).table("device_inspections").withColumnRenamed("logical_date", "report_date")
+    days = queries.machine_day_anomaly_scores(spark, medium_data).join(findings, ["device_id", "report_date"]).collect()
+    faulty, sound = (np.array([row.anomaly_score for row in days if row.faulty is found]) for found in (True, False))
+    assert (faulty[:, None] > sound).mean() > 0.8
+
+
+def test_the_forecasts_look_back_is_a_choice(spark):
+    levels = [10 + on % 3 for on in range(20)] + [50, 51, 53, 52]
+    rows = table(spark, "silver_readings", [reading(at=on, value=level, on=on) for on, level in enumerate(levels)])
+    short, long = (forecast.forecast_day(rows, day(30), days).first().predicted_avg for days in (4, 24))
+    assert short != long and all(50 <= predicted <= 54 for predicted in (short, long))
