@@ -5,14 +5,15 @@ These need each series in order, or its exact median. `per_group` spreads a very
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.text import trimmed
-from gaugeworks.functions.times import MICROS_PER_SECOND, epoch_micros, hour_floor, micros_between
+from gaugeworks.functions.times import MICROS_PER_SECOND, days_late, epoch_micros, hour_floor, micros_between
 from gaugeworks.operators.devices import with_attributes
 from gaugeworks.operators.groups import MAX_GROUP_ROWS, Groups, per_group
 from gaugeworks.schema import READING_KEY, SERIES
+from gaugeworks.storage.scratch import materialize
 
 # Smaller slopes are floating-point noise.
 _FLAT_SLOPE = 1e-9
@@ -43,34 +44,55 @@ def outages(readings: DataFrame, factor: float = 3, max_group_rows: int = MAX_GR
     )
 
 
-def silent_sites(readings: DataFrame, master: DataFrame, min_hours: int = 3, min_missed: int = 10) -> DataFrame:
+def _observed_period(readings: DataFrame, site_hours: DataFrame) -> tuple[Column, Column]:
+    """The start and end of the time in which silence means something.
+
+    It starts with the first logical date, or with an earlier day that late deliveries cover about as well as
+    any (a quarter of the busiest). It ends with the fleet's last hour, but not after the last logical date.
+    """
+    first, last = readings.agg(F.min("logical_date"), F.max("logical_date")).first()
+    days = site_hours.groupBy(F.col("hour").cast("date")).agg(F.sum("count"), F.max("hour")).collect()
+    busiest = max((reports for _, reports, _ in days), default=0)
+    start = min([first, *(day for day, reports, _ in days if 4 * reports >= busiest)])
+    last_hour = max((str(hour) for *_, hour in days), default=None)
+    start, last, last_hour = (F.lit(value).cast("timestamp_ntz") for value in (start, last, last_hour))
+    return start, F.least(last_hour + F.lit(timedelta(hours=1)), last + F.lit(timedelta(days=1)))
+
+
+def silent_sites(
+    readings: DataFrame, master: DataFrame, min_hours: int = 3, min_missed: int = 10, max_lag_days: int = 30
+) -> DataFrame:
     """The stretches of clock hours in which no device of a site reported, which point to power or network.
 
     `missed_reports` is the silent hours times the site's mean number of reporting devices per hour. It
-    must reach `min_missed`, or every pause of a small site would count. Only events within the span of the
-    logical dates are used, so that a wrong clock opens no gap of years.
+    must reach `min_missed`, or every pause of a small site would count. A stretch that lasts to the end of
+    the observed period is `ongoing`. Ids match trimmed. A reading is put down to a wrong clock, and ignored,
+    if it lies more than `max_lag_days` before its delivery or more than a day after it.
     """
-    first, last = readings.agg(F.min("logical_date"), F.max("logical_date")).first()
-    time, hour = F.col("event_timestamp"), F.lit(timedelta(hours=1))
-    plausible = readings.where(time.cast("date").between(first, last))
-    device_hours = plausible.select("device_id", hour_floor(time).alias("hour")).distinct()
+    hour, device = F.lit(timedelta(hours=1)), trimmed("device_id").alias("device_id")
+    plausible = readings.where(days_late().between(-1, max_lag_days))
+    device_hours = plausible.select(device, hour_floor(F.col("event_timestamp")).alias("hour")).distinct()
+    sites = master.groupBy(device).agg(F.min("location").alias("location"))
     # A site is down to one row per clock hour before the windows.
+    site_hours = materialize(with_attributes(device_hours, sites, ["location"]).groupBy("location", "hour").count())
+    start, end = _observed_period(readings, site_hours)
+
     site = Window.partitionBy("location")
-    span = F.call_function("div", F.max("hour").over(site) - F.min("hour").over(site), hour) + 1
+    resumed = F.lead("hour").over(site.orderBy("hour"))
+    span = F.call_function("div", F.max("hour").over(site) - F.greatest(F.min("hour").over(site), start), hour) + 1
     silent_hours = F.call_function("div", F.col("silent_until") - F.col("silent_from"), hour)
     return (
-        with_attributes(device_hours, master, ["location"])
-        .where(F.col("location").isNotNull())
-        .groupBy("location", "hour")
-        .count()
+        site_hours.where(F.col("location").isNotNull())
         .select(
             "location",
-            (F.lag("hour").over(site.orderBy("hour")) + hour).alias("silent_from"),
-            F.col("hour").alias("silent_until"),
-            (F.sum("count").over(site) / span).alias("devices_per_hour"),
+            F.greatest(F.col("hour") + hour, start).alias("silent_from"),
+            F.least(resumed, end).alias("silent_until"),
+            resumed.isNull().alias("ongoing"),
+            F.try_divide(F.sum(F.when(F.col("hour") >= start, F.col("count"))).over(site), span).alias("per_hour"),
         )
-        .withColumns({"silent_hours": silent_hours, "missed_reports": silent_hours * F.col("devices_per_hour")})
+        .withColumns({"silent_hours": silent_hours, "missed_reports": silent_hours * F.col("per_hour")})
         .where((F.col("silent_hours") >= min_hours) & (F.col("missed_reports") >= min_missed))
+        .withColumnRenamed("per_hour", "devices_per_hour")
     )
 
 

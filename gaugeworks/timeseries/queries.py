@@ -28,19 +28,25 @@ def site_outages(spark: SparkSession, folder: str) -> DataFrame:
     return faults.silent_sites(data.silver, data.master)
 
 
-SITE_OUTAGES_SQL = """
-    WITH hours AS (
-        SELECT location, date_trunc('hour', event_timestamp) AS hour, count(DISTINCT device_id) AS devices
-        FROM silver_readings JOIN device_master USING (device_id)
-        WHERE location IS NOT NULL AND event_timestamp::DATE
-            BETWEEN (SELECT min(logical_date) FROM silver_readings) AND (SELECT max(logical_date) FROM silver_readings)
-        GROUP BY ALL)
-    SELECT location, lag(hour) OVER (site ORDER BY hour) + INTERVAL 1 HOUR AS silent_from, hour AS silent_until,
-           sum(devices) OVER site / (date_diff('hour', min(hour) OVER site, max(hour) OVER site) + 1)
-               AS devices_per_hour,
+SITE_OUTAGES_SQL = f"""
+    WITH sites AS (SELECT {sql.TRIMMED_ID} AS id, min(location) AS location FROM device_master GROUP BY ALL),
+    hours AS (
+        SELECT location, date_trunc('hour', event_timestamp) AS hour, count(DISTINCT {sql.TRIMMED_ID}) AS devices
+        FROM silver_readings LEFT JOIN sites ON id = {sql.TRIMMED_ID}
+        WHERE logical_date - event_timestamp::DATE BETWEEN -1 AND 30 GROUP BY ALL),
+    covered AS (
+        SELECT hour::DATE AS day FROM hours GROUP BY day QUALIFY 4 * sum(devices) >= max(sum(devices)) OVER ()),
+    period AS (
+        SELECT least(min(logical_date), (SELECT min(day) FROM covered))::TIMESTAMP AS opens,
+               least(max(logical_date) + INTERVAL 1 DAY, (SELECT max(hour) FROM hours) + INTERVAL 1 HOUR) AS closes
+        FROM silver_readings)
+    SELECT location, greatest(hour + INTERVAL 1 HOUR, opens) AS silent_from,
+           least(lead(hour) OVER (site ORDER BY hour), closes) AS silent_until, hour = max(hour) OVER site AS ongoing,
+           sum(devices) FILTER (hour >= opens) OVER site
+               / (date_diff('hour', greatest(min(hour) OVER site, opens), max(hour) OVER site) + 1) AS devices_per_hour,
            date_diff('hour', silent_from, silent_until) AS silent_hours,
            silent_hours * devices_per_hour AS missed_reports
-    FROM hours WINDOW site AS (PARTITION BY location)
+    FROM hours, period WHERE location IS NOT NULL WINDOW site AS (PARTITION BY location)
     QUALIFY silent_hours >= 3 AND missed_reports >= 10"""
 
 

@@ -65,3 +65,20 @@ def test_a_site_is_silent_only_when_all_its_devices_are(spark):
     master = table(spark, "device_master", [{"device_id": device, "location": "North"} for device in quiet])
     silences = faults.silent_sites(table(spark, "silver_readings", rows), master)
     assert_rows(silences.select("silent_from", "silent_until", "silent_hours"), [(minute(14 * 60), minute(20 * 60), 6)])
+
+
+def silences_of(spark, rows):
+    sites = [{"device_id": device, "location": "South" if device == "S" else "North"} for device in "ABCS"]
+    silences = faults.silent_sites(table(spark, "silver_readings", rows), table(spark, "device_master", sites))
+    return silences.select("location", "silent_from", "silent_hours", "ongoing")
+
+
+def test_an_outage_that_still_goes_on_is_reported_and_padded_ids_are_no_silence(spark):
+    rows = [reading(device, 60 * hour) for device in "ABC" for hour in range(24)]
+    rows += [reading("S" if hour < 9 else " S", 60 * hour, on=1 + hour // 24) for hour in range(96)]
+    assert_rows(silences_of(spark, rows), [("North", minute(24 * 60), 72, True)])
+
+
+def test_late_readings_show_an_outage_but_one_straggler_opens_none(spark):
+    rows = [reading(device, 60 * hour, on=3) for device in "ABC" for hour in range(72) if not 10 <= hour < 16]
+    assert_rows(silences_of(spark, [*rows, reading(at=-9999, on=3)]), [("North", minute(600), 6, False)])
