@@ -1,9 +1,15 @@
 """Read typed fields out of the JSON that devices attach to their readings."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END = "end of payload"
+# JSON allows a name twice in an object, but Spark parses that only under this setting. The last one counts.
+ALLOW_REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
+
+# Drawn anew in each process, so that no sender can know it.
+_END = uuid.uuid4().hex
 
 
 def parse_payload(text: Column) -> Column:
