@@ -22,10 +22,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def of_dates(rows: DataFrame, dates: Collection[date], column: str = "logical_date") -> DataFrame:
-    """The rows of the given dates. As literals, the dates prune partitions and row groups at the scan."""
+def is_one_of(dates: Collection[date], column: str) -> str:
+    """A SQL condition. As literals, the dates prune partitions and row groups at the scan."""
     literals = ", ".join(f"DATE '{day}'" for day in dates)
-    return rows.where(f"{column} IN ({literals})" if dates else "false")
+    return f"{column} IN ({literals})" if dates else "false"
+
+
+def of_dates(rows: DataFrame, dates: Collection[date], column: str = "logical_date") -> DataFrame:
+    return rows.where(is_one_of(dates, column))
 
 
 def distinct_dates(rows: DataFrame, column: str = "logical_date") -> list[date]:

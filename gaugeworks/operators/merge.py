@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.text import quoted
+from gaugeworks.operators.frames import union_all
 
 # The order in which raw rows were delivered.
 DELIVERY_ORDER = ("logical_date", "row_id")
@@ -22,34 +23,35 @@ def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str] = DELIVE
     return rows.groupBy(*key).agg(*last).select(*rows.columns)
 
 
-def upsert(
-    stored: DataFrame,
-    changes: DataFrame,
-    key: Sequence[str],
-    update: Collection[str] | None = None,
-    only_if: Column | None = None,
-    nullable: Collection[str] = (),
+def versions(stored: DataFrame, changes: DataFrame, removed: DataFrame | None = None) -> DataFrame:
+    """The rows of frames with the same columns, each marked with its origin, for `settle`."""
+    origins = {"stored": stored, "change": changes, "removed": removed}
+    return union_all(rows.withColumn("_origin", F.lit(name)) for name, rows in origins.items() if rows is not None)
+
+
+def settle(
+    rows: DataFrame, key: Sequence[str], update: Collection[str] | None = None, only_if: Column | None = None
 ) -> DataFrame:
-    """The rows of `stored` after `changes` are merged in. Nothing is ever deleted.
+    """Upsert: the one row that remains of each key's `versions`. In the key, null matches null.
+
+    Each origin has one row per key, so there is no hot key. New keys are taken whole. A stored key takes the
+    columns in `update` (default: all) from its change, provided that `only_if` holds, a condition on
+    `stored.<column>` and `change.<column>`. A removed key counts as not stored.
 
-    Both sides have the same columns and one row per key, so the join has no hot key. New keys are taken
-    whole. A stored key takes the columns in `update` (default: all) from its change, provided that
-    `only_if` holds, a condition on `stored.<column>` and `change.<column>`. In the key columns listed
-    in `nullable`, null matches null.
+    This is an aggregate and not a join, so that it can run within the one shuffle that lays out a write.
     """
-    old = stored.withColumn("_present", F.lit(True)).alias("stored")
-    new = changes.withColumn("_present", F.lit(True)).alias("change")
-    same_key = [F.expr(f"stored.{name} {'<=>' if name in nullable else '='} change.{name}") for name in key]
-    inserted = F.col("stored._present").isNull()
-    updated = F.col("change._present").isNotNull()
-    if only_if is not None:
-        updated &= only_if
+    names = [name for name in rows.columns if name != "_origin"]
+    values, origin = F.struct(*(name for name in names if name not in key)), F.col("_origin")
+    stored, change = (F.first(F.when(origin == name, values), ignorenulls=True) for name in ("stored", "change"))
+    sides = rows.groupBy(*key).agg(F.when(~F.some(origin == "removed"), stored).alias("stored"), change.alias("change"))
+    inserted, updated = F.col("stored").isNull(), F.col("change").isNotNull()
+    applies = updated if only_if is None else updated & only_if
 
     def merged(name: str) -> Column:
-        takes_change = inserted | updated if update is None or name in update else inserted
+        takes_change = inserted | applies if update is None or name in update else inserted
         return F.when(takes_change, F.col(f"change.{name}")).otherwise(F.col(f"stored.{name}")).alias(name)
 
-    return old.join(new, same_key, "full").select(*map(merged, stored.columns))
+    return sides.where(~inserted | updated).select(*(name if name in key else merged(name) for name in names))
 
 
 def compare_states(first: DataFrame, second: DataFrame, ignore: Collection[str] = ()) -> DataFrame:

@@ -1,8 +1,19 @@
 """Folder lookups through Hadoop's file system, so that any URI that Spark can read works here too."""
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class File(NamedTuple):
+    """A listed file. `name` is its path below the listed folder."""
+
+    name: str
+    size: int
+    modified_millis: int
+
+
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the fully qualified Hadoop path."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -15,6 +26,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return resolve(spark, path)[1].toString()
 
 
+def bare_path(spark: SparkSession, path: str) -> str:
+    """The absolute path without scheme and host."""
+    return resolve(spark, path)[1].toUri().getPath()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, hadoop_path = resolve(spark, path)
     return file_system.exists(hadoop_path)
@@ -28,9 +44,49 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(hadoop_path) if entry.isDirectory())
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
+def _paths_of(spark: SparkSession, entries) -> list[str]:
+    """The paths of a Java array of entries, fetched in one call instead of several per entry."""
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return joined.split("\0") if joined else []
+
+
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a wildcard pattern."""
     file_system, hadoop_path = resolve(spark, pattern)
-    return len(file_system.globStatus(hadoop_path))
+    return sorted(_paths_of(spark, file_system.globStatus(hadoop_path)))
+
+
+def walk(spark: SparkSession, folder: str) -> Iterator[File]:
+    """All files under `folder`, at any depth. Unlike Spark's own listing, this hides no name."""
+    file_system, root = resolve(spark, folder)
+    waiting = [(root, "")]
+    while waiting:
+        parent, prefix = waiting.pop()
+        entries = file_system.listStatus(parent)
+        for entry, path in zip(entries, _paths_of(spark, entries), strict=True):
+            name = prefix + path.rpartition("/")[2]
+            if entry.isDirectory():
+                waiting.append((entry.getPath(), f"{name}/"))
+            else:
+                yield File(name, entry.getLen(), entry.getModificationTime())
+
+
+def move_into(spark: SparkSession, folder: str, target: str) -> None:
+    """Move everything in `folder` into `target`, merging subfolders. Can be repeated after it broke off."""
+    file_system, source = resolve(spark, folder)
+    child_of = spark._jvm.org.apache.hadoop.fs.Path
+    waiting = [(source, resolve(spark, target)[1])]
+    while waiting:
+        source, destination = waiting.pop()
+        for entry in file_system.listStatus(source):
+            old = entry.getPath()
+            new = child_of(destination, old.getName())
+            if not file_system.exists(new):
+                if not file_system.rename(old, new):
+                    raise OSError(f"could not move {old} to {new}")
+            elif entry.isDirectory():
+                waiting.append((old, new))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

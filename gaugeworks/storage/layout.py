@@ -1,7 +1,7 @@
 """Spread the rows of a write over tasks, so that work is even and files are few."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -17,26 +17,31 @@ MAX_TASK_ROWS = 5_000_000
 # Opening a partition's file takes about as long as writing this many rows.
 OPEN_COST_ROWS = 3_000
 
+TASK = "_task"
+
 
 def spread_dates(rows: DataFrame, column: str, sizes: Mapping[date, int]) -> DataFrame:
+    """Lay rows out for a write. Those of a single date can stay where they are."""
+    return rows if len(sizes) <= 1 else by_task(rows, column, sizes, rows.columns).drop(TASK)
+
+
+def by_task(rows: DataFrame, column: str, sizes: Mapping[date, int], key: Sequence[str]) -> DataFrame:
     """Give each date a run of tasks in proportion to its size, with small dates sharing a task.
 
     Partitioning by date would leave a daily batch to one task, and partitioning by key would make every
     task open a file for every date. Here the dates are laid end to end and cut into equal stretches.
-    `sizes` affects only the balance: rows of other dates go to the first task.
+    `sizes` affects only the balance: rows of other dates go to the first task. Rows with equal date and
+    `key` get the same TASK, so grouping by all three needs no further shuffle.
     """
-    if len(sizes) <= 1:
-        return rows
     stretches, total = [], 0
     for day, size in sizes.items():
         stretches.append((day, total, max(size, 1)))
         total += size + OPEN_COST_ROWS
     spark = rows.sparkSession
     task_rows = min(max(math.ceil(total / spark.sparkContext.defaultParallelism), MIN_TASK_ROWS), MAX_TASK_ROWS)
-    place = F.col("_start") + F.pmod(F.xxhash64(*map(quoted, rows.columns)), F.col("_size"))
+    place = F.col("_start") + F.pmod(F.xxhash64(*map(quoted, key)), F.col("_size"))
     return (
         rows.join(F.broadcast(local_frame(spark, stretches, f"{column} date, _start long, _size long")), column, "left")
-        .select(*map(quoted, rows.columns), (place / task_rows).cast("int").alias("_task"))
-        .repartitionById(math.ceil(total / task_rows), "_task")
-        .drop("_task")
+        .select(*map(quoted, rows.columns), (place / task_rows).cast("int").alias(TASK))
+        .repartitionById(math.ceil(total / task_rows), TASK)
     )

@@ -1,45 +1,60 @@
 """The clean readings, which are stored by event date but published by logical date."""
 
-from collections import Counter
+import hashlib
+from collections import defaultdict
 from collections.abc import Collection
 from datetime import date
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gaugeworks.operators.frames import distinct_dates, local_frame, of_dates
+from gaugeworks.operators.frames import local_frame, of_dates
 from gaugeworks.storage import files
-from gaugeworks.storage.table import Sizes, Table, TableSpec
+from gaugeworks.storage.table import Table
 
-_INDEX_COLUMNS = "logical_date date, event_date date"
+_INDEX_COLUMNS = "event_date date, file_names_digest string, logical_dates array<date>"
 
 
 class ReadingsTable(Table):
-    """A table that notes which event dates each logical date has written to.
+    """A table with an index of the logical dates in each partition.
 
-    Without that index, finding one day's deliveries would mean opening every file ever stored. It is
-    extended before the rows are written, so after a failure it may name too many partitions but never too few.
+    Without it, finding one day's deliveries would mean opening every file ever stored. An entry is trusted
+    only while its partition has the very files that it was made from, so it does not matter who wrote them,
+    and a lost or partial index is simply made again. The index has one row per event date.
     """
 
-    def __init__(self, spark: SparkSession, spec: TableSpec, root: str, prefix: str = ""):
-        super().__init__(spark, spec, root, prefix)
-        self._index = f"{self._layer_folder}/_index/{spec.name}"
-        self._noted: set[tuple[date, date]] = set()
-
     def delivered_on(self, dates: Collection[date]) -> DataFrame:
-        """The rows of some logical dates. It does not see rows that were inserted past this class, as by SQL."""
-        if not files.exists(self.spark, self._index):
-            return of_dates(self.read(), dates)
-        index = self.spark.read.schema(_INDEX_COLUMNS).parquet(self._index)
-        return of_dates(self.read(distinct_dates(of_dates(index, dates), "event_date")), dates)
-
-    def _sizes(self, rows: DataFrame) -> Sizes:
-        """Every write is counted first, and that count also tells what the index lacks."""
-        sizes, new = Counter(), []
-        for logical_date, event_date, size in rows.groupBy("logical_date", "event_date").count().collect():
-            sizes[event_date] += size
-            if (logical_date, event_date) not in self._noted:
-                new.append((logical_date, event_date))
-        if new:
-            local_frame(self.spark, new, _INDEX_COLUMNS).coalesce(1).write.mode("append").parquet(self._index)
-            self._noted.update(new)
-        return sizes
+        """The rows of some logical dates, read from only the partitions that hold any."""
+        self._update_index()
+        holding = [day for day, (_, delivered) in self._index.items() if not set(delivered).isdisjoint(dates)]
+        return of_dates(self.read(holding), dates)
+
+    @property
+    def _index_folder(self) -> str:
+        return f"{self._layer_folder}/_index/{self.spec.name}"
+
+    @cached_property
+    def _index(self) -> dict[date, tuple[str, list[date]]]:
+        if not files.exists(self.spark, self._index_folder):
+            return {}
+        stored = self.spark.read.schema(_INDEX_COLUMNS).parquet(self._index_folder)
+        return {day: (digest, delivered) for day, digest, delivered in stored.collect()}
+
+    def _file_digests(self) -> dict[date, str]:
+        digests = defaultdict(hashlib.sha256)
+        for path in files.matches(self.spark, f"{self.location}/event_date=*/*"):
+            *_, folder, name = path.split("/")
+            digests[date.fromisoformat(folder.partition("=")[2])].update(f"{name}/".encode())
+        return {day: digest.hexdigest() for day, digest in digests.items()}
+
+    def _update_index(self) -> None:
+        digests = self._file_digests()
+        changed = [day for day, digest in digests.items() if self._index.get(day, (None,))[0] != digest]
+        self._refresh()
+        if not changed:
+            return
+        delivered = dict(self.read(changed).groupBy("event_date").agg(F.collect_set("logical_date")).collect())
+        self._index.update({day: (digests[day], delivered.get(day, [])) for day in changed})
+        entries = local_frame(self.spark, [(day, *self._index[day]) for day in digests], _INDEX_COLUMNS)
+        entries.coalesce(1).write.mode("overwrite").parquet(self._index_folder)

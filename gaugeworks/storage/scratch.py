@@ -21,7 +21,9 @@ def _scratch_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="gaugeworks-"))
+    file_system, made_here = files.resolve(spark, "file:" + tempfile.mkdtemp(prefix="gaugeworks-"))
+    file_system.deleteOnExit(made_here)
+    context.setCheckpointDir(made_here.toString())
     return context.getCheckpointDir()
 
 

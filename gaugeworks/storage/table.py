@@ -1,25 +1,29 @@
 """A Parquet table in the Spark catalog, with the three kinds of write that loads need.
 
-`append` adds rows, `replace_dates` swaps whole date partitions, and `merge` rewrites only the partitions
+`append` adds rows, `replace_dates` swaps whole date partitions, and `upsert` rewrites only the partitions
 that a set of changes touches. A table expects one writer at a time.
 """
 
 import logging
-import uuid
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections import Counter
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeworks.functions.text import quoted
-from gaugeworks.operators.frames import local_frame, of_dates
-from gaugeworks.operators.merge import upsert
+from gaugeworks.operators.frames import is_one_of, local_frame, of_dates
+from gaugeworks.operators.merge import settle, versions
+from gaugeworks.session import setting
 from gaugeworks.storage import files
-from gaugeworks.storage.layout import spread_dates
+from gaugeworks.storage.layout import TASK, by_task, spread_dates
+from gaugeworks.storage.staging import EMPTIED, LEADING, PUBLISHED, READY, Staging
 
 logger = logging.getLogger(__name__)
 
@@ -99,7 +103,9 @@ class Table:
                 added.append(name)
         if added:
             columns = ", ".join(f"{quoted(name)} string COMMENT {_sql_text(comment)}" for name in added)
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({columns})")
+            # The names come from senders, and Spark would expand any `${...}` in them.
+            with setting(self.spark, "spark.sql.variable.substitute", "false"):
+                self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({columns})")
             logger.info("added columns %s to %s", added, self.name)
         return added
 
@@ -115,7 +121,7 @@ class Table:
         """
         self._refresh()
         staged = [] if self.spec.partition else self._unpublished()
-        return self._read_staged(staged[0]) if staged else self.read()
+        return self._leading_rows(staged[0]) if staged else self.read()
 
     def dates(self) -> set[date]:
         """The dates that have a partition, from the catalog."""
@@ -135,82 +141,129 @@ class Table:
         sizes = self._sizes(rows) if sizes is None else sizes
         if sizes:
             self._insert(self._spread(rows, sizes), overwrite=True)
-        absent = set(clear).difference(sizes)
-        if absent:
-            self._clear(absent)
+        self.clear(set(clear).difference(sizes))
         return sizes
 
-    def _clear(self, dates: set[date]) -> None:
+    def replace_sound_dates(self, rows: DataFrame, sizes: Sizes, faulty: Column, leading: Column) -> set[date]:
+        """Replace the dates of `rows` that have no `faulty` row, in one pass over them. Returns the other dates.
+
+        `leading` must hold for a row of each date, and should for no more.
+        """
+        self.recover()
+        if not sizes:
+            return set()
+        found, day = Observation(), F.col(self.spec.partition).cast("string")
+        rows = rows.observe(found, F.concat_ws(" ", F.collect_set(F.when(faulty, day))).alias("dates"))
+        with self._staging() as staged:
+            self._stage(self._spread(self._conformed(rows), sizes), leading, staged)
+            refused = set(map(date.fromisoformat, found.get["dates"].split()))
+            staged.exclude(refused)
+        return refused
+
+    def clear(self, dates: Collection[date]) -> None:
+        """Empty the partitions of these dates."""
+        if not dates:
+            return
         self._refresh()
-        nothing = local_frame(self.spark, [], self.read().drop(self.spec.partition).schema)
-        for day in dates & self.dates():
+        for day in self.dates().intersection(dates):
+            nothing = local_frame(self.spark, [], self.read().drop(self.spec.partition).schema)
             target = f"{self.name} PARTITION ({self.spec.partition} = '{day}')"
             self.spark.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{nothing}}", nothing=nothing)
 
-    def upsert(self, changes: DataFrame, update: Collection[str] | None = None, only_if: Column | None = None) -> None:
-        """Insert new keys and update stored ones. `changes` holds one row per key; see `merge.upsert`."""
-        nullable = [name for name in self.spec.key if name not in self._required]
-        self.merge(changes, lambda stored, new: upsert(stored, new, self.spec.key, update, only_if, nullable))
-
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the partitions that `changes` touches as `combine(their stored rows, changes)`.
-
-        Overwriting Parquet is not atomic, so the rewritten partitions are first stored beside the table. A
-        failure before that leaves the table as it was, and `recover` restores them after a later one.
-        Partitions that are new have no rows to lose, and are written straight from `changes`. Since that
-        reads `changes` more than once, materialize them first if they are costly.
+    def upsert(
+        self,
+        changes: DataFrame,
+        update: Collection[str] | None = None,
+        only_if: Column | None = None,
+        removed: DataFrame | None = None,
+    ) -> None:
+        """Delete the `removed` rows, then insert new keys and update stored ones; see `merge.settle`.
+
+        Only the partitions of these rows are rewritten, and their stored rows are shuffled and written once.
+        `changes` holds one row per key. It is read twice, so materialize it first if it is costly.
         """
         self.recover()
         changes = self._conformed(changes)
-        stored = self.read()
-        if self.spec.partition:
-            sizes = self._sizes(changes)
-            rewritten = self.dates().intersection(sizes)
-            fresh = {day: size for day, size in sizes.items() if day not in rewritten}
-            if fresh:
-                self._insert(self._spread(of_dates(changes, fresh, self.spec.partition), fresh), overwrite=True)
-            if not rewritten:
-                return
-            stored, changes = self.read(rewritten), of_dates(changes, rewritten, self.spec.partition)
-        staged = f"{self._pending}/{uuid.uuid4().hex}"
-        combine(stored, changes).write.parquet(staged)
-        files.touch(self.spark, f"{staged}/_READY")
-        self._publish(staged)
-        # The marker goes first, so that a half-removed copy can never pass for a whole one.
-        for made_here in (f"{staged}/_READY", staged):
-            file_system, path = files.resolve(self.spark, made_here)
-            file_system.delete(path, True)
+        removed = None if removed is None else self._conformed(removed)
+        key, partition = self.spec.key, self.spec.partition
+        if not partition:
+            with self._staging() as staged:
+                settle(versions(self.read(), changes, removed), key, update, only_if).write.parquet(staged.leading_rows)
+            return
+
+        draw = F.xxhash64(*key)
+        changed = changes.groupBy(partition).agg(F.count("*"), F.min(draw)).collect()
+        sizes = Counter({day: size for day, size, _ in changed})
+        emptied = set() if removed is None else set(self._sizes(removed)).difference(sizes)
+        rewritten = self.dates() & {*sizes, *emptied}
+        if rewritten:
+            stored = self.read(rewritten)
+            rows = by_task(versions(stored, changes, removed), partition, sizes + Counter(self._sizes(stored)), key)
+            rows = settle(rows, list(dict.fromkeys([TASK, partition, *key])), update, only_if).drop(TASK)
+        elif sizes:
+            rows = self._spread(changes, sizes)
+        else:
+            return
+        with self._staging() as staged:
+            self._stage(rows, draw.isin([least for day, _, least in changed if day in rewritten]), staged)
+            staged.include(emptied & rewritten)
 
     def recover(self) -> None:
-        """Catch up with earlier writers, and finish a merge that one of them staged but did not publish in full."""
+        """Catch up with earlier writers, and finish a write that one of them staged but did not publish in full."""
         self._refresh()
         for staged in self._unpublished():
-            logger.warning("finishing an interrupted merge into %s from %s", self.name, staged)
+            logger.warning("finishing an interrupted write to %s from %s", self.name, staged.folder)
             self._publish(staged)
-            files.touch(self.spark, f"{staged}/_PUBLISHED")
 
     def _refresh(self) -> None:
         """Forget cached file lists, and register partitions that were written without this catalog."""
         self.spark.catalog.refreshTable(self.name)
         if self.spec.partition:
-            stored = files.count_matches(self.spark, f"{self.location}/{self.spec.partition}=*")
-            if stored and stored != len(self.dates()):
-                self.spark.catalog.recoverPartitions(self.name)
-
-    def _unpublished(self) -> list[str]:
-        folders = (f"{self._pending}/{name}" for name in files.subfolders(self.spark, self._pending))
-        return [
-            staged
-            for staged in folders
-            if files.exists(self.spark, f"{staged}/_READY") and not files.exists(self.spark, f"{staged}/_PUBLISHED")
-        ]
-
-    def _read_staged(self, staged: str) -> DataFrame:
-        return self.spark.read.schema(self.read().schema).parquet(staged)
+            folders = files.matches(self.spark, f"{self.location}/{self.spec.partition}=*")
+            stored = {date.fromisoformat(folder.rpartition("=")[2]) for folder in folders}
+            if unknown := stored and stored - self.dates():
+                partitions = " ".join(f"PARTITION ({self.spec.partition} = '{day}')" for day in unknown)
+                self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
+
+    @contextmanager
+    def _staging(self) -> Iterator[Staging]:
+        """Publish what the block stages. A failure within it changes nothing, and `recover` mends a later one."""
+        staged = Staging.create(self.spark, self._pending, self.spec.partition)
+        try:
+            yield staged
+            staged.mark(READY)
+        except BaseException:
+            staged.discard()
+            raise
+        self._publish(staged)
 
-    def _publish(self, staged: str) -> None:
-        rows = self._read_staged(staged)
-        self._insert(self._spread(rows, self._sizes(rows)), overwrite=True)
+    def _stage(self, rows: DataFrame, leading: Column, staged: Staging) -> None:
+        folders = [LEADING, self.spec.partition]
+        rows = rows.withColumn(LEADING, leading & F.expr(is_one_of(self.dates(), self.spec.partition)))
+        rows.sortWithinPartitions(*folders, *self.spec.sort).write.partitionBy(folders).parquet(staged.folder)
+
+    def _unpublished(self) -> list[Staging]:
+        return Staging.unpublished(self.spark, self._pending, self.spec.partition)
+
+    def _leading_rows(self, staged: Staging) -> DataFrame:
+        return self.spark.read.schema(self.read().schema).parquet(staged.leading_rows)
+
+    def _publish(self, staged: Staging) -> None:
+        if not staged.has(EMPTIED):
+            if files.exists(self.spark, staged.leading_rows):
+                self._insert(self._leading_rows(staged), overwrite=True)
+            self.clear(staged.dates(staged.other_rows) - staged.dates(staged.leading_rows))
+            staged.mark(EMPTIED)
+        if files.exists(self.spark, staged.other_rows):
+            self._move_in(staged)
+        staged.mark(PUBLISHED)
+        staged.discard()
+
+    def _move_in(self, staged: Staging) -> None:
+        try:
+            files.move_into(self.spark, staged.other_rows, self.location)
+        finally:
+            self._refresh()
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """The table's columns in its order and types. Missing ones are null, and NOT NULL is enforced."""
@@ -218,11 +271,11 @@ class Table:
         columns = []
         for field in self.read().schema:
             name = (field.name == self.spec.partition and self.spec.partition_time) or field.name
-            value = f"CAST({quoted(name) if name.lower() in given else 'NULL'} AS {field.dataType.simpleString()})"
+            value = (F.col(quoted(name)) if name.lower() in given else F.lit(None)).cast(field.dataType.simpleString())
             if name in self._required:
-                value = f"coalesce({value}, raise_error('{self.name}.{name} must not be null'))"
-            columns.append(f"{value} AS {quoted(field.name)}")
-        return rows.selectExpr(*columns)
+                value = F.coalesce(value, F.raise_error(f"{self.name}.{name} must not be null"))
+            columns.append(value.alias(field.name))
+        return rows.select(*columns)
 
     def _sizes(self, rows: DataFrame) -> Sizes:
         return dict(rows.groupBy(self.spec.partition).count().collect()) if self.spec.partition else {}

@@ -14,24 +14,29 @@ from gaugeworks.storage.readings import ReadingsTable
 from gaugeworks.storage.scratch import session_folder
 from gaugeworks.storage.table import Table, TableSpec
 
-_LINEAGE = "source_file string, ingested_at timestamp_ntz, batch_id string, logical_date date NOT NULL"
+_LINEAGE = "source_file string, ingested_at timestamp_ntz, batch_id string"
 _ATTRIBUTES = "device_type string, location string, owner_id string, active boolean"
 
-# `_row_id` rises in file and line order within a date, and `_record_no` counts within a file. Loads keep
-# delivered columns with a leading underscore out, so no sender's column can collide with these.
-BRONZE = TableSpec(
-    "bronze",
-    "device_telemetry",
-    "_row_id bigint, _record_no bigint, device_id string, event_timestamp timestamp_ntz, metric_name string, "
-    f"metric_value decimal(28,10), raw_payload string, {_LINEAGE}",
-    partition="logical_date",
-    evolves=True,
-)
+
+def bronze_table(name: str = "device_telemetry", date_column: str = "logical_date") -> TableSpec:
+    """A raw table for telemetry, which loads stamp and replace by `date_column`.
+
+    `_row_id` rises in file and line order within a date, and `_record_no` counts within a file. Loads keep
+    delivered columns with a leading underscore out, so no sender's column can collide with these.
+    """
+    columns = (
+        "_row_id bigint, _record_no bigint, device_id string, event_timestamp timestamp_ntz, metric_name string, "
+        f"metric_value decimal(28,10), raw_payload string, {_LINEAGE}, {date_column} date NOT NULL"
+    )
+    return TableSpec("bronze", name, columns, partition=date_column, evolves=True)
+
+
+BRONZE = bronze_table()
 
 BRONZE_MASTER = TableSpec(
     "bronze",
     "master_devices",
-    f"_row_id bigint, device_id string, {_ATTRIBUTES}, {_LINEAGE}",
+    f"_row_id bigint, device_id string, {_ATTRIBUTES}, {_LINEAGE}, logical_date date NOT NULL",
     partition="logical_date",
 )
 
@@ -152,9 +157,10 @@ class Warehouse:
         return self
 
     def recover(self) -> None:
-        """Finish any merge into silver or the master that broke off. Only the one writer may call this."""
+        """Finish any write to the master, silver or bronze that broke off. Only the one writer may call this."""
         self.master.recover()
         self.silver.recover()
+        self.bronze.recover()
 
     def current_master(self) -> DataFrame:
         """The master as it is now, for long-running jobs, since another application may have reloaded it."""

@@ -39,9 +39,10 @@ QUALITY_COUNTS = TableSpec(
 FAILURE_ALERTS = TableSpec(
     "observability",
     "failure_alerts",
-    "dag_id string NOT NULL, task_id string NOT NULL, logical_date date NOT NULL, failures bigint, "
-    "first_failure timestamp_ntz, last_failure timestamp_ntz, resolved boolean",
+    "dag_id string NOT NULL, task_id string NOT NULL, failures bigint, first_failure timestamp_ntz, "
+    "last_failure timestamp_ntz, resolved boolean, logical_date date NOT NULL",
     key=("dag_id", "task_id", "logical_date"),
+    partition="logical_date",
 )
 
 

@@ -2,7 +2,8 @@
 
 Spark's `session_window` would need a watermark, and would sort all of a busy device's readings in one
 task. Here a batch is first cut down to one span per device and stretch of time, and the spans are then
-joined up with the stored sessions, which are the only state.
+joined up with the stored sessions near them. Those are the only state. They are stored by the date on which
+they end, so a batch rewrites only the dates of the sessions that it changes.
 """
 
 from datetime import timedelta
@@ -13,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaugeworks.functions.text import trimmed
 from gaugeworks.functions.times import epoch_micros
+from gaugeworks.storage.scratch import materialize, temporary_folder
 from gaugeworks.storage.table import Table, TableSpec
 from gaugeworks.storage.warehouse import Warehouse
 from gaugeworks.streaming.runner import start
@@ -21,9 +23,11 @@ from gaugeworks.streaming.runner import start
 DEVICE_SESSIONS = TableSpec(
     "gold",
     "device_sessions",
-    "device_id string NOT NULL, session_start timestamp_ntz NOT NULL, session_end timestamp_ntz, "
-    "reading_count bigint, _batch bigint",
+    "device_id string NOT NULL, session_start timestamp_ntz NOT NULL, session_end timestamp_ntz NOT NULL, "
+    "reading_count bigint, _batch bigint, end_date date",
     key=("device_id", "session_start"),
+    partition="end_date",
+    partition_time="session_end",
 )
 
 MAX_PAUSE = timedelta(hours=24)
@@ -62,15 +66,30 @@ def _join_up(spans: DataFrame, max_pause: timedelta) -> DataFrame:
     )
 
 
+def _within_reach(table: Table, spans: DataFrame, max_pause: timedelta) -> DataFrame:
+    """The stored sessions that one of the spans will join. None of them ends long before the first span starts."""
+    pause = F.lit(max_pause)
+    first_date = spans.agg((F.min("session_start") - pause).cast("date")).first()[0]
+    stored = table.read().where(F.col("end_date") >= F.lit(first_date)).alias("stored")
+    near = [
+        F.col("stored.device_id") == F.col("new.device_id"),
+        F.col("stored.session_end") >= F.col("new.session_start") - pause,
+        F.col("stored.session_start") <= F.col("new.session_end") + pause,
+    ]
+    return stored.join(spans.alias("new"), near, "left_semi").select(*spans.columns)
+
+
 def add_to_sessions(table: Table, readings: DataFrame, batch: int, max_pause: timedelta = MAX_PAUSE) -> None:
     """Fold a numbered batch of readings into the stored sessions, unless it is in them already.
 
     Once recovered, the table holds a batch wholly or not at all, so one row of it proves a replay.
     """
     table.recover()
-    if table.read().where(F.col("_batch") >= batch).isEmpty():
-        new = _join_up(_spans(readings, max_pause).withColumn("_batch", F.lit(batch)), max_pause)
-        table.merge(new, lambda stored, added: _join_up(stored.unionByName(added), max_pause))
+    with temporary_folder(table.spark) as scratch:
+        new = materialize(_join_up(_spans(readings, max_pause).withColumn("_batch", F.lit(batch)), max_pause), scratch)
+        reached = materialize(_within_reach(table, new, max_pause), scratch)
+        if reached.where(F.col("_batch") >= batch).isEmpty():
+            table.upsert(materialize(_join_up(reached.unionByName(new), max_pause), scratch), removed=reached)
 
 
 def follow_sessions(

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.operators.devices import with_attributes
 from gaugeworks.operators.frames import local_frame
-from gaugeworks.operators.merge import compare_states, keep_last, upsert
+from gaugeworks.operators.merge import compare_states, keep_last, settle, versions
 from gaugeworks.operators.quality import Gate, gate_by_date
 from gaugeworks.schema import READING_KEY
 from tests.builders import reading, table
@@ -51,7 +51,7 @@ def test_upsert_options(spark):
     columns = "k string, a int, b int"
     stored = local_frame(spark, [("x", 1, 1), ("y", 5, 5), (None, 7, 7), ("kept", 0, 0)], columns)
     changes = local_frame(spark, [("x", 2, 2), ("y", 4, 4), (None, 8, 8), ("new", 9, 9)], columns)
-    merged = upsert(stored, changes, ["k"], update=["a"], only_if=F.expr("change.b > stored.b"), nullable=["k"])
+    merged = settle(versions(stored, changes), ["k"], update=["a"], only_if=F.expr("change.b > stored.b"))
     assert_rows(merged, [("x", 2, 1), ("y", 5, 5), (None, 8, 7), ("kept", 0, 0), ("new", 9, 9)])
 
 
