@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.text import quoted
 from gaugeworks.operators.devices import type_export
-from gaugeworks.operators.frames import local_frame
+from gaugeworks.operators.frames import local_frame, of_dates
 from gaugeworks.plans.run_log import Results, StepResult
 from gaugeworks.schema import DELIVERED_COLUMNS
 from gaugeworks.sources.conform import PARSERS, bronze_rows, extra_columns, malformed_fields, stamp_lineage
 from gaugeworks.sources.csv_records import CsvRecords
 from gaugeworks.sources.devices import CsvExports
 from gaugeworks.sources.landing import LandingFolder
-from gaugeworks.storage.warehouse import Warehouse
+from gaugeworks.storage.table import TableSpec
+from gaugeworks.storage.warehouse import BRONZE, Warehouse
 
 # The catalog comment of an added column, followed by a date.
 _FIRST_DELIVERED = "first delivered on "
@@ -28,22 +29,22 @@ def count_files(landing: LandingFolder, records: CsvRecords, dates: Collection[d
     return {day: found.get(day, StepResult(refusal=landing.no_input(day))) for day in dates}
 
 
-def land_readings(warehouse: Warehouse, records: CsvRecords, now: datetime) -> Results:
-    """Replace each date in bronze with the records of its files, and add unseen columns as text.
+def land_readings(warehouse: Warehouse, records: CsvRecords, now: datetime, target: TableSpec = BRONZE) -> Results:
+    """Replace each date in a `bronze_table` with the records of its files, and add unseen columns as text.
 
     A date with a malformed time or value is refused as a whole. It keeps its old rows, and so does a
-    date whose files have no records.
+    date whose files have no records. Only the lines of refused dates are parsed twice, to say what is wrong.
     """
-    first_dates = records.first_dates()
+    table, first_dates = warehouse.table(target), records.first_dates()
     extra = extra_columns(first_dates)
     for name in extra:
-        warehouse.bronze.add_text_columns([name], f"{_FIRST_DELIVERED}{first_dates[name]}")
-    refusals = _refusals(records.bind(PARSERS))
-    results = {day: refusals.get(day, StepResult(counts.records)) for day, counts in records.counts.items()}
-    sizes = {day: result.rows_processed for day, result in results.items() if result.rows_processed}
-    rows = bronze_rows(records.bind([*DELIVERED_COLUMNS, *extra]))
-    warehouse.bronze.replace_dates(stamp_lineage(rows, sizes, now), sizes=sizes)
-    return results
+        table.add_text_columns([name], f"{_FIRST_DELIVERED}{first_dates[name]}")
+    sizes = {day: counts.records for day, counts in records.counts.items() if counts.records}
+    rows = stamp_lineage(bronze_rows(records.bind([*DELIVERED_COLUMNS, *extra])), sizes, now)
+    rows = rows.withColumn(target.partition, F.col("logical_date"))
+    refused = table.replace_sound_dates(rows, sizes, faulty=F.col("_malformed"), leading=F.col("_row_id") == 1)
+    refusals = _refusals(of_dates(records.bind(PARSERS), refused)) if refused else {}
+    return {day: refusals.get(day, StepResult(counts.records)) for day, counts in records.counts.items()}
 
 
 def _refusals(records: DataFrame) -> Results:

@@ -29,7 +29,8 @@ from gaugeworks.schema import (
 from gaugeworks.sources.devices import DeviceSource
 from gaugeworks.sources.landing import LandingFolder
 from gaugeworks.storage.scratch import materialize, temporary_folder
-from gaugeworks.storage.warehouse import Warehouse
+from gaugeworks.storage.table import TableSpec
+from gaugeworks.storage.warehouse import BRONZE, Warehouse
 
 
 class DateRefused(Exception):
@@ -109,14 +110,16 @@ class Pipeline:
         """Upsert the device list once, and log that for each of `dates`."""
 
         def work(now: datetime) -> Results:
-            return dict.fromkeys(dates, StepResult(silver.upsert_devices(self.warehouse, devices.read(), now)))
+            with temporary_folder(self.warehouse.spark) as scratch:
+                lines = silver.upsert_devices(self.warehouse, devices.read(scratch), now)
+            return dict.fromkeys(dates, StepResult(lines))
 
         self.log.run(LOAD_MASTER, dates, work)
 
-    def load_bronze(self, dates: Collection[date], landing: LandingFolder) -> LoadReport:
-        """Land the given dates in bronze and go no further."""
+    def load_bronze(self, dates: Collection[date], landing: LandingFolder, target: TableSpec = BRONZE) -> LoadReport:
+        """Land the given dates in bronze, or in another `bronze_table`, and go no further."""
         report = LoadReport(sorted(set(dates)))
-        self._land(report, report.dates, landing)
+        self._land(report, report.dates, landing, target)
         return report
 
     def load_silver(self, raw: DataFrame | None = None) -> LoadReport:
@@ -124,9 +127,9 @@ class Pipeline:
         return self._from_all_raw(raw, publish=False)
 
     def refresh_gold(self, dates: Collection[date], readings: DataFrame | None = None) -> None:
-        """Recompute the given dates from clean readings, by default from all of silver as it is now."""
+        """Recompute the given dates from clean readings, by default from silver as it is now."""
         self.warehouse.recover()
-        self._refresh_gold(dates, lambda: self.warehouse.silver.read() if readings is None else readings)
+        self._refresh_gold(dates, lambda: self.warehouse.silver.delivered_on(dates) if readings is None else readings)
 
     def _from_files(
         self, report: LoadReport, dates: list[date], landed: list[date], landing: LandingFolder, devices: DeviceSource
@@ -139,13 +142,17 @@ class Pipeline:
         raw = of_dates(self.warehouse.raw_readings(), filled)
         self._from_raw(report, raw, sorted([*landed, *records]), publish=True)
 
-    def _land(self, report: LoadReport, dates: list[date], landing: LandingFolder) -> dict[date, int]:
+    def _land(
+        self, report: LoadReport, dates: list[date], landing: LandingFolder, target: TableSpec = BRONZE
+    ) -> dict[date, int]:
         """The number of records of each date that landed."""
         with temporary_folder(self.warehouse.spark) as scratch:
             # Read inside the first step, so that a failure is logged and retried as part of it.
             records = cache(lambda: landing.records(dates, scratch))
             found = report.note(self.log.run(EXTRACT, dates, lambda _: bronze.count_files(landing, records(), dates)))
-            landed = self.log.run(LOAD_BRONZE, found, lambda now: bronze.land_readings(self.warehouse, records(), now))
+            landed = self.log.run(
+                LOAD_BRONZE, found, lambda now: bronze.land_readings(self.warehouse, records(), now, target)
+            )
         return {day: landed[day].rows_processed for day in report.note(landed)}
 
     def _from_all_raw(self, raw: DataFrame | None, publish: bool) -> LoadReport:

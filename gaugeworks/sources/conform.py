@@ -46,9 +46,11 @@ def extra_columns(header_names: Iterable[str]) -> list[str]:
 
 
 def bronze_rows(records: DataFrame) -> DataFrame:
-    """Typed records with their origin, under bronze's column names."""
+    """Typed records with their origin, under bronze's column names, and whether a field is `_malformed`."""
     origin = ["row_id AS _row_id", "record_no AS _record_no", "object_key AS source_file", "logical_date"]
-    return with_types(records.selectExpr(*origin, "text.*"))
+    typed = with_types(records.selectExpr(*origin, "text.*", *(f"text.{name} AS _{name}" for name in PARSERS)))
+    malformed = F.greatest(*(F.col(name).isNull() & ~is_blank(f"_{name}") for name in PARSERS))
+    return typed.withColumn("_malformed", malformed).drop(*(f"_{name}" for name in PARSERS))
 
 
 def stamp_lineage(rows: DataFrame, dates: Collection[date], loaded_at: datetime) -> DataFrame:

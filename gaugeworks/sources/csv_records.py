@@ -6,20 +6,20 @@ joined to the header of its own file. Large files are still split over many task
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.text import empty_as_null
+from gaugeworks.sources.quoted_breaks import join_quoted_lines, leaves_quote_open
 from gaugeworks.storage.scratch import materialize
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD_AFTER_COMMA = rf",({_QUOTED}(?=,|\z)|[^,]*+)"
-_LINE_WITH_QUOTED_BREAKS = rf"((?:{_QUOTED})?+[^,\n]*+(?:,(?:{_QUOTED})?+[^,\n]*+)*+)(?:\n|\z)"
 
 
 def split_fields(line: Column) -> Column:
@@ -33,11 +33,14 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
-def bind_by_header(lines: DataFrame, headers: DataFrame, on: list[str], names: Iterable[str]) -> DataFrame:
+def bind_by_header(
+    lines: DataFrame, headers: DataFrame, on: list[str], names: Iterable[str], defaults: Mapping[str, str] | None = None
+) -> DataFrame:
     """Join each `line` to the `header` of its file, and add `text`, a struct of its fields under `names`.
 
     A field is null if it is empty, not in the header or cut off a short line. Spark ignores case in
-    column names, so names that differ only in case share the member of the first.
+    column names, so names that differ only in case share the member of the first. `defaults` gives
+    the text of a field in files whose header lacks it.
     """
     spellings = defaultdict(list)
     for name in names:
@@ -46,12 +49,15 @@ def bind_by_header(lines: DataFrame, headers: DataFrame, on: list[str], names: I
     def position(alike: list[str]) -> Column:
         return F.array_max(F.array(*(F.array_position("header", name) for name in alike))).cast("int") - 1
 
+    def text(index: int, name: str) -> Column:
+        found = empty_as_null(F.get("fields", F.get("positions", index)))
+        if defaults and name in defaults:
+            found = F.when(F.get("positions", index) < 0, defaults[name]).otherwise(found)
+        return found.alias(name)
+
     # Names are looked up once per header, which leaves only an array access for each field of each line.
     headers = headers.withColumn("positions", F.array(*map(position, spellings.values())))
-    texts = [
-        empty_as_null(F.get("fields", F.get("positions", index))).alias(alike[0])
-        for index, alike in enumerate(spellings.values())
-    ]
+    texts = [text(index, alike[0]) for index, alike in enumerate(spellings.values())]
     joined = lines.join(headers, on).withColumn("fields", split_fields(F.col("line")))
     return joined.withColumn("text", F.struct(*texts))
 
@@ -63,14 +69,14 @@ class CsvRecords:
     lines: DataFrame
     splits: DataFrame
 
-    def bind(self, names: Iterable[str]) -> DataFrame:
+    def bind(self, names: Iterable[str], defaults: Mapping[str, str] | None = None) -> DataFrame:
         """One row per non-empty line after a header, with its fields under `names` in `text`.
 
         `record_no` counts from 1 in each file, and `row_id` from 1 in each date, by file and line.
         """
         in_split = F.col("record_id") - F.col("first_record_id") + 1
         return (
-            bind_by_header(self.lines, self.splits, ["path", "split_start"], names)
+            bind_by_header(self.lines, self.splits, ["path", "split_start"], names, defaults)
             .where(in_split > 0)
             .select(
                 "object_key",
@@ -114,36 +120,50 @@ class CsvRecords:
 
 def read_records(
     spark: SparkSession,
-    folders: Sequence[str],
+    paths: Sequence[str],
     locate: Callable[[DataFrame], DataFrame],
     multiline: bool = False,
     scratch: str | None = None,
+    pattern: str = "*.csv",
 ) -> CsvRecords:
-    """Read all `*.csv` files under `folders`, at any depth.
+    """Read the files that match `pattern` at or under `paths`, at any depth.
 
-    `locate` adds `object_key` and `logical_date` to a frame of file paths. With `multiline`, quoted
-    fields may hold line breaks, at the price that a file is no longer split and must fit in memory.
+    `locate` adds `object_key` and `logical_date` to a frame with each `file`'s path, without scheme and host.
+    With `multiline`, quoted fields may hold line breaks; a record then counts as one line.
 
     The files are read once, into scratch space. Positions are only comparable within one scan, and all
     later passes then see the same rows even if a sender replaces a file meanwhile.
     """
-    lines = materialize(_scan(spark, folders, multiline), scratch)
+    lines, quotes = _scan(spark, paths, pattern), Observation()
+    if multiline:
+        lines = lines.observe(quotes, F.count_if(leaves_quote_open(F.col("line"))).alias("open"))
+    lines = materialize(lines, scratch)
+    if multiline and quotes.get["open"]:
+        lines = materialize(_numbered(join_quoted_lines(lines)), scratch)
     return CsvRecords(lines, materialize(_index_splits(lines, locate), scratch))
 
 
-def _scan(spark: SparkSession, folders: Sequence[str], multiline: bool) -> DataFrame:
-    """All lines. Within a split, `line_id` counts up by one per line and `record_id` per non-empty line."""
-    text = spark.read.text(list(folders), multiline, "\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
-    line = F.explode(F.regexp_extract_all("value", F.lit(_LINE_WITH_QUOTED_BREAKS))) if multiline else F.col("value")
-    lines = text.select("_metadata.file_path", "_metadata.file_block_start", line.alias("line"))
-    line = F.when(F.col("line").endswith("\r"), F.left("line", F.length("line") - 1)).otherwise(F.col("line"))
-    return lines.withColumn("line", line).select(
-        F.col("file_path").alias("path"),
-        F.col("file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("line_id"),
-        F.when(F.col("line") != "", F.monotonically_increasing_id()).alias("record_id"),
-        "line",
+def _scan(spark: SparkSession, paths: Sequence[str], pattern: str) -> DataFrame:
+    text = spark.read.text(list(paths), lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
+    from_windows = F.col("value").endswith("\r")
+    lines = text.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.when(from_windows, F.left("value", F.length("value") - 1)).otherwise(F.col("value")).alias("line"),
+        F.when(from_windows, "\r\n").otherwise("\n").alias("ending"),
     )
+    return _numbered(lines)
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Within a split, `line_id` counts up by one per line and `record_id` per non-empty line."""
+    record_id = F.when(F.col("line") != "", F.monotonically_increasing_id())
+    return lines.withColumns({"line_id": F.monotonically_increasing_id(), "record_id": record_id})
+
+
+def _bare_path(uri: Column) -> Column:
+    # In a URI a plus sign stands for itself, but `url_decode` would make it a space.
+    return F.url_decode(F.replace(F.regexp_replace(uri, r"\A[^/]*:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
 
 
 def _index_splits(lines: DataFrame, locate: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -163,7 +183,7 @@ def _index_splits(lines: DataFrame, locate: Callable[[DataFrame], DataFrame]) ->
     in_file = Window.partitionBy("logical_date", "object_key").orderBy("split_start")
     records, line_count = F.col("record_count"), F.col("line_count")
     return (
-        locate(splits)
+        locate(splits.withColumn("file", _bare_path(F.col("path"))))
         .withColumn("first_record_id", F.col("first_record_id") + header_lines)
         .withColumn("record_count", records - header_lines)
         .withColumns(

@@ -10,18 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.dataset import TABLE_SCHEMAS
-from gaugeworks.operators.frames import local_frame, union_all
+from gaugeworks.operators.frames import local_frame
 from gaugeworks.schema import DEVICE_COLUMNS
+from gaugeworks.sources.awkward_files import copy_under_plain_names, is_awkward
+from gaugeworks.sources.csv_records import read_records
 from gaugeworks.sources.jdbc import Database
 from gaugeworks.storage import files
-
-# `monotonically_increasing_id` counts the rows of a task in its lower 33 bits.
-_ROWS_PER_TASK = 1 << 33
+from gaugeworks.storage.scratch import session_folder
 
 
 class DeviceSource(Protocol):
-    def read(self) -> DataFrame:
-        """Exported rows: the device columns, the export's `logical_date`, and `row_id` rising in line order."""
+    def read(self, scratch: str | None = None) -> DataFrame:
+        """Exported rows: the device columns, the export's `logical_date`, and `row_id` rising in line order.
+
+        A source that needs room for intermediate tables takes `scratch`, or else a new scratch folder.
+        """
 
 
 @dataclass(frozen=True)
@@ -30,7 +33,7 @@ class ExportedRows:
 
     rows: DataFrame
 
-    def read(self) -> DataFrame:
+    def read(self, scratch: str | None = None) -> DataFrame:
         return self.rows
 
 
@@ -49,27 +52,44 @@ class CsvExports:
         dated = (re.search(r"\d{4}-\d\d-\d\d$", name) for name in files.subfolders(spark, root))
         return cls(spark, {date.fromisoformat(found[0]): f"{root}/{found.string}" for found in dated if found})
 
-    def read(self) -> DataFrame:
-        """The exported rows as text, with their export's path in `source_file`. A missing export fails."""
+    def since(self, first: date | None) -> "CsvExports":
+        """The exports from a date on, and in any case the newest."""
+        first = min(first or date.min, max(self.paths, default=date.min))
+        return CsvExports(self.spark, {day: path for day, path in self.paths.items() if day >= first})
+
+    def read(self, scratch: str | None = None) -> DataFrame:
+        """The exported rows as text, with their export's path in `source_file`. A missing export fails.
+
+        Large files are split over tasks, even if quoted fields hold line breaks. A file without an `active`
+        column lists only active devices.
+        """
         if not self.paths:
             return local_frame(self.spark, [], f"{TABLE_SCHEMAS['device_snapshots']}, source_file string")
-        return union_all(self._read_export(day, path) for day, path in self.paths.items())
-
-    def _read_export(self, day: date, path: str) -> DataFrame:
-        if not files.exists(self.spark, path):
-            raise FileNotFoundError(f"the device export of {day} is missing: {path}")
-        export = self.spark.read.csv(path, header=True, escape='"', multiLine=True, enforceSchema=False)
-        absent = {name: "true" if name == "active" else None for name in DEVICE_COLUMNS if name not in export.columns}
-        # One task reads a file from start to end, so the row counter of that task gives its line order.
-        parts = sorted(uri.rpartition("/")[2] for uri in export.inputFiles())
-        part = F.array_position(F.lit(parts).cast("array<string>"), F.col("_metadata.file_name"))
-        return export.select(
-            (part * _ROWS_PER_TASK + F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("row_id"),
-            F.lit(day).alias("logical_date"),
-            *(F.lit(absent[name]).cast("string").alias(name) if name in absent else name for name in DEVICE_COLUMNS),
-            F.lit(path).alias("source_file"),
+        scratch = scratch or session_folder(self.spark)
+        paths = {day: self._readable(day, scratch) for day in self.paths}
+
+        def locate(splits: DataFrame) -> DataFrame:
+            within = F.concat("file", F.lit("/")).startswith
+            dates = (F.when(within(f"{files.bare_path(self.spark, path)}/"), day) for day, path in paths.items())
+            dated = splits.withColumn("logical_date", F.explode(F.array_compact(F.array(*dates))))
+            return dated.withColumn("object_key", F.col("file"))
+
+        records = read_records(self.spark, sorted(set(paths.values())), locate, True, scratch, pattern="*")
+        source = F.create_map(*(F.lit(value) for export in self.paths.items() for value in export))
+        return records.bind(DEVICE_COLUMNS, {"active": "true"}).select(
+            "row_id", "logical_date", "text.*", source[F.col("logical_date")].alias("source_file")
         )
 
+    def _readable(self, day: date, scratch: str) -> str:
+        """The path of an export, or of a copy if Spark would not read a file of its name."""
+        if not files.exists(self.spark, self.paths[day]):
+            raise FileNotFoundError(f"the device export of {day} is missing: {self.paths[day]}")
+        path = files.qualified(self.spark, self.paths[day])
+        folder, _, name = path.rpartition("/")
+        if name.endswith(".csv") and is_awkward(name):
+            (path,) = copy_under_plain_names(self.spark, folder, [name], scratch)
+        return path
+
 
 @dataclass(frozen=True)
 class DatabaseDevices:
@@ -80,6 +100,6 @@ class DatabaseDevices:
     as_of: date
     partition_column: str | None = None
 
-    def read(self) -> DataFrame:
+    def read(self, scratch: str | None = None) -> DataFrame:
         devices = self.database.read(self.table, self.partition_column).select(*DEVICE_COLUMNS)
         return devices.withColumns({"logical_date": F.lit(self.as_of), "row_id": F.lit(1).cast("bigint")})

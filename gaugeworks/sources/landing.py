@@ -10,19 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.times import date_range
+from gaugeworks.operators.frames import local_frame
 from gaugeworks.sources import inventory
+from gaugeworks.sources.awkward_files import copy_under_plain_names, is_awkward
 from gaugeworks.sources.csv_records import CsvRecords, read_records
 from gaugeworks.storage import files
+from gaugeworks.storage.scratch import session_folder
 
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+LISTING_COLUMNS = "object_key string, logical_date date, byte_size bigint, modified_millis bigint"
 
 
 @dataclass(frozen=True)
 class LandingFolder:
-    """Files are read in place, from any URI that Spark can open.
+    """Files are read in place, from any URI that Spark can open, and count whatever their names are.
 
-    As everywhere in Spark, empty files and names that start with `_` or `.` are not seen. Set
-    `multiline` if quoted fields may hold line breaks.
+    Set `multiline` if quoted fields may hold line breaks.
     """
 
     spark: SparkSession
@@ -36,10 +38,18 @@ class LandingFolder:
     def no_input(self, day: date) -> str:
         return f"no .csv file under {self.folder(day)}/"
 
+    def listing(self, dates: Collection[date] | None = None) -> DataFrame:
+        """All files in the folders of `dates`, or in all dated folders, as LISTING_COLUMNS. None is opened."""
+        rows = [
+            (f"{self.prefix}/{day}/{file.name}", day, file.size, file.modified_millis)
+            for day in self._delivered(dates)
+            for file in files.walk(self.spark, self.folder(day))
+        ]
+        return local_frame(self.spark, rows, LISTING_COLUMNS)
+
     def files(self, dates: Collection[date] | None = None) -> DataFrame:
-        """Key, date and size of all files in the folders of `dates`, or in all dated folders. None is opened."""
-        listing = self.spark.read.load(self._folders(dates), "binaryFile", _LISTING_SCHEMA, recursiveFileLookup=True)
-        return self._describe(listing)
+        """Key, date and size of the listed files."""
+        return self.listing(dates).drop("modified_millis")
 
     def manifest(self, day: date | None = None) -> DataFrame:
         """The files that loads will read, of all dates or of one. Asking for a date without files fails."""
@@ -54,38 +64,33 @@ class LandingFolder:
 
     def records(self, dates: Collection[date] | None = None, scratch: str | None = None) -> CsvRecords:
         """Read the input files of `dates`, or of all dates, into `scratch` or a new scratch folder."""
-        return read_records(self.spark, self._folders(dates), self._locate, self.multiline, scratch)
-
-    def arrivals(self) -> DataFrame:
-        """A stream of the key, date and size of new input files, however old their modification times."""
-        listing = self.spark.readStream.load(
-            f"{self.root}/{self.prefix}",
-            "binaryFile",
-            _LISTING_SCHEMA,
-            recursiveFileLookup=True,
-            pathGlobFilter="*.csv",
-            maxFileAge="36500d",
+        scratch = scratch or session_folder(self.spark)
+        paths, awkward = [], []
+        for day in self._delivered(dates):
+            folder = self.folder(day)
+            names = [file.name for file in files.walk(self.spark, folder) if file.name.endswith(".csv")]
+            plain = [f"{folder}/{name}" for name in names if not is_awkward(name)]
+            paths += [folder] if len(plain) == len(names) else plain
+            awkward += [f"{self.prefix}/{day}/{name}" for name in names if is_awkward(name)]
+        copies = copy_under_plain_names(self.spark, self.root, awkward, scratch) if awkward else {}
+        return read_records(
+            self.spark, [*paths, *copies], lambda splits: self._locate(splits, copies), self.multiline, scratch
         )
-        return self._describe(listing)
-
-    def _describe(self, listing: DataFrame) -> DataFrame:
-        paths = listing.select(F.col("_metadata.file_path").alias("path"), F.col("length").alias("byte_size"))
-        return self._locate(paths).select("object_key", "logical_date", "byte_size")
 
-    def _folders(self, dates: Collection[date] | None) -> list[str]:
-        """The dated folders that exist. Only these are listed, so a load never walks the whole history."""
+    def _delivered(self, dates: Collection[date] | None) -> list[date]:
+        """The dates that have a folder. Only these are listed, so a load never walks the whole history."""
         found = []
         for name in files.subfolders(self.spark, f"{self.root}/{self.prefix}"):
             if re.fullmatch(r"\d{4}-\d\d-\d\d", name):
                 with suppress(ValueError):
                     found.append(date.fromisoformat(name))
-        return [self.folder(day) for day in found if dates is None or day in dates]
-
-    def _locate(self, listing: DataFrame) -> DataFrame:
-        """Derive `object_key` and `logical_date` from `path`, a URI as Spark reports it."""
-        root = files.resolve(self.spark, self.root)[1].toUri().getPath().rstrip("/")
-        encoded = F.regexp_replace("path", r"\A[^/]*:(//[^/]*)?", "")
-        # In a URI a plus sign stands for itself, but `url_decode` would make it a space.
-        path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-        keyed = listing.withColumn("object_key", F.substr(path, F.lit(len(root) + 2)))
-        return inventory.with_folder_date(keyed, self.prefix)
+        return [day for day in found if dates is None or day in dates]
+
+    def _locate(self, splits: DataFrame, copies: dict[str, str]) -> DataFrame:
+        """Derive `object_key` and `logical_date` from the `file` of each split."""
+        key = F.substr("file", F.lit(len(files.bare_path(self.spark, self.root).rstrip("/")) + 2))
+        if copies:
+            originals = [(files.bare_path(self.spark, path), original) for path, original in copies.items()]
+            splits = splits.join(local_frame(self.spark, originals, "file string, original string"), "file", "left")
+            key = F.coalesce("original", key)
+        return inventory.with_folder_date(splits.withColumn("object_key", key), self.prefix)

@@ -1,4 +1,8 @@
-"""Watch the landing folder and load whatever is new."""
+"""Watch the landing folder and load whatever is new.
+
+Spark's file source would miss every name that starts with `_` or `.`. So the folder is listed as for a load,
+new files are noted in a journal beside the tables, and the stream follows that journal.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -6,21 +10,38 @@ from pyspark.sql.streaming import StreamingQuery
 from gaugeworks.operators.frames import distinct_dates
 from gaugeworks.plans.pipeline import Pipeline
 from gaugeworks.sources.devices import DeviceSource
-from gaugeworks.sources.landing import LandingFolder
-from gaugeworks.streaming.runner import start
+from gaugeworks.sources.inventory import is_input
+from gaugeworks.sources.landing import LISTING_COLUMNS, LandingFolder
+from gaugeworks.storage import files
+from gaugeworks.streaming.runner import read_arrivals, start
+
+
+def _note_arrivals(landing: LandingFolder, journal: str) -> None:
+    files.make_folder(landing.spark, journal)
+    noted = landing.spark.read.schema(LISTING_COLUMNS).parquet(journal)
+    new = landing.listing().where(is_input()).join(noted, noted.columns, "left_anti")
+    if not new.isEmpty():
+        new.hint("rebalance").write.mode("append").parquet(journal)
 
 
 def watch_landing(
     pipeline: Pipeline, landing: LandingFolder, devices: DeviceSource, every: str | None = None
 ) -> StreamingQuery:
-    """Take each date that has received new files to gold.
+    """Take each date to gold that has received a new file, or a new version of one.
 
     The stream carries file names, not records. The gate is a verdict on a whole date, so one new file
-    makes its date load again with all its files. A file that is replaced under its old name is not
-    seen as new; load its date with `Pipeline.load`.
+    makes its date load again with all its files.
     """
+    journal = f"{pipeline.warehouse.root}/observability/arrivals"
 
     def load(new_files: DataFrame, _: int) -> None:
-        pipeline.load(distinct_dates(new_files), landing, devices)
+        if dates := distinct_dates(new_files.dropna(subset="object_key")):
+            pipeline.load(dates, landing, devices)
+        if every:
+            _note_arrivals(landing, journal)
 
-    return start(landing.arrivals(), pipeline.warehouse, "landing", load, every)
+    _note_arrivals(landing, journal)
+    # One tick per trigger makes a running stream look again even when the journal has nothing new.
+    ticks = landing.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1).select("value")
+    arrivals = read_arrivals(landing.spark, journal, LISTING_COLUMNS).unionByName(ticks, allowMissingColumns=True)
+    return start(arrivals, pipeline.warehouse, "arrivals", load, every)

@@ -43,6 +43,25 @@ def test_landing_an_export_keeps_its_text_and_can_be_repeated(site, warehouse):
     assert stored.select("source_file", "batch_id", "ingested_at").dropna().distinct().count() == 1
 
 
+def test_one_large_export_is_read_by_several_tasks_and_keeps_its_order(site, setting):
+    setting("spark.sql.files.maxPartitionBytes", 2000)
+    site.list_devices(*(f'D{number},pump,"Hall {number},\nEast",o,true' for number in range(500)))
+    exported = site.devices.read()
+    assert exported.rdd.getNumPartitions() > 1
+    expected = [(f"D{number}", f"Hall {number},\nEast") for number in range(500)]
+    assert_rows(exported.orderBy("row_id").select("device_id", "location"), expected, ordered=True)
+
+
+def test_an_export_is_read_whatever_its_name(spark, site):
+    site.put("_devices 04:00.csv", "device_id", "A")
+    assert_rows(CsvExports(spark, {day(1): f"{site.root}/_devices 04:00.csv"}).read().select("device_id"), [("A",)])
+
+
+def test_exports_that_the_master_has_moved_past_can_be_left_out(spark):
+    exports = CsvExports(spark, {day(number): "unread" for number in (1, 8, 15)})
+    assert [len(exports.since(first).paths) for first in (None, day(8), day(99))] == [3, 2, 1]
+
+
 def test_a_database_can_stand_in_for_the_export(spark, pipeline):
     database = Database.embedded(spark)
     devices = [{"device_id": "A", "location": "é ", "active": True}, {"device_id": "A ", "active": False}]

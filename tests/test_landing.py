@@ -1,7 +1,12 @@
+import csv
+import io
+import random
+
 import pytest
 
 from gaugeworks.sources.conform import PARSERS, extra_columns, malformed_fields
 from gaugeworks.sources.landing import LandingFolder
+from gaugeworks.storage.warehouse import bronze_table
 from tests.builders import HEADER, Site, day, line
 from tests.compare import assert_rows, plan_of
 
@@ -15,6 +20,34 @@ def test_only_lowercase_csv_files_in_real_dated_folders_are_input(site):
     assert_rows(site.landing.manifest(), [(key, day(1), 3, 2) for key in inputs])
 
 
+def test_every_input_file_reaches_gold_whatever_its_name(site, pipeline, warehouse):
+    names = ["a.csv", "_retry.csv", "_late/b.csv", ".gw/c.csv", "dump_04:00.csv", "_x=1/[é] *.csv", ".csv"]
+    for number, name in enumerate(names):
+        site.deliver(1, line(at=number), name=name)
+    site.deliver(2, line(at=99), name="_only.csv")
+    keys = [(f"telemetry/{day(1)}/{name}",) for name in names] + [(f"telemetry/{day(2)}/_only.csv",)]
+    assert_rows(site.landing.manifest().select("object_key"), keys)
+    assert not pipeline.backfill(day(1), day(2), *site.sources).refused
+    assert_rows(warehouse.bronze.read().select("source_file"), keys)
+    assert_rows(warehouse.gold.read().select("report_date", "reading_count"), [(day(1), len(names)), (day(2), 1)])
+
+
+def test_a_header_is_not_expanded_as_a_variable(site, pipeline, warehouse):
+    name = "x${system:java.version}"
+    site.deliver(1, f"{line()},kept", header=f"{HEADER},{name}")
+    pipeline.load_bronze([day(1)], site.landing)
+    assert warehouse.bronze.read().first()[name] == "kept"
+
+
+def test_landing_in_a_table_and_date_column_of_ones_choice(site, pipeline, warehouse):
+    target = bronze_table("meters", "load_day")
+    for value in (1, 2):
+        site.deliver(1, f"{line(value=value)},forged", f"{line(at=1, value=value)},", header=f"{HEADER},load_day")
+        pipeline.load_bronze([day(1)], site.landing, target)
+    assert_rows(warehouse.table(target).read().select("load_day", "metric_value"), [(day(1), 2)] * 2)
+    assert warehouse.bronze.read().isEmpty()
+
+
 def test_asking_for_a_date_without_files_names_its_folder(site):
     site.deliver(1, line(), name="a.CSV")
     for missing in (day(1), day(2)):
@@ -61,6 +94,18 @@ def test_line_breaks_in_quoted_fields_on_request(spark, site):
     assert_rows(records.select("record_no", "text.*"), [(1, "1", 'two\n\n"lines"'), (2, '5" pipe', "x"), (3, "3", "4")])
 
 
+def test_quoted_line_breaks_are_joined_across_splits(spark, site, setting):
+    setting("spark.sql.files.maxPartitionBytes", 200)
+    draw, written = random.Random(1), io.StringIO()
+    rows = [(str(number), "".join(draw.choices(["x", ",", '"', "\n", "\r\n"], k=6))) for number in range(150)]
+    rows[70] = ("70", "longer than several splits\n" * 30)
+    csv.writer(written).writerows([("a", "b"), *rows])
+    site.put(f"telemetry/{day(1)}/a.csv", written.getvalue(), ending="")
+    records = LandingFolder(spark, str(site.root), multiline=True).records()
+    assert records.splits.count() > 10
+    assert_rows(records.bind(["a", "b"]).orderBy("row_id").select("text.*"), rows, ordered=True)
+
+
 @pytest.mark.parametrize("split_bytes", [64, 1000])
 def test_positions_hold_when_files_are_split(site, setting, split_bytes):
     setting("spark.sql.files.maxPartitionBytes", split_bytes)

@@ -5,12 +5,15 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from gaugeworks.plans import gold
+from gaugeworks.plans.pipeline import Pipeline
+from gaugeworks.storage import files
 from gaugeworks.storage.layout import spread_dates
 from gaugeworks.storage.scratch import session_folder, temporary_folder
 from gaugeworks.storage.table import Table
 from gaugeworks.storage.warehouse import Warehouse
 from tests.builders import day, reading, table
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
 
 NEXT_DAY = 24 * 60
 
@@ -61,6 +64,70 @@ def test_a_days_deliveries_are_found_without_opening_other_event_dates(spark, fi
     assert_rows(reopened.delivered_on([day(1), day(9)]).select("device_id"), [("A",), ("B",)])
 
 
+def test_gold_counts_rows_that_came_as_files_or_by_sql(spark, warehouse):
+    def stored(device, at):
+        rows = table(spark, "silver_readings", [reading(device, at=at)])
+        return rows.selectExpr("*", "bigint(NULL) AS _stream_row_id", "date(event_timestamp) AS event_date")
+
+    stored("file", -NEXT_DAY).write.partitionBy("event_date").parquet(f"{warehouse.root}/silver/device_telemetry")
+    warehouse.silver.upsert(table(spark, "silver_readings", [reading("A"), reading("other", at=NEXT_DAY, on=2)]))
+    Pipeline(warehouse).refresh_gold([day(1)])
+    assert_rows(warehouse.gold.read().select("device_id"), [("A",), ("file",)])
+    stored("sql", NEXT_DAY).write.insertInto(warehouse.silver.name)
+    Pipeline(warehouse).refresh_gold([day(1)])
+    assert_rows(warehouse.gold.read().select("device_id"), [("A",), ("file",), ("sql",)])
+
+
+def test_a_gold_refresh_prunes_silver(filled, monkeypatch):
+    plans = []
+    monkeypatch.setattr(gold, "replace_daily_metrics", lambda _, readings, *rest: plans.append(plan_of(readings)) or {})
+    Pipeline(filled).refresh_gold([day(1)])
+    assert "PartitionFilters: [event_date" in plans[0]
+
+
+def test_stored_rows_are_shuffled_once_and_written_once(spark, filled, monkeypatch):
+    stage, insert, plans, inserted = Table._stage, Table._insert, [], []
+
+    def watch_stage(self, rows, *rest):
+        plans.append(plan_of(rows))
+        stage(self, rows, *rest)
+
+    def watch_insert(self, rows, overwrite):
+        inserted.extend(row.device_id for row in rows.collect())
+        insert(self, rows, overwrite)
+
+    monkeypatch.setattr(Table, "_stage", watch_stage)
+    monkeypatch.setattr(Table, "_insert", watch_insert)
+    filled.silver.upsert(table(spark, "silver_readings", [reading("D"), reading("E", at=-1)]))
+    assert [plan.count(") Exchange") for plan in plans] == [1] and inserted == ["D"]
+    assert values(filled).count() == 5
+
+
+def test_a_failure_before_publishing_changes_nothing(spark, filled):
+    batch = table(spark, "silver_readings", [reading("A", value=2), reading("new", at=-1)])
+    with pytest.raises(Exception, match="disk full"):
+        filled.silver.upsert(batch, only_if=F.raise_error("disk full").cast("boolean"))
+    filled.silver.recover()
+    assert_rows(values(filled), [("A", 1), ("B", 1), ("C", 1)])
+    assert not list(Path(filled.root).glob("silver/_pending/*/*"))
+
+
+def test_a_merge_that_dies_while_moving_files_is_finished_and_leaves_no_copy(spark, filled, monkeypatch):
+    def move_one_and_die(self, staged):
+        name = f"event_date={day(1)}"
+        files.move_into(spark, f"{staged.other_rows}/{name}", f"{self.location}/{name}")
+        raise OSError("power cut")
+
+    batch = [reading("A", value=2), reading("D", at=NEXT_DAY), reading("E", at=-1)]
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "_move_in", move_one_and_die)
+        filled.silver.upsert(table(spark, "silver_readings", batch))
+    restarted = Warehouse.sandbox(spark, filled.root)
+    restarted.recover()
+    assert_rows(values(restarted), [("A", 2), ("B", 1), ("C", 1), ("D", 1), ("E", 1)])
+    assert not list(Path(filled.root).glob("silver/_pending/*/*"))
+
+
 def test_an_upsert_rewrites_only_the_event_dates_it_touches(spark, filled):
     untouched = local(filled.silver.location) / f"event_date={day(2)}"
     before = set(untouched.iterdir())
@@ -120,10 +187,10 @@ def test_a_master_in_the_midst_of_an_overwrite_does_not_look_empty(spark, wareho
 def test_a_large_date_is_split_and_small_dates_share_tasks(spark):
     rows = spark.range(200_000).withColumn("day", F.expr("date_add('2025-03-01', int(if(id < 2000, id % 10, 0)))"))
     spread = spread_dates(rows, "day", dict(rows.groupBy("day").count().collect()))
-    files = spread.groupBy(F.spark_partition_id(), "day").count().collect()
+    written = spread.groupBy(F.spark_partition_id(), "day").count().collect()
     cores = spark.sparkContext.defaultParallelism
-    assert sum(size for *_, size in files) == 200_000
-    assert len(files) < 10 + cores and max(size for *_, size in files) < 1.3 * 200_000 / cores
+    assert sum(size for *_, size in written) == 200_000
+    assert len(written) < 10 + cores and max(size for *_, size in written) < 1.3 * 200_000 / cores
 
 
 def test_scratch_space_lies_under_the_checkpoint_folder(spark):

@@ -1,6 +1,7 @@
 """Each test lets rows arrive in instalments, and starts the stream anew from its checkpoint for each."""
 
 import os
+import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -29,15 +30,15 @@ def feed(spark, tmp_path):
 @pytest.fixture
 def crash_after(feed, monkeypatch):
     """Let a batch reach its table, and kill the stream before it can record that."""
-    merge = Table.merge
+    upsert = Table.upsert
 
-    def merge_and_die(*arguments):
-        merge(*arguments)
+    def upsert_and_die(*arguments, **options):
+        upsert(*arguments, **options)
         raise OSError("power cut")
 
     def run(*arguments):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-            patch.setattr(Table, "merge", merge_and_die)
+            patch.setattr(Table, "upsert", upsert_and_die)
             feed(*arguments)
 
     return run
@@ -147,6 +148,42 @@ def test_a_late_reading_joins_two_sessions_and_a_replay_counts_once(warehouse, f
     assert_rows(stored(), [(minute(0), minute(2 * DAY), 4), (minute(apart), minute(apart), 1)])
 
 
+def test_a_small_batch_leaves_the_files_of_other_sessions_alone(spark, warehouse):
+    stored = warehouse.table(sessions.DEVICE_SESSIONS)
+    history = [reading(), reading(at=10 * DAY), reading(at=20 * DAY)]
+    sessions.add_to_sessions(stored, table(spark, "silver_readings", history), 0)
+    unrelated = stored.read([day(1), day(21)]).inputFiles()
+    sessions.add_to_sessions(stored, table(spark, "silver_readings", [reading(at=11 * DAY)]), 1)
+    assert sorted(stored.read([day(1), day(21)]).inputFiles()) == sorted(unrelated)
+    assert_rows(stored.read().select("end_date", "reading_count"), [(day(1), 1), (day(12), 2), (day(21), 1)])
+
+
+def test_a_new_alert_leaves_the_files_of_other_dates_alone(warehouse, feed):
+    def fail_thrice(on):
+        attempt = {"dag_id": "plant", "task_id": "load", "logical_date": day(on), "status": "FAILED"}
+        rows = [{**attempt, "started_at": minute(at)} for at in range(3)]
+        feed(lambda log: aggregates.follow_failures(log, warehouse), "run_log", rows)
+        return set(warehouse.table(aggregates.FAILURE_ALERTS).read().inputFiles())
+
+    assert set() < fail_thrice(1) < fail_thrice(2)
+
+
+def test_a_running_watch_notices_files_that_spark_would_hide(site, pipeline, warehouse):
+    site.deliver(1, line())
+    stream = watch_landing(pipeline, *site.sources, every="1 second")
+    try:
+        site.deliver(2, line(at=1), name="_retry.csv")
+        deadline = time.monotonic() + 300
+        while not os.path.isdir(f"{warehouse.root}/gold/daily_device_metrics/report_date={day(2)}"):
+            assert not stream.awaitTermination(1) and time.monotonic() < deadline
+        batches = len(stream.recentProgress)
+        while len(stream.recentProgress) == batches:
+            assert not stream.awaitTermination(1) and time.monotonic() < deadline
+    finally:
+        stream.stop()
+    assert_rows(warehouse.gold.read().select("report_date", "reading_count"), [(day(1), 1), (day(2), 1)])
+
+
 def test_catching_up_loads_only_dates_with_new_files_and_gates_them_whole(site, pipeline, warehouse):
     site.deliver(2, *(line(at=at) for at in range(19)))
     site.deliver(3, line(at=50))
