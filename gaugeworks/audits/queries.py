@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks import sql
-from gaugeworks.audits import deliveries, layers
+from gaugeworks.audits import deliveries, layers, lengths
 from gaugeworks.dataset import Dataset
 from gaugeworks.operators.frames import newest_date
 
@@ -221,3 +221,22 @@ METRIC_NAME_VARIANTS_SQL = f"""
 def audit_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable random sample of 20 raw rows from every delivered file, to be read by hand."""
     return deliveries.sample_per_file(Dataset(spark, folder).bronze)
+
+
+def overlong_text(spark: SparkSession, folder: str) -> DataFrame:
+    """For each text column with a declared length: its longest text, and how often and when that was exceeded."""
+    data = Dataset(spark, folder)
+    summary, _ = lengths.length_report({table: data.table(table) for table in lengths.DECLARED})
+    return summary
+
+
+OVERLONG_TEXT_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, '{column}' AS column_name, {limit} AS declared_length,
+           max(length({column}))::INTEGER AS max_length, count(*) FILTER (overlong) AS overlong_rows,
+           count(DISTINCT {column}) FILTER (overlong) AS overlong_values,
+           min(logical_date) FILTER (overlong) AS first_date, max(logical_date) FILTER (overlong) AS last_date
+    FROM (SELECT *, length({column}) > {limit} AS overlong FROM {table})"""
+    for table, declared in lengths.DECLARED.items()
+    for column, limit in declared.lengths.items()
+)

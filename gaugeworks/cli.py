@@ -12,22 +12,25 @@ from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
-from gaugeworks.audits import deliveries, layers
+from gaugeworks.audits import deliveries, layers, lengths
 from gaugeworks.fleet import history, status
 from gaugeworks.functions.times import date_range, utc_now
 from gaugeworks.models import anomalies, clusters, device_types, durations
 from gaugeworks.monitoring import runs, steps
+from gaugeworks.operators.frames import newest_date
 from gaugeworks.operators.quality import Gate
 from gaugeworks.plans import bronze, gold, repairs
 from gaugeworks.plans.pipeline import LoadReport, Pipeline
 from gaugeworks.plans.run_log import RunLog
+from gaugeworks.plans.withdrawal import withdraw_date
 from gaugeworks.reports import dashboards, estimates
+from gaugeworks.schema import READING_KEY
 from gaugeworks.session import build_session
-from gaugeworks.sources.devices import CsvExports
+from gaugeworks.sources.devices import CsvExports, DatabaseDevices, DeviceSource
 from gaugeworks.sources.inventory import DEFAULT_PREFIX
 from gaugeworks.sources.jdbc import Database
 from gaugeworks.sources.landing import LandingFolder
-from gaugeworks.storage.warehouse import Warehouse
+from gaugeworks.storage.warehouse import BRONZE, Warehouse, bronze_table
 from gaugeworks.streaming.catchup import watch_landing
 from gaugeworks.timeseries import baselines, faults, grids
 
@@ -46,6 +49,7 @@ REPORTS = {
     "conflicts": layers.conflicting_duplicates,
     "stale-gold": layers.stale_daily_metrics,
     "added-columns": bronze.added_columns,
+    "overlong-text": lengths.overlong_in_layers,
     "threshold-sweep": deliveries.threshold_sweep,
     "file-quality": deliveries.file_quality,
     "file-sample": deliveries.sample_per_file,
@@ -101,13 +105,26 @@ def _landing(pipeline: Pipeline, args: argparse.Namespace) -> LandingFolder:
     return LandingFolder(pipeline.warehouse.spark, args.landing, args.prefix, args.multiline)
 
 
+def _export_date(args: argparse.Namespace) -> date:
+    return _dates(args)[-1] if "start" in args else utc_now().date()
+
+
 def _exports(pipeline: Pipeline, args: argparse.Namespace) -> CsvExports:
     spark = pipeline.warehouse.spark
     if args.devices.endswith(".csv"):
-        return CsvExports(spark, {_dates(args)[-1] if "start" in args else utc_now().date(): args.devices})
+        return CsvExports(spark, {_export_date(args): args.devices})
     return CsvExports.in_folder(spark, args.devices)
 
 
+def _devices(pipeline: Pipeline, args: argparse.Namespace) -> DeviceSource:
+    """A database table, or those exports that the master has not moved past."""
+    warehouse = pipeline.warehouse
+    if args.devices.startswith("jdbc:"):
+        database = Database(warehouse.spark, args.devices)
+        return DatabaseDevices(database, args.devices_table, _export_date(args), args.devices_partition_column)
+    return _exports(pipeline, args).since(newest_date(warehouse.current_master()))
+
+
 def init(pipeline: Pipeline, _: argparse.Namespace) -> None:
     """Create the layers and tables that are absent, and show their sizes."""
     pipeline.warehouse.create().row_counts().show(truncate=False)
@@ -115,17 +132,28 @@ def init(pipeline: Pipeline, _: argparse.Namespace) -> None:
 
 def load(pipeline: Pipeline, args: argparse.Namespace) -> LoadReport:
     """Take a date, or a range of dates, from files to gold."""
-    return pipeline.load(_dates(args), _landing(pipeline, args), _exports(pipeline, args))
+    return pipeline.load(_dates(args), _landing(pipeline, args), _devices(pipeline, args))
+
+
+def land(pipeline: Pipeline, args: argparse.Namespace) -> LoadReport:
+    """Take a date, or a range of dates, from files to a raw table and no further."""
+    return pipeline.load_bronze(_dates(args), _landing(pipeline, args), bronze_table(args.table, args.date_column))
+
+
+def withdraw(pipeline: Pipeline, args: argparse.Namespace) -> None:
+    """Take a date's delivery back out of all layers."""
+    adopted = pipeline.warehouse.spark.read.parquet(args.adopted) if args.adopted else None
+    withdraw_date(pipeline, args.day, adopted).groupBy("action").count().show()
 
 
 def resume(pipeline: Pipeline, args: argparse.Namespace) -> LoadReport:
     """Finish the loads that broke off."""
-    return pipeline.resume(_landing(pipeline, args), _exports(pipeline, args))
+    return pipeline.resume(_landing(pipeline, args), _devices(pipeline, args))
 
 
 def watch(pipeline: Pipeline, args: argparse.Namespace) -> None:
     """Load the dates that have received new files."""
-    watch_landing(pipeline, _landing(pipeline, args), _exports(pipeline, args), args.every).awaitTermination()
+    watch_landing(pipeline, _landing(pipeline, args), _devices(pipeline, args), args.every).awaitTermination()
 
 
 def missing(pipeline: Pipeline, args: argparse.Namespace) -> None:
@@ -176,6 +204,9 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--warehouse", required=True, help="folder or URI that holds the tables")
     parser.add_argument("--database-prefix", default="", help="put before the name of each layer's database")
     parser.add_argument("--threshold", type=float, default=Gate.threshold, help="allowed share of blank keys")
+    parser.add_argument(
+        "--critical", action="append", default=[], metavar="COLUMN", help="must not be blank, besides the key"
+    )
     parser.add_argument("--schedule", default=RunLog.schedule, help="name under which steps are logged")
     parser.add_argument("--retries", type=int, default=RunLog.retries, help="further attempts at a step that fails")
     parser.add_argument("--retry-seconds", type=float, default=300, help="wait before a retry")
@@ -186,7 +217,9 @@ def _parser() -> argparse.ArgumentParser:
     landing.add_argument("--landing", required=True, help="root of the landing folder")
     landing.add_argument("--prefix", default=DEFAULT_PREFIX, help="folder under the root that holds the dates")
     landing.add_argument("--multiline", action="store_true", help="allow line breaks in quoted fields")
-    devices.add_argument("--devices", required=True, help="a .csv export, or a folder of dated export folders")
+    devices.add_argument("--devices", required=True, help="a .csv export, a folder of dated ones, or a JDBC URL")
+    devices.add_argument("--devices-table", default="devices", help="the table to read through a JDBC URL")
+    devices.add_argument("--devices-partition-column", help="a number or date by which to divide that read")
 
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -197,6 +230,12 @@ def _parser() -> argparse.ArgumentParser:
 
     command(init)
     command(load, dates, landing, devices)
+    landing_only = command(land, dates, landing)
+    landing_only.add_argument("--table", default=BRONZE.name)
+    landing_only.add_argument("--date-column", default=BRONZE.partition)
+    withdrawing = command(withdraw)
+    withdrawing.add_argument("day", type=date.fromisoformat)
+    withdrawing.add_argument("--adopted", help="Parquet with the clean readings that the warehouse started with")
     command(resume, landing, devices)
     command(watch, landing, devices).add_argument("--every", help='keep running, such as "5 minutes"')
     command(missing, dates, landing)
@@ -219,7 +258,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("gaugeworks").setLevel(logging.INFO)
     warehouse = Warehouse(spark or build_session(), args.warehouse, args.database_prefix)
     delay = timedelta(seconds=args.retry_seconds)
-    pipeline = Pipeline(warehouse, Gate(args.threshold), args.schedule, args.retries, delay)
+    gate = Gate(args.threshold, (*READING_KEY, *args.critical))
+    pipeline = Pipeline(warehouse, gate, args.schedule, args.retries, delay)
     outcome = args.run(pipeline, args)
     if outcome is None:
         return 0

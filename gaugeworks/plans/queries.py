@@ -3,6 +3,8 @@
 Each run gets a sandbox warehouse in scratch space, really writes to it, and returns what it then holds.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks import sql
@@ -10,9 +12,11 @@ from gaugeworks.dataset import Dataset
 from gaugeworks.functions.times import utc_now
 from gaugeworks.operators.frames import distinct_dates
 from gaugeworks.operators.metrics import daily_metrics
+from gaugeworks.operators.quality import valid_rows
 from gaugeworks.plans import repairs
 from gaugeworks.plans.gold import publish_to_database
 from gaugeworks.plans.pipeline import Pipeline
+from gaugeworks.plans.withdrawal import withdraw_date
 from gaugeworks.schema import DAILY_METRIC_COLUMNS, DEVICE_COLUMNS, READING_COLUMNS, READING_KEY
 from gaugeworks.sources.devices import ExportedRows
 from gaugeworks.sources.jdbc import Database
@@ -117,13 +121,34 @@ ORPHAN_RECOVERY_SQL = f"""
     FROM {sql.last_of("orphans", sql.KEY)} JOIN listed ON listed_id = {sql.TRIMMED_ID}"""
 
 
+def withdraw_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all raw dates on top of the clean readings, withdraw the middle one, and return what that changed."""
+    data = Dataset(spark, folder)
+    pipeline = Pipeline(Warehouse.sandbox(spark).adopt(data.bronze, data.silver, data.master))
+    pipeline.refresh_gold(distinct_dates(data.silver))
+    pipeline.rebuild()
+    dates = distinct_dates(valid_rows(data.bronze, data.master)) or [date(1970, 1, 1)]
+    return withdraw_date(pipeline, dates[(len(dates) - 1) // 2], adopted=data.silver)
+
+
+WITHDRAW_DELIVERY_SQL = f"""
+    WITH valid AS {sql.valid()},
+    middle AS (SELECT quantile_disc(DISTINCT logical_date, 0.5) AS day FROM valid),
+    earlier AS (FROM valid WHERE logical_date < (FROM middle)),
+    remaining AS ({sql.upserted("silver_readings", "earlier", sql.KEY, sql.READING)})
+    SELECT {sql.KEY}, if(remaining.logical_date IS NULL, 'removed', 'restored') AS action,
+           newest.metric_value AS withdrawn_value, remaining.metric_value, remaining.logical_date
+    FROM {sql.last_of("valid", sql.KEY)} newest LEFT JOIN remaining USING ({sql.KEY})
+    WHERE newest.logical_date = (FROM middle)"""
+
+
 def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every date of the clean readings, then the newest again, and return gold."""
     data = Dataset(spark, folder)
-    pipeline = Pipeline(Warehouse.sandbox(spark).adopt(master=data.master))
+    pipeline = Pipeline(Warehouse.sandbox(spark).adopt(silver=data.silver, master=data.master))
     dates = distinct_dates(data.silver)
-    pipeline.refresh_gold(dates, data.silver)
-    pipeline.refresh_gold(dates[-1:], data.silver)
+    pipeline.refresh_gold(dates)
+    pipeline.refresh_gold(dates[-1:])
     return pipeline.warehouse.gold.read().select(*DAILY_METRIC_COLUMNS)
 
 

@@ -7,7 +7,7 @@ from gaugeworks.dataset import Dataset
 from gaugeworks.operators.devices import type_export
 from gaugeworks.sources.jdbc import Database
 from gaugeworks.storage.warehouse import Warehouse
-from tests.builders import day, line
+from tests.builders import day, line, table
 from tests.compare import assert_rows
 
 
@@ -38,6 +38,20 @@ def test_a_working_day_on_the_command_line(spark, site, warehouse, tmp_path, cap
     assert_rows(database.read("daily_device_metrics").select("device_id", "avg_value"), [("A", 1.005)])
 
 
+def test_critical_columns_a_database_master_and_a_withdrawal(spark, site, warehouse):
+    database = Database.embedded(spark)
+    database.write(table(spark, "device_master", [{"device_id": "A", "location": "Hall"}]), "assets")
+    sources = ["--landing", site.root, "--devices", database.url, "--devices-table", "assets"]
+    site.deliver(1, line())
+    site.deliver(2, line(value=""))
+    assert run_on(warehouse, "--critical", "metric_value", "load", day(1), day(2), *sources) == 1
+    assert_rows(warehouse.gold.read().select("report_date", "location"), [(day(1), "Hall")])
+    assert run_on(warehouse, "--critical", "metric_value", "withdraw", day(1)) == 0
+    assert warehouse.gold.read().isEmpty()
+    assert run_on(warehouse, "land", day(1), *sources[:2], "--table", "meters", "--date-column", "load_day") == 0
+    assert spark.table(f"{warehouse.prefix}bronze.meters").first().load_day == day(1)
+
+
 @pytest.fixture(scope="module")
 def loaded(spark, small_data):
     data = Dataset(spark, small_data)
