@@ -5,7 +5,7 @@ from importlib import import_module
 
 import pytest
 
-from tests.compare import assert_matches_sql, plan_of
+from tests.compare import assert_matches_sql, plan_of, sql_rows
 
 PACKAGES = ("operators", "sources", "plans", "audits", "fleet", "reports", "monitoring", "timeseries")
 SORTED = {"gold_report", "rows_per_date", "latest_runs"}
@@ -53,6 +53,12 @@ def test_on_empty_tables(spark, empty, name):
     check(spark, name, empty)
 
 
+@pytest.mark.parametrize("name", QUERIES)
+def test_the_comparisons_have_rows_to_compare(small_data, odd, name):
+    _, statement = QUERIES[name]
+    assert sql_rows(statement, small_data) or sql_rows(statement, odd)
+
+
 @pytest.mark.parametrize("name", TRUSTING)
 def test_without_a_master(spark, odd_without_master, name):
     check(spark, name, odd_without_master)
