@@ -150,7 +150,10 @@ def _to_neighbouring_blocks(sets: DataFrame, blocks: Stored) -> DataFrame:
 
 
 def _unsettled(buckets: DataFrame, blocks: Stored, groups: Stored, folder: str) -> Stored:
-    """The entries of the buckets that span several groups and several blocks."""
+    """The entries of the buckets that span several groups and several blocks, with each bucket's smallest family.
+
+    Following that draws a crowd with many anchors together, so that it fills few blocks and needs few tiles.
+    """
     entries = (
         buckets.select("bucket", "doc_id")
         .join(blocks.join_side, "doc_id")
@@ -158,14 +161,14 @@ def _unsettled(buckets: DataFrame, blocks: Stored, groups: Stored, folder: str)
         .withColumn("group", F.coalesce("component_id", "doc_id"))
     )
     group, family, part = (F.min(name) != F.max(name) for name in ("group", "family", "part"))
-    mixed = entries.groupBy("bucket").agg((group & (family | part)).alias("mixed")).where("mixed").select("bucket")
-    entries = entries.select("bucket", "doc_id", "weight", "family", "group")
-    return store(look_up(entries, store(mixed, folder), "bucket"), folder)
+    mixed = entries.groupBy("bucket").agg((group & (family | part)).alias("mixed"), F.min("family").alias("family"))
+    mixed = store(mixed.where("mixed").drop("mixed"), folder)
+    return store(look_up(entries.select("bucket", "doc_id", "weight", "group"), mixed, "bucket"), folder)
 
 
 def _to_all_partner_blocks(sets: DataFrame, unsettled: DataFrame, folder: str) -> DataFrame:
     """A group that fills a block becomes a family of its own, whose blocks need not meet one another."""
-    members = materialize(unsettled.drop("bucket").distinct(), folder)
+    members = materialize(unsettled.groupBy("doc_id", "weight", "group").agg(F.min("family").alias("family")), folder)
     large = members.groupBy("group").agg((F.sum("weight") >= BLOCK_WEIGHT).alias("united")).where("united")
     members = look_up(members, store(large, folder), "group", "left").fillna(False, "united")
     family = F.struct("united", F.when(F.col("united"), F.col("group")).otherwise(F.col("family")).alias("id"))
@@ -175,10 +178,8 @@ def _to_all_partner_blocks(sets: DataFrame, unsettled: DataFrame, folder: str) -
     present = present.select("bucket", "family", "parts").distinct()
     meetings = present.drop("parts").join(present.toDF("bucket", "other_family", "other_parts"), "bucket")
     partners = store(meetings.where("family != other_family OR NOT family.united").drop("bucket").distinct(), folder)
-    return (
-        look_up(sets.join(blocks.join_side, "doc_id"), partners, "family")
-        .withColumn("other_part", _parts_between(F.lit(0).cast("long"), F.col("other_parts") - 1))
-    )
+    visits = look_up(sets.join(blocks.join_side, "doc_id"), partners, "family")
+    return visits.withColumn("other_part", _parts_between(F.lit(0).cast("long"), F.col("other_parts") - 1))
 
 
 def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
