@@ -9,10 +9,12 @@ itself or against one other. It returns only the links that unite groups. There
    verified against itself and the next of its anchor. That takes linear work, and unites any crowd of
    near copies.
 2. Buckets that still hold several groups are settled exactly: their members are blocked anew, and all
-   blocks that meet in such a bucket are verified, except blocks of one and the same group.
+   blocks that meet in such a bucket are verified, unless they are of one group, or their documents have
+   too many shingles of their own to reach the threshold. That bound clears, in linear work, the crowds
+   that merely share a passage.
 
-Nothing is capped. Only a crowd whose members share buckets, yet stay below the threshold, costs
-quadratic work in the second pass, and that is spread over tiles.
+Nothing is capped. Only a crowd that stays just below the threshold, with hardly any shingles of its own,
+costs quadratic work in the second pass, and that is spread over tiles.
 """
 
 from dataclasses import dataclass
@@ -27,6 +29,7 @@ from xxhash import xxh3_128_digest
 from gaugeworks.llm import superminhash
 from gaugeworks.llm.batches import map_column, texts_of, utf8_values
 from gaugeworks.llm.components import connected_components
+from gaugeworks.llm.own_shingles import count_own_shingles
 from gaugeworks.llm.relations import Stored, look_up, one_per_id, store, without_ids
 from gaugeworks.llm.verification import join_similar
 from gaugeworks.storage.scratch import materialize, temporary_folder
@@ -35,6 +38,9 @@ from gaugeworks.storage.scratch import materialize, temporary_folder
 BLOCK_WEIGHT = 1_000_000
 DOCUMENT_WEIGHT = 1_000
 
+# The distance that two linked documents may lie apart is measured in this many steps.
+_STEPS = 4
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -53,6 +59,10 @@ class Similarity:
         if not (0 < self.threshold <= 1 and 0 < self.miss_probability < 1 and min(self.words, self.band_slots) > 0):
             raise ValueError(f"invalid settings: {self}")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(1_000_000)
+
     @property
     def bands(self) -> int:
         return superminhash.bands_needed(self.threshold, self.band_slots, self.miss_probability)
@@ -109,7 +119,6 @@ def _shingle_sets(docs: DataFrame, candidates: Stored, similarity: Similarity, f
 
 def _verified(shipments: DataFrame, similarity: Similarity) -> DataFrame:
     """Links between the groups of documents that were sent to meet block (`other_family`, `other_part`)."""
-    threshold = Fraction(similarity.threshold).limit_denominator(1_000_000)
 
     def verify(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("side")
@@ -118,7 +127,7 @@ def _verified(shipments: DataFrame, similarity: Similarity) -> DataFrame:
             [np.frombuffer(shingles, np.uint64) for shingles in tile["shingles"].to_pylist()],
             tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1),
             tile["group"].to_numpy(),
-            threshold,
+            similarity.exact_threshold,
             int((sides < 0).sum()) if sides.any() else None,
         )
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["doc_id", "component_id"])
@@ -166,18 +175,40 @@ def _unsettled(buckets: DataFrame, blocks: Stored, groups: Stored, folder: str)
     return store(look_up(entries.select("bucket", "doc_id", "weight", "group"), mixed, "bucket"), folder)
 
 
-def _to_all_partner_blocks(sets: DataFrame, unsettled: DataFrame, folder: str) -> DataFrame:
+def _within_reach(sets: DataFrame, members: Stored, similarity: Similarity) -> DataFrame:
+    """The members that may be linked to another, each with the `steps` that its own shingles put it away from all.
+
+    With r for a document's own shingles divided by its shared ones, a pair's similarity is at most
+    1 / (1 + r + r'). So the steps of a linked pair add up to less than _STEPS.
+    """
+    total = members.rows.agg(F.sum("weight")).first()[0]
+    counts = count_own_shingles(sets.join(members.select("doc_id").join_side, "doc_id", "left_semi"), total)
+    needed, whole = similarity.exact_threshold.as_integer_ratio()
+    own = F.coalesce("own", F.lit(0))
+    allowance = (F.col("weight") - DOCUMENT_WEIGHT - own) * (whole - needed)
+    steps = sum((own * needed * _STEPS > allowance * step).cast("int") for step in range(1, _STEPS + 1))
+    return members.rows.join(counts, "doc_id", "left").withColumn("steps", steps).where(F.col("steps") < _STEPS)
+
+
+def _to_all_partner_blocks(sets: DataFrame, unsettled: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
     """A group that fills a block becomes a family of its own, whose blocks need not meet one another."""
-    members = materialize(unsettled.groupBy("doc_id", "weight", "group").agg(F.min("family").alias("family")), folder)
+    members = store(unsettled.groupBy("doc_id", "weight", "group").agg(F.min("family").alias("family")), folder)
+    members = materialize(_within_reach(sets, members, similarity), folder)
     large = members.groupBy("group").agg((F.sum("weight") >= BLOCK_WEIGHT).alias("united")).where("united")
     members = look_up(members, store(large, folder), "group", "left").fillna(False, "united")
-    family = F.struct("united", F.when(F.col("united"), F.col("group")).otherwise(F.col("family")).alias("id"))
-    blocks = _blocks(members.select("doc_id", "weight", "group", family.alias("family")), folder)
+    family_id = F.when(F.col("united"), F.col("group")).otherwise(F.col("family")).alias("id")
+    family = F.struct("united", family_id, "steps").alias("family")
+    blocks = _blocks(members.select("doc_id", "weight", "group", family), folder)
 
     present = unsettled.select("bucket", "doc_id").join(blocks.join_side, "doc_id")
     present = present.select("bucket", "family", "parts").distinct()
-    meetings = present.drop("parts").join(present.toDF("bucket", "other_family", "other_parts"), "bucket")
-    partners = store(meetings.where("family != other_family OR NOT family.united").drop("bucket").distinct(), folder)
+    meetings = (
+        present.drop("parts")
+        .join(present.toDF("bucket", "other_family", "other_parts"), "bucket")
+        .where("NOT (family.united AND other_family.united AND family.id = other_family.id)")
+        .where(F.col("family.steps") + F.col("other_family.steps") < _STEPS)
+    )
+    partners = store(meetings.drop("bucket").distinct(), folder)
     visits = look_up(sets.join(blocks.join_side, "doc_id"), partners, "family")
     return visits.withColumn("other_part", _parts_between(F.lit(0).cast("long"), F.col("other_parts") - 1))
 
@@ -197,7 +228,8 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
         groups = connected_components(_verified(_to_neighbouring_blocks(sets, blocks), similarity), folder)
         links, unsettled = groups.rows, _unsettled(buckets, blocks, groups, folder)
         if unsettled.count:
-            links = links.unionByName(_verified(_to_all_partner_blocks(sets, unsettled.rows, folder), similarity))
+            shipments = _to_all_partner_blocks(sets, unsettled.rows, similarity, folder)
+            links = links.unionByName(_verified(shipments, similarity))
         groups = connected_components(links).select(F.col("doc_id").alias("class_id"), "component_id")
     component = F.coalesce("component_id", "class_id")
     return look_up(classes.drop("bands"), groups, "class_id", "left").select(

@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from gaugeworks.llm import near_dedup, queries, superminhash
+from gaugeworks.llm import near_dedup, own_shingles, queries, superminhash
 from gaugeworks.llm.near_dedup import Similarity, drop_near_copies, find_near_copies
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, made_up_words, with_ids
@@ -68,6 +68,23 @@ def test_crowds_and_chains_over_many_blocks_match_brute_force(spark, monkeypatch
     assert_rows(find_near_copies(documents(spark, texts), Similarity(0.85)), expected)
 
 
+def test_a_crowd_that_only_shares_a_passage_is_cleared_without_tiles(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_WEIGHT", 12_000)
+    monkeypatch.setattr(own_shingles, "_AT_ONCE", 5_000)
+    verified, shipped = near_dedup._verified, []
+
+    def watch(shipments, similarity):
+        shipped.append(shipments.select("doc_id").distinct().count())
+        return verified(shipments, similarity)
+
+    monkeypatch.setattr(near_dedup, "_verified", watch)
+    passage = made_up_words(random.Random(1), 100)
+    texts = [" ".join([*passage, *(f"own{number}x{word}" for word in range(20))]) for number in range(300)]
+    texts += [text + " more" for text in texts[:5]]
+    assert_rows(find_near_copies(documents(spark, texts), Similarity(0.85)), brute_force(enumerate(texts), 85))
+    assert shipped[0] > 290 and 0 < shipped[1] <= 10
+
+
 def test_odd_texts_and_pairs_at_the_threshold(spark):
     def counting(letter, shingles):
         return " ".join(f"{letter}{number}" for number in range(shingles + 4))
