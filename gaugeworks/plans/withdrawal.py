@@ -47,9 +47,9 @@ def withdraw_date(pipeline: Pipeline, day: date, adopted: DataFrame | None = Non
     """
     warehouse = pipeline.warehouse
     warehouse.recover()
-    sent = warehouse.raw_readings([day]).select(*READING_KEY)
-    raw_rows = sent.count()
-    event_dates = distinct_dates(sent.dropna().selectExpr("date(event_timestamp) AS event_date"), "event_date")
+    raw_rows = warehouse.raw_readings([day]).count()
+    sent = materialize(valid_rows(warehouse.raw_readings([day]), warehouse.master.read(), pipeline.gate).select(_KEY))
+    event_dates = distinct_dates(sent.selectExpr("date(event_timestamp) AS event_date"), "event_date")
 
     def stored() -> DataFrame:
         return warehouse.silver.read(event_dates).join(sent, _KEY, "left_semi").select(*_VERSION)

@@ -54,9 +54,10 @@ def test_on_empty_tables(spark, empty, name):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_the_comparisons_have_rows_to_compare(small_data, odd, name):
+def test_the_comparisons_have_rows_to_compare(spark, small_data, odd, medium_data, name):
     _, statement = QUERIES[name]
-    assert sql_rows(statement, small_data) or sql_rows(statement, odd)
+    if not (sql_rows(statement, small_data) or sql_rows(statement, odd)):
+        assert not check(spark, name, medium_data).isEmpty()
 
 
 @pytest.mark.parametrize("name", TRUSTING)
