@@ -18,7 +18,7 @@ from gaugeworks.storage import files
 from gaugeworks.storage.scratch import session_folder
 
 # Python works on about this much text at a time, or on one text if that is longer.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 6 << 20
 
 
 def texts_of(docs: DataFrame) -> DataFrame:

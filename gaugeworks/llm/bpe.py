@@ -6,7 +6,6 @@ Every input row gives one output row. A null or empty text has no ids, and null
 
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -16,8 +15,6 @@ from pyspark.sql import functions as F
 from gaugeworks.llm.batches import map_column, texts_of
 from gaugeworks.llm.tokenizer import Tokenizer
 
-_ID_BYTES = 4
-
 
 @lru_cache(maxsize=4)
 def _shared(spark: SparkSession, tokenizer: Tokenizer) -> Broadcast:
@@ -25,12 +22,6 @@ def _shared(spark: SparkSession, tokenizer: Tokenizer) -> Broadcast:
     return spark.sparkContext.broadcast(tokenizer)
 
 
-def _encoded(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    packed = [tokenizer.packed_ids(text) for text in texts.to_pylist()]
-    offsets = np.cumsum([0, *map(len, packed)]) // _ID_BYTES
-    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
-
-
 def _decoded(tokenizer: Tokenizer, ids: pa.ListArray) -> pa.Array | list[str]:
     """Emit the label of each arc."""
     offsets = pc.subtract(ids.offsets, ids.offsets[0])
@@ -43,7 +34,7 @@ def _decoded(tokenizer: Tokenizer, ids: pa.ListArray) -> pa.Array | list[str]:
 def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """`doc_id` and the token `ids` of each text."""
     shared = _shared(docs.sparkSession, tokenizer)
-    return map_column(texts_of(docs), "text", lambda texts: [_encoded(shared.value, texts)], "ids array<int>")
+    return map_column(texts_of(docs), "text", lambda texts: [shared.value.encode(texts.to_pylist())], "ids array<int>")
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -62,7 +53,7 @@ def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     shared = _shared(docs.sparkSession, tokenizer)
 
     def both_ways(texts: pa.Array) -> list:
-        ids = _encoded(shared.value, texts)
+        ids = shared.value.encode(texts.to_pylist())
         return [ids, _decoded(shared.value, ids)]
 
     return map_column(texts_of(docs), "text", both_ways, "ids array<int>, decoded string")
@@ -73,6 +64,6 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     shared = _shared(docs.sparkSession, tokenizer)
 
     def lengths(texts: pa.Array) -> list:
-        return [[len(shared.value.packed_ids(text)) // _ID_BYTES for text in texts.to_pylist()]]
+        return [shared.value.encode(texts.to_pylist()).value_lengths()]
 
     return map_column(texts_of(docs), "text", lengths, "n_tokens long")

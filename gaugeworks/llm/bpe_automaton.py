@@ -18,6 +18,8 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+
 START = 0
 NONE = -1
 
@@ -26,8 +28,9 @@ NONE = -1
 class TokenAutomaton:
     """`target`, `column`, `length` and `shorter` are indexed by token; `gaps` by state.
 
-    `shorter` is the longest token that is a proper prefix of a token. The trie over base symbols finds the
-    longest label that matches at a place: `branches` leads from node to node, and `longest` names that label.
+    `shorter` is the longest token that is a proper prefix of a token. A trie over base symbols finds the longest
+    label that matches at a place. Its `branches` are sorted keys of a node and a symbol, and each has the
+    node that it leads to in `children`, and the longest label up to there in `longest`.
     """
 
     target: list[int]
@@ -35,37 +38,50 @@ class TokenAutomaton:
     gaps: dict[int, array]
     length: list[int]
     shorter: list[int]
-    branches: dict[int, int]
-    longest: list[int]
+    branches: np.ndarray
+    children: np.ndarray
+    longest: np.ndarray
 
     def step(self, state: int, token: int) -> int:
         """The state that the arc labelled `token` leads to, or NONE if `state` lacks that arc."""
         return NONE if bisect_right(self.gaps[state], self.column[token]) & 1 else self.target[token]
 
-    def path(self, symbols: Sequence[int]) -> list[int]:
-        """The labels of the one path that spells a word.
+    def _longest_labels(self, symbols: np.ndarray, offsets: np.ndarray) -> list[int]:
+        """The longest label that begins at each place and stays within its word. All places walk the trie at once."""
+        labels, ends = np.full(len(symbols), NONE), np.repeat(offsets[1:], np.diff(offsets))
+        places, nodes, depth = np.arange(len(symbols)), np.zeros(len(symbols), np.int64), 0
+        while len(places):
+            keys = nodes * len(self.target) + symbols[places + depth]
+            found = np.minimum(np.searchsorted(self.branches, keys), len(self.branches) - 1)
+            matched = self.branches[found] == keys
+            places, found, depth = places[matched], found[matched], depth + 1
+            labels[places] = self.longest[found]
+            inside = places + depth < ends[places]
+            places, nodes = places[inside], self.children[found[inside]]
+        return labels.tolist()
+
+    def paths(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[list[int], list[int]]:
+        """For words that lie end to end between `offsets`: the labels of their paths, and the offsets of those.
 
         Longer labels are tried first, and dead ends are backed out of. Each prefix has only one path too,
-        so no place is reached twice and the time is linear in the word's length.
+        so no place is reached twice and the time is linear in a word's length.
         """
         target, column, gaps, length, shorter = self.target, self.column, self.gaps, self.length, self.shorter
-        branch, longest, width, end = self.branches.get, self.longest, len(self.target), len(symbols)
-        labels, place, row = [], 0, gaps[START]
-        while place < end:
-            node, ahead = 0, place
-            while ahead < end and (child := branch(node * width + symbols[ahead])):
-                node = child
-                ahead += 1
-            token = longest[node]
-            while bisect_right(row, column[token]) & 1:
-                while (token := shorter[token]) == NONE:
-                    token = labels.pop()
-                    place -= length[token]
-                    row = gaps[target[labels[-1]] if labels else START]
-            labels.append(token)
-            place += length[token]
-            row = gaps[target[token]]
-        return labels
+        longest, labels, ends, place = self._longest_labels(symbols, offsets), [], [0], 0
+        for end in offsets[1:].tolist():
+            row = gaps[START]
+            while place < end:
+                token = longest[place]
+                while row and bisect_right(row, column[token]) & 1:
+                    while (token := shorter[token]) == NONE:
+                        token = labels.pop()
+                        place -= length[token]
+                        row = gaps[target[labels[-1]] if len(labels) > ends[-1] else START]
+                labels.append(token)
+                place += length[token]
+                row = gaps[target[token]]
+            ends.append(len(labels))
+        return labels, ends
 
 
 class _Gadgets:
@@ -143,4 +159,6 @@ def compile_merges(symbols: Iterable[int], merges: Sequence[tuple[int, int, int]
             if node == len(longest):
                 longest.append(longest[parent])
         length[token], shorter[token], longest[node] = len(spelling), longest[node], token
-    return TokenAutomaton(gadgets.target, *gadgets.table(), length, shorter, branches, longest)
+    keys, children = map(np.array, zip(*sorted(branches.items()), strict=True))
+    trie = keys, children, np.array(longest)[children]
+    return TokenAutomaton(gadgets.target, *gadgets.table(), length, shorter, *trie)

@@ -3,19 +3,24 @@
 import json
 import os
 import unicodedata
-from array import array
-from collections.abc import Callable
-from functools import lru_cache, partial
+from collections.abc import Callable, Iterable
+from functools import lru_cache, partial, reduce
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 from gaugeworks.llm.bpe_automaton import compile_merges
 
 WORD_BPE = "word_bpe_49k.json"
 
-# Each Python worker remembers the ids of this many words, and then starts anew.
-REMEMBERED_WORDS = 690_000
+# Each Python worker remembers the ids of about this many bytes of words: the first that it meets.
+REMEMBERED_BYTES = 6_000_000
+
+# The usual pattern of tokenizers that mark word ends. No word spans a space, and a run of letters is one word.
+_SPACED_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 # The format's own word pattern, for a ByteLevel step with `use_regex`.
 _BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -76,6 +81,17 @@ def _check_supported(spec: dict) -> None:
         raise ValueError(f"only plain byte-level BPE is supported; options in use: {used}")
 
 
+def _joined(ids: pa.ListArray, offsets: pa.Array | list[int]) -> pa.ListArray:
+    """Concatenate the lists of ids between `offsets`."""
+    return pa.ListArray.from_arrays(ids.offsets.take(offsets), ids.values)
+
+
+def _once_each(pieces: pa.ListArray, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """The ids of each list of pieces, for which every distinct piece is encoded once."""
+    coded = pieces.flatten().dictionary_encode()
+    return _joined(encode(coded.dictionary).take(coded.indices), pieces.offsets)
+
+
 class Tokenizer:
     """Encodes like the `tokenizers` library without added special tokens, truncation or padding.
 
@@ -107,38 +123,48 @@ class Tokenizer:
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         merges = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs]
         self.automaton = compile_merges({*inner, *final}, merges, len(labels))
-        self._known = _WordIds(self.automaton.path, inner, final)
-
-    def packed_ids(self, text: str) -> bytes:
-        """The token ids of a text, as 32-bit integers in the machine's byte order."""
-        packed = []
-        for index, part in enumerate(self._special_names.split(text)):
-            if index % 2:
-                packed.append(array("i", [self.special[part]]).tobytes())
-                continue
-            for normalize in self._normalizers:
-                part = normalize(part)
-            packed.extend(map(self._known.__getitem__, self._words.findall(part, concurrent=False)))
-        return b"".join(packed)
-
-
-class _WordIds(dict):
-    """The packed ids of words, which the automaton finds when a word is first asked for."""
-
-    def __init__(self, path: Callable[[list[int]], list[int]], inner: list[int], final: list[int]):
-        super().__init__()
-        self._path, self._inner, self._final = path, inner, final
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        data, inner = word.encode(), self._inner
-        symbols = [inner[byte] for byte in data]
-        symbols[-1] = self._final[data[-1]]
-        packed = array("i", self._path(symbols)).tobytes()
-        if len(data) <= 48:
-            self[word] = packed
-        return packed
+        self._inner, self._final = np.array(inner), np.array(final)
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+
+    def encode(self, texts: Iterable[str]) -> pa.ListArray:
+        """The token ids of each text."""
+        passages, order, offsets = [], [], [0]
+        special = {name: number for number, name in enumerate(self.special)}
+        for text in texts:
+            for index, part in enumerate(self._special_names.split(text)):
+                order.append(special[part] if index % 2 else len(special) + len(passages))
+                if index % 2 == 0:
+                    passages.append(reduce(lambda passage, normalize: normalize(passage), self._normalizers, part))
+            offsets.append(len(order))
+        passages = pa.array(passages, pa.string())
+        if self._words.pattern == _SPACED_WORDS:
+            ids = _once_each(pc.split_pattern(passages, " "), self._split_and_encode)
+        else:
+            ids = self._split_and_encode(passages)
+        ids = pa.concat_arrays([pa.array([[token] for token in self.special.values()], ids.type), ids])
+        return _joined(ids.take(pa.array(order, pa.int64())), offsets)
+
+    def _split_and_encode(self, passages: pa.Array) -> pa.ListArray:
+        spaced, split = self._words.pattern == _SPACED_WORDS, partial(self._words.findall, concurrent=False)
+        words = [(text,) if spaced and text.isalpha() else split(text) for text in passages.to_numpy(False).tolist()]
+        return _once_each(pa.array(words, pa.list_(pa.string())), self._encode_words)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        places = pc.index_in(words, self._known_words)
+        new = words.filter(places.is_null())
+        ids = pa.concat_arrays([self._known_ids, self._paths(new)])
+        places = pc.replace_with_mask(places, places.is_null(), np.arange(len(self._known_ids), len(ids), dtype="i"))
+        if self._known_words.nbytes < REMEMBERED_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
+        return ids.take(places)
+
+    def _paths(self, words: pa.Array) -> pa.ListArray:
+        offsets = np.cumulative_sum(pc.binary_length(words).to_numpy(), include_initial=True)
+        data = np.frombuffer(words.buffers()[2] or b"", np.uint8, offsets[-1])
+        symbols, last = self._inner[data], offsets[1:] - 1
+        symbols[last] = self._final[data[last]]
+        labels, ends = self.automaton.paths(symbols, offsets)
+        return pa.ListArray.from_arrays(np.array(ends, np.int32), np.array(labels, np.int32))
 
 
 @lru_cache(maxsize=4)
