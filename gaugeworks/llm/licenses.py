@@ -1,13 +1,14 @@
 """Find license notices with an exact set-similarity join between text blocks and templates.
 
-A block matches a template if it contains at least a given share of the template's distinct words. Words are
-ordered by their frequency in the corpus, rarest first. Three filters then discard most pairs, and never a
-matching one (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008):
+A text's tokens are its pairs of adjacent words, so that scattered common words make no notice. A block matches
+a template if it contains at least a given share of the template's distinct tokens. Tokens are ordered by their
+frequency in the corpus, rarest first. Three filters then discard most pairs, and never a matching one (Xiao
+et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008):
 
-- Prefix: a match lacks at most `size - needed` of the template's words, so it has one of the first
+- Prefix: a match lacks at most `size - needed` of the template's tokens, so it has one of the first
   `size - needed + 1`. Only these are indexed.
-- Length: the block must have at least `needed` template words.
-- Position: after the first shared word, both must have enough words left.
+- Length: the block must have at least `needed` template tokens.
+- Position: from the first shared token on, both must have enough tokens left.
 
 Blocks are windows that overlap by half, so every passage of up to `stride` words lies whole in one of them,
 however its lines are broken. Texts are read once and never shuffled. Only the templates are broadcast.
@@ -18,6 +19,7 @@ import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.text import ascii_lower
 from gaugeworks.llm.batches import texts_of
 from gaugeworks.llm.license_templates import NAMES, TEMPLATES, Template
-from gaugeworks.llm.relations import elements, literal_table
+from gaugeworks.llm.relations import literal_table
 from gaugeworks.storage.scratch import materialize
 
 # In lower-cased text: digits, letters and everything beyond ASCII.
@@ -36,16 +38,20 @@ def words_of(text: str) -> list[str]:
     return re.findall(WORD, text.encode().lower().decode())
 
 
+def tokens_of(text: str) -> set[str]:
+    return set(map(" ".join, pairwise(words_of(text))))
+
+
 @dataclass(frozen=True)
 class Catalogue:
-    """The templates, and the share of a template's distinct words that a block must contain."""
+    """The templates, and the share of a template's distinct tokens that a block must contain."""
 
     templates: Sequence[Template] = TEMPLATES
     threshold: float = 0.85
 
     def __post_init__(self):
-        if not (0 < self.threshold <= 1 and self.templates and all(words_of(text) for _, text in self.templates)):
-            raise ValueError("a catalogue needs templates with words, and a threshold above 0 and up to 1")
+        if not (0 < self.threshold <= 1 and self.templates and all(self.token_sets)):
+            raise ValueError("a catalogue needs templates of two words or more, and a threshold above 0 and up to 1")
 
     @property
     def stride(self) -> int:
@@ -53,11 +59,11 @@ class Catalogue:
         return max(len(words_of(text)) for _, text in self.templates) * 5 // 4
 
     @property
-    def word_sets(self) -> list[set[str]]:
-        return [set(words_of(text)) for _, text in self.templates]
+    def token_sets(self) -> list[set[str]]:
+        return [tokens_of(text) for _, text in self.templates]
 
-    def needed(self, words: Collection[str]) -> int:
-        return math.ceil(Fraction(self.threshold).limit_denominator(1_000_000) * len(words))
+    def needed(self, tokens: Collection[str]) -> int:
+        return math.ceil(Fraction(self.threshold).limit_denominator(1_000_000) * len(tokens))
 
 
 def _mentions(words: Column, name: Template) -> Column:
@@ -78,14 +84,17 @@ def _mentions(words: Column, name: Template) -> Column:
 
 
 def _outlines(docs: DataFrame, catalogue: Catalogue, names: Sequence[Template]) -> DataFrame:
-    """The one pass over the texts. It keeps of each stride only the words that occur in some template."""
+    """The one pass over the texts. It keeps of each stride only the tokens that occur in some template."""
     words, stride = F.col("words"), catalogue.stride
-    vocabulary = sorted(set().union(*catalogue.word_sets))
+    vocabulary = sorted(set().union(*catalogue.token_sets))
+    openers = sorted({token.partition(" ")[0] for token in vocabulary})
 
-    def known_words(start: Column) -> Column:
-        return F.array_distinct(F.filter(elements(words, start, start + stride), lambda word: word.isin(vocabulary)))
+    def known_tokens(start: Column) -> Column:
+        places = F.filter(F.sequence(start, start + stride - 1), lambda place: F.get(words, place).isin(openers))
+        tokens = F.transform(places, lambda place: F.concat(F.get(words, place), F.lit(" "), F.get(words, place + 1)))
+        return F.array_distinct(F.filter(tokens, lambda token: token.isin(vocabulary)))
 
-    strides = F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)), F.lit(stride)), known_words)
+    strides = F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)), F.lit(stride)), known_tokens)
     mentions = F.flatten(F.array(*(_mentions(words, name) for name in names), F.array()))
     split = texts_of(docs).select("doc_id", F.regexp_extract_all(ascii_lower("text"), F.lit(WORD), 0).alias("words"))
     return materialize(
@@ -100,32 +109,32 @@ def _outlines(docs: DataFrame, catalogue: Catalogue, names: Sequence[Template])
 
 
 def _rarest_first(outlines: DataFrame, catalogue: Catalogue) -> list[str]:
-    """The templates' words by the number of strides in the corpus that have them."""
+    """The templates' tokens by the number of strides in the corpus that have them."""
     counts = dict(outlines.select(F.explode(F.flatten("strides"))).groupBy("col").count().collect())
-    return sorted(set().union(*catalogue.word_sets), key=lambda word: (counts.get(word, 0), word))
+    return sorted(set().union(*catalogue.token_sets), key=lambda token: (counts.get(token, 0), token))
 
 
 def _prefix_entries(catalogue: Catalogue, order: Sequence[str]) -> list[tuple]:
-    rank_of = {word: rank for rank, word in enumerate(order)}
+    rank_of = {token: rank for rank, token in enumerate(order)}
     entries = []
-    for number, (template, words) in enumerate(zip(catalogue.templates, catalogue.word_sets, strict=True)):
-        ranks, needed = sorted(rank_of[word] for word in words), catalogue.needed(words)
+    for number, (template, tokens) in enumerate(zip(catalogue.templates, catalogue.token_sets, strict=True)):
+        ranks, needed = sorted(rank_of[token] for token in tokens), catalogue.needed(tokens)
         entries += [(rank, number, template.label, needed, ranks) for rank in ranks[: len(ranks) - needed + 1]]
     return entries
 
 
 def _ranked_blocks(spark: SparkSession, outlines: DataFrame, order: Sequence[str], indexed: list[str]) -> DataFrame:
-    """The blocks that have an indexed word, each with the ascending `ranks` of its words."""
+    """The blocks that have an indexed token, each with the ascending `ranks` of its tokens."""
     strides = F.col("strides")
     blocks = F.transform(
         F.sequence(F.lit(0), F.greatest(F.size(strides) - 2, F.lit(0))),
         lambda first: F.concat(F.get(strides, first), F.coalesce(F.get(strides, first + 1), F.array())),
     )
     return (
-        outlines.select("row", "doc_id", "n_words", F.posexplode(blocks).alias("block", "words"))
-        .where(F.exists("words", lambda word: word.isin(indexed)))
-        .withColumn("word", F.explode("words"))
-        .join(F.broadcast(literal_table(spark, list(enumerate(order)), "rank int, word string")), "word")
+        outlines.select("row", "doc_id", "n_words", F.posexplode(blocks).alias("block", "tokens"))
+        .where(F.exists("tokens", lambda token: token.isin(indexed)))
+        .withColumn("token", F.explode("tokens"))
+        .join(F.broadcast(literal_table(spark, list(enumerate(order)), "rank int, token string")), "token")
         .groupBy("row", "doc_id", "n_words", "block")
         .agg(F.sort_array(F.collect_set("rank")).alias("ranks"))
     )
@@ -137,8 +146,8 @@ def _matches(outlines: DataFrame, catalogue: Catalogue) -> DataFrame:
     entries = _prefix_entries(catalogue, order)
     index = literal_table(spark, entries, "rank int, template int, label string, needed int, wanted array<int>")
     blocks = _ranked_blocks(spark, outlines, order, sorted({order[entry[0]] for entry in entries}))
-    long_enough = F.size("ranks") >= min(map(catalogue.needed, catalogue.word_sets))
-    # A template always has enough words left after one in its prefix, so only the block's place is tested.
+    long_enough = F.size("ranks") >= min(map(catalogue.needed, catalogue.token_sets))
+    # A template always has enough tokens left after one in its prefix, so only the block's place is tested.
     enough_left = F.size("ranks") - F.col("place") >= F.col("needed")
     shared = F.array_intersect("ranks", "wanted")
     start = F.col("block").cast("long") * catalogue.stride
@@ -151,7 +160,7 @@ def _matches(outlines: DataFrame, catalogue: Catalogue) -> DataFrame:
             "row",
             "doc_id",
             start.alias("start_word"),
-            F.least(start + 2 * catalogue.stride, "n_words").alias("end_word"),
+            F.least(start + 2 * catalogue.stride + 1, "n_words").alias("end_word"),
             "template",
             "label",
             (F.size(shared) / F.size("wanted")).alias("containment"),

@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import pairwise
 
 import pytest
 
@@ -19,16 +20,16 @@ def split(text):
 @pytest.mark.parametrize("percent", [50, 80, 100])
 def test_the_filters_lose_no_match(spark, percent):
     draw = random.Random(percent)
-    vocabulary, weights = [f"w{number}" for number in range(25)], range(25, 0, -1)
-    templates = [Template(f"t{size}", " ".join(draw.choices(vocabulary, weights, k=size))) for size in (1, 3, 5, 8, 10)]
+    vocabulary, weights = [f"w{number}" for number in range(6)], range(6, 0, -1)
+    templates = [Template(f"t{size}", " ".join(draw.choices(vocabulary, weights, k=size))) for size in (2, 3, 5, 8, 10)]
     texts = [" ".join(draw.choices(vocabulary, weights, k=length)) for length in range(80)]
     catalogue, expected = Catalogue(templates, percent / 100), []
     for doc_id, words in enumerate(map(split, texts)):
         for start in range(0, max(len(words) - catalogue.stride, 1), catalogue.stride):
-            block = words[start : start + 2 * catalogue.stride]
+            block = words[start : start + 2 * catalogue.stride + 1]
             for number, (label, text) in enumerate(templates):
-                wanted = set(split(text))
-                if 100 * (shared := len(wanted.intersection(block))) >= percent * len(wanted):
+                wanted = set(pairwise(split(text)))
+                if 100 * (shared := len(wanted.intersection(pairwise(block)))) >= percent * len(wanted):
                     expected.append((doc_id, start, start + len(block), number, label, shared / len(wanted)))
     assert len(expected) > 50
     assert_rows(find_notices(documents(spark, texts), catalogue), expected)
@@ -47,6 +48,11 @@ def test_notices_are_found_anywhere_and_however_they_are_wrapped(spark):
     assert (labels[len(texts)], labels[len(texts) + 1]) == (["mit"], [])
 
 
+def test_stray_words_near_a_notice_add_no_label(spark):
+    texts = ["Tee mit Milch. Licensed under the Apache License, Version 2.0.", "Licensed under CC BY-NC 4.0. nd sa"]
+    assert by_id(scan_licenses(documents(spark, texts)), "notice_labels") == {0: ["apache"], 1: ["cc-by-nc"]}
+
+
 def test_odd_rows(spark):
     rows = [*enumerate(ODD_TEXTS), *[(None, "All rights reserved"), (20, "All rights reserved")] * 2]
     scanned = scan_licenses(with_ids(spark, rows))
