@@ -9,18 +9,18 @@ sees one number per shard.
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.llm.batches import texts_of
-from gaugeworks.llm.relations import Stored, count_below, look_up, one_per_id, store, with_offsets
+from gaugeworks.llm.relations import Stored, count_below, literal_array, look_up, one_per_id, store, with_offsets
 from gaugeworks.operators.frames import union_all
 from gaugeworks.storage.scratch import materialize, temporary_folder
 
 # What a stored document takes besides its text.
 RECORD_OVERHEAD = 16
 
-# The requests between two shards are admitted in this many hashed lots, so that no task sorts them all.
+# A shard's requests are admitted in this many hashed lots, so that no task sorts them all.
 _QUOTA_LOTS = 256
 
 
@@ -29,6 +29,10 @@ def _loads(placed: DataFrame, shards: int) -> list[int]:
     return [sizes.get(shard, 0) for shard in range(shards)]
 
 
+def _of_shard(amounts: Sequence[int], shard: str) -> Column:
+    return F.get(literal_array(amounts, "long"), F.col(shard))
+
+
 def _pour(rows: DataFrame, amount: int, loads: Sequence[int]) -> DataFrame:
     """Assign rows that lie end to end, `amount` bytes in all, so that they raise the emptiest shards to one level."""
     level = min((amount + held) / count for count, held in enumerate(accumulate(sorted(loads)), 1))
@@ -51,7 +55,7 @@ def _requests(edges: DataFrame, placed: Stored, room: Sequence[int], spare: Sequ
     neighbours = placed.select(F.col("doc_id").alias("other_id"), F.col("shard").alias("target"))
     votes = look_up(edges, neighbours, "other_id").groupBy("doc_id", "target").count().join(placed.join_side, "doc_id")
     at_home = F.col("target") == F.col("shard")
-    fits = F.col("size") <= F.least(F.get(F.lit(room), "target"), F.get(F.lit(spare), "shard"))
+    fits = F.col("size") <= F.least(_of_shard(room, "target"), _of_shard(spare, "shard"))
     choice = F.struct("count", F.xxhash64("doc_id", "target").alias("draw"), "target")
     return (
         votes.groupBy("doc_id", "size", "shard")
@@ -80,18 +84,15 @@ def _unopposed(requests: Stored, edges: DataFrame) -> DataFrame:
 
 def _admitted(requests: DataFrame, room: Sequence[int], spare: Sequence[int], seed: int, folder: str) -> DataFrame:
     """The requests that fit their target's `room` and their shard's `spare` bytes, greater gains first."""
-    lot = F.struct(
-        (-F.floor(F.log2("gain"))).alias("urgency"),
-        F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(_QUOTA_LOTS)).alias("draw"),
-        "shard",
-        "target",
-    )
-    requests = materialize(requests.select("doc_id", "size", "target", lot.alias("lot")), folder)
-    lots = requests.groupBy("lot").agg(F.sum("size").alias("size"))
-    for side, quota in (("lot.target", room), ("lot.shard", spare)):
-        used = F.sum("size").over(Window.partitionBy(side).orderBy("lot"))
-        lots = lots.withColumn("used", used).where(F.col("used") <= F.get(F.lit(quota), F.col(side)))
-    return look_up(requests, store(lots.select("lot"), folder), "lot").select("doc_id", "target")
+    draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(_QUOTA_LOTS))
+    priority = (draw - _QUOTA_LOTS * F.floor(F.log2("gain"))).alias("priority")
+    for side, quota in (("target", room), ("shard", spare)):
+        requests = materialize(requests.withColumn("lot", F.struct(side, priority)), folder)
+        used = F.sum("size").over(Window.partitionBy(f"lot.{side}").orderBy("lot.priority"))
+        lots = requests.groupBy("lot").agg(F.sum("size").alias("size")).withColumn("used", used)
+        within = lots.where(F.col("used") <= _of_shard(quota, f"lot.{side}"))
+        requests = look_up(requests, store(within.select("lot"), folder), "lot")
+    return requests.select("doc_id", "target")
 
 
 def _propagate(
@@ -109,9 +110,7 @@ def _propagate(
     return placed.rows
 
 
-def assign_shards(
-    nodes: DataFrame, links: DataFrame, shards: int, slack: float = 0.02, rounds: int = 4
-) -> DataFrame:
+def assign_shards(nodes: DataFrame, links: DataFrame, shards: int, slack: float = 0.02, rounds: int = 4) -> DataFrame:
     """Give (`doc_id`, `size`) rows a `shard` and a gapless `slot` in it, cutting few (`doc_id`, `other_id`) links.
 
     Shards differ from their mean size by at most the share `slack` plus one document, so a group that is
