@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.llm.batches import texts_of
-from gaugeworks.llm.relations import elements, one_per_id
+from gaugeworks.llm.relations import one_per_id
 
 _PARAGRAPH = r"[^\n]+\n*|\n+"
 
@@ -28,6 +28,14 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _elements(array: Column, start: Column, end: Column) -> Column:
+    """The elements from `start` up to `end`, counted from 0.
+
+    Within a lambda, Spark's `slice` copies the whole array, which makes cutting a long one up quadratic.
+    """
+    return F.transform(F.sequence(start, end - 1), lambda index: F.get(array, index))
+
+
 def _leaf(paragraph: Column) -> Column:
     return F.struct(_node("paragraph", paragraph).alias("hash"), paragraph.endswith("\n\n").alias("before_blank"))
 
@@ -39,7 +47,7 @@ def _sections(leaves: Column) -> Column:
         return count.isin(F.lit(0), F.size(leaves)) | leaf["before_blank"] | by_content
 
     def section(start: Column, end: Column) -> Column:
-        hashes = elements(leaves, start, end)["hash"]
+        hashes = _elements(leaves, start, end)["hash"]
         return F.struct(
             _node("section", F.array_join(hashes, "")).alias("hash"), start.alias("start"), hashes.alias("paragraphs")
         )

@@ -88,14 +88,6 @@ def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Da
     return spark.range(1, numPartitions=1).select(F.inline(literal_array(records, fields.simpleString())))
 
 
-def elements(array: Column, start: Column, end: Column) -> Column:
-    """The elements from `start` up to `end`, counted from 0, and nulls beyond the array's end.
-
-    Within a lambda, Spark's `slice` copies the whole array, which makes cutting a long one up quadratic.
-    """
-    return F.transform(F.sequence(start, end - 1), lambda index: F.get(array, index))
-
-
 def count_below(bounds: Sequence[int], value: Column) -> Column:
     """How many of the ascending `bounds` are less than `value`, by binary search."""
     table = literal_array(bounds, "long")

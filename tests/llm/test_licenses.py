@@ -42,7 +42,7 @@ def test_notices_are_found_anywhere_and_however_they_are_wrapped(spark):
         for _, text in TEMPLATES
     ]
     reworded = TEMPLATES[1].text.replace("person", "party").replace("hereby ", "")
-    clean = "The license of the driver was under review in the public library, with all files in general use."
+    clean = "The license of the pilot was under study in the public library, with all files in general use."
     labels = by_id(scan_licenses(documents(spark, [*texts, reworded, clean])), "notice_labels")
     assert all(label in labels[number] for number, (label, _) in enumerate(TEMPLATES))
     assert (labels[len(texts)], labels[len(texts) + 1]) == (["mit"], [])
