@@ -1,6 +1,7 @@
 """Folder lookups through Hadoop's file system, so that any URI that Spark can read works here too."""
 
 from collections.abc import Iterator
+from functools import cache, reduce
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -14,9 +15,15 @@ class File(NamedTuple):
     modified_millis: int
 
 
+@cache
+def _java(spark: SparkSession, name: str):
+    """A class or static method of the JVM. Finding it takes a call for each part of its name."""
+    return reduce(getattr, name.split("."), spark._jvm)
+
+
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the fully qualified Hadoop path."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = _java(spark, "org.apache.hadoop.fs.Path")(path)
     file_system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
     return file_system, file_system.makeQualified(hadoop_path)
 
@@ -46,8 +53,8 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
 
 def _paths_of(spark: SparkSession, entries) -> list[str]:
     """The paths of a Java array of entries, fetched in one call instead of several per entry."""
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
-    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil.stat2Paths")(entries)
+    joined = _java(spark, "scala.Predef.genericWrapArray")(paths).mkString("\0")
     return joined.split("\0") if joined else []
 
 
@@ -75,7 +82,7 @@ def walk(spark: SparkSession, folder: str) -> Iterator[File]:
 def move_into(spark: SparkSession, folder: str, target: str) -> None:
     """Move everything in `folder` into `target`, merging subfolders. Can be repeated after it broke off."""
     file_system, source = resolve(spark, folder)
-    child_of = spark._jvm.org.apache.hadoop.fs.Path
+    child_of = _java(spark, "org.apache.hadoop.fs.Path")
     waiting = [(source, resolve(spark, target)[1])]
     while waiting:
         source, destination = waiting.pop()

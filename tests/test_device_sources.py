@@ -57,6 +57,12 @@ def test_an_export_is_read_whatever_its_name(spark, site):
     assert_rows(CsvExports(spark, {day(1): f"{site.root}/_devices 04:00.csv"}).read().select("device_id"), [("A",)])
 
 
+def test_an_empty_file_or_folder_is_an_export_without_rows(spark, site):
+    site.put("empty.csv")
+    for name in ("empty.csv", "telemetry"):
+        assert CsvExports(spark, {day(1): f"{site.root}/{name}"}).read().isEmpty()
+
+
 def test_exports_that_the_master_has_moved_past_can_be_left_out(spark):
     exports = CsvExports(spark, {day(number): "unread" for number in (1, 8, 15)})
     assert [len(exports.since(first).paths) for first in (None, day(8), day(99))] == [3, 2, 1]
