@@ -6,8 +6,8 @@ Instead, candidates are put in blocks of bounded weight, and a task verifies one
 itself or against one other. It returns only the links that unite groups. There are two passes:
 
 1. Candidates gather around their *anchor*, the smallest id that they share a bucket with. Each block is
-   verified against itself and the next of its anchor. That takes linear work, and unites any crowd of
-   near copies.
+   verified against itself and the next of its anchor. That takes linear work, and unites any crowd
+   whose members resemble one another.
 2. Buckets that still hold several groups are settled exactly: their members are blocked anew, and all
    blocks that meet in such a bucket are verified, unless they are of one group, or their documents have
    too many shingles of their own to reach the threshold. That bound clears, in linear work, the crowds

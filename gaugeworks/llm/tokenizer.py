@@ -4,7 +4,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Callable, Iterable
-from functools import lru_cache, partial, reduce
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -127,14 +127,16 @@ class Tokenizer:
         self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: Iterable[str]) -> pa.ListArray:
-        """The token ids of each text."""
+        """The token ids of each text, which is a row of passages with special tokens between them."""
         passages, order, offsets = [], [], [0]
         special = {name: number for number, name in enumerate(self.special)}
         for text in texts:
             for index, part in enumerate(self._special_names.split(text)):
-                order.append(special[part] if index % 2 else len(special) + len(passages))
-                if index % 2 == 0:
-                    passages.append(reduce(lambda passage, normalize: normalize(passage), self._normalizers, part))
+                if index % 2:
+                    order.append(special[part])
+                else:
+                    order.append(len(special) + len(passages))
+                    passages.append(self._normalized(part))
             offsets.append(len(order))
         passages = pa.array(passages, pa.string())
         if self._words.pattern == _SPACED_WORDS:
@@ -144,12 +146,18 @@ class Tokenizer:
         ids = pa.concat_arrays([pa.array([[token] for token in self.special.values()], ids.type), ids])
         return _joined(ids.take(pa.array(order, pa.int64())), offsets)
 
+    def _normalized(self, text: str) -> str:
+        for normalize in self._normalizers:
+            text = normalize(text)
+        return text
+
     def _split_and_encode(self, passages: pa.Array) -> pa.ListArray:
         spaced, split = self._words.pattern == _SPACED_WORDS, partial(self._words.findall, concurrent=False)
         words = [(text,) if spaced and text.isalpha() else split(text) for text in passages.to_numpy(False).tolist()]
         return _once_each(pa.array(words, pa.list_(pa.string())), self._encode_words)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Take the ids of remembered words, and run the automaton on the others."""
         places = pc.index_in(words, self._known_words)
         new = words.filter(places.is_null())
         ids = pa.concat_arrays([self._known_ids, self._paths(new)])

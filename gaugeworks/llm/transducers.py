@@ -101,7 +101,7 @@ def _plain_forms() -> tuple[dict[str, str], re.Pattern]:
         elif category[0] != "C" and len(plain := unicodedata.normalize("NFKC", character)) == 1 and plain.isascii():
             forms[character] = plain
     # Beyond the basic plane one range is far faster to search for than a list.
-    basic = "".join(character for character in forms if character <= "￿")
+    basic = "".join(character for character in forms if character <= "\uffff")
     return forms, re.compile(f"[{basic}\U00010000-\U0010ffff]")
 
 

@@ -17,7 +17,7 @@ ODD_TEXTS = [
     " \n\t ",
     "Word",
     "word",
-    "Éa ΟΔΟΣ İ ß é \x00 \x1c \x85   😀 漢字",
+    "Éa ΟΔΟΣ İ ß e\u0301 \x00 \x1c \x85 \xa0 😀 漢字",
     "line one\r\nline two\n\n\nline three\n",
     "a" * 30_000,
     " ".join(f"w{number}" for number in range(40_000)),

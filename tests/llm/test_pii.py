@@ -36,7 +36,7 @@ def plain_spans(text):
     return sorted(spans, key=lambda span: span[1])
 
 
-BITS = [*"a_@.+- ()0", "b.c", "x@y.z", "25.", "256", "4111 1111 ", "+1 555 ", " [at] ", " dot ", " one", "​", "５"]
+BITS = [*"a_@.+- ()0", "b.c", "x@y.z", "25.", "256", "4111 1111 ", "+1 555 ", " [at] ", " dot ", " one", "\u200b", "５"]
 
 
 @settings(max_examples=1500, deadline=None)
@@ -54,7 +54,7 @@ def test_undisguised_spans_are_those_of_the_plain_patterns(text):
         ("email", "jo(AT)example[.]org"),
         ("email", "jo dot doe at mail dot example dot org"),
         ("email", "jo @ example.org"),
-        ("email", "jо＠ex​аmple．org"),
+        ("email", "jо＠ex\u200bаmple．org"),
         ("email", "ｊo {аt} example DOT org"),
         ("ip", "192[.]0[.]2[.]7"),
         ("ip", "192 dot 0 dot 2 dot 7"),
@@ -65,7 +65,7 @@ def test_undisguised_spans_are_those_of_the_plain_patterns(text):
     ],
 )
 def test_a_disguise_is_found_at_its_place_in_the_source(kind, disguise):
-    before = "😀 two three­ (at) x; write to: "
+    before = "😀 two three\xad (at) x; write to: "
     assert pii.find_spans(f"{before}{disguise}; thanks") == [(kind, len(before), len(before + disguise), True)]
     assert pii.redacted(f"{before}{disguise}; thanks") == f"{before}[{kind.upper()}]; thanks"
 
