@@ -18,7 +18,9 @@ from gaugeworks.storage import files
 from gaugeworks.storage.scratch import session_folder
 
 # Python works on about this much text at a time, or on one text if that is longer.
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 4 << 20
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -26,8 +28,15 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and unless the session has chosen a size, have Spark send batches that fit in a slice."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES * 3 // 4)
+    _ship_library(spark)
+
+
 @cache
-def ship_library(spark: SparkSession) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Send this package to the executors, so that it need not be installed on them."""
     package = Path(__file__).parents[1]
     if not package.is_dir():
@@ -55,7 +64,7 @@ def stretches(sizes: Sequence[int], limit: int) -> Iterator[slice]:
 
 def map_column(rows: DataFrame, column: str, compute: Callable[[pa.Array], Sequence], schema: str) -> DataFrame:
     """Replace a text or array column by the columns of `schema`, which `compute` derives from slices of it."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     carried = [field for field in rows.schema if field.name != column]
     derived = StructType.fromDDL(schema)
     result = StructType([*carried, *derived])
@@ -68,6 +77,9 @@ def map_column(rows: DataFrame, column: str, compute: Callable[[pa.Array], Seque
                 part = batch[stretch]
                 values = [pa.array(values, kind) for values, kind in zip(compute(part[column]), types, strict=True)]
                 yield pa.record_batch([*(part[field.name] for field in carried), *values], names=result.names)
+                # Workers outlive their tasks, and both allocators would keep the most that they ever needed.
+                pa.default_memory_pool().release_unused()
+                pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(apply, result)
 

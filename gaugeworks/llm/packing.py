@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.llm import bpe
-from gaugeworks.llm.batches import ship_library
+from gaugeworks.llm.batches import prepare_workers
 from gaugeworks.llm.relations import one_per_id
 from gaugeworks.llm.tokenizer import Tokenizer
 from gaugeworks.storage.scratch import materialize
@@ -94,7 +94,7 @@ def pack(lengths: DataFrame, sizes: SequenceSizes = SequenceSizes(), pool_pieces
     0 tokens and no sequence. Null and repeated ids are settled by `one_per_id`. Equal lengths go by id, so
     the result does not depend on partitioning.
     """
-    ship_library(lengths.sparkSession)
+    prepare_workers(lengths.sparkSession)
     longest = max(sizes.capacities)
     total = F.greatest(F.col("n_tokens").cast("long"), F.lit(0)).alias("total")
     lengths = one_per_id(materialize(lengths.select(F.col("doc_id").cast("long"), total)), prefer="total")

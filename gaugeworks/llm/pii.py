@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.llm.batches import map_column, ship_library, texts_of
+from gaugeworks.llm.batches import map_column, prepare_workers, texts_of
 from gaugeworks.llm.transducers import Deobfuscated
 
 KINDS = ("email", "ip", "card", "phone")
@@ -104,7 +104,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 def redact(docs: DataFrame) -> DataFrame:
     """Every row with all its columns, and its `text` redacted. A null text stays null."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("string")
     def redact_texts(texts: pa.Array) -> pa.Array:

@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeworks.llm.batches import map_column, ship_library, texts_of
+from gaugeworks.llm.batches import map_column, prepare_workers, texts_of
 from gaugeworks.llm.toxic_terms import Hit, Lexicon, features
 
 # The weights of FEATURES before any label is seen: one plain use of a term tips the score, or two misspelled
@@ -36,7 +36,7 @@ class ToxicityModel:
 @lru_cache(maxsize=4)
 def _shared(spark: SparkSession, model: ToxicityModel) -> Broadcast:
     """One broadcast per model, so that workers keep its automaton from task to task."""
-    ship_library(spark)
+    prepare_workers(spark)
     return spark.sparkContext.broadcast(model)
 
 

@@ -24,6 +24,9 @@ from gaugeworks.storage.scratch import materialize, temporary_folder
 # A stem is counted under its letters and this mark, which no word ends in.
 _STEM = "-"
 
+# A task hands its counts on whenever it has this many.
+_CUES_AT_ONCE = 200_000
+
 # Evidence is a log-likelihood ratio. This much admits a term that explains otherwise unexplained documents.
 _NEEDED_EVIDENCE = math.log(100)
 
@@ -66,7 +69,7 @@ def _cue_counts(sample: DataFrame) -> DataFrame:
         for batch in batches:
             for text, label in zip(batch["text"], batch["toxic"].to_pylist(), strict=True):
                 counts[label].update(_cues(text.as_py()))
-                if len(counts[label]) > 300_000:
+                if len(counts[label]) > _CUES_AT_ONCE:
                     yield from flush()
         yield from flush()
 
