@@ -23,6 +23,9 @@ RECORD_OVERHEAD = 16
 # A shard's requests are admitted in this many hashed lots, so that no task sorts them all.
 _QUOTA_LOTS = 256
 
+# Propagation ends early after a round that moves no more than this share of the linked documents.
+_SETTLED_SHARE = 0.005
+
 
 def _loads(placed: DataFrame, shards: int) -> list[int]:
     sizes = dict(placed.groupBy("shard").sum("size").collect())
@@ -82,17 +85,15 @@ def _unopposed(requests: Stored, edges: DataFrame) -> DataFrame:
     return requests.rows.join(waiting.select("doc_id").distinct(), "doc_id", "left_anti")
 
 
-def _admitted(requests: DataFrame, room: Sequence[int], spare: Sequence[int], seed: int, folder: str) -> DataFrame:
-    """The requests that fit their target's `room` and their shard's `spare` bytes, greater gains first."""
+def _admitted(requests: DataFrame, side: str, quota: Sequence[int], seed: int, folder: str) -> Stored:
+    """The requests that fit the `quota` of their "target", or of their own "shard", greater gains first."""
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(_QUOTA_LOTS))
     priority = (draw - _QUOTA_LOTS * F.floor(F.log2("gain"))).alias("priority")
-    for side, quota in (("target", room), ("shard", spare)):
-        requests = materialize(requests.withColumn("lot", F.struct(side, priority)), folder)
-        used = F.sum("size").over(Window.partitionBy(f"lot.{side}").orderBy("lot.priority"))
-        lots = requests.groupBy("lot").agg(F.sum("size").alias("size")).withColumn("used", used)
-        within = lots.where(F.col("used") <= _of_shard(quota, f"lot.{side}"))
-        requests = look_up(requests, store(within.select("lot"), folder), "lot")
-    return requests.select("doc_id", "target")
+    requests = requests.withColumn("lot", F.struct(side, priority))
+    used = F.sum("size").over(Window.partitionBy(f"lot.{side}").orderBy("lot.priority"))
+    lots = requests.groupBy("lot").agg(F.sum("size").alias("size")).withColumn("used", used)
+    within = lots.where(F.col("used") <= _of_shard(quota, f"lot.{side}"))
+    return store(look_up(requests, store(within.select("lot"), folder), "lot"), folder)
 
 
 def _propagate(
@@ -104,9 +105,13 @@ def _propagate(
         requests = store(_requests(edges, placed, room, spare), folder)
         if not requests.count:
             break
-        moves = store(_admitted(_unopposed(requests, edges), room, spare, number, folder), folder)
-        moved = placed.rows.join(moves.join_side, "doc_id", "left")
+        moves = _admitted(materialize(_unopposed(requests, edges), folder), "target", room, number, folder)
+        if least > 0:
+            moves = _admitted(moves.rows, "shard", spare, number, folder)
+        moved = placed.rows.join(moves.select("doc_id", "target").join_side, "doc_id", "left")
         placed = store(moved.select("doc_id", "size", F.coalesce("target", "shard").alias("shard")), folder)
+        if moves.count <= _SETTLED_SHARE * placed.count:
+            break
     return placed.rows
 
 
