@@ -137,6 +137,8 @@ class Table:
 
         Dates in `clear` are emptied if they do not occur. Passing the `sizes`, where known, saves counting them.
         """
+        if self._unpublished():
+            self.recover()
         rows = self._conformed(rows)
         sizes = self._sizes(rows) if sizes is None else sizes
         if sizes:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.plans import gold
 from gaugeworks.plans.pipeline import Pipeline
-from gaugeworks.storage import files
+from gaugeworks.storage import files, staging
 from gaugeworks.storage.layout import spread_dates
 from gaugeworks.storage.scratch import session_folder, temporary_folder
 from gaugeworks.storage.table import Table
@@ -128,6 +128,20 @@ def test_a_merge_that_dies_while_moving_files_is_finished_and_leaves_no_copy(spa
     assert not list(Path(filled.root).glob("silver/_pending/*/*"))
 
 
+def test_what_a_killed_process_staged_is_published_once_and_before_any_replacement(spark, filled, monkeypatch):
+    def die(self, staged):
+        staging._made_in_this_run.remove(staged.folder)
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "_move_in", die)
+        filled.silver.upsert(table(spark, "silver_readings", [reading("A", value=2), reading("D", at=NEXT_DAY)]))
+    restarted = Warehouse.sandbox(spark, filled.root)
+    restarted.silver.replace_dates(table(spark, "silver_readings", [reading("E")]))
+    restarted.recover()
+    assert_rows(values(restarted), [("C", 1), ("D", 1), ("E", 1)])
+
+
 def test_an_upsert_rewrites_only_the_event_dates_it_touches(spark, filled):
     untouched = local(filled.silver.location) / f"event_date={day(2)}"
     before = set(untouched.iterdir())
