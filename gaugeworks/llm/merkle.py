@@ -1,15 +1,16 @@
-"""Document fingerprints as Merkle trees: paragraphs are the leaves, sections the branches.
+"""Document fingerprints as Merkle trees: a root over sections, sections over paragraphs, and those over sentences.
 
-A paragraph is a line with the line feeds that follow it, so the leaves spell the text exactly, and two roots
-are equal only if the texts are. A section ends at a blank line, and also after any paragraph whose hash ends
-in 0 or 1. Content thus decides the boundaries, and an inserted paragraph disturbs only its own section.
+A paragraph is a line with the line feeds that follow it. A section ends at a blank line, and also after any
+paragraph whose hash ends in 0 or 1. Content thus decides the boundaries, and an inserted paragraph disturbs
+only its own section. The sentences let a text of few, long paragraphs stay like its edited self. They spell
+the text exactly, so two roots are equal only if the texts are.
 
 Trees are column expressions that take time in proportion to the text. A null text has the empty text's tree.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.llm.batches import texts_of
@@ -17,6 +18,9 @@ from gaugeworks.llm.relations import one_per_id
 
 _PARAGRAPH = r"[^\n]+\n*|\n+"
 
+# No stop within its first 32 characters ends a sentence, so a run of tiny ones cannot blow the tree up.
+_SENTENCE = r"(?s).{1,32}+.*?(?:[.!?]\s+|[。！？]\s*|\z)"
+
 
 def _node(level: str, content: Column) -> Column:
     """The level is hashed too, so that no text can pass for a list of hashes."""
@@ -36,45 +40,59 @@ def _elements(array: Column, start: Column, end: Column) -> Column:
     return F.transform(F.sequence(start, end - 1), lambda index: F.get(array, index))
 
 
-def _leaf(paragraph: Column) -> Column:
-    return F.struct(_node("paragraph", paragraph).alias("hash"), paragraph.endswith("\n\n").alias("before_blank"))
+def _paragraph(text: Column) -> Column:
+    def above(sentences: Column) -> Column:
+        return F.struct(
+            _node("paragraph", F.array_join(sentences, "")).alias("hash"),
+            text.endswith("\n\n").alias("before_blank"),
+            sentences.alias("sentences"),
+        )
 
+    sentences = F.regexp_extract_all(text, F.lit(_SENTENCE), 0)
+    return _once(F.transform(sentences, lambda sentence: _node("sentence", sentence)), above)
 
-def _sections(leaves: Column) -> Column:
+
+def _sections(paragraphs: Column) -> Column:
     def ends_section(count: Column) -> Column:
-        leaf = F.get(leaves, count - 1)
-        by_content = F.right(leaf["hash"], F.lit(1)).isin("0", "1")
-        return count.isin(F.lit(0), F.size(leaves)) | leaf["before_blank"] | by_content
+        last = F.get(paragraphs, count - 1)
+        by_content = F.right(last["hash"], F.lit(1)).isin("0", "1")
+        return count.isin(F.lit(0), F.size(paragraphs)) | last["before_blank"] | by_content
 
     def section(start: Column, end: Column) -> Column:
-        hashes = _elements(leaves, start, end)["hash"]
-        return F.struct(
-            _node("section", F.array_join(hashes, "")).alias("hash"), start.alias("start"), hashes.alias("paragraphs")
-        )
+        def above(members: Column) -> Column:
+            digest = _node("section", F.array_join(members["hash"], ""))
+            return F.struct(digest.alias("hash"), start.alias("start"), members.alias("paragraphs"))
+
+        return _once(_elements(paragraphs, start, end), above)
 
     def between(ends: Column) -> Column:
         return F.transform(F.slice(ends, 2, F.size(ends)), lambda end, index: section(F.get(ends, index), end))
 
-    return _once(F.filter(F.sequence(F.lit(0), F.size(leaves)), ends_section), between)
+    return _once(F.filter(F.sequence(F.lit(0), F.size(paragraphs)), ends_section), between)
 
 
 def merkle_tree(text: Column) -> Column:
-    """The `root` hash and the `sections`, each with its `hash`, `start` paragraph and its `paragraphs`' hashes."""
+    """The `root` hash and the `sections`, each with its `hash`, `start` paragraph and `paragraphs`.
+
+    A paragraph has its `hash`, whether it stands `before_blank` lines, and the hashes of its `sentences`.
+    """
 
     def rooted(sections: Column) -> Column:
         return F.struct(_node("document", F.array_join(sections["hash"], "")).alias("root"), sections.alias("sections"))
 
     paragraphs = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_PARAGRAPH), 0)
-    return _once(_once(F.transform(paragraphs, _leaf), _sections), rooted)
+    return _once(_once(F.transform(paragraphs, _paragraph), _sections), rooted)
 
 
 def _hashes(tree: Column) -> Column:
     sections = tree["sections"]
-    return F.array_distinct(F.concat(F.array(tree["root"]), sections["hash"], F.flatten(sections["paragraphs"])))
+    paragraphs = F.flatten(sections["paragraphs"])
+    levels = F.array(tree["root"]), sections["hash"], paragraphs["hash"], F.flatten(paragraphs["sentences"])
+    return F.array_distinct(F.concat(*levels))
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """The Dice coefficient of two trees' distinct nodes: 1 for equal texts alone, 0 without a shared paragraph."""
+    """The Dice coefficient of two trees' distinct nodes: 1 for equal texts alone, 0 without a shared sentence."""
     ours, theirs = _hashes(tree), _hashes(other)
     return 2 * F.size(F.array_intersect(ours, theirs)) / (F.size(ours) + F.size(theirs))
 
@@ -84,26 +102,37 @@ def fingerprint(docs: DataFrame) -> DataFrame:
     return texts_of(docs).select("doc_id", merkle_tree(F.col("text")).alias("tree"))
 
 
-def _one_sided(nodes: DataFrame) -> DataFrame:
-    """The nodes whose hash the other version of their document lacks."""
-    sides = nodes.groupBy("doc_id", "hash").agg((F.min("change") == F.max("change")).alias("alone"))
-    return nodes.join(sides.where("alone"), ["doc_id", "hash"], "left_semi")
+def _unmatched(nodes: DataFrame, *place: str) -> DataFrame:
+    """The nodes for which the other version of their document has no equal one left, taken in order of `place`."""
+    equal = Window.partitionBy("doc_id", "hash")
+    added = F.col("change") == "added"
+    matched = F.least(F.count_if(added).over(equal), F.count_if(~added).over(equal))
+    occurrence = F.row_number().over(Window.partitionBy("doc_id", "hash", "change").orderBy(*place))
+    return nodes.withColumn("surplus", occurrence > matched).where("surplus")
 
 
-def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
+def locate_edits(before: DataFrame, after: DataFrame, by_sentence: bool = False) -> DataFrame:
     """Compare two results of `fingerprint`: `doc_id`, `change` ("removed" or "added"), `section`, `paragraph`.
 
-    Only documents whose roots differ are opened, and of those only the sections that differ. Places count
-    from 0, in the version that has the paragraph. A paragraph that only moved changes the root but is not
-    listed. A document that one side lacks is listed whole. Null and repeated ids are settled by `one_per_id`.
+    Only documents whose roots differ are opened, and of those only the sections that differ. `by_sentence` opens
+    the differing paragraphs too, and gives a row per `sentence`. Places count from 0, in the version that has the
+    text: paragraphs within the document, and sentences within their paragraph. Where equal ones differ in number,
+    the last are listed. What only moved changes the root but is not listed. A document that one side lacks is
+    listed whole. Null and repeated ids are settled by `one_per_id`.
     """
     removed, added = (
         one_per_id(trees.select("doc_id", F.col("tree").alias(name)), prefer=name)
         for trees, name in ((before, "removed"), (after, "added"))
     )
     changed = removed.join(added, "doc_id", "full").where("NOT removed.root <=> added.root")
-    versions = changed.unpivot("doc_id", ["removed", "added"], "change", "tree")
+    # All levels are compared within this one partitioning.
+    versions = changed.unpivot("doc_id", ["removed", "added"], "change", "tree").repartition("doc_id")
     sections = versions.select("doc_id", "change", F.posexplode("tree.sections").alias("section", "node"))
-    branches = _one_sided(sections.select("doc_id", "change", "section", "node.*"))
-    leaves = branches.select("doc_id", "change", "section", "start", F.posexplode("paragraphs").alias("place", "hash"))
-    return _one_sided(leaves).selectExpr("doc_id", "change", "section", "start + place AS paragraph")
+    place = ["doc_id", "change", "section"]
+    sections = _unmatched(sections.select(*place, "node.*"), "section")
+    paragraphs = sections.select(*place, "start", F.posexplode("paragraphs").alias("offset", "node"))
+    paragraphs = _unmatched(paragraphs.selectExpr(*place, "start + offset AS paragraph", "node.*"), "paragraph")
+    if not by_sentence:
+        return paragraphs.select(*place, "paragraph")
+    sentences = paragraphs.select(*place, "paragraph", F.posexplode("sentences").alias("sentence", "hash"))
+    return _unmatched(sentences, "paragraph", "sentence").select(*place, "paragraph", "sentence")

@@ -7,6 +7,15 @@ from tests.compare import assert_rows, plan_of
 from tests.llm.corpus import ODD_TEXTS, documents, runs_python, with_ids
 
 LINES = [f"Paragraph {number}.\n" for number in range(200)]
+SENTENCES = [f"This is sentence {number} of a single long paragraph. " for number in range(30)]
+
+
+def sentences_of(paragraph):
+    while paragraph:
+        stop = re.compile(r"[.!?]\s+|[。！？]\s*", re.ASCII).search(paragraph, 32)
+        end = stop.end() if stop else len(paragraph)
+        yield paragraph[:end]
+        paragraph = paragraph[end:]
 
 
 def root_of(text):
@@ -15,14 +24,16 @@ def root_of(text):
 
     sections = [[]]
     for paragraph in re.findall(r"[^\n]+\n*|\n+", text or ""):
-        sections[-1].append(leaf := node("paragraph", paragraph))
-        if paragraph.endswith("\n\n") or leaf[-1] in "01":
+        leaves = (node("sentence", sentence) for sentence in sentences_of(paragraph))
+        sections[-1].append(branch := node("paragraph", "".join(leaves)))
+        if paragraph.endswith("\n\n") or branch[-1] in "01":
             sections.append([])
     return node("document", "".join(node("section", "".join(section)) for section in sections if section))
 
 
 def test_roots_match_a_plain_computation_and_tell_texts_apart(spark):
     texts = [*ODD_TEXTS, "\na", "a\n", "a\nb\n", "b\na\n", "".join(LINES), "x\n" * 50_000]
+    texts += ["".join(SENTENCES), ". " * 50_000, "😀" * 20 + ". " + "漢字。" * 40, "😀a" * 100_000]
     rows = [*enumerate(texts), (3, "Word"), (None, "Word")]
     trees = merkle.fingerprint(with_ids(spark, rows))
     assert_rows(trees.select("doc_id", "tree.root"), [(doc_id, root_of(text)) for doc_id, text in rows])
@@ -40,6 +51,29 @@ def test_differing_branches_locate_the_edits(spark):
     assert_rows(edits.drop("section"), expected)
 
 
+def edits_between(spark, before, after, **options):
+    trees = (merkle.fingerprint(documents(spark, texts)) for texts in (before, after))
+    return merkle.locate_edits(*trees, **options).drop("section")
+
+
+def test_one_more_copy_of_a_paragraph_or_section_is_an_edit(spark):
+    edits = edits_between(spark, ["a\nb\n", "a\n\n" * 3], ["a\nb\nb\n", "a\n\n" * 2])
+    assert_rows(edits, [(0, "added", 2), (1, "removed", 2)])
+
+
+def test_an_edit_is_followed_down_to_its_sentence(spark):
+    edited = [*SENTENCES[:7], "A new sentence takes the place of two old ones. ", *SENTENCES[9:]]
+    edits = edits_between(spark, ["Title\n" + "".join(SENTENCES)], ["Title\n" + "".join(edited)], by_sentence=True)
+    assert_rows(edits, [(0, "removed", 1, 7), (0, "removed", 1, 8), (0, "added", 1, 7)])
+
+
+def test_a_single_paragraph_stays_like_its_edited_self(spark):
+    row = (1, "".join(SENTENCES), "".join(SENTENCES[:20]) + "Another end.", "Another text.")
+    versions = local_frame(spark, [row], "doc_id long, text string, edited_text string, next_text string")
+    compared = queries.compare_versions(versions).first()
+    assert (compared.near_edited, compared.near_next) == (2 * 20 / (33 + 24), 0)
+
+
 def test_likeness_falls_with_the_size_of_an_edit(spark):
     text = "".join(LINES)
     others = [text, "New.\n" + text, "".join(LINES[:100]), "Unrelated.", None]
