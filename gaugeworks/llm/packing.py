@@ -127,19 +127,36 @@ def assemble(placements: DataFrame, encoded: DataFrame, end_id: int) -> DataFram
     """Build the sequences that `pack_documents` planned, from `encoded` rows of `doc_id` and `ids`.
 
     Returns `sequence_id`, its `ids`, and the `positions` at which pieces begin, for attention masks.
-    `end_id` ends each document and pads each sequence from `filled` to its capacity.
+    `end_id` ends each document and pads each sequence from `filled` to its capacity. Null `ids` are none, and
+    equal rows count once. Tokens that do not add up to the plan are an error, rather than a sequence of the wrong
+    length; `build_sequences` cannot meet that.
     """
-    tokens = F.array_append("ids", end_id)
+    tokens = F.array_append(F.coalesce("ids", F.array()), end_id)
     pieces = placements.where("sequence_id IS NOT NULL").join(encoded.select("doc_id", tokens.alias("ids")), "doc_id")
     piece = F.struct("position", F.slice("ids", F.col("token_start") + 1, "n_tokens").alias("ids"))
     padding = F.array_repeat(F.lit(end_id), F.expr("int(capacity - filled)"))
+    content = F.flatten("pieces.ids")
+    misfit = F.raise_error("the encoded documents are not those that were packed")
+    content = F.when(F.size(content) == F.col("filled"), content).otherwise(misfit)
     return (
         pieces.groupBy("sequence_id", "capacity", "filled")
-        .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+        .agg(F.array_distinct(F.sort_array(F.collect_list(piece))).alias("pieces"))
         .select(
             "sequence_id",
-            F.concat(F.flatten("pieces.ids"), padding).alias("ids"),
+            F.concat(content, padding).alias("ids"),
             F.col("pieces.position").alias("positions"),
             "filled",
         )
     )
+
+
+def build_sequences(
+    docs: DataFrame, tokenizer: Tokenizer, end_id: int, sizes: SequenceSizes = SequenceSizes()
+) -> DataFrame:
+    """The assembled sequences of `pack_documents`, with each text encoded only once.
+
+    Null and repeated ids are settled by `one_per_id`. An empty table gives no sequence.
+    """
+    encoded = materialize(bpe.encode(one_per_id(docs), tokenizer))
+    lengths = encoded.select("doc_id", (F.size("ids") + 1).alias("n_tokens"))
+    return assemble(pack(lengths, sizes), encoded, end_id)

@@ -1,12 +1,15 @@
 import random
 from collections import defaultdict
 
+import pytest
+from pyspark.errors import SparkRuntimeException
+
 from gaugeworks.llm import bpe
-from gaugeworks.llm.packing import SequenceSizes, assemble, best_fit, pack, pack_documents
+from gaugeworks.llm.packing import SequenceSizes, assemble, best_fit, build_sequences, pack, pack_documents
 from gaugeworks.llm.tokenizer import load_tokenizer
 from gaugeworks.operators.frames import local_frame
 from tests.compare import assert_rows
-from tests.llm.corpus import ODD_TEXTS, by_id, documents
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, with_ids
 
 LENGTHS = "doc_id long, n_tokens long"
 
@@ -59,3 +62,17 @@ def test_odd_documents_can_be_read_back_from_their_sequences(spark):
         assert len(sequence.ids) == piece.capacity and piece.position in sequence.positions
         restored[piece.doc_id] += sequence.ids[piece.position : piece.position + piece.n_tokens]
     assert restored == {doc_id: [*ids, end] for doc_id, ids in by_id(encoded, "ids").items()}
+
+
+def test_repeated_encodings_never_overfill_a_sequence(spark):
+    placed = pack(local_frame(spark, [(1, 3), (2, 1)], LENGTHS), SequenceSizes((5,)))
+    rows, schema = [(1, [7, 8]), (1, [7, 8]), (2, None)], "doc_id long, ids array<int>"
+    assert assemble(placed, local_frame(spark, rows, schema), 0).collect() == [(0, [7, 8, 0, 0, 0], [0, 3], 4)]
+    with pytest.raises(SparkRuntimeException, match="not those that were packed"):
+        assemble(placed, local_frame(spark, [*rows, (1, [9, 9])], schema), 0).collect()
+
+
+def test_sequences_are_built_from_one_text_per_id(spark):
+    docs, tokenizer = with_ids(spark, [(1, "a b c"), (1, "z"), (1, "z"), (None, "y"), (2, None)]), load_tokenizer()
+    (token,) = tokenizer.encode(["z"])[0].as_py()
+    assert build_sequences(docs, tokenizer, -1, SequenceSizes((4,))).collect() == [(0, [token, -1, -1, -1], [0, 2], 3)]
