@@ -7,20 +7,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.stats import mean, sum_if
-from gaugeworks.operators.frames import union_all
+from gaugeworks.operators.devices import flag_orphans
+from gaugeworks.operators.frames import distinct_dates, of_dates, union_all
 from gaugeworks.operators.merge import DELIVERY_ORDER
 from gaugeworks.operators.metrics import by_series_and_day
 from gaugeworks.operators.quality import (
-    BLANK_KEY,
-    DATE_FAILED,
     DEFAULT_GATE,
-    ORPHAN,
-    VALID,
     Gate,
     daily_winners,
-    passing_dates,
+    flag_blanks,
+    usable_rows,
     valid_rows,
-    with_verdict,
     without_blanks,
 )
 from gaugeworks.schema import READING_COLUMNS, READING_KEY
@@ -47,24 +44,41 @@ def reconcile(raw: DataFrame, master: DataFrame, gate: Gate = DEFAULT_GATE) -> D
     A row is held with its failed date, blank, an orphan, repeated later the same day, moved by a later
     date, or kept.
     """
-    verdict, copies = F.col("verdict"), F.col("copies")
-    valid = verdict == VALID
-    # Rejected rows need no key, and without it they collapse before the shuffle.
-    key = [F.when(valid, F.col(name)).alias(name) for name in READING_KEY]
-    readings = (
-        with_verdict(raw, master, passing_dates(raw, gate), gate)
-        .groupBy("logical_date", "verdict", *key)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("moved", F.col("logical_date") < F.max("logical_date").over(Window.partitionBy(*READING_KEY)))
+    copies, blank, passed = F.col("count"), F.col("is_blank"), F.col("passed")
+    # Rejected rows need no key, so they are counted by device, and only those counts meet the master.
+    by_device = flag_blanks(raw, gate).groupBy("logical_date", "device_id", "is_blank").count()
+    checked = materialize(
+        flag_orphans(by_device, master)
+        .groupBy("logical_date")
+        .agg(
+            F.sum(copies).alias("bronze_rows"),
+            sum_if(blank, copies).alias("blank_rows"),
+            sum_if(~blank & F.col("is_orphan"), copies).alias("orphan_rows"),
+        )
+        .withColumn("passed", gate.passes(F.col("blank_rows"), F.col("bronze_rows")))
+    )
+    # The calendar bounds each set, so the copies of a hot reading collapse before the only shuffle of keys.
+    fates = (
+        usable_rows(of_dates(raw, distinct_dates(checked.where(passed))), master, gate)
+        .groupBy(*READING_KEY)
+        .agg(F.collect_set("logical_date").alias("dates"))
+        .select(F.explode("dates").alias("logical_date"), F.array_max("dates").alias("last_date"))
+        .groupBy("logical_date")
+        .agg(F.count("*").alias("readings"), F.count_if(F.expr("logical_date = last_date")).alias("kept_rows"))
     )
-    return readings.groupBy("logical_date").agg(
-        F.sum(copies).alias("bronze_rows"),
-        sum_if(verdict == DATE_FAILED, copies).alias("held_rows"),
-        sum_if(verdict == BLANK_KEY, copies).alias("blank_rows"),
-        sum_if(verdict == ORPHAN, copies).alias("orphan_rows"),
-        sum_if(valid, copies - 1).alias("repeat_rows"),
-        F.count_if(valid & F.col("moved")).alias("moved_rows"),
-        F.count_if(valid & ~F.col("moved")).alias("kept_rows"),
+    classes = {
+        "blank_rows": "blank_rows",
+        "orphan_rows": "orphan_rows",
+        "repeat_rows": "bronze_rows - blank_rows - orphan_rows - readings",
+        "moved_rows": "readings - kept_rows",
+        "kept_rows": "kept_rows",
+    }
+    totals = checked.join(fates, "logical_date", "left").fillna(0)
+    return totals.select(
+        "logical_date",
+        "bronze_rows",
+        F.when(passed, 0).otherwise(F.col("bronze_rows")).alias("held_rows"),
+        *(F.when(passed, F.expr(amount)).otherwise(0).alias(name) for name, amount in classes.items()),
     )
 
 
