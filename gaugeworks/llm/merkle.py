@@ -1,9 +1,11 @@
-"""Document fingerprints as Merkle trees: a root over sections, sections over paragraphs, and those over sentences.
+"""Document fingerprints as Merkle trees: paragraphs are the leaves, sections the branches.
 
-A paragraph is a line with the line feeds that follow it. A section ends at a blank line, and also after any
-paragraph whose hash ends in 0 or 1. Content thus decides the boundaries, and an inserted paragraph disturbs
-only its own section. The sentences let a text of few, long paragraphs stay like its edited self. They spell
-the text exactly, so two roots are equal only if the texts are.
+A paragraph is a line with the line feeds that follow it, so the leaves spell the text exactly, and two roots
+are equal only if the texts are. A section ends at a blank line, and also after any paragraph whose hash ends
+in 0 or 1. Content thus decides the boundaries, and an inserted paragraph disturbs only its own section.
+
+Each leaf also carries a short digest of each of its sentences. These never decide whether texts are equal. They
+narrow an edit down, and let a text of few, long paragraphs stay like its edited self.
 
 Trees are column expressions that take time in proportion to the text. A null text has the empty text's tree.
 """
@@ -18,8 +20,8 @@ from gaugeworks.llm.relations import one_per_id
 
 _PARAGRAPH = r"[^\n]+\n*|\n+"
 
-# No stop within its first 32 characters ends a sentence, so a run of tiny ones cannot blow the tree up.
-_SENTENCE = r"(?s).{1,32}+.*?(?:[.!?]\s+|[。！？]\s*|\z)"
+# A sentence ends at an ASCII stop before white space, but not within 32 characters, which bounds the tree's size.
+_SENTENCE = r"(?s).{1,32}+(?:[^.!?]++|[.!?](?!\s))*+.?\s*"
 
 
 def _node(level: str, content: Column) -> Column:
@@ -41,15 +43,12 @@ def _elements(array: Column, start: Column, end: Column) -> Column:
 
 
 def _paragraph(text: Column) -> Column:
-    def above(sentences: Column) -> Column:
-        return F.struct(
-            _node("paragraph", F.array_join(sentences, "")).alias("hash"),
-            text.endswith("\n\n").alias("before_blank"),
-            sentences.alias("sentences"),
-        )
-
     sentences = F.regexp_extract_all(text, F.lit(_SENTENCE), 0)
-    return _once(F.transform(sentences, lambda sentence: _node("sentence", sentence)), above)
+    return F.struct(
+        _node("paragraph", text).alias("hash"),
+        text.endswith("\n\n").alias("before_blank"),
+        F.transform(sentences, lambda sentence: F.xxhash64(sentence)).alias("sentences"),
+    )
 
 
 def _sections(paragraphs: Column) -> Column:
@@ -74,7 +73,7 @@ def _sections(paragraphs: Column) -> Column:
 def merkle_tree(text: Column) -> Column:
     """The `root` hash and the `sections`, each with its `hash`, `start` paragraph and `paragraphs`.
 
-    A paragraph has its `hash`, whether it stands `before_blank` lines, and the hashes of its `sentences`.
+    A paragraph has its `hash`, whether it stands `before_blank` lines, and the digests of its `sentences`.
     """
 
     def rooted(sections: Column) -> Column:
@@ -84,17 +83,20 @@ def merkle_tree(text: Column) -> Column:
     return _once(_once(F.transform(paragraphs, _paragraph), _sections), rooted)
 
 
-def _hashes(tree: Column) -> Column:
+def _nodes(tree: Column) -> Column:
     sections = tree["sections"]
-    paragraphs = F.flatten(sections["paragraphs"])
-    levels = F.array(tree["root"]), sections["hash"], paragraphs["hash"], F.flatten(paragraphs["sentences"])
-    return F.array_distinct(F.concat(*levels))
+    return F.concat(F.array(tree["root"]), sections["hash"], F.flatten(sections["paragraphs"])["hash"])
+
+
+def _sentences(tree: Column) -> Column:
+    return F.flatten(F.flatten(tree["sections"]["paragraphs"])["sentences"])
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """The Dice coefficient of two trees' distinct nodes: 1 for equal texts alone, 0 without a shared sentence."""
-    ours, theirs = _hashes(tree), _hashes(other)
-    return 2 * F.size(F.array_intersect(ours, theirs)) / (F.size(ours) + F.size(theirs))
+    """The Dice coefficient of distinct nodes and sentences: 1 for equal texts alone, 0 without a shared sentence."""
+    shared = sum(F.size(F.array_intersect(parts(tree), parts(other))) for parts in (_nodes, _sentences))
+    total = sum(F.size(F.array_distinct(parts(side))) for parts in (_nodes, _sentences) for side in (tree, other))
+    return 2 * shared / total
 
 
 def fingerprint(docs: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 import hashlib
 import re
 
+import xxhash
+
 from gaugeworks.llm import merkle, queries
 from gaugeworks.operators.frames import local_frame
 from tests.compare import assert_rows, plan_of
@@ -12,7 +14,7 @@ SENTENCES = [f"This is sentence {number} of a single long paragraph. " for numbe
 
 def sentences_of(paragraph):
     while paragraph:
-        stop = re.compile(r"[.!?]\s+|[。！？]\s*", re.ASCII).search(paragraph, 32)
+        stop = re.compile(r"[.!?]\s+", re.ASCII).search(paragraph, 32)
         end = stop.end() if stop else len(paragraph)
         yield paragraph[:end]
         paragraph = paragraph[end:]
@@ -24,9 +26,8 @@ def root_of(text):
 
     sections = [[]]
     for paragraph in re.findall(r"[^\n]+\n*|\n+", text or ""):
-        leaves = (node("sentence", sentence) for sentence in sentences_of(paragraph))
-        sections[-1].append(branch := node("paragraph", "".join(leaves)))
-        if paragraph.endswith("\n\n") or branch[-1] in "01":
+        sections[-1].append(leaf := node("paragraph", paragraph))
+        if paragraph.endswith("\n\n") or leaf[-1] in "01":
             sections.append([])
     return node("document", "".join(node("section", "".join(section)) for section in sections if section))
 
@@ -42,6 +43,13 @@ def test_roots_match_a_plain_computation_and_tell_texts_apart(spark):
     assert merkle.fingerprint(documents(spark, [])).isEmpty()
 
 
+def test_leaves_hold_the_digests_of_all_their_sentences(spark):
+    texts = ["".join(SENTENCES), ". " * 5_000, "a.b" * 50_000, "😀" * 20 + ". " + "漢字。" * 40, "x" * 40 + "?! y.\n"]
+    for doc_id, tree in merkle.fingerprint(documents(spark, texts)).collect():
+        expected = [xxhash.xxh64_intdigest(sentence.encode(), 42) for sentence in sentences_of(texts[doc_id])]
+        assert [digest % 2**64 for digest in tree.sections[0].paragraphs[0].sentences] == expected
+
+
 def test_differing_branches_locate_the_edits(spark):
     edited = ["New.\n", *LINES[:120], "Changed.\n", *LINES[121:]]
     before = with_ids(spark, [(1, "".join(LINES)), (2, "same"), (2, "same"), (3, "gone"), (4, None)])
