@@ -11,6 +11,7 @@ from gaugeworks.operators.devices import latest_states
 from gaugeworks.operators.frames import of_dates
 from gaugeworks.operators.merge import DELIVERY_ORDER, keep_last
 from gaugeworks.operators.quality import Gate, quality_counts, usable_rows
+from gaugeworks.operators.tasks import per_key
 from gaugeworks.plans.run_log import Results, StepResult
 from gaugeworks.schema import READING_COLUMNS, READING_KEY
 from gaugeworks.storage.warehouse import Warehouse
@@ -39,23 +40,21 @@ def check_dates(raw: DataFrame, master: DataFrame, dates: Collection[date], gate
 def deliveries(raw: DataFrame, master: DataFrame, dates: Sequence[date], gate: Gate) -> DataFrame:
     """The winning row of each reading on each of `dates`, which have passed the gate.
 
-    `resent_on` is the reading's next date among them, if any. With several dates, `first_sent` is its first.
+    `resent_on` is the reading's next date among them, if any, and `first_sent` is its first.
     """
-    valid = usable_rows(of_dates(raw, dates), master, gate).select(*READING_COLUMNS, "batch_id", "row_id")
-    # With the batch id in the key the aggregate holds no text, so Spark can hash it instead of sorting. It
-    # leaves a row per reading, date and batch, however often the reading was repeated.
-    per_batch = keep_last(valid, [*READING_KEY, "logical_date", "batch_id"])
-    if len(dates) == 1 and of_dates(raw, dates).select("batch_id").distinct().count() == 1:
-        # The everyday load, which has no history to look at and can do without the second shuffle.
-        return per_batch.drop("row_id").withColumn("resent_on", F.lit(None).cast("date"))
     history = Window.partitionBy(*READING_KEY).orderBy(*DELIVERY_ORDER)
-    return (
-        per_batch.withColumns(
-            {"first_sent": F.first("logical_date").over(history), "resent_on": F.lead("logical_date").over(history)}
-        )
-        .where(~F.col("resent_on").eqNullSafe(F.col("logical_date")))
-        .drop("row_id")
-    )
+    sent = {"first_sent": F.first("logical_date").over(history), "resent_on": F.lead("logical_date").over(history)}
+
+    def last_per_date(rows: DataFrame) -> DataFrame:
+        return rows.withColumns(sent).where(~F.col("resent_on").eqNullSafe(F.col("logical_date"))).drop("row_id")
+
+    def last_per_batch(rows: DataFrame) -> DataFrame:
+        # With the batch id in the key the aggregate holds no text, so Spark can hash it instead of sorting. It
+        # leaves a row per reading, date and batch, however often the reading was repeated.
+        return keep_last(rows, [*READING_KEY, "logical_date", "batch_id"])
+
+    valid = usable_rows(of_dates(raw, dates), master, gate).select(*READING_COLUMNS, "batch_id", "row_id")
+    return per_key(valid, READING_KEY, last_per_date, collapse=last_per_batch)
 
 
 def next_wave(warehouse: Warehouse, delivered: DataFrame, dates: Sequence[date]) -> list[date]:

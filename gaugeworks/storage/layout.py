@@ -9,10 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.text import quoted
 from gaugeworks.operators.frames import local_frame
-
-# Between these bounds, a write uses all cores.
-MIN_TASK_ROWS = 20_000
-MAX_TASK_ROWS = 5_000_000
+from gaugeworks.operators.tasks import rows_per_task
 
 # Opening a partition's file takes about as long as writing this many rows.
 OPEN_COST_ROWS = 3_000
@@ -21,8 +18,11 @@ TASK = "_task"
 
 
 def spread_dates(rows: DataFrame, column: str, sizes: Mapping[date, int]) -> DataFrame:
-    """Lay rows out for a write. Those of a single date can stay where they are."""
-    return rows if len(sizes) <= 1 else by_task(rows, column, sizes, rows.columns).drop(TASK)
+    """Lay rows out for a write. Those of a single date can stay where they are, up to a full task per core."""
+    spark, size = rows.sparkSession, sum(sizes.values())
+    if len(sizes) <= 1 and size <= rows_per_task(spark, size) * spark.sparkContext.defaultParallelism:
+        return rows
+    return by_task(rows, column, sizes, rows.columns).drop(TASK)
 
 
 def by_task(rows: DataFrame, column: str, sizes: Mapping[date, int], key: Sequence[str]) -> DataFrame:
@@ -38,7 +38,7 @@ def by_task(rows: DataFrame, column: str, sizes: Mapping[date, int], key: Sequen
         stretches.append((day, total, max(size, 1)))
         total += size + OPEN_COST_ROWS
     spark = rows.sparkSession
-    task_rows = min(max(math.ceil(total / spark.sparkContext.defaultParallelism), MIN_TASK_ROWS), MAX_TASK_ROWS)
+    task_rows = rows_per_task(spark, total)
     place = F.col("_start") + F.pmod(F.xxhash64(*map(quoted, key)), F.col("_size"))
     return (
         rows.join(F.broadcast(local_frame(spark, stretches, f"{column} date, _start long, _size long")), column, "left")
