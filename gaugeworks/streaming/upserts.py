@@ -12,6 +12,7 @@ from gaugeworks.functions.times import time_literal, utc_now
 from gaugeworks.operators.devices import latest_states
 from gaugeworks.operators.merge import keep_last
 from gaugeworks.operators.quality import usable_rows
+from gaugeworks.operators.tasks import per_key
 from gaugeworks.schema import READING_COLUMNS, READING_KEY
 from gaugeworks.storage.scratch import materialize, temporary_folder
 from gaugeworks.storage.table import Table
@@ -30,7 +31,8 @@ def follow_readings(raw: DataFrame, warehouse: Warehouse, every: str | None = No
     """Keep silver current from raw rows. Blank rows and orphans are dropped; no gate applies to a stream."""
 
     def write(batch: DataFrame, _: int) -> None:
-        winners = keep_last(usable_rows(batch, warehouse.current_master()), READING_KEY)
+        usable = usable_rows(batch, warehouse.current_master())
+        winners = per_key(usable, READING_KEY, lambda rows: keep_last(rows, READING_KEY))
         with temporary_folder(warehouse.spark) as scratch:
             upsert_if_later(warehouse.silver, materialize(winners, scratch))
 
