@@ -13,6 +13,7 @@ from gaugeworks.operators.devices import from_unknown_devices, look_up
 from gaugeworks.operators.frames import distinct_dates, union_all
 from gaugeworks.operators.merge import DELIVERY_ORDER, compare_states, keep_last
 from gaugeworks.operators.quality import DEFAULT_GATE, VALID, Gate, admitted_rows, with_verdict
+from gaugeworks.operators.tasks import per_key
 from gaugeworks.plans.pipeline import LoadReport, Pipeline
 from gaugeworks.plans.run_log import Results
 from gaugeworks.plans.silver import check_dates, upsert_readings
@@ -63,17 +64,16 @@ def promote_positive(warehouse: Warehouse, raw: DataFrame, now: datetime) -> Non
     first row that brought it, as if the rows had been upserted one at a time.
     """
     order = F.struct(*DELIVERY_ORDER)
-    changes = (
-        raw.where(F.col("metric_value") > 0)
-        .dropna(subset=READING_KEY)
-        .groupBy(*READING_KEY)
-        .agg(
+
+    def combined(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*READING_KEY).agg(
             F.max_by("metric_value", order).alias("metric_value"),
             F.min("logical_date").alias("logical_date"),
             F.min_by("batch_id", order).alias("batch_id"),
             time_literal(now).alias("processed_at"),
         )
-    )
+
+    changes = per_key(raw.where(F.col("metric_value") > 0).dropna(subset=READING_KEY), READING_KEY, combined)
     with temporary_folder(warehouse.spark) as scratch:
         warehouse.silver.upsert(materialize(changes, scratch), update=["metric_value"])
 
