@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeworks.operators.frames import local_frame
+from gaugeworks.operators.tasks import by_key
 from gaugeworks.storage.scratch import materialize
 
 # A group is hot if it outweighs one core's share of the rows, taken to lie within these bounds.
@@ -89,8 +90,8 @@ class HotGroups:
             .select(*place, _last_before("_last", Window.partitionBy(*self.keys).orderBy("_slice")).alias("_handed"))
         )
         within = _last_before(column, Window.partitionBy(*place).orderBy("_order"))
-        joined = sliced.join(handed_on, place).withColumn(name, F.coalesce(within, "_handed"))
-        return joined.select(*rows.columns, name)
+        joined = by_key(sliced, place, sliced.count()).join(handed_on, place)
+        return joined.withColumn(name, F.coalesce(within, "_handed")).select(*rows.columns, name)
 
     def with_median(self, rows: DataFrame, column: str, name: str, min_rows: int = 1) -> DataFrame:
         """Count the values in each slice of their range, and sort only the slices that hold the middle."""
@@ -137,9 +138,14 @@ class HotGroups:
 Groups = OrdinaryGroups | HotGroups
 
 
-def find_hot_groups(rows: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[HotGroups, DataFrame] | None:
-    """The hot groups, among them all with more than `max_rows` rows, and a frame of their keys; or None."""
-    share = rows.count() // rows.sparkSession.sparkContext.defaultParallelism
+def find_hot_groups(
+    rows: DataFrame, keys: Sequence[str], max_rows: int, size: int | None = None
+) -> tuple[HotGroups, DataFrame] | None:
+    """The hot groups, among them all with more than `max_rows` rows, and a frame of their keys; or None.
+
+    Passing the `size` of `rows`, where known, saves counting them.
+    """
+    share = (rows.count() if size is None else size) // rows.sparkSession.sparkContext.defaultParallelism
     max_rows = min(max(share, MIN_GROUP_ROWS), max_rows)
     hot_keys = rows.groupBy(*keys).count().where(F.col("count") > max_rows).drop("count")
     found = hot_keys.orderBy(*keys).take(MAX_BROADCAST_GROUPS + 1)
@@ -157,9 +163,10 @@ def per_group(
     max_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Run `logic` on the rows of the ordinary groups and on those of the hot ones. Keys must not be null."""
-    found = find_hot_groups(rows, keys, max_rows)
+    size = rows.count()
+    found = find_hot_groups(rows, keys, max_rows, size)
     if found is None:
-        return logic(rows, OrdinaryGroups(keys))
+        return logic(by_key(rows, keys, size), OrdinaryGroups(keys))
     hot, hot_keys = found
-    ordinary_result = logic(hot.attach(rows, hot_keys, "left_anti"), OrdinaryGroups(keys))
+    ordinary_result = logic(by_key(hot.attach(rows, hot_keys, "left_anti"), keys, size), OrdinaryGroups(keys))
     return ordinary_result.unionByName(logic(hot.attach(rows, hot_keys, "left_semi"), hot))
