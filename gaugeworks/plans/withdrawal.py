@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date, datetime
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from gaugeworks.functions.times import time_literal
 from gaugeworks.operators.frames import distinct_dates
 from gaugeworks.operators.merge import keep_last
 from gaugeworks.operators.quality import valid_rows
+from gaugeworks.operators.tasks import Step, per_key
 from gaugeworks.plans.gold import replace_daily_metrics
 from gaugeworks.plans.pipeline import Pipeline
 from gaugeworks.plans.run_log import Results, StepResult
@@ -19,20 +21,36 @@ from gaugeworks.storage.scratch import materialize
 WITHDRAW_SILVER = "withdraw_silver"
 WITHDRAW_BRONZE = "withdraw_bronze"
 
+# The keys of a day's readings are broadcast up to this many, and shuffled beyond.
+MAX_BROADCAST_READINGS = 200_000
+
 _KEY = list(READING_KEY)
 _VERSION = (*READING_COLUMNS, "batch_id")
 
 
+def _keys_of(rows: DataFrame) -> DataFrame:
+    return materialize(per_key(rows.select(_KEY), _KEY, lambda keys: keys.distinct()))
+
+
+def _matching(rows: DataFrame, keys: DataFrame, then: Step = lambda rows: rows) -> DataFrame:
+    """The rows of the readings in `keys`, which lists each once. `then` may aggregate them by reading."""
+    if keys.count() <= MAX_BROADCAST_READINGS:
+        return then(rows.join(F.broadcast(keys), _KEY, "left_semi"))
+    # An inner join, since Spark would move a semi join ahead of the shuffle that keeps its tasks small.
+    return per_key(rows, _KEY, lambda part: then(part.join(keys, _KEY)))
+
+
 def _earlier_versions(pipeline: Pipeline, readings: DataFrame, day: date, adopted: DataFrame | None) -> DataFrame:
     """What the readings would be without `day`: their last valid row of another date, or else their adopted one."""
     warehouse = pipeline.warehouse
     other_dates = warehouse.raw_readings().where(F.col("logical_date") != day)
-    valid = valid_rows(other_dates, warehouse.master.read(), pipeline.gate).join(readings, _KEY, "left_semi")
-    delivered = materialize(keep_last(valid.select(*_VERSION, "row_id"), READING_KEY).select(*_VERSION))
+    valid = valid_rows(other_dates, warehouse.master.read(), pipeline.gate).select(*_VERSION, "row_id")
+    last_sent = _matching(valid, _keys_of(readings), then=lambda rows: keep_last(rows, READING_KEY))
+    delivered = materialize(last_sent.select(*_VERSION))
     if adopted is None:
         return delivered
-    unsent = readings.join(delivered, _KEY, "left_anti")
-    return delivered.unionByName(materialize(adopted.join(unsent, _KEY, "left_semi").select(*_VERSION)))
+    unsent = _keys_of(readings.join(delivered, _KEY, "left_anti"))
+    return delivered.unionByName(materialize(_matching(adopted.select(*_VERSION), unsent)))
 
 
 def withdraw_date(pipeline: Pipeline, day: date, adopted: DataFrame | None = None) -> DataFrame:
@@ -48,14 +66,16 @@ def withdraw_date(pipeline: Pipeline, day: date, adopted: DataFrame | None = Non
     warehouse = pipeline.warehouse
     warehouse.recover()
     raw_rows = warehouse.raw_readings([day]).count()
-    sent = materialize(valid_rows(warehouse.raw_readings([day]), warehouse.master.read(), pipeline.gate).select(_KEY))
+    sent = _keys_of(valid_rows(warehouse.raw_readings([day]), warehouse.master.read(), pipeline.gate))
     event_dates = distinct_dates(sent.selectExpr("date(event_timestamp) AS event_date"), "event_date")
 
     def stored() -> DataFrame:
-        return warehouse.silver.read(event_dates).join(sent, _KEY, "left_semi").select(*_VERSION)
+        return warehouse.silver.read(event_dates).select(*_VERSION)
 
-    withdrawn = materialize(stored().where(F.col("logical_date") == day))
+    withdrawn = materialize(_matching(stored().where(F.col("logical_date") == day), sent))
     restored = _earlier_versions(pipeline, withdrawn, day, adopted) if raw_rows else withdrawn
+    # Read once, after silver has been restored.
+    remaining = cache(lambda: materialize(_matching(stored(), sent)))
 
     def restore_silver(now: datetime) -> Results:
         warehouse.silver.upsert(restored.withColumn("processed_at", time_literal(now)), removed=withdrawn)
@@ -65,7 +85,7 @@ def withdraw_date(pipeline: Pipeline, day: date, adopted: DataFrame | None = Non
         if not raw_rows:
             return {day: StepResult()}
         # The stored rows also show what an attempt that broke off has restored already.
-        returned = stored().where(F.col("logical_date") < day).unionByName(restored)
+        returned = remaining().where(F.col("logical_date") < day).unionByName(restored)
         dates = [day, *distinct_dates(returned)]
         return replace_daily_metrics(warehouse, warehouse.silver.delivered_on(dates), dates, now)
 
@@ -81,6 +101,6 @@ def withdraw_date(pipeline: Pipeline, day: date, adopted: DataFrame | None = Non
     action = F.when(F.col("logical_date").isNull(), "removed").otherwise("restored")
     return materialize(
         withdrawn.select(*READING_KEY, F.col("metric_value").alias("withdrawn_value"))
-        .join(warehouse.silver.read(event_dates), _KEY, "left")
+        .join(remaining(), _KEY, "left")
         .select(*READING_KEY, action.alias("action"), "withdrawn_value", "metric_value", "logical_date")
     )
