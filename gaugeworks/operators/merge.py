@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.text import quoted
 from gaugeworks.operators.frames import union_all
+from gaugeworks.operators.tasks import per_key
 
 # The order in which raw rows were delivered.
 DELIVERY_ORDER = ("logical_date", "row_id")
@@ -64,9 +65,11 @@ def compare_states(first: DataFrame, second: DataFrame, ignore: Collection[str]
         second.withColumn("_in_first", F.lit(False)), allowMissingColumns=True
     )
     content = [quoted(name) for name in both.columns if name != "_in_first" and name not in ignore]
-    tallies = both.groupBy(*content).agg(
-        F.count_if("_in_first").alias("_first"), F.count_if(~F.col("_in_first")).alias("_second")
-    )
+    counts = F.count_if("_in_first").alias("_first"), F.count_if(~F.col("_in_first")).alias("_second")
+    # Spark groups floating-point numbers by a normalised value, and would shuffle the rows again for that.
+    floats = {quoted(name) for name, kind in both.dtypes if kind in ("float", "double")}
+    key = [name for name in content if name not in floats]
+    tallies = per_key(both, key, lambda rows: rows.groupBy(*content).agg(*counts))
     return tallies.agg(
         F.sum("_first").alias("rows_first"),
         F.sum("_second").alias("rows_second"),

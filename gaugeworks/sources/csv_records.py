@@ -140,7 +140,7 @@ def read_records(
     lines = materialize(lines, scratch)
     if multiline and quotes.get["open"]:
         lines = materialize(_numbered(join_quoted_lines(lines)), scratch)
-    return CsvRecords(lines, materialize(_index_splits(lines, locate), scratch))
+    return CsvRecords(lines, materialize(_index_splits(_summarize_splits(lines, scratch), locate), scratch))
 
 
 def _scan(spark: SparkSession, paths: Sequence[str], pattern: str) -> DataFrame:
@@ -166,18 +166,26 @@ def _bare_path(uri: Column) -> Column:
     return F.url_decode(F.replace(F.regexp_replace(uri, r"\A[^/]*:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
 
 
-def _index_splits(lines: DataFrame, locate: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Per split, its file's header and the numbers of lines and records before it.
+def _summarize_splits(lines: DataFrame, scratch: str | None) -> DataFrame:
+    """Per split, its first ids, its numbers of lines and records, and its first line.
 
-    Only these summaries pass through windows, so numbering a large file does not shuffle its lines.
+    The line is looked up afterwards, since text in the aggregate would make Spark sort all the lines.
     """
     splits = lines.groupBy("path", "split_start").agg(
         F.min("line_id").alias("first_line_id"),
         F.count("*").alias("line_count"),
         F.min("record_id").alias("first_record_id"),
         F.count("record_id").alias("record_count"),
-        F.min_by("line", "line_id").alias("first_line"),
     )
+    texts = lines.selectExpr("line_id AS first_line_id", "line AS first_line")
+    return materialize(splits, scratch).join(texts, "first_line_id")
+
+
+def _index_splits(splits: DataFrame, locate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Per split, its file's header and the numbers of lines and records before it.
+
+    Only these summaries pass through windows, so numbering a large file does not shuffle its lines.
+    """
     header_lines = ((F.col("split_start") == 0) & (F.col("first_line") != "")).cast("int")
     in_date = Window.partitionBy("logical_date").orderBy("object_key", "split_start")
     in_file = Window.partitionBy("logical_date", "object_key").orderBy("split_start")
