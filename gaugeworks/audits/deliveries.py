@@ -10,11 +10,15 @@ from gaugeworks.functions.text import ascii_lower, is_blank, trimmed
 from gaugeworks.functions.times import days_late
 from gaugeworks.operators.devices import flag_orphans, with_attributes
 from gaugeworks.operators.quality import DEFAULT_GATE, Gate, gate_by_date, without_blanks
+from gaugeworks.operators.tasks import MAX_TASK_ROWS
 from gaugeworks.schema import READING_KEY, SERIES
 from gaugeworks.storage.scratch import materialize
 
 SOURCE_FILE = ("logical_date", "source_file")
 
+# A file's sample is drawn from a shortlist that is expected to be this many times as long.
+SHORTLIST_FACTOR = 8
+
 
 def threshold_sweep(raw: DataFrame, percents: Sequence[int] = (0, 1, 2, 3, 5, 10, 20)) -> DataFrame:
     """How many dates and non-blank rows each setting of the gate would let through, from one scan."""
@@ -148,11 +152,27 @@ def misspelled_metrics(raw: DataFrame) -> DataFrame:
 def sample_per_file(raw: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
     """A uniform sample of each file's rows that depends only on the rows and the seed.
 
-    The rows with the least hash of their id are drawn. Spark keeps only `size` per file and task before
-    the shuffle, so one huge file is no hot spot.
+    The rows with the least hash of their id are drawn. Only a shortlist of each file is shuffled and sorted:
+    the rows whose hash lies under a bar set by the file's size. If that leaves any file short, the bar is
+    raised, so the sample is always the one that sorting all rows would give.
     """
-    lottery = Window.partitionBy(*SOURCE_FILE).orderBy(F.xxhash64(F.lit(seed), "row_id"), "row_id")
-    drawn = raw.withColumn("draw", F.row_number().over(lottery)).where(F.col("draw") <= size)
-    sizes = raw.groupBy(*SOURCE_FILE).agg(F.count("*").alias("file_rows"))
-    sample = drawn.join(sizes, list(SOURCE_FILE))
-    return sample.select("row_id", *SOURCE_FILE, *READING_KEY, "metric_value", "file_rows")
+    sizes = materialize(raw.groupBy(*SOURCE_FILE).agg(F.count("*").alias("file_rows")))
+    rows = raw.join(sizes, list(SOURCE_FILE)).select("row_id", *SOURCE_FILE, *READING_KEY, "metric_value", "file_rows")
+    ticket = F.xxhash64(F.lit(seed), "row_id")
+    expected_rank = (ticket / 2.0**64 + 0.5) * F.col("file_rows")
+    draw = F.row_number().over(Window.partitionBy(*SOURCE_FILE).orderBy(ticket, "row_id"))
+
+    def drawable(files: DataFrame, count: str) -> int:
+        return files.agg(F.sum(F.least(count, F.lit(size)))).first()[0] or 0
+
+    wanted, bar = drawable(sizes, "file_rows"), size
+    while True:
+        bar *= SHORTLIST_FACTOR
+        shortlist = materialize(rows.where(expected_rank <= bar))
+        enough = drawable(shortlist.groupBy(*SOURCE_FILE).count(), "count") >= wanted
+        if enough or sizes.where(F.col("file_rows") > bar).isEmpty():
+            break
+    # Of these evenly spread rows, Spark keeps only `size` per file and task before it gathers each file.
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    spread = shortlist.repartition(max(shortlist.count() // MAX_TASK_ROWS + 1, cores), "row_id")
+    return spread.withColumn("draw", draw).where(F.col("draw") <= size).drop("draw")
