@@ -5,11 +5,14 @@ or hashes gigabytes. Here tasks are sized by rows instead: more input makes more
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeworks.session import setting
+
 # Between these bounds, a step uses all cores.
 MIN_TASK_ROWS = 20_000
 MAX_TASK_ROWS = 500_000
@@ -18,6 +21,8 @@ MAX_TASK_ROWS = 500_000
 SAMPLES_PER_TASK = 100
 FREQUENT_KEY_SAMPLES = 10
 
+_MERGE_BY_BYTES = "spark.sql.adaptive.coalescePartitions.enabled"
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -25,6 +30,24 @@ def rows_per_task(spark: SparkSession, size: int) -> int:
     return min(max(math.ceil(size / spark.sparkContext.defaultParallelism), MIN_TASK_ROWS), MAX_TASK_ROWS)
 
 
+@contextmanager
+def bounded_tasks(spark: SparkSession, size: int) -> Iterator[None]:
+    """Let the scans and joins that run within the block share about `size` rows among tasks of bounded size.
+
+    A task that feeds a shuffle of many partitions buffers all its rows, so small tasks after the shuffle are
+    not enough. A Parquet row group is never divided. Up to a full task per core, Spark's own choice stays.
+    """
+    tasks = math.ceil(size / MAX_TASK_ROWS)
+    with ExitStack() as changed:
+        if tasks > spark.sparkContext.defaultParallelism:
+            for key in ("spark.sql.files.minPartitionNum", "spark.sql.shuffle.partitions"):
+                if int(spark.conf.get(key) or 0) < tasks:
+                    changed.enter_context(setting(spark, key, str(tasks)))
+            if spark.conf.get(_MERGE_BY_BYTES) != "false":
+                changed.enter_context(setting(spark, _MERGE_BY_BYTES, "false"))
+        yield
+
+
 def by_key(rows: DataFrame, key: Sequence[str], size: int) -> DataFrame:
     """Shuffle about `size` rows so that windows, joins and aggregates on `key` need no further shuffle."""
     return rows.repartition(max(math.ceil(size / rows_per_task(rows.sparkSession, size)), 1), *key)

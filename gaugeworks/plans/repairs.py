@@ -13,7 +13,7 @@ from gaugeworks.operators.devices import from_unknown_devices, look_up
 from gaugeworks.operators.frames import distinct_dates, union_all
 from gaugeworks.operators.merge import DELIVERY_ORDER, compare_states, keep_last
 from gaugeworks.operators.quality import DEFAULT_GATE, VALID, Gate, admitted_rows, with_verdict
-from gaugeworks.operators.tasks import per_key
+from gaugeworks.operators.tasks import bounded_tasks, per_key
 from gaugeworks.plans.pipeline import LoadReport, Pipeline
 from gaugeworks.plans.run_log import Results
 from gaugeworks.plans.silver import check_dates, upsert_readings
@@ -53,7 +53,8 @@ def split_for_review(pipeline: Pipeline, raw: DataFrame) -> LoadReport:
             warehouse.table(QUARANTINE).replace_dates(materialize(marked.where(~is_valid), scratch), report.dates)
         return checked
 
-    replace(pipeline.log, schedule=f"{pipeline.log.schedule}_quarantine").run(VALIDATE, report.dates, work)
+    with bounded_tasks(raw.sparkSession, raw.count()):
+        replace(pipeline.log, schedule=f"{pipeline.log.schedule}_quarantine").run(VALIDATE, report.dates, work)
     return report
 
 

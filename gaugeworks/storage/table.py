@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from gaugeworks.functions.text import quoted
 from gaugeworks.operators.frames import is_one_of, local_frame, of_dates
 from gaugeworks.operators.merge import settle, versions
+from gaugeworks.operators.tasks import bounded_tasks
 from gaugeworks.session import setting
 from gaugeworks.storage import files
 from gaugeworks.storage.layout import TASK, by_task, spread_dates
@@ -142,7 +143,8 @@ class Table:
         rows = self._conformed(rows)
         sizes = self._sizes(rows) if sizes is None else sizes
         if sizes:
-            self._insert(self._spread(rows, sizes), overwrite=True)
+            with self._bounded(rows, sizes):
+                self._insert(self._spread(rows, sizes), overwrite=True)
         self.clear(set(clear).difference(sizes))
         return sizes
 
@@ -282,6 +284,13 @@ class Table:
     def _sizes(self, rows: DataFrame) -> Sizes:
         return dict(rows.groupBy(self.spec.partition).count().collect()) if self.spec.partition else {}
 
+    @contextmanager
+    def _bounded(self, rows: DataFrame, sizes: Sizes) -> Iterator[None]:
+        """Feed a write from tasks of bounded size. The rows of a stream's batch have a session of their own."""
+        size = sum(sizes.values())
+        with bounded_tasks(self.spark, size), bounded_tasks(rows.sparkSession, size):
+            yield
+
     def _spread(self, rows: DataFrame, sizes: Sizes) -> DataFrame:
         return spread_dates(rows, self.spec.partition, sizes)
 

@@ -1,6 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 
 from gaugeworks.operators import tasks
+from gaugeworks.storage import layout, table
+from gaugeworks.storage.layout import by_task
 from gaugeworks.storage.scratch import materialize
 from tests.compare import plan_of
 from tests.scaling.volume import TASK_ROWS, Stored, largest_task
@@ -27,3 +30,15 @@ def stored_by(monkeypatch):
         return seen
 
     return watch
+
+
+@pytest.fixture
+def largest_feeder(monkeypatch):
+    """Store in `batch_id` which task fed a row into the shuffle of its write, and find the most rows that one fed."""
+
+    def noting(rows, *rest):
+        return by_task(rows.withColumn("batch_id", F.spark_partition_id().cast("string")), *rest)
+
+    for module in (layout, table):
+        monkeypatch.setattr(module, "by_task", noting)
+    return lambda stored: stored.groupBy("batch_id").count().agg(F.max("count")).first()[0]

@@ -1,5 +1,8 @@
+import pytest
+
 from gaugeworks.plans import repairs
-from tests.scaling.volume import FULL_TASK, largest_file, raw_rows
+from tests.compare import assert_rows
+from tests.scaling.volume import FULL_TASK, in_small_files, largest_file, raw_rows
 
 
 def test_valid_and_rejected_rows_of_one_large_date_are_written_by_small_tasks(spark, warehouse, pipeline):
@@ -8,3 +11,14 @@ def test_valid_and_rejected_rows_of_one_large_date_are_written_by_small_tasks(sp
     for spec in (repairs.VALID_READINGS, repairs.QUARANTINE):
         rows = warehouse.table(spec).read()
         assert rows.count() == 3000 and largest_file(rows) <= FULL_TASK
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_raw_rows_are_read_and_joined_by_small_tasks(spark, pipeline, setting, largest_feeder, broadcast_limit):
+    setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    warehouse = pipeline.warehouse.adopt(master=raw_rows(spark, 3000).select("device_id"))
+    repairs.split_for_review(pipeline, in_small_files(raw_rows(spark, 6000, on="1 + id % 2")))
+    for spec, verdict, first in ((repairs.VALID_READINGS, "valid", 0), (repairs.QUARANTINE, "orphan", 3000)):
+        rows = warehouse.table(spec).read()
+        assert_rows(rows.select("row_id", "verdict"), [(first + number, verdict) for number in range(3000)])
+        assert largest_feeder(rows) <= FULL_TASK

@@ -5,6 +5,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeworks.storage.scratch import materialize
+
 TASK_ROWS = 500
 
 # Hashing fills tasks only roughly evenly.
@@ -31,6 +33,11 @@ def raw_rows(spark: SparkSession, size: int, device: str = "id", on: str = "1")
     return rows.localCheckpoint()
 
 
+def in_small_files(rows: DataFrame) -> DataFrame:
+    """The rows as a scan of many files, which Spark by itself packs into one task per core."""
+    return materialize(rows.repartition(4 * rows.count() // TASK_ROWS))
+
+
 def largest_task(rows: DataFrame) -> int:
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] or 0
 
