@@ -131,7 +131,9 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         rows = self._conformed(rows)
-        self._insert(self._spread(rows, self._sizes(rows)), overwrite=False)
+        sizes = self._sizes(rows)
+        with self._bounded(rows, sizes):
+            self._insert(self._spread(rows, sizes), overwrite=False)
 
     def replace_dates(self, rows: DataFrame, clear: Collection[date] = (), sizes: Sizes | None = None) -> Sizes:
         """Replace every date that occurs in `rows`, and return the number of rows of each.
@@ -158,7 +160,7 @@ class Table:
             return set()
         found, day = Observation(), F.col(self.spec.partition).cast("string")
         rows = rows.observe(found, F.concat_ws(" ", F.collect_set(F.when(faulty, day))).alias("dates"))
-        with self._staging() as staged:
+        with self._staging() as staged, self._bounded(rows, sizes):
             self._stage(self._spread(self._conformed(rows), sizes), leading, staged)
             refused = set(map(date.fromisoformat, found.get["dates"].split()))
             staged.exclude(refused)
@@ -202,13 +204,14 @@ class Table:
         rewritten = self.dates() & {*sizes, *emptied}
         if rewritten:
             stored = self.read(rewritten)
-            rows = by_task(versions(stored, changes, removed), partition, sizes + Counter(self._sizes(stored)), key)
+            sizes += Counter(self._sizes(stored))
+            rows = by_task(versions(stored, changes, removed), partition, sizes, key)
             rows = settle(rows, list(dict.fromkeys([TASK, partition, *key])), update, only_if).drop(TASK)
         elif sizes:
             rows = self._spread(changes, sizes)
         else:
             return
-        with self._staging() as staged:
+        with self._staging() as staged, self._bounded(changes, sizes):
             self._stage(rows, draw.isin([least for day, _, least in changed if day in rewritten]), staged)
             staged.include(emptied & rewritten)
 

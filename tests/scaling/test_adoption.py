@@ -1,4 +1,4 @@
-from tests.scaling.volume import FULL_TASK, largest_file, raw_rows
+from tests.scaling.volume import FULL_TASK, in_small_files, largest_file, raw_rows
 
 
 def test_large_tables_are_taken_over_whole_by_small_tasks(spark, warehouse):
@@ -6,3 +6,10 @@ def test_large_tables_are_taken_over_whole_by_small_tasks(spark, warehouse):
     warehouse.adopt(bronze=rows, silver=rows)
     for table in (warehouse.bronze, warehouse.silver):
         assert table.read().count() == 6000 and largest_file(table.read()) <= FULL_TASK
+
+
+def test_large_tables_are_read_by_small_tasks_when_taken_over(spark, warehouse, largest_feeder):
+    rows = in_small_files(raw_rows(spark, 6000, on="1 + id % 2"))
+    warehouse.adopt(bronze=rows, silver=rows)
+    for table in (warehouse.bronze, warehouse.silver):
+        assert table.read().count() == 6000 and largest_feeder(table.read()) <= FULL_TASK
